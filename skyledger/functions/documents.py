@@ -1,0 +1,49 @@
+"""Strict parsing of one JSON document per line.
+
+A schema declares a member as VARIANT where its JSON type matters, or where an absent key (SQL null) must
+be told from a null value (variant null).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
+
+def parse_object(line: Column, members: str) -> Column:
+    """A struct of the declared members, or null unless the line is exactly one standard JSON object.
+
+    Spark's parsers ignore whatever follows the first value, so the line is put in an array before an end
+    mark, its own hash, and counts only if the mark is read as the second element. A member of the wrong
+    type reads as null. ``from_json`` cannot tell that from a syntax error, so the few lines it complains
+    about are parsed again without a schema.
+    """
+    mark = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"end mark":'), mark.cast("string"), F.lit("}]"))
+    elements = f"ARRAY<STRUCT<{members}, `end mark`: BIGINT>>"
+    parsed = F.from_json(F.concat(F.lit('{"pair":'), wrapped, F.lit("}")), f"pair {elements}, misfit STRING", _STRICT)
+
+    def reparse_misfit(result: Column) -> Column:
+        return F.when(result["misfit"].isNull(), result["pair"]).otherwise(F.try_parse_json(wrapped).try_cast(elements))
+
+    def document(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["end mark"] == mark, F.get(pair, 0))
+
+    # Mapping over a one-element array names each intermediate value, so that it is computed once.
+    return F.get(F.transform(F.transform(F.array(parsed), reparse_misfit), document), 0)
+
+
+def string_or_null(value: Column) -> Column:
+    """The decoded text of a variant that holds a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def value_text(value: Column, line: Column, path: Column) -> Column:
+    """A variant as text: strings decoded, null for null, and compact JSON for the rest.
+
+    The rest is cut from ``path`` of the line, because a variant sorts keys and drops trailing zeros.
+    """
+    as_written = F.coalesce(F.call_function("get_json_object", line, path), F.to_json(value))
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.coalesce(string_or_null(value), as_written))

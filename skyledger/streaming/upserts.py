@@ -1,0 +1,48 @@
+"""A table that a stream changes by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators.ranking import last_per_group
+from skyledger.operators.skew import lookup_join
+from skyledger.sources.database import Database, Load
+
+# After this many batches, their changes are merged into one folder.
+MAX_PARTS = 32
+
+
+class UpsertTable:
+    """Each batch appends only the rows it changed, and a reader takes every key's latest."""
+
+    def __init__(self, database: Database, name: str, schema: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._changes = database.table(name, f"{schema}, batch_no BIGINT, is_deleted BOOLEAN")
+        self.columns = self._changes.schema.names[:-2]
+
+    def has(self, load: Load) -> bool:
+        """Whether this batch was applied already."""
+        return self._changes.has(load)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, a frame of some key columns, only those that it names."""
+        changes, n_parts = self._changes.read(), len(self._changes.paths())
+        if among is not None and n_parts:
+            changes = lookup_join(changes, among.distinct(), among.columns, "semi")
+        if n_parts > 1:
+            changes = last_per_group(changes, self.keys, ["batch_no"])
+        return changes.where("NOT is_deleted").select(self.columns)
+
+    def upsert(self, rows: DataFrame, load: Load, deleted_keys: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of those with their keys, and drop other keys, all at once or not at all."""
+        if self.has(load):
+            return
+        if len(self._changes.paths()) >= MAX_PARTS:
+            self._changes.replace(self.read().selectExpr("*", f"{load.sequence - 1}L AS batch_no", "false AS is_deleted"))
+        changes = rows.select(*self.columns, F.lit(False).alias("is_deleted"))
+        if deleted_keys is not None:
+            changes = changes.unionByName(deleted_keys.selectExpr(*self.keys, "true AS is_deleted"), allowMissingColumns=True)
+        self._changes.append(changes.selectExpr("*", f"{load.sequence}L AS batch_no"), load)
