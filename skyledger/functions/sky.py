@@ -36,26 +36,21 @@ def direction(lon: str, lat: str) -> Column:
     return F.expr(f"struct(cos({d}) * cos({a}) AS x, cos({d}) * sin({a}) AS y, sin({d}) AS z)")
 
 
-def chord_to_arcsec(chord: Column) -> Column:
-    """The angle between two unit vectors that are ``chord`` apart."""
-    return F.asin(F.least(chord / 2, F.lit(1.0))) * (2 * ARCSEC_PER_RADIAN)
-
-
-def squared_chord(a: str, b: str) -> Column:
-    """The squared straight-line distance between two directions."""
-    return F.expr(" + ".join(f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in "xyz"))
+def squared_chord(a: str, b: str) -> str:
+    """SQL for the squared straight-line distance between two directions."""
+    return " + ".join(f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in "xyz")
 
 
 def separation_arcsec(a: str, b: str) -> Column:
     """The great-circle angle between two non-null directions; unlike ``acos``, accurate for tiny angles."""
-    return chord_to_arcsec(F.sqrt(squared_chord(a, b)))
+    return F.expr(f"asin(least(sqrt({squared_chord(a, b)}) / 2, 1)) * {2 * ARCSEC_PER_RADIAN}")
 
 
 def moved_direction(ra: str, dec: str, east_mas: str, north_mas: str) -> Column:
     """The direction of a position after a step along its tangent plane, given in milliarcseconds."""
     a, d = f"radians({ra})", f"radians({dec})"
     east, north = f"radians(({east_mas}) / 3.6e6)", f"radians(({north_mas}) / 3.6e6)"
-    length = f"hypot(1, hypot({east}, {north}))"
+    length = f"sqrt(1 + {east} * {east} + {north} * {north})"
     return F.expr(f"""struct(
         (cos({d}) * cos({a}) - {east} * sin({a}) - {north} * sin({d}) * cos({a})) / {length} AS x,
         (cos({d}) * sin({a}) + {east} * cos({a}) - {north} * sin({d}) * sin({a})) / {length} AS y,

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sky import ARCSEC_PER_RADIAN
-from skyledger.operators.cones import ConeSearch
+from skyledger.operators.cones import search_cones
 from skyledger.operators.skew import lookup_join
-from skyledger.workspace import write_counted
+from skyledger.workspace import stage, stage_measuring
 
 # How many Arrow batches of edges, by default 10,000 each, a task contracts at once.
 BATCHES_PER_CHUNK = 200
@@ -32,15 +32,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020).
     """
     parents = []
-    edges, n_edges = write_counted(edges.select("a", "b"))
+    edges, measured = stage_measuring(edges.select("a", "b"), n_edges=F.count("*"))
     for seed in count():
-        if not n_edges:
+        if not measured["n_edges"]:
             break
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").repartitionByRange("a")
-        pieces, _ = write_counted(_contract_locally(both_ways.sortWithinPartitions("a"), seed))
+        pieces = stage(_contract_locally(both_ways.sortWithinPartitions("a"), seed))
         parent = pieces.groupBy("node").agg(F.min("piece").alias("component"))
         ties = pieces.join(parent, "node").where("piece != component").selectExpr("component AS a", "piece AS b")
-        edges, n_edges = write_counted(ties.distinct())
+        edges, measured = stage_measuring(ties.distinct(), n_edges=F.count("*"))
         parents.append(parent)
 
     labels = parents.pop() if parents else edges.toDF("node", "component")
@@ -92,7 +92,7 @@ def chained_groups(points: DataFrame, radius: float) -> DataFrame:
     )
     points = points.withColumn("patch", F.expr(patch))
     centres = points.selectExpr("target_id AS probe_id", "target_at AS probe_at", "patch AS a")
-    links = ConeSearch(radius, per=["patch"]).run(centres, points.select("target_id", "target_at", "patch"))
+    links = search_cones(centres, points.select("target_id", "target_at", "patch"), radius, per=["patch"])
     components = connected_components(links.where("a < patch").selectExpr("a", "patch AS b").distinct())
     grouped = lookup_join(points, components.toDF("patch", "component"), ["patch"], "left")
     return grouped.withColumn("group", F.coalesce("component", "patch")).drop("patch", "component")

@@ -1,211 +1,109 @@
 """Exact searches by sky position: all pairs, the nearest targets, and totals within a radius.
 
 See :mod:`skyledger.operators.sky_grid` for probes, targets and cells. On an ordinary sky a search is one
-equi-join on the cell. Where a cell is crowded on both sides, that join would be quadratic. Such a cell is cut
-into smaller boxes, again and again, and each probe opens only the boxes that can still change its answer.
+equi-join on the cell. Cells so crowded that this join would be quadratic go through a
+:class:`~skyledger.operators.box_tree.BoxTree` instead, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import sky
+from skyledger.functions.sky import ARCSEC_PER_RADIAN
+from skyledger.operators.box_tree import BoxTree
+from skyledger.operators.projection import on_every_core
 from skyledger.operators.ranking import first_per_group, top_per_group
-from skyledger.operators.skew import block_join, crowded_keys, lookup_join
-from skyledger.operators.sky_grid import FINEST_CELL_ARCSEC, is_within, keep_within, place_in_cells
-from skyledger.workspace import checkpoint, write_counted
+from skyledger.operators.skew import block_join, crowded_keys, lookup_join, shuffle_partitions
+from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
+from skyledger.workspace import checkpoint
 
 NEAREST_FIRST = ("sep_arcsec", "target_id")
-# A crowded cell is cut into this many boxes along each axis.
-_CUTS = 4
-# After this many cuts a box is smaller than a double can resolve.
-_MAX_DEPTH = 27
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()) -> DataFrame:
     """Every pair of a probe and a target within ``radius`` arcseconds, once, with its ``sep_arcsec``."""
-    visits, members = place_in_cells(probes, targets, radius, on)
-    return keep_within(block_join(visits, members, "cell"), radius, on)
+    return keep_in_reach(block_join(*place_in_cells(probes, targets, radius, on), "cell"))
 
 
 def nearest_within(
     probes: DataFrame, targets: DataFrame, radius: float | str, *, on: Sequence[str] = (), per: Sequence[str] = ()
 ) -> DataFrame:
-    """Each probe's nearest target within ``radius``; ties go to the lowest ``target_id``.
-
-    With ``per``, a list of non-null target columns, a probe gets one row for each of their values in reach.
-    """
-    found = ConeSearch(radius, on=on, per=per).run(probes, targets)
-    return first_per_group(found, ["probe_id", *per], NEAREST_FIRST)
+    """Each probe's nearest target within ``radius``; ties go to the lowest ``target_id``."""
+    return first_per_group(search_cones(probes, targets, radius, on=on, per=per), ["probe_id", *per], NEAREST_FIRST)
 
 
 def count_within(
     probes: DataFrame, targets: DataFrame, radius: float | str, *, on: Sequence[str] = (), per: Sequence[str] = ()
 ) -> DataFrame:
     """As :func:`nearest_within`, with the number of targets within the radius as ``n_within``."""
-    found = ConeSearch(radius, on=on, per=per, totals=["n"]).run(probes, targets.selectExpr("*", "1L AS n"))
+    found = search_cones(probes, targets.selectExpr("*", "1L AS n"), radius, on=on, per=per, totals=["n"])
     listed_first = [F.isnull("target_id"), *NEAREST_FIRST]
     return first_per_group(found, ["probe_id", *per], listed_first, F.sum("n").alias("n_within")).drop("n")
 
 
 def k_nearest(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """Each probe's ``k`` nearest targets, however far away, with their ``rank``."""
-    found = ConeSearch("reach_arcsec", nearest=k).run(checkpoint(_with_reach(probes, targets, k)), targets)
-    return top_per_group(found.drop("reach_arcsec"), ["probe_id"], NEAREST_FIRST, k)
+    found = search_cones(checkpoint(_with_sure_radius(probes, targets, k)), targets, "sure_radius", nearest=k)
+    return top_per_group(found.drop("sure_radius"), ["probe_id"], NEAREST_FIRST, k)
 
 
-def _with_reach(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Add ``reach_arcsec``, a radius that is sure to hold ``k`` targets.
+def _with_sure_radius(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Add ``sure_radius``, within which a probe is sure to have ``k`` targets, and which shrinks where they are dense.
 
-    Of the nested cubes around a probe, each that holds ``k`` targets gives such a radius: the distance to
-    the far corner of their bounding box. The least is kept, so a cone is as small as the local density allows.
+    Of the nested cubes around a probe, each that holds ``k`` targets gives such a radius: the distance to the far
+    corner of their bounding box.
     """
-    sides = ", ".join(f"{FINEST_CELL_ARCSEC / sky.ARCSEC_PER_RADIAN * 3**step:e}" for step in range(10))
+    sides = ", ".join(f"{2.01 / 2**step:e}" for step in (0, 2, 4, 5, 6, 7, 8, 9, 10, 12, 14))
 
     def in_cubes(rows: DataFrame, at: str) -> DataFrame:
-        cube = ", ".join(f"floor({at}.{axis} / side)" for axis in "xyz")
-        return rows.selectExpr("*", f"explode(array({sides})) AS side").selectExpr("*", f"xxhash64(side, {cube}) cell")
-
-    boxes = in_cubes(targets, "target_at").groupBy("cell").agg(F.count("*").alias("n"), *_bounding_box())
-    around = lookup_join(in_cubes(probes, "probe_at"), boxes.where(f"n >= {k}"), ["cell"], "left")
-    reach = F.coalesce(F.min(F.when(F.col("n").isNotNull(), _farthest_arcsec())), F.lit(sky.HALF_TURN_ARCSEC))
-    return around.groupBy(*probes.columns).agg(reach.alias("reach_arcsec"))
-
-
-@dataclass(frozen=True)
-class ConeSearch:
-    """A search that yields enough rows to tell each probe's nearest targets and its totals.
+        cube = ", ".join(f"floor(({at}.{axis} + 1) / side)" for axis in "xyz")
+        return rows.selectExpr("*", f"explode(array({sides})) AS side").selectExpr("*", f"xxhash64(side, {cube}) AS cube")
+
+    corners = (F.expr(f"{end}(target_at.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz")
+    boxes = in_cubes(targets, "target_at").groupBy("cube").agg(F.count("*").alias("n"), *corners).where(f"n >= {k}")
+    farthest = " + ".join(f"pow(greatest(probe_at.{axis} - min_{axis}, max_{axis} - probe_at.{axis}), 2)" for axis in "xyz")
+    radius = f"asin(least(sqrt(min({farthest})) / 2 * 1.000001, 1)) * {2 * ARCSEC_PER_RADIAN} + 1e-6 AS sure_radius"
+    around = lookup_join(in_cubes(on_every_core(probes), "probe_at"), boxes, ["cube"], "left")
+    return around.groupBy(*probes.columns).agg(F.expr(radius))
+
+
+def search_cones(
+    probes: DataFrame,
+    targets: DataFrame,
+    radius: float | str,
+    *,
+    on: Sequence[str] = (),
+    per: Sequence[str] = (),
+    nearest: int = 1,
+    totals: Sequence[str] = (),
+    rings: Sequence[float] = (),
+) -> DataFrame:
+    """Enough rows to tell each probe's nearest targets and its totals: both sides' columns and ``sep_arcsec``.
 
-    Attributes:
+    Args:
         radius: Arcseconds, as a number or the name of a probe column.
-        on: Columns of both sides that must agree.
+        on: Non-null columns of both sides that must agree.
         per: Non-null target columns; each of their values is searched as if it were alone.
-        nearest: So many nearest targets are always listed one by one, and others may be.
-        totals: Additive target columns. Their sum over a probe's rows is their sum over the cone, as one row
-            with a null ``target_id`` stands for each box of targets that are not listed.
-        rings: Smaller radii whose totals are wanted too. No such box straddles one of them.
+        nearest: So many nearest targets within the radius are always listed, and others may be.
+        totals: Additive target columns, whose sum over a probe's rows is their sum over its cone. Targets may be
+            summed up in rows that have nothing else but ``probe_id``, ``on``, ``per`` and ``sep_arcsec``.
+        rings: Smaller radii, ascending, within which such sums must be right too.
     """
-
-    radius: float | str
-    on: Sequence[str] = ()
-    per: Sequence[str] = ()
-    nearest: int = 1
-    totals: Sequence[str] = ()
-    rings: Sequence[float] = ()
-
-    def run(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Rows within the radius, with the columns of both sides and ``sep_arcsec``."""
-        visits, members = place_in_cells(probes, targets, self.radius, self.on)
-        found = []
-        for depth in range(_MAX_DEPTH):
-            crowded = crowded_keys(visits, members, "cell")
-            if crowded is None:
-                break
-            crowded = crowded.selectExpr("cell", "true AS crowded")
-            calm_visits, visits = _split(visits, crowded)
-            calm_members, members = _split(members, crowded)
-            found.append(self._compare(calm_visits, calm_members))
-
-            members = self._cut_into_boxes(members if depth else checkpoint(self._merge_copies(members)))
-            reached, _ = write_counted(self._reach_boxes(visits, members))
-            if self.totals:
-                whole = reached.where("NOT must_open").withColumnRenamed("farthest", "sep_arcsec")
-                found.append(whole.select(*probes.columns, *self.per, *self.totals, "sep_arcsec"))
-            visits = reached.where("must_open").select(*probes.columns, F.col("box").alias("cell"))
-            members = members.drop("cell").withColumnRenamed("box", "cell")
-        found.append(self._compare(visits, members))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-
-    @property
-    def _classes(self) -> list[str]:
-        """The target columns whose values never share a box."""
-        return [*self.per, *(f"target_{name}" for name in self.on)]
-
-    def _compare(self, visits: DataFrame, members: DataFrame) -> DataFrame:
-        return keep_within(visits.join(members, "cell"), self.radius, self.on)
-
-    def _summed_totals(self) -> list[Column]:
-        return [F.sum(name).alias(name) for name in self.totals]
-
-    def _merge_copies(self, members: DataFrame) -> DataFrame:
-        """No cut parts targets on one position: list those that can win a tie, and sum up the others."""
-        position = ["cell", *self._classes, "target_at"]
-        listed = top_per_group(members, position, ["target_id"], self.nearest, "_copy").drop("_copy")
-        if not self.totals:
-            return listed
-        others = members.join(listed, ["cell", "target_id"], "anti").groupBy(*position).agg(*self._summed_totals())
-        return listed.unionByName(others, allowMissingColumns=True)
-
-    def _cut_into_boxes(self, members: DataFrame) -> DataFrame:
-        """Add each member's ``box``. Cutting the space the members fill, not the cell, zooms in on a tight clump."""
-        extents = members.groupBy("cell", *self._classes).agg(*_bounding_box())
-        side = f"(greatest(high.x - low.x, high.y - low.y, high.z - low.z, 1e-300) * 1.001 / {_CUTS})"
-        steps = (F.expr(f"floor((target_at.{axis} - low.{axis}) / {side})") for axis in "xyz")
-        boxed = lookup_join(members, extents, ["cell", *self._classes])
-        return write_counted(boxed.withColumn("box", F.xxhash64("cell", *self._classes, *steps)).drop("low", "high"))[0]
-
-    def _reach_boxes(self, visits: DataFrame, members: DataFrame) -> DataFrame:
-        """The boxes that matter to each probe, and whether it ``must_open`` them or can take them whole."""
-        boxes = members.groupBy("cell", "box", *self._classes).agg(
-            F.count("target_id").alias("n_listed"),
-            F.min_by("target_at", F.xxhash64("target_at")).alias("example"),
-            *_bounding_box(),
-            *self._summed_totals(),
-        )
-        # With a probe's visits in one task from the start, only the boxes that pass the tests are ever shuffled.
-        partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        reached = (
-            lookup_join(visits.repartition(partitions, "probe_id"), boxes, ["cell"])
-            .withColumns({"closest": _closest_arcsec(), "farthest": _farthest_arcsec()})
-            .where(is_within("closest", self.radius))
-        )
-        for name in self.on:
-            reached = reached.where(f"{name} = target_{name}")
-
-        # A distance within which the box is sure to hold as many targets as are to be listed.
-        sure = sky.separation_arcsec("probe_at", "example") if self.nearest == 1 else F.col("farthest")
-        reached = reached.withColumn("sure", F.when(F.col("n_listed") >= self.nearest, sure))
-        must_open = F.lit(False)
-        if self.nearest:
-            best = F.min("sure").over(Window.partitionBy("probe_id", *self.per))
-            must_open = F.col("closest") <= F.coalesce(best, F.col("closest"))
-        if self.totals:
-            for ring in (self.radius, *self.rings):
-                must_open |= is_within("closest", ring) & ~is_within("farthest", ring)
-        reached = reached.withColumn("must_open", must_open).select(
-            *(name for name in visits.columns if name != "cell"), *self.per, *self.totals, "box", "farthest", "must_open"
-        )
-        return reached if self.totals else reached.where("must_open")
-
-
-def _split(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows outside and inside the crowded cells."""
-    marked = lookup_join(rows, crowded, ["cell"], "left")
-    return marked.where("crowded IS NULL").drop("crowded"), marked.where("crowded").drop("crowded")
-
-
-def _bounding_box() -> list[Column]:
-    """Aggregates: the corners ``low`` and ``high`` of the box around a group of targets."""
-    return [
-        F.expr(f"struct({', '.join(f'{extreme}(target_at.{axis}) AS {axis}' for axis in 'xyz')}) AS {corner}")
-        for extreme, corner in (("min", "low"), ("max", "high"))
-    ]
-
-
-def _closest_arcsec() -> Column:
-    """No point of the box is nearer to the probe than this."""
-    return _arcsec_of([f"greatest(low.{axis} - probe_at.{axis}, probe_at.{axis} - high.{axis}, 0)" for axis in "xyz"])
-
-
-def _farthest_arcsec() -> Column:
-    """No point of the box is farther from the probe than this."""
-    return _arcsec_of([f"greatest(probe_at.{axis} - low.{axis}, high.{axis} - probe_at.{axis})" for axis in "xyz"])
-
-
-def _arcsec_of(offsets: Sequence[str]) -> Column:
-    return sky.chord_to_arcsec(F.expr(f"sqrt({' + '.join(f'{offset} * {offset}' for offset in offsets)})"))
+    visits, members = place_in_cells(probes, targets, radius, on)
+    crowded = crowded_keys(visits, members, "cell")
+    if crowded is None:
+        return keep_in_reach(visits.join(members, "cell"))
+
+    found = [keep_in_reach(crowded.join(visits, ["cell"], "anti").join(crowded.join(members, ["cell"], "anti"), "cell"))]
+    tree = BoxTree(crowded.join(members, ["cell"], "semi"), per, totals)
+    # With a probe's visits in one task, the levels that are small enough to broadcast need no shuffle at all.
+    visits = crowded.join(visits, ["cell"], "semi").repartition(shuffle_partitions(visits), "probe_id")
+    if nearest:
+        found.append(tree.nearest(visits, nearest))
+    if totals:
+        found.append(tree.totals(visits, ["probe_id", *on], [*rings, radius]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)

@@ -1,21 +1,31 @@
 """Pairing probes with targets one to one, closest pairs first.
 
-Going through all candidate pairs in order is sequential. But two points that are each other's first choice
-are paired whatever else happens, so every pass takes all such pairs at once and searches again among the rest.
+Going through all candidate pairs in order is sequential. But two points that are each other's first choice are
+paired whatever else happens, so every pass takes all such pairs at once and goes on among the rest.
+
+Where each point has few candidates, they are listed once and the passes work on that list. Crowds are thinned out
+first by passes that ask only for each point's nearest partner and treat all points on one position together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.cones import NEAREST_FIRST, ConeSearch
+from skyledger.operators.cones import NEAREST_FIRST, search_cones
 from skyledger.operators.ranking import number_within, top_per_group
-from skyledger.operators.skew import lookup_join
-from skyledger.workspace import checkpoint, checkpoint_measuring, write_counted
+from skyledger.operators.skew import crowded_keys, largest_group, lookup_join
+from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
+from skyledger.workspace import checkpoint, checkpoint_measuring, stage, stage_measuring
+
+# Candidates are worked off as a list once no point has more than this many.
+FEW_CANDIDATES = 32
 
+_PAIR = ["class", "probe_id", "target_id", "sep_arcsec"]
+_ENDS = ["class", "stack(2, true, probe_id, false, target_id) AS (is_probe, id)"]
 _SITE = ["class", "is_probe", "at"]
 
 
@@ -25,23 +35,61 @@ def closest_first_pairs(probes: DataFrame, targets: DataFrame, radius: float, pe
     A pair is accepted unless an earlier accepted one has its probe or its target. Each value of the target
     column ``per`` is paired on its own. Both ids have the same type.
     """
-    in_reach = ConeSearch(radius, per=[per]).run(probes, targets)
-    free, n_free = write_counted(
-        in_reach.selectExpr(f"{per} AS class", "true AS is_probe", "probe_at AS at", "probe_id AS id")
-        .distinct()
-        .union(targets.selectExpr(per, "false", "target_at", "target_id"))
-    )
-    accepted = [free.selectExpr("class", "id AS probe_id", "id AS target_id", "0D AS sep_arcsec").limit(0)]
-    while n_free:
-        choices = checkpoint(_first_choices(free, radius))
-        pairs = _mutual_pairs(choices, free)
+    targets = targets.selectExpr(f"{per} AS class", "target_at", "target_id")
+    accepted = []
+    candidates = _list_if_few(probes, targets, radius, on=[])
+    if candidates is None:
+        in_reach = search_cones(probes, targets, radius, per=["class"])
+        free = in_reach.selectExpr("class", "true AS is_probe", "probe_at AS at", "probe_id AS id").distinct()
+        free = stage(free.union(targets.selectExpr("class", "false", "target_at", "target_id")))
+    while candidates is None:
+        pairs, free = _pair_sites(free, radius)
         accepted.append(pairs)
-        taken = pairs.selectExpr("class", "stack(2, true, probe_id, false, target_id) AS (is_probe, id)")
-        hopeful = lookup_join(free, choices.select(_SITE), _SITE, "semi")
-        free, n_free = write_counted(hopeful.join(taken, taken.columns, "anti"))
+        probes = free.where("is_probe").selectExpr("class", "at AS probe_at", "id AS probe_id")
+        targets = free.where("NOT is_probe").selectExpr("class", "at AS target_at", "id AS target_id")
+        candidates = _list_if_few(probes, targets, radius, on=["class"])
+    accepted.extend(_work_off(candidates))
     return reduce(DataFrame.unionByName, accepted).withColumnRenamed("class", per)
 
 
+def _list_if_few(probes: DataFrame, targets: DataFrame, radius: float, on: list[str]) -> DataFrame | None:
+    """All candidate pairs, or None if some point has many."""
+    visits, members = place_in_cells(probes, targets, radius, on)
+    if crowded_keys(visits, members, "cell"):
+        return None
+    candidates = checkpoint(keep_in_reach(visits.join(members, "cell")).select(_PAIR))
+    ends = candidates.selectExpr(*_ENDS)
+    return candidates if largest_group(ends, ends.columns) <= FEW_CANDIDATES else None
+
+
+def _work_off(candidates: DataFrame) -> Iterator[DataFrame]:
+    """The pairs accepted in each pass over a complete list of candidates, until none has both ends free."""
+    of_probe, of_target = Window.partitionBy("class", "probe_id"), Window.partitionBy("class", "target_id")
+    while True:
+        judged, counts = stage_measuring(
+            candidates.withColumn("probe_rank", F.row_number().over(of_probe.orderBy("sep_arcsec", "target_id")))
+            .withColumn("target_rank", F.row_number().over(of_target.orderBy("sep_arcsec", "probe_id")))
+            .selectExpr(*_PAIR, "probe_rank = 1 AND target_rank = 1 AS is_accepted")
+            .withColumn("target_taken", F.max("is_accepted").over(of_target))
+            .where("is_accepted OR NOT target_taken")
+            .withColumn("probe_taken", F.max("is_accepted").over(of_probe))
+            .where("is_accepted OR NOT probe_taken"),
+            n_open=F.expr("count_if(NOT is_accepted)"),
+        )
+        yield judged.where("is_accepted").select(_PAIR)
+        if not counts["n_open"]:
+            return
+        candidates = judged.where("NOT is_accepted").select(_PAIR)
+
+
+def _pair_sites(free: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """One pass among the free points: the pairs it accepts, and the points that still have a partner in reach."""
+    choices = checkpoint(_first_choices(free, radius))
+    pairs = _mutual_pairs(choices, free)
+    hopeful, taken = lookup_join(free, choices.select(_SITE), _SITE, "semi"), pairs.selectExpr(*_ENDS)
+    return pairs, stage(hopeful.join(taken, taken.columns, "anti"))
+
+
 def _first_choices(free: DataFrame, radius: float) -> DataFrame:
     """For each site with a partner in reach: the nearest site of the other side, and whether that is a tie.
 
@@ -52,7 +100,7 @@ def _first_choices(free: DataFrame, radius: float) -> DataFrame:
         "struct(class, is_probe, id) AS probe_id", "at AS probe_at", "n_points", "class", "NOT is_probe AS side"
     )
     sought = sites.selectExpr("id AS target_id", "at AS target_at", "class", "is_probe AS side")
-    found = ConeSearch(radius, on=["class", "side"], nearest=2).run(seekers, sought)
+    found = search_cones(seekers, sought, radius, on=["class", "side"], nearest=2)
     return (
         top_per_group(found, ["probe_id"], NEAREST_FIRST, 2)
         .groupBy("probe_id", "probe_at", "n_points")
@@ -71,8 +119,9 @@ def _mutual_pairs(choices: DataFrame, free: DataFrame) -> DataFrame:
     Two such sites pair off their points in id order until one runs out, all in this pass. If either has
     another site equally near, the ids of that one may come in between, and only the first pair is certain.
     """
+    couple = F.expr("IF(is_probe, id, choice) AS probe_id"), F.expr("IF(is_probe, choice, id) AS target_id")
     mutual, measured = checkpoint_measuring(
-        choices.groupBy("class", F.expr("IF(is_probe, id, choice) AS probe_id"), F.expr("IF(is_probe, choice, id) AS target_id"))
+        choices.groupBy("class", *couple)
         .agg(
             F.min("sep_arcsec").alias("sep_arcsec"),
             F.expr("min(IF(is_tie, 1, n_points)) AS n_pairs"),
@@ -81,7 +130,7 @@ def _mutual_pairs(choices: DataFrame, free: DataFrame) -> DataFrame:
         .where("size(ends) = 2"),
         most=F.max("n_pairs"),
     )
-    single = mutual.where("n_pairs = 1").select("class", "probe_id", "target_id", "sep_arcsec")
+    single = mutual.where("n_pairs = 1").select(_PAIR)
     if (measured["most"] or 0) <= 1:
         return single
 
@@ -90,4 +139,4 @@ def _mutual_pairs(choices: DataFrame, free: DataFrame) -> DataFrame:
     several = queued.where("place <= n_pairs").groupBy("class", "couple", "place", "sep_arcsec").agg(
         F.expr("max(IF(is_probe, id, NULL)) AS probe_id"), F.expr("max(IF(is_probe, NULL, id)) AS target_id")
     )
-    return checkpoint(single.unionByName(several.select(single.columns)))
+    return checkpoint(single.union(several.select(_PAIR)))

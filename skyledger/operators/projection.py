@@ -15,6 +15,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with Spark's generated code ending here and starting afresh.
+
+    Spark fuses a chain of joins into one Java method, and the JVM does not compile a method over 8,000 bytes:
+    it interprets it, some fifty times slower. A ``coalesce`` that merges nothing is an operator Spark never fuses.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def on_every_core(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer partitions than the cluster has cores; a large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,71 +5,86 @@ Salts are hashes of a row's own values, never random, so a retried task sends ev
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import DataType, NumericType, StructType
 
-from skyledger.workspace import checkpoint_measuring, write_counted
+from skyledger.workspace import checkpoint_measuring
 
+# The most that is ever broadcast, as measured on the rows themselves.
+BROADCAST_BYTES = 32 << 20
 # A key is salted if it holds this share of the rows; adaptive execution splits the lesser ones.
 HOT_SHARE = 0.01
-# A key is crowded if it yields more pairs than this, and more than PAIRS_PER_ROW for each of its rows.
-PAIRS_PER_KEY = 1_000_000
-PAIRS_PER_ROW = 16
-# How many of its rows the smallest crowded key leaves, on average, in the sample that looks for it.
-_SAMPLED_ROWS = 64
+# A key is crowded if it yields more pairs than so many for each of its left rows and so many for each right one.
+PAIRS_PER_LEFT_ROW, PAIRS_PER_RIGHT_ROW = 64, 4
+# Crowded keys are worth special treatment if they yield more pairs than this between them.
+PAIR_BUDGET = 4_000_000
+# The share of the rows on which that is first estimated.
+SAMPLE_SHARE = 0.05
+BLOCK_ROWS = 1000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose key may be hot to a table that has few rows per key.
+class Lookup:
+    """A table that is computed once and measured, so that joins know whether they may broadcast it.
 
-    The lookup is computed once and measured. It is broadcast if it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``, and joined with salted keys otherwise.
+    ``measures`` are further aggregates to evaluate on the way; their values are in ``measured``. Nothing is
+    broadcast in a session that has turned automatic broadcasts off.
     """
-    lookup, measured = checkpoint_measuring(lookup, size=F.sum(_row_bytes(lookup)))
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if (measured["size"] or 0) <= limit:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        size = " + ".join(["16L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
+        self.rows, self.measured = checkpoint_measuring(rows, n_bytes=F.expr(f"sum({size})"), **measures)
+        is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.is_small = is_allowed and (self.measured["n_bytes"] or 0) <= BROADCAST_BYTES
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows as a side of a plain join: broadcast if small, else shuffled and split by adaptive execution."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, as the left side, to this table: by broadcast if it is small, else with salted keys."""
+        return rows.join(self.side, list(on), how) if self.is_small else salted_join(rows, self.side, on, how)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose key may be hot to a table that has few rows per key; see :class:`Lookup`."""
+    return Lookup(lookup).join(rows, on, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Deal the rows of each hot key over many tasks, each with a copy of that key's lookup rows.
 
-    ``how`` is inner or one of the left joins. A loop finds ``hot`` once, with :func:`hot_keys`, and passes it in.
+    ``how`` is inner or one of the left joins. One pass over ``rows``, in bounded memory, finds the hashes of at
+    most ``1 / HOT_SHARE`` keys, among them every hot one.
     """
-    is_hot = F.xxhash64(*on).isin(list(hot_keys(rows, on) if hot is None else hot))
-    n_salts = F.when(is_hot, _shuffle_partitions(rows)).otherwise(1)
+    hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot or [0])})"
+    n_salts = F.expr(f"IF({is_hot}, {shuffle_partitions(rows)}, 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of at most ``1 / HOT_SHARE`` keys, among them every hot one; one pass in bounded memory."""
-    return rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup | None:
+    """The keys that would make a join quadratic, with ``n_left`` and ``n_right``; None if a plain join will do.
 
-
-def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
-    """The keys on which a join would be quadratic, with ``n_left`` and ``n_right``; None if there are none.
-
-    Most inputs have none, which a small sample of the keys shows without counting them all.
+    That is the usual case, and a sample of the keys shows it without counting them all.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    fraction = _SAMPLED_ROWS / (2 * math.sqrt(PAIRS_PER_KEY))
-    if fraction < 1 and sides.sample(fraction, 0).groupBy(key).count().where(f"count > {_SAMPLED_ROWS // 2}").isEmpty():
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+
+    # A key's few left rows may all have been missed, so each is taken to have one more.
+    sampled = sides.sample(SAMPLE_SHARE, 0).groupBy(key).agg(*counts)
+    suspect = sampled.where(f"n_right >= {int(PAIRS_PER_LEFT_ROW * SAMPLE_SHARE)}")
+    if (suspect.selectExpr("sum((n_left + 1D) * n_right)").first()[0] or 0) / SAMPLE_SHARE**2 <= PAIR_BUDGET:
         return None
-    crowded, n_crowded = write_counted(
-        sides.groupBy(key)
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .where(f"double(n_left) * n_right > greatest({PAIRS_PER_KEY}, {PAIRS_PER_ROW} * (n_left + n_right))")
-    )
-    return crowded if n_crowded else None
+
+    pairs, allowance = "double(n_left) * n_right", f"{PAIRS_PER_LEFT_ROW} * n_left + {PAIRS_PER_RIGHT_ROW} * n_right"
+    crowded = Lookup(sides.groupBy(key).agg(*counts).where(f"{pairs} > {allowance}"), n_pairs=F.expr(f"sum({pairs})"))
+    return crowded if (crowded.measured["n_pairs"] or 0) > PAIR_BUDGET else None
 
 
 def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -83,17 +98,18 @@ def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return left.join(right, key)
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_blocks = {side: F.ceil(F.col(f"n_{side}") / math.isqrt(PAIRS_PER_KEY)) for side in (own, other)}
+        n_blocks = {side: F.ceil(F.col(f"n_{side}") / BLOCK_ROWS) for side in (own, other)}
         return (
-            lookup_join(rows, crowded, [key])
-            .withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), n_blocks[own]) + 1)
+            crowded.join(rows, [key])
+            .withColumn(f"_{own}", F.pmod(F.xxhash64(F.struct(*rows.columns).cast("string")), n_blocks[own]) + 1)
             .withColumn(f"_{other}", F.explode(F.sequence(F.lit(1), n_blocks[other])))
             .drop("n_left", "n_right")
-            .repartition(_shuffle_partitions(rows), key, "_left", "_right")
+            .repartition(shuffle_partitions(rows), key, "_left", "_right")
+            .hint("merge")
         )
 
     blocks = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left"), [key, "_left", "_right"])
-    rest = lookup_join(left, crowded, [key], "anti").join(lookup_join(right, crowded, [key], "anti"), key)
+    rest = crowded.join(left, [key], "anti").join(crowded.join(right, [key], "anti"), key)
     return rest.unionByName(blocks.drop("_left", "_right"))
 
 
@@ -102,15 +118,15 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About what a row takes in memory."""
-    varying = [
-        F.col(field.name).cast("string")
-        for field in rows.schema
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
-    ]
-    return F.octet_length(F.concat_ws("", *varying)) + 8 * (len(rows.columns) + 1)
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it in a ``repartition`` keeps Spark from merging them."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about what a value takes in memory."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, NumericType):
+        return "8"
+    return f"16 + nvl(octet_length(string({value})), 0)"

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import sky
 
-# Cells come in levels: this side at level 0, four times as long at each further one.
+# A cell's side is about this many radii, which keeps a probe to two or three visits, and no less than the finest.
+_RADII_PER_CELL = 6
 FINEST_CELL_ARCSEC = 16
-# A cone uses the finest level whose side is at least this many radii.
-_RADII_PER_CELL = 2.5
 # Far below any measurement, but above rounding noise, so that a pair exactly at the limit is within it.
 TOLERANCE_ARCSEC = 1e-9
 
@@ -51,50 +50,50 @@ def is_within(separation: str, radius: float | str) -> Column:
     return F.expr(f"{separation} <= {radius} + {TOLERANCE_ARCSEC}")
 
 
+def squared_chord_of(radius: float | str) -> str:
+    """SQL for the largest squared chord that is within a radius. Comparing chords needs no trigonometry per pair."""
+    chord = f"2 * sin(({radius} + {TOLERANCE_ARCSEC}) / {2 * sky.ARCSEC_PER_RADIAN})"
+    return f"IF({radius} < {sky.HALF_TURN_ARCSEC}, pow({chord}, 2), double('inf'))"
+
+
 def place_in_cells(
     probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``cell``; return the probes' visits to cells and the cells' members.
+    """Return the probes' visits to cells, with their ``reach`` as a squared chord, and the cells' members.
 
-    ``radius`` is in arcseconds: a number, or the name of a probe column. Probes of different radii use
-    different levels, and the targets are laid out once per level in use, of which there are at most ten.
-    The columns ``on``, which both sides have and must agree in, go into the cell.
+    ``radius`` is in arcseconds: a number, or the name of a probe column. Probes of very different radii use cells
+    of different sizes, and the targets are laid out once per size in use, of which there are at most ten. The
+    non-null columns ``on``, which both sides have, go into the ``cell``, so only rows that agree in them meet.
     """
-    if not isinstance(radius, str) and not 0 <= radius < math.inf:
-        raise ValueError(f"the radius must be a finite number of arcseconds, not negative: {radius}")
     angle = f"least(double({radius}), {sky.HALF_TURN_ARCSEC})"
-    level = f"int(ceil(log(4, greatest({_RADII_PER_CELL} * {angle} / {FINEST_CELL_ARCSEC}, 1))))"
-    side = f"({FINEST_CELL_ARCSEC / sky.ARCSEC_PER_RADIAN} * shiftleft(1L, 2 * _level))"
-    # An arc is never shorter than its chord; the margin covers the tolerance and rounding.
-    reach = f"(({angle} + 1e-6) / {sky.ARCSEC_PER_RADIAN})"
-
-    visits = probes.withColumn("_level", F.expr(level))
     if isinstance(radius, str):
-        levels = [row[0] for row in visits.select("_level").distinct().collect()]
-        members = targets.withColumn("_level", F.explode(F.lit(levels or [0])))
+        steps = f"ceil(log(4, greatest({_RADII_PER_CELL / 2} * {angle} / {FINEST_CELL_ARCSEC}, 1)))"
+        visits = probes.withColumn("_side", F.expr(f"{FINEST_CELL_ARCSEC} * pow(4, {steps}) / {sky.ARCSEC_PER_RADIAN}"))
+        sides = [row[0] for row in visits.select("_side").distinct().collect()]
+        members = targets.withColumn("_side", F.explode(F.lit(sides or [1.0])))
+    elif 0 <= radius < math.inf:
+        side = F.lit(max(FINEST_CELL_ARCSEC, _RADII_PER_CELL * radius) / sky.ARCSEC_PER_RADIAN)
+        visits, members = probes.withColumn("_side", side), targets.withColumn("_side", side)
     else:
-        members = targets.withColumn("_level", F.expr(level))
+        raise ValueError(f"the radius must be a finite number of arcseconds, not negative: {radius}")
 
+    # An arc is never shorter than its chord; the margin covers the tolerance and rounding.
+    arc = f"({angle} + 1e-6) / {sky.ARCSEC_PER_RADIAN}"
+    visits = visits.withColumn("reach", F.expr(squared_chord_of(radius)))
     for axis in "xyz":
-        span = f"sequence(floor((probe_at.{axis} - {reach}) / {side}), floor((probe_at.{axis} + {reach}) / {side}))"
-        visits = visits.withColumn(f"_{axis}", F.expr(f"explode({span})"))
-    # Two cells with one hash only bring more rows together, and those fail the exact test.
-    visits = visits.withColumn("cell", F.xxhash64(*on, "_level", "_x", "_y", "_z"))
-    cube = (F.expr(f"floor(target_at.{axis} / {side})") for axis in "xyz")
-    members = members.withColumn("cell", F.xxhash64(*on, "_level", *cube))
+        span = f"sequence(floor((probe_at.{axis} - {arc}) / _side), floor((probe_at.{axis} + {arc}) / _side))"
+        visits = visits.selectExpr("*", f"explode({span}) AS _{axis}")
+
+    # Two distant cells with one hash only bring more rows together, and those fail the exact test.
+    shared = ", ".join([*on, "_side"])
+    cube = ", ".join(f"floor(target_at.{axis} / _side)" for axis in "xyz")
     return (
-        visits.drop("_level", "_x", "_y", "_z"),
-        members.drop("_level").withColumnsRenamed({name: f"target_{name}" for name in on}),
+        visits.selectExpr(*probes.columns, "reach", f"xxhash64({shared}, _x, _y, _z) AS cell"),
+        members.selectExpr(*(name for name in targets.columns if name not in on), f"xxhash64({shared}, {cube}) AS cell"),
     )
 
 
-def keep_within(candidates: DataFrame, radius: float | str, on: Sequence[str] = ()) -> DataFrame:
-    """Of the pairs that share a cell, those truly within the radius, with their ``sep_arcsec``."""
-    # Most candidates fail this test, which needs no trigonometry.
-    limit = F.expr(f"pow(({radius} + 1e-6) / {sky.ARCSEC_PER_RADIAN}, 2)")
-    near = candidates.where(sky.squared_chord("probe_at", "target_at") <= limit)
-    for name in on:
-        near = near.where(f"{name} = target_{name}").drop(f"target_{name}")
-    return near.withColumn("sep_arcsec", sky.separation_arcsec("probe_at", "target_at")).where(
-        is_within("sep_arcsec", radius)
-    ).drop("cell")
+def keep_in_reach(candidates: DataFrame) -> DataFrame:
+    """Of the pairs of a visit and a member, those within the visit's reach, with their ``sep_arcsec``."""
+    near = candidates.where(f"{sky.squared_chord('probe_at', 'target_at')} <= reach")
+    return near.withColumn("sep_arcsec", sky.separation_arcsec("probe_at", "target_at")).drop("cell", "reach")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import sky
-from skyledger.operators.cones import ConeSearch, count_within
+from skyledger.operators.cones import count_within, search_cones
 from skyledger.operators.medians import group_medians
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.sky_grid import as_probes, is_within, swap_side
@@ -46,9 +46,8 @@ def matches_by_radius(sed: DataFrame, entries: DataFrame, radii_arcsec: Sequence
     both = placed.selectExpr(
         "id", "ra", f"stack(2, false, double(dec), true, dec + IF(dec >= 0, -1, 1) * {shift_arcsec} / 3600D) AS (shifted, dec)"
     )
-    found = ConeSearch(max(radii_arcsec), per=["cat_name"]).run(
-        as_probes(both, "struct(id, shifted)", "ra", "dec"), entry_targets(entries)
-    )
+    probes = as_probes(both, "struct(id, shifted)", "ra", "dec")
+    found = search_cones(probes, entry_targets(entries), max(radii_arcsec), per=["cat_name"])
     radius = F.explode(F.lit(list(radii_arcsec)))
     counts = (
         found.groupBy("cat_name", "probe_id.id", "probe_id.shifted")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.photometry import usable_or_null
-from skyledger.operators.cones import ConeSearch, pairs_within
+from skyledger.operators.cones import pairs_within, search_cones
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.sky_grid import is_within
 from skyledger.plans.matching.counterparts import entry_targets, source_probes
@@ -86,9 +86,8 @@ def counterpart_probabilities(sed: DataFrame, entries: DataFrame, radius_arcsec:
 def _candidates(sources: DataFrame, stars: DataFrame, radius_arcsec: float) -> DataFrame:
     """All pairs in the radius, with their ``traits``: ring, colour bin, and how many such entries come ``by_chance``."""
     outer = DENSITY_RADII * radius_arcsec
-    around = ConeSearch(outer, per=["catalog"], nearest=0, totals=["n"], rings=[radius_arcsec]).run(
-        sources.select("probe_id", "probe_at"), stars.selectExpr("target_id", "target_at", "catalog", "1L AS n")
-    )
+    centres, counted = sources.select("probe_id", "probe_at"), stars.selectExpr("target_id", "target_at", "catalog", "1L AS n")
+    around = search_cones(centres, counted, outer, per=["catalog"], nearest=0, totals=["n"], rings=[radius_arcsec])
     background = around.where(~is_within("sep_arcsec", radius_arcsec)).groupBy("probe_id", "catalog").agg(F.sum("n").alias("n"))
     pairs = lookup_join(pairs_within(sources, stars, radius_arcsec), background, ["probe_id", "catalog"], "left").withColumns({
         "density": F.expr(f"(nvl(n, 0) + 0.5D) / {math.pi * (outer**2 - radius_arcsec**2)}"),

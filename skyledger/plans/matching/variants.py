@@ -9,6 +9,7 @@ from skyledger.functions import sky
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.cones import nearest_within
 from skyledger.operators.pairing import closest_first_pairs
+from skyledger.operators.projection import with_column_once
 from skyledger.operators.sky_grid import is_within
 from skyledger.plans.matching.counterparts import MATCH_RADIUS_ARCSEC, as_matches, entry_targets, source_probes
 from skyledger.sources.database import read_tables
@@ -23,9 +24,9 @@ def match_after_motion(sed: DataFrame, entries: DataFrame, radius_arcsec: float,
     An entry without both motions stays put. A match ``is_recovered`` if it was out of reach before the move.
     """
     moved = sky.moved_direction("raj2000", "dej2000", f"pmra * {years}", f"pmde * {years}")
-    stars = entry_targets(entries, F.when(is_finite("pmra") & is_finite("pmde"), moved).alias("moved_at")).selectExpr(
-        "target_id", "cat_name", "target_at AS unmoved_at", "coalesce(moved_at, target_at) AS target_at"
-    )
+    stars = entry_targets(entries, "raj2000", "dej2000", "pmra", "pmde").withColumnRenamed("target_at", "unmoved_at")
+    now_at = F.when(is_finite("pmra") & is_finite("pmde"), moved).otherwise(F.col("unmoved_at"))
+    stars = with_column_once(stars, "target_at", now_at).select("target_id", "cat_name", "unmoved_at", "target_at")
     nearest = nearest_within(source_probes(sed), stars, radius_arcsec, per=["cat_name"])
     matches = as_matches(nearest.withColumn("unmoved_arcsec", sky.separation_arcsec("probe_at", "unmoved_at")))
     is_recovered = ~is_within("unmoved_arcsec", radius_arcsec)

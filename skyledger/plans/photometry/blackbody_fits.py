@@ -63,20 +63,17 @@ def dust_fits(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> DataF
 
 
 def _measurements(sources: DataFrame, bands: Sequence[Band]) -> DataFrame:
-    """``magnitudes`` and ``errors`` as arrays, in which an unusable band has an infinite error and so no weight."""
-    usable = [
-        f"({band.magnitude} BETWEEN {BRIGHTEST} AND {FAINTEST} AND {band.error} BETWEEN {SMALLEST_ERROR} AND {LARGEST_ERROR})"
-        for band in bands
-    ]
-    stellar = [test for test, band in zip(usable, bands) if band.wavelength_um < STARLIGHT_LIMIT_UM]
-    magnitudes = (f"IF({test}, {band.magnitude}, 0)" for test, band in zip(usable, bands))
-    errors = (f"IF({test}, {band.error}, double('inf'))" for test, band in zip(usable, bands))
-    return sources.selectExpr(
+    """``magnitudes`` and ``errors`` as arrays, the error being null for an unusable band. Stellar bands come first."""
+    usable = f"magnitude BETWEEN {BRIGHTEST} AND {FAINTEST} AND error BETWEEN {SMALLEST_ERROR} AND {LARGEST_ERROR}"
+    errors = f"zip_with(magnitudes, array({', '.join(band.error for band in bands)}), (magnitude, error) -> IF({usable}, error, NULL))"
+    listed = with_column_once(sources.withColumn("magnitudes", F.array(*(band.magnitude for band in bands))), "errors", F.expr(errors))
+    n_stellar = sum(band.wavelength_um < STARLIGHT_LIMIT_UM for band in bands)
+    return listed.selectExpr(
         "id",
-        " + ".join(f"IF({test}, 1, 0)" for test in usable) + " AS n_bands",
-        " + ".join(f"IF({test}, 1, 0)" for test in stellar) + " AS n_stellar",
-        f"array({', '.join(magnitudes)}) AS magnitudes",
-        f"array({', '.join(errors)}) AS errors",
+        "size(array_compact(errors)) AS n_bands",
+        f"size(array_compact(slice(errors, 1, {n_stellar}))) AS n_stellar",
+        "magnitudes",
+        "errors",
     )
 
 
@@ -87,11 +84,17 @@ def blackbody_flux(kelvin: np.ndarray, bands: Sequence[Band]) -> np.ndarray:
     return 1 / (zero_point * wavelength**3 * np.expm1(exponent.clip(max=300)))
 
 
-def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch[name].flatten().to_numpy().reshape(batch.num_rows, -1)
+def _matrices(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Magnitudes and errors by source and band; an unusable band gets an infinite error, and so no weight."""
+    magnitudes, errors = (
+        batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for name in ("magnitudes", "errors")
+    )
+    return np.where(np.isnan(errors), 0, magnitudes), np.where(np.isnan(errors), np.inf, errors)
 
 
-def _best_temperature(magnitudes: np.ndarray, errors: np.ndarray, bands: Sequence[Band]) -> tuple[np.ndarray, np.ndarray]:
+def _best_temperature(
+    magnitudes: np.ndarray, errors: np.ndarray, bands: Sequence[Band], n_halvings: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each row's least-squares temperature and magnitude offset: a grid finds the valley, bisection its floor."""
     weights = errors**-2.0
     weights /= weights.sum(axis=1, keepdims=True)
@@ -102,7 +105,7 @@ def _best_temperature(magnitudes: np.ndarray, errors: np.ndarray, bands: Sequenc
     centred = magnitudes - (weights * magnitudes).sum(axis=1, keepdims=True)
     best = (weights @ (shapes**2).T - (weights @ shapes.T) ** 2 - 2 * (weights * centred) @ shapes.T).argmin(axis=1)
     low, high = grid[(best - 1).clip(min=0)], grid[(best + 1).clip(max=len(grid) - 1)]
-    for _ in range(42):
+    for _ in range(n_halvings):
         kelvin = (low + high) / 2
         residuals = magnitudes + 2.5 * np.log10(blackbody_flux(kelvin, bands))
         offset = (weights * residuals).sum(axis=1)
@@ -114,7 +117,7 @@ def _best_temperature(magnitudes: np.ndarray, errors: np.ndarray, bands: Sequenc
 
 def _fit_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kelvin, offset = _best_temperature(_matrix(batch, "magnitudes"), _matrix(batch, "errors"), STELLAR_BANDS)
+        kelvin, offset = _best_temperature(*_matrices(batch), STELLAR_BANDS, n_halvings=40)
         w4_model = offset - 2.5 * np.log10(blackbody_flux(kelvin, INFRARED_BANDS[-1:])[:, 0])
         yield pa.record_batch({"id": batch["id"], "n_bands": batch["n_bands"], "kelvin": kelvin, "w4_model": w4_model})
 
@@ -126,8 +129,10 @@ def _fit_dust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, _ROWS_PER_GRID):
             batch = whole.slice(start, _ROWS_PER_GRID)
-            magnitudes, errors = _matrix(batch, "magnitudes"), np.hypot(_matrix(batch, "errors"), model_error)
-            alone, _ = _best_temperature(magnitudes, np.where(wavelength < STARLIGHT_LIMIT_UM, errors, np.inf), ALL_BANDS)
+            magnitudes, errors = _matrices(batch)
+            errors = np.hypot(errors, model_error)
+            stellar_errors = np.where(wavelength < STARLIGHT_LIMIT_UM, errors, np.inf)
+            alone, _ = _best_temperature(magnitudes, stellar_errors, ALL_BANDS, n_halvings=7)
             fit = _fit_grid(magnitudes, errors, alone[:, None] * STAR_FACTORS)
             yield pa.record_batch({"id": batch["id"], "n_bands": batch["n_bands"], **fit})
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.photometry import INFRARED_BANDS, are_usable
+from skyledger.operators.projection import with_column_once
 from skyledger.plans.photometry.selection import IS_EXTENDED
 from skyledger.sources.database import read_table
 from skyledger.workspace import cached
@@ -88,7 +89,8 @@ def distant_colors(colors: DataFrame, min_distance: float) -> DataFrame:
         )
         length = F.expr(f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)})")
         distance = F.when(F.col("is_extended") == is_extended, length).otherwise(distance)
-    return colors.select("designation", "is_extended", distance.alias("mahalanobis")).where(f"mahalanobis > {min_distance}")
+    measured = with_column_once(colors, "mahalanobis", distance)
+    return measured.where(f"mahalanobis > {min_distance}").select("designation", "is_extended", "mahalanobis")
 
 
 def color_families(colors: DataFrame, k: int, seed: int) -> DataFrame:

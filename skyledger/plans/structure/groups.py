@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import chained_groups
-from skyledger.operators.cones import ConeSearch, nearest_within
+from skyledger.operators.cones import nearest_within, search_cones
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.sky_grid import as_targets, swap_side
 from skyledger.sources.database import read_table
@@ -27,7 +27,7 @@ def dense_clusters(survey: DataFrame, radius_arcsec: float, min_neighbours: int)
     be found, so the test is as cheap in a dense cluster as outside it.
     """
     points = as_targets(survey, "designation", "ra", "dec")
-    found = ConeSearch(radius_arcsec, nearest=min_neighbours).run(swap_side(points), points)
+    found = search_cones(swap_side(points), points, radius_arcsec, nearest=min_neighbours)
     points = checkpoint(swap_side(found.groupBy("probe_id", "probe_at").agg(F.count("*").alias("n_found"))))
     is_core = F.col("n_found") >= min_neighbours
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import sky
 from skyledger.functions.numbers import is_finite
 from skyledger.functions.photometry import relative_flux, usable_or_null
-from skyledger.operators.cones import ConeSearch, pairs_within
+from skyledger.operators.cones import pairs_within, search_cones
 from skyledger.operators.skew import block_join, lookup_join
 from skyledger.operators.sky_grid import as_probes, as_targets, is_within, swap_side
 from skyledger.sources.database import read_table, read_tables
@@ -33,9 +33,9 @@ def crowding(sed: DataFrame, survey: DataFrame) -> DataFrame:
     flux = relative_flux(usable_or_null("w4mpro"))
     sources = as_probes(sed, "id", "ra", "dec", "designation", flux.alias("source_flux"))
     others = as_targets(survey, "designation", "ra", "dec", F.expr("1L AS n"), flux.alias("flux"))
-    search = ConeSearch(SURROUNDINGS_ARCSEC, nearest=2, totals=["n", "flux"], rings=[BEAM_ARCSEC])
-    found = search.run(sources.drop("source_flux"), others).withColumns({
-        "is_own": F.expr("target_id <=> designation"),
+    found = search_cones(sources, others, SURROUNDINGS_ARCSEC, nearest=2, totals=["n", "flux"], rings=[BEAM_ARCSEC])
+    found = found.withColumns({
+        "is_own": F.expr("(target_id = designation) IS TRUE"),
         "in_beam": is_within("sep_arcsec", BEAM_ARCSEC),
     })
     totals = found.groupBy("probe_id").agg(
@@ -43,7 +43,7 @@ def crowding(sed: DataFrame, survey: DataFrame) -> DataFrame:
         F.expr("sum(n) FILTER (WHERE NOT is_own AND in_beam) AS n_in_beam"),
         F.expr("sum(flux) FILTER (WHERE NOT is_own AND in_beam) AS flux_in_beam"),
         F.expr("min(struct(sep_arcsec, target_id)) FILTER (WHERE target_id != designation) AS nearest"),
-        F.expr("NOT bool_or(is_own) AS own_unseen"),
+        F.expr("NOT bool_or(is_own AND n IS NOT NULL) AS own_unseen"),
     )
 
     with_own = sources.join(others.withColumnRenamed("target_id", "designation"), "designation", "left")

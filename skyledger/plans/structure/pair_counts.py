@@ -1,8 +1,9 @@
 """How strongly sources cluster, at radii where their pairs are far too many to list.
 
-For each radius, the pairs among a random sample are counted exactly and scaled up. The sampling rate is not
-fixed: it follows from how full the cells of that radius are, so that the estimate has the wanted standard error
-whether the pairs are few, spread evenly, or nearly all in one clump. Where pairs are rare, every source is used.
+For each radius, sources are sampled and dealt at random into teams, and only the pairs within a team are counted.
+That picks every pair with the same known chance, so the count scales up without bias. The sampling rate and the
+number of teams follow from how full the cells of that radius are, such that the estimate has the wanted standard
+error whether the pairs are few, spread evenly, or nearly all in one clump. Rare pairs are simply all counted.
 """
 
 from __future__ import annotations
@@ -10,69 +11,81 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.sky import ARCSEC_PER_RADIAN
-from skyledger.operators.cones import ConeSearch
-from skyledger.operators.projection import on_every_core
-from skyledger.operators.sky_grid import as_targets, swap_side
+from skyledger.operators.sky_grid import as_targets, keep_in_reach, place_in_cells, swap_side
 from skyledger.sources.database import read_table
-from skyledger.workspace import checkpoint
+from skyledger.workspace import run_together
 
 _RESULT = "radius_arcsec INT, n_sources BIGINT, approx_pairs BIGINT, uniform_pairs DOUBLE"
 
 
+class Thinning(NamedTuple):
+    """The share of the sources that is used for a radius, and the number of teams they are dealt into."""
+
+    rate: float = 1.0
+    n_teams: int = 1
+
+    @classmethod
+    def for_partners(cls, total: float, squares: float, standard_error: float) -> Thinning:
+        """The thinning for sources whose numbers of partners, d, have this sum and sum of squares.
+
+        The estimate's relative variance is about ``4 sum(d^2) / (rate sum(d)^2) + 2 n_teams / (rate^2 sum(d))``,
+        and each term gets half of what is allowed.
+        """
+        if not total:
+            return cls()
+        allowed = standard_error**2 / 2
+        rate = min(1.0, max(4 * squares / (allowed * total**2), math.sqrt(2 / (allowed * total))))
+        return cls(rate, max(1, int(allowed * rate**2 * total / 2)))
+
+
 def estimate_pairs(survey: DataFrame, radii_arcsec: Sequence[int], standard_error: float) -> DataFrame:
     """Per radius: the estimated pairs of sources within it, beside the pairs that an even sky would have."""
-    radii = sorted(radii_arcsec)
-    points = as_targets(survey, "designation", "ra", "dec").withColumn("radius", F.explode(F.lit(radii)))
-    n_sources, rates = _sampling_rates(points, standard_error)
-
-    rate = F.expr(f"map({', '.join(f'{radius}, {rates.get(radius, 1):e}' for radius in radii)})[radius]")
-    draw = F.expr(f"shiftrightunsigned(xxhash64(target_id, radius), 11) / {2.0**53:e}")
-    sample = on_every_core(checkpoint(points.where(draw <= rate)))
-    found = ConeSearch("radius", on=["radius"], nearest=0, totals=["n"]).run(swap_side(sample), sample.selectExpr("*", "1L AS n"))
-    # Every sampled source finds itself, and each pair is found from both ends.
-    tally = found.selectExpr("radius", "n", "0L AS sampled").union(sample.selectExpr("radius", "-1L", "1L"))
-    estimates = {
-        radius: n_ends * n_sources * (n_sources - 1) / (2 * n_sampled * (n_sampled - 1))
-        for radius, n_ends, n_sampled in tally.groupBy("radius").sum("n", "sampled").collect()
-        if n_ends
-    }
-
+    radii = sorted(set(radii_arcsec))
+    points = as_targets(survey, "designation", "ra", "dec")
+    n_sources, thinning = _plan_thinning(points, radii, standard_error)
+    counts = [lambda radius=radius: _count_pairs(points, radius, thinning.get(radius, Thinning())) for radius in radii]
     all_pairs = n_sources * (n_sources - 1) / 2
     columns = {
         "radius_arcsec": radii,
         "n_sources": [n_sources] * len(radii),
-        "approx_pairs": list(accumulate((round(estimates.get(radius, 0)) for radius in radii), max)),
+        "approx_pairs": list(accumulate(run_together(survey.sparkSession, counts), max)),
         "uniform_pairs": [all_pairs * math.sin(radius / ARCSEC_PER_RADIAN / 2) ** 2 for radius in radii],
     }
     return survey.sparkSession.createDataFrame(pa.table(columns), _RESULT)
 
 
-def _sampling_rates(points: DataFrame, standard_error: float) -> tuple[int, dict[int, float]]:
-    """The number of sources, and per radius the rate at which to sample them.
+def _plan_thinning(points: DataFrame, radii: list[int], standard_error: float) -> tuple[int, dict[int, Thinning]]:
+    """The number of sources, and each radius's thinning.
 
-    At rate p, the estimate's relative variance is about ``4 sum(d^2) / (p sum(d)^2) + 2 / (p^2 sum(d))``, where d
-    is a source's number of partners. The others in its cube, whose diagonal is the radius, stand in for those.
+    The others in a source's cube, whose diagonal is the radius, are surely its partners and stand in for all.
     """
     cube = (F.expr(f"floor(target_at.{axis} * {math.sqrt(3) * ARCSEC_PER_RADIAN} / radius) AS {axis}") for axis in "xyz")
-    moments = points.groupBy("radius", *cube).count().withColumn("d", F.expr("double(count - 1)")).groupBy("radius").agg(
-        F.sum("count"), F.expr("sum(count * d)"), F.expr("sum(count * d * d)")
-    ).collect()
-    rates = {
-        radius: min(1.0, max(4 * squares / (standard_error * ends) ** 2, math.sqrt(2 / ends) / standard_error))
-        for radius, _, ends, squares in moments
-        if ends
-    }
-    return (moments[0][1] if moments else 0), rates
+    cubes = points.withColumn("radius", F.explode(F.lit(radii))).groupBy("radius", *cube).count()
+    sums = cubes.groupBy("radius").agg(F.sum("count"), F.expr("sum(count * (count - 1D))"), F.expr("sum(count * pow(count - 1, 2))"))
+    by_radius = sums.collect()
+    thinning = {radius: Thinning.for_partners(total, squares, standard_error) for radius, _, total, squares in by_radius}
+    return (by_radius[0][1] if by_radius else 0), thinning
+
+
+def _count_pairs(points: DataFrame, radius: int, thinning: Thinning) -> int:
+    """Thinning leaves a bounded number of close pairs, however dense the sky is, so a plain join finds them."""
+    draw = f"shiftrightunsigned(xxhash64(target_id, {radius}), 11) / {2**53}"
+    team = f"pmod(xxhash64({radius}, target_id), {thinning.n_teams}) AS team"
+    sample = points.where(f"{draw} <= {thinning.rate:e}").selectExpr("*", team)
+    visits, members = place_in_cells(swap_side(sample), sample, radius, on=["team"])
+    counted = keep_in_reach(visits.join(members, "cell")).where("probe_id < target_id").count()
+    return round(counted * thinning.n_teams / thinning.rate**2)
 
 
 def approx_pair_counts(
-    spark: SparkSession, data_dir: str, *, radii_arcsec: Sequence[int] = (36, 360, 3600, 36000), standard_error: float = 0.02
+    spark: SparkSession, data_dir: str, *, radii_arcsec: Sequence[int] = (36, 360, 3600, 36000), standard_error: float = 0.015
 ) -> DataFrame:
     """Estimate the pairs of sources within radii from arcseconds to degrees, to measure their clustering."""
     return estimate_pairs(read_table(spark, data_dir, "survey"), radii_arcsec, standard_error)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.skew import lookup_join
 from skyledger.plans.voting.tallies import latest_votes
 from skyledger.sources.delivery import Delivery
-from skyledger.workspace import checkpoint_measuring, write_counted
+from skyledger.workspace import checkpoint_measuring, stage
 
 # The possible true labels are the most used ones, as far as they have this share of the leader's votes. All
 # others, such as slips of spelling, are modelled as one further way to be wrong.
@@ -43,7 +43,7 @@ class ConfusionModel(NamedTuple):
 
 def fit_confusion_model(votes: DataFrame, max_passes: int = 20, tolerance: float = 0.005) -> ConfusionModel:
     """Fit until no chance in the crowd's table of mistakes changes by more than ``tolerance``."""
-    votes, _ = write_counted(votes)
+    votes = stage(votes)
     leaders = votes.groupBy("classified_as").count().orderBy(F.desc("count"), "classified_as").head(MAX_TRUE_LABELS)
     labels = [label for label, n_votes in leaders if n_votes >= MIN_SHARE_OF_LEADER * leaders[0][1]] or [""]
     classes = range(len(labels))

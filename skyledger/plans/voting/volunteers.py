@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.skew import lookup_join
 from skyledger.plans.voting.tallies import latest_votes, subject_tallies
 from skyledger.sources.delivery import Delivery
-from skyledger.workspace import checkpoint, write_counted
+from skyledger.workspace import checkpoint, stage
 
 
 def agreement_scores(votes: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def agreement_scores(votes: DataFrame) -> DataFrame:
 
 def weighted_shares(votes: DataFrame, n_passes: int) -> DataFrame:
     """Each label's share of a subject by weight, where a volunteer weighs the mean share of the labels they gave."""
-    votes, _ = write_counted(votes)
+    votes = stage(votes)
 
     def shares(weighted_votes: DataFrame) -> DataFrame:
         tallies = weighted_votes.groupBy("ddid", "classified_as").agg(F.count("*").alias("n_votes"), F.sum("weight").alias("weight"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField
+from pyspark.sql.types import DecimalType, StructField
 
 from skyledger.functions.html import text_cell
 from skyledger.sources.files import Folder
@@ -32,7 +32,7 @@ def write_html_pages(
         f"<body>\n<h1>{html.escape(title)}</h1>\n<table>\n"
         f"<thead><tr>{''.join(f'<th>{html.escape(name)}</th>' for name in columns)}</tr></thead>\n<tbody>"
     )
-    cells = F.concat_ws("</td><td>", *(_cell(rows.schema[name]) for name in columns))
+    cells = F.array_join(F.transform(F.array(*(_as_text(rows.schema[name]) for name in columns)), text_cell), "</td><td>")
     pages = (
         rows.select("row_no", F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>")).alias("markup"))
         .groupBy(F.expr(f"(row_no - 1) DIV {rows_per_page} + 1 AS page"))
@@ -65,10 +65,9 @@ def write_html_pages(
     return f"{site.uri}/{edition}"
 
 
-def _cell(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return text_cell(value)
+def _as_text(field: StructField) -> Column:
+    """A value as text; a plain cast may write a small fixed-point number with an exponent."""
+    value = F.col(f"`{field.name}`")
     if isinstance(field.dataType, DecimalType):
-        return F.when(value.isNull(), "").otherwise(F.format_string(f"%.{field.dataType.scale}f", value.cast("double")))
-    return text_cell(value.cast("string"))
+        return F.replace(F.format_number(value, field.dataType.scale), F.lit(","))
+    return value.cast("string")

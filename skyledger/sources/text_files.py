@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.skew import lookup_join
 from skyledger.sources.files import Folder
-from skyledger.workspace import write_counted
+from skyledger.workspace import stage
 
 
 def read_lines(spark: SparkSession, pattern: str, number_through: bool = False) -> DataFrame:
@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, pattern: str, number_through: bool = False)
     With ``number_through`` the numbers run on from file to file, in name order. A large file is read by many
     tasks: each counts the lines of its block, and the blocks' sizes give the offsets.
     """
-    lines, _ = write_counted(
+    lines = stage(
         spark.read.text(pattern, lineSep="\n").selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",

@@ -42,23 +42,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, but into a Parquet table that lasts as long as the application.
+
+    Loops use this: a written table has a true size, while a checkpoint inherits an estimate that compounds
+    with every join of every pass.
+    """
+    folder = _scratch(rows.sparkSession)
+    written = write_and_read(rows, folder.uri)
+    folder.delete_at_exit()
+    return written
+
+
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate some aggregates over them in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return saved, observation.get
+    return _measuring(checkpoint, rows, measures)
 
 
-def write_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` to a Parquet table that lasts as long as the application; return it and its row count.
+def stage_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``rows`` and evaluate some aggregates over them in the same pass."""
+    return _measuring(stage, rows, measures)
 
-    Loops use this in place of a checkpoint: a written table has a true size, while a checkpoint inherits
-    an estimate that compounds with every join of every pass.
-    """
-    folder, observation = _scratch(rows.sparkSession), Observation()
-    written = write_and_read(rows.observe(observation, F.count("*").alias("n_rows")), folder.uri)
-    folder.delete_at_exit()
-    return written, observation.get["n_rows"]
+
+def _measuring(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return saved, observation.get
 
 
 def write_and_read(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
