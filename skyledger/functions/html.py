@@ -20,11 +20,12 @@ def escape(text: Column) -> Column:
     return text
 
 
+def is_url(text: Column | str) -> Column:
+    """Whether text, stripped, starts with a lower-case ``http``."""
+    return strip(text).startswith("http")
+
+
 def text_cell(text: Column) -> Column:
     """The content of a table cell: a thumbnail for a URL, escaped text otherwise, nothing for null."""
-    url = strip(text)
-    return (
-        F.when(text.isNull(), "")
-        .when(url.startswith("http"), F.format_string(THUMBNAIL, escape(url)))
-        .otherwise(escape(text))
-    )
+    thumbnail = F.format_string(THUMBNAIL, escape(strip(text)))
+    return F.when(text.isNull(), "").when(is_url(text), thumbnail).otherwise(escape(text))

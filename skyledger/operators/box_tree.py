@@ -26,6 +26,7 @@ FAN_OUT = 16
 
 _CLOSEST = " + ".join(f"pow(greatest(low.{v} - probe_at.{v}, probe_at.{v} - high.{v}, 0), 2)" for v in "xyz")
 _FARTHEST = " + ".join(f"pow(greatest(probe_at.{v} - low.{v}, high.{v} - probe_at.{v}), 2)" for v in "xyz")
+_APART = squared_chord("probe_at", "target_at")
 
 
 class BoxTree:
@@ -67,22 +68,22 @@ class BoxTree:
         A box's example is its target of lowest id. The ``k`` nearest examples bound the answer, and the boxes that
         lie beyond that bound, or on it with only higher ids, are left closed.
         """
-        carried = [name for name in visits.columns if name not in ("cell", "reach")]
+        carried = [*visits.drop("cell", "reach").columns, *self._per]
         rivals = Window.partitionBy("probe_id", *self._per).orderBy("to_example", "example_id")
         bound = F.nth_value(F.expr("struct(to_example AS distance, example_id AS id)"), k)
+        bound = bound.over(rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        distances = f"{_CLOSEST} AS closest", f"{squared_chord('probe_at', 'example.at')} AS to_example"
         for level in self._levels:
             visits = (
                 self._open(visits, level)
-                .selectExpr(
-                    *carried, *self._per, "reach", "tree", "box AS parent", f"{_CLOSEST} AS closest",
-                    f"{squared_chord('probe_at', 'example.at')} AS to_example", "example.id AS example_id",
-                )
+                .selectExpr(*carried, "reach", "tree", "box AS parent", "example.id AS example_id", *distances)
                 .where("closest <= reach")
-                .withColumn("bound", bound.over(rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-                .where("bound IS NULL OR closest < bound.distance OR closest = bound.distance AND example_id <= bound.id")
-                .selectExpr(*carried, *self._per, "least(reach, bound.distance) AS reach", "tree", "parent")
+                .withColumn("bound", bound)
+                .where(_not_beyond_bound("closest", "example_id"))
+                .selectExpr(*carried, "least(reach, bound.distance) AS reach", "tree", "parent", "bound")
             )
-        return keep_in_reach(self._open(visits, self._targets)).drop("tree", "parent", *self._totals)
+        pairs = self._open(visits, self._targets).where(_not_beyond_bound(_APART, "target_id"))
+        return keep_in_reach(pairs).drop("tree", "parent", "bound", *self._totals)
 
     def totals(self, visits: DataFrame, keys: Sequence[str], radii: Sequence[float | str]) -> DataFrame:
         """The sums over each probe's targets, by ``keys`` and by ``sep_arcsec``, the least of ``radii`` they are within.
@@ -95,21 +96,32 @@ class BoxTree:
             cases = (f"WHEN {distance} <= {limit} THEN {index}" for index, limit in enumerate(limits))
             return f"CASE {' '.join(cases)} ELSE {len(limits)} END"
 
-        carried = [name for name in visits.columns if name != "cell"]
+        # A box's ring is -1 if a radius cuts through it.
+        ring_of_box = F.expr(f"IF({ring('closest')} = {ring('farthest')}, {ring('closest')}, -1)")
+        carried = [*visits.drop("cell").columns, *self._per]
         taken = []
         for level in self._levels:
-            boxes = self._open(compiled_apart(visits), level).selectExpr("*", f"{_CLOSEST} AS closest", f"{_FARTHEST} AS farthest")
-            boxes = with_column_once(boxes, "ring", F.expr(f"IF({ring('closest')} = {ring('farthest')}, {ring('closest')}, -1)"))
-            taken.append(boxes)
-            visits = boxes.where("ring < 0").selectExpr(*carried, *self._per, "tree", "box AS parent")
-        pairs = self._open(compiled_apart(visits), self._targets).selectExpr("*", f"{squared_chord('probe_at', 'target_at')} AS apart")
+            boxes = self._open(compiled_apart(visits), level)
+            boxes = boxes.selectExpr("*", f"{_CLOSEST} AS closest", f"{_FARTHEST} AS farthest")
+            taken.append(with_column_once(boxes, "ring", ring_of_box))
+            visits = taken[-1].where("ring < 0").selectExpr(*carried, "tree", "box AS parent")
+        pairs = self._open(compiled_apart(visits), self._targets).selectExpr("*", f"{_APART} AS apart")
         taken.append(with_column_once(pairs, "ring", F.expr(ring("apart"))))
 
-        named = f"array({', '.join(f'double({radius})' for radius in radii)})[ring] AS sep_arcsec"
-        groups = list(dict.fromkeys([*keys, *self._per, *(radius for radius in radii if isinstance(radius, str)), "ring"]))
-        inside = reduce(DataFrame.union, (rows.select(*groups, *self._totals) for rows in taken))
-        sums = inside.where(f"ring BETWEEN 0 AND {len(limits) - 1}").groupBy(*groups).agg(*(F.sum(name).alias(name) for name in self._totals))
-        return sums.selectExpr(*keys, *self._per, *self._totals, named)
+        radius_columns = [radius for radius in radii if isinstance(radius, str) and radius not in keys]
+        groups = [*keys, *self._per, *radius_columns, "ring"]
+        sums = (
+            reduce(DataFrame.union, (rows.select(*groups, *self._totals) for rows in taken))
+            .where(f"ring BETWEEN 0 AND {len(limits) - 1}")
+            .groupBy(*groups)
+            .agg(*(F.sum(name).alias(name) for name in self._totals))
+        )
+        radius = f"array({', '.join(f'double({radius})' for radius in radii)})[ring]"
+        return sums.selectExpr(*keys, *self._per, *self._totals, f"{radius} AS sep_arcsec")
+
+
+def _not_beyond_bound(distance: str, lowest_id: str) -> str:
+    return f"bound IS NULL OR struct({distance} AS distance, {lowest_id} AS id) <= bound"
 
 
 def _place_on_curve() -> str:

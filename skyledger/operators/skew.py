@@ -17,6 +17,8 @@ from skyledger.workspace import checkpoint_measuring
 BROADCAST_BYTES = 32 << 20
 # A key is salted if it holds this share of the rows; adaptive execution splits the lesser ones.
 HOT_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 16
 # A key is crowded if it yields more pairs than so many for each of its left rows and so many for each right one.
 PAIRS_PER_LEFT_ROW, PAIRS_PER_RIGHT_ROW = 64, 4
 # Crowded keys are worth special treatment if they yield more pairs than this between them.
@@ -62,7 +64,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot or [0])})"
-    n_salts = F.expr(f"IF({is_hot}, {shuffle_partitions(rows)}, 1)")
+    n_salts = F.expr(f"IF({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(rows)}, 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from skyledger.functions.numbers import clean_measurement
 from skyledger.operators.cones import nearest_within
 from skyledger.operators.sky_grid import as_probes, as_targets
-from skyledger.schemas import CATALOGS
+from skyledger.schemas import measurements_of
 
 MATCH_RADIUS_ARCSEC = 1.0
 
@@ -45,6 +45,6 @@ def counterparts(
     return as_matches(nearest_within(probes, targets, radius_arcsec, per=["cat_name"]))
 
 
-def stored_measurements(catalog: str) -> list[Column]:
-    """A catalogue's measurements, cleaned as its match table stores them."""
-    return [clean_measurement(name).alias(name) for name in CATALOGS[catalog]]
+def stored_measurements(*catalogs: str) -> list[Column]:
+    """The measurements of some catalogues, cleaned as the match tables store them."""
+    return [clean_measurement(name).alias(name) for name in measurements_of(*catalogs)]

@@ -28,21 +28,29 @@ from skyledger.sources.delivery import Delivery
 from skyledger.workspace import checkpoint, run_together
 
 
+def unresolved(sed: DataFrame, matches: DataFrame) -> DataFrame:
+    """The sources that a match table has no row for."""
+    return sed.join(matches.selectExpr("file_id AS id").distinct(), "id", "anti")
+
+
+def catalog_matches(sed: DataFrame, entries: DataFrame, catalog: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
+    """The rows, without ids, that some sources give one catalogue's match table."""
+    matches = counterparts(sed, entries.where(F.col("cat_name") == catalog), radius_arcsec, of_entry=CATALOGS[catalog])
+    return matches.select("file_id", "cat_id", *stored_measurements(catalog))
+
+
 def match_catalog(
     database: Database, entries: DataFrame, catalog: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
     """Append the counterpart of every source that has none yet in one catalogue's table; return the new rows."""
     table = database.table(catalog)
-    pending = database.table("sed").read().join(table.read().selectExpr("file_id AS id").distinct(), "id", "anti")
-    own_entries = entries.where(F.col("cat_name") == catalog)
-    matches = counterparts(pending, own_entries, radius_arcsec, of_entry=CATALOGS[catalog])
-    return table.append(matches.select("file_id", "cat_id", *stored_measurements(catalog)))
+    return table.append(catalog_matches(unresolved(database.table("sed").read(), table.read()), entries, catalog, radius_arcsec))
 
 
-def match_catalogs(
+def find_matches(
     database: Database, entries: DataFrame, catalogs: Sequence[str], radius_arcsec: float = MATCH_RADIUS_ARCSEC
-) -> DataFrame:
-    """Do :func:`match_catalog` for several catalogues in one search; return each source's outcome in each."""
+) -> tuple[DataFrame, DataFrame]:
+    """The matches that several catalogues' tables lack, from one search; and each source's outcome in each catalogue."""
     sed = database.table("sed").read()
     resolved = reduce(DataFrame.union, (
         database.table(name).read().select("file_id", F.lit(name).alias("cat_name")) for name in catalogs
@@ -56,19 +64,28 @@ def match_catalogs(
     )
     matches = checkpoint(as_matches(found).join(resolved, resolved.columns, "anti"))
 
-    def store(catalog: str) -> None:
-        own = matches.where(F.col("cat_name") == catalog)
-        database.table(catalog).append(own.select("file_id", "cat_id", *stored_measurements(catalog)))
-
-    run_together(database.spark, [partial(store, catalog) for catalog in catalogs])
-
     known = matches.selectExpr("file_id", "cat_name", "'matched' AS outcome", "n_within", "cat_id").unionByName(
         resolved.selectExpr("*", "'already_resolved' AS outcome"), allowMissingColumns=True
     )
     asked = sed.select(F.col("id").alias("file_id"), F.explode(F.lit(list(catalogs))).alias("cat_name"))
-    return asked.join(known, asked.columns, "left").selectExpr(
+    outcomes = asked.join(known, asked.columns, "left").selectExpr(
         *asked.columns, "coalesce(outcome, 'not_found') AS outcome", "nvl2(outcome, n_within, 0) AS n_matches", "cat_id"
     )
+    return matches, outcomes
+
+
+def match_catalogs(
+    database: Database, entries: DataFrame, catalogs: Sequence[str], radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
+    """Do :func:`match_catalog` for several catalogues at once; return each source's outcome in each."""
+    matches, outcomes = find_matches(database, entries, catalogs, radius_arcsec)
+
+    def store(catalog: str) -> None:
+        own = matches.where(F.col("cat_name") == catalog)
+        database.table(catalog).append(own.select("file_id", "cat_id", *stored_measurements(catalog)))
+
+    run_together(database.spark, [partial(store, catalog) for catalog in catalogs])
+    return outcomes
 
 
 def refresh_matches(
@@ -98,42 +115,45 @@ def refresh_matches(
     return actions
 
 
-def crossmatch(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    catalog: str,
-    database_dir: str | None = None,
-    radius_arcsec: float = MATCH_RADIUS_ARCSEC,
-) -> DataFrame:
+def _crossmatch(spark: SparkSession, data_dir: str, catalog: str, database_dir: str | None, radius_arcsec: float) -> DataFrame:
     """Match the stored sources with one catalogue, going on from any matches stored beside them."""
     database = Database.working_copy(spark, data_dir, ["sed"], database_dir, if_present=[catalog])
     return match_catalog(database, Delivery(spark, data_dir).catalog_entries(catalog), catalog, radius_arcsec)
 
 
-def crossmatch_hip(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def crossmatch_hip(
+    spark: SparkSession, data_dir: str, *, database_dir: str | None = None, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Store parallax, proper motion and magnitude for the sources that are bright stars."""
-    return crossmatch(spark, data_dir, catalog="hip", **options)
+    return _crossmatch(spark, data_dir, "hip", database_dir, radius_arcsec)
 
 
-def crossmatch_urat_incremental(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def crossmatch_urat_incremental(
+    spark: SparkSession, data_dir: str, *, database_dir: str | None = None, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Resume the match that stores proper motion and optical magnitudes, and return the rows it adds."""
-    return crossmatch(spark, data_dir, catalog="urat", **options)
+    return _crossmatch(spark, data_dir, "urat", database_dir, radius_arcsec)
 
 
-def crossmatch_ais(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def crossmatch_ais(
+    spark: SparkSession, data_dir: str, *, database_dir: str | None = None, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Store the sources' far and near ultraviolet magnitudes."""
-    return crossmatch(spark, data_dir, catalog="ais", **options)
+    return _crossmatch(spark, data_dir, "ais", database_dir, radius_arcsec)
 
 
-def crossmatch_hip_main(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def crossmatch_hip_main(
+    spark: SparkSession, data_dir: str, *, database_dir: str | None = None, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Store the sources' blue and visual magnitudes."""
-    return crossmatch(spark, data_dir, catalog="hip_main", **options)
+    return _crossmatch(spark, data_dir, "hip_main", database_dir, radius_arcsec)
 
 
-def crossmatch_iphas(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def crossmatch_iphas(
+    spark: SparkSession, data_dir: str, *, database_dir: str | None = None, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Store red, near-infrared and hydrogen-line magnitudes for the sources in the galactic plane."""
-    return crossmatch(spark, data_dir, catalog="iphas", **options)
+    return _crossmatch(spark, data_dir, "iphas", database_dir, radius_arcsec)
 
 
 def crossmatch_all_outcomes(

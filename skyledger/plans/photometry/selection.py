@@ -80,13 +80,16 @@ def excess_sources(survey: DataFrame, thresholds: Thresholds = Thresholds()) ->
     return survey.where(all_of(list(thresholds.cuts().values())))
 
 
-def extended_by_band(survey: DataFrame, bands: Sequence[tuple[int, int]], thresholds: Thresholds) -> DataFrame:
-    """``designation``, ``band_low`` and ``band_high`` of the extended sources that pass every cut."""
+def in_bands(sources: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
+    """``designation``, ``band_low`` and ``band_high`` of the sources that lie in one of some latitude bands."""
     table = ", ".join(f"struct({low} AS band_low, {high} AS band_high)" for low, high in bands)
-    extended = excess_sources(survey, thresholds).where(IS_EXTENDED)
-    return extended.selectExpr("designation", "glat", f"inline(array({table}))").where(
-        "glat > band_low AND glat <= band_high"
-    ).drop("glat")
+    tried = sources.selectExpr("designation", "glat", f"inline(array({table}))")
+    return tried.where("glat > band_low AND glat <= band_high").drop("glat")
+
+
+def extended_by_band(survey: DataFrame, bands: Sequence[tuple[int, int]], thresholds: Thresholds) -> DataFrame:
+    """The extended sources that pass every cut, with their band."""
+    return in_bands(excess_sources(survey, thresholds).where(IS_EXTENDED), bands)
 
 
 def cut_flow(survey: DataFrame, conditions: Sequence[str]) -> DataFrame:
@@ -107,13 +110,10 @@ def cut_flow(survey: DataFrame, conditions: Sequence[str]) -> DataFrame:
 
 
 def select_excess_candidates(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **limits: float | str
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Select the sources with a clean, significant excess and write them as CSV, split by galactic latitude.
-
-    ``limits`` override fields of :class:`Thresholds`.
-    """
-    selected = excess_sources(read_table(spark, data_dir, "survey"), Thresholds(**limits))
+    """Select the sources with a clean, significant excess and write them as CSV, split by galactic latitude."""
+    selected = excess_sources(read_table(spark, data_dir, "survey"), thresholds)
     candidates = checkpoint(
         selected.select(*SOURCE_COLUMNS, F.expr(f"{IS_EXTENDED} AS is_extended"), band_low("glat", 5).alias("band_low"))
     )
@@ -134,10 +134,9 @@ def build_removal_lists(
     *,
     output_dir: str | None = None,
     bands: Sequence[tuple[int, int]] = REMOVAL_BANDS,
-    **limits: float | str,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Write, per latitude band, the list of extended sources that pass every cut, as the loads read it."""
-    thresholds = Thresholds(**limits)
     names = checkpoint(extended_by_band(read_table(spark, data_dir, "survey"), bands, thresholds))
     one_row_per_band = names.groupBy("band_low", "band_high").agg(F.count("*").alias("rows_in_list"))
     listed = names.join(F.broadcast(one_row_per_band), ["band_low", "band_high"]).select(*names.columns, "rows_in_list")
@@ -151,6 +150,6 @@ def build_removal_lists(
     return listed
 
 
-def selection_cut_flow(spark: SparkSession, data_dir: str, **limits: float | str) -> DataFrame:
+def selection_cut_flow(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Show how many sources each cut passes, alone and in sequence, and how many it alone rejects."""
-    return cut_flow(read_table(spark, data_dir, "survey"), [*Thresholds(**limits).cuts().values(), IS_EXTENDED])
+    return cut_flow(read_table(spark, data_dir, "survey"), [*thresholds.cuts().values(), IS_EXTENDED])

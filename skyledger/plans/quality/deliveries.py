@@ -9,7 +9,7 @@ from skyledger.functions.sky import NAME_SHAPE
 from skyledger.operators.integrity import with_flag
 from skyledger.sources import exports, source_files
 from skyledger.sources.database import read_table, read_tables
-from skyledger.sources.delivery import Delivery
+from skyledger.sources.delivery import Delivery, FilePatterns
 from skyledger.sources.name_lists import declared_row_counts, distinct_names, listed_names
 from skyledger.workspace import cached, new_folder, write_and_read
 
@@ -62,28 +62,28 @@ def look_up_names(watch_lines: DataFrame, removal_lines: DataFrame, sed: DataFra
     return with_flag(found, distinct_names(removal_lines), "is_listed")
 
 
-def validate_source_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def validate_source_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()) -> DataFrame:
     """List and write out the source-file lines that a load by header name would reject, with the reasons."""
-    with cached(source_files.parse_by_header(Delivery(spark, data_dir).source_lines())) as parsed:
+    with cached(source_files.parse_by_header(Delivery(spark, data_dir, patterns).source_lines())) as parsed:
         written = write_and_read(source_files.rejected_lines(parsed), output_dir or new_folder(spark, "rejected-sources"))
     return written.selectExpr("file_name", "line_no", "reason", "field AS column_name")
 
 
-def validate_json_exports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def validate_json_exports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()) -> DataFrame:
     """List and write out the export lines that are broken, lack required keys or exceed a column's length."""
-    delivery = Delivery(spark, data_dir)
+    delivery = Delivery(spark, data_dir, patterns)
     rejected = rejected_documents(delivery.subject_lines(), delivery.classification_lines())
     written = write_and_read(rejected, output_dir or new_folder(spark, "rejected-documents"))
     return written.drop("line")
 
 
-def audit_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_name_lists(spark: SparkSession, data_dir: str, *, patterns: FilePatterns = FilePatterns()) -> DataFrame:
     """Check each name list against its own header, the name format, the removal lists and the stored sources."""
-    delivery = Delivery(spark, data_dir)
+    delivery = Delivery(spark, data_dir, patterns)
     return audit_lists(delivery.removal_lines(), delivery.watch_lines(), read_table(spark, data_dir, "sed"))
 
 
-def lookup_sources_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_sources_by_name(spark: SparkSession, data_dir: str, *, patterns: FilePatterns = FilePatterns()) -> DataFrame:
     """Look up every name on the watch lists in the stored tables and the removal lists."""
-    delivery = Delivery(spark, data_dir)
+    delivery = Delivery(spark, data_dir, patterns)
     return look_up_names(delivery.watch_lines(), delivery.removal_lines(), *read_tables(spark, data_dir, "sed", "urat"))

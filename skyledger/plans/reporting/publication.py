@@ -10,7 +10,7 @@ from skyledger.operators.ranking import number_rows
 from skyledger.plans.loading.whole_database import load_delivery
 from skyledger.plans.reporting.report import FROM_SUBJECT, REPORT_COLUMNS, composite_report
 from skyledger.sources.database import Database
-from skyledger.sources.delivery import Delivery
+from skyledger.sources.delivery import Delivery, FilePatterns
 from skyledger.sources.html_pages import ROWS_PER_PAGE, write_html_pages
 from skyledger.workspace import checkpoint, new_folder
 
@@ -42,10 +42,8 @@ def export_report_html(
     return published.select("designation", "row_no", *cells)
 
 
-def report_from_raw_files(
-    spark: SparkSession, data_dir: str, *, database_dir: str | None = None, output_dir: str | None = None
-) -> DataFrame:
+def report_from_raw_files(spark: SparkSession, data_dir: str, *, database_dir: str | None = None, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()) -> DataFrame:
     """Go from a delivery to the published report in one run, and return the report."""
     database = Database(spark, database_dir)
-    load_delivery(Delivery(spark, data_dir), database, ["urat"])
+    load_delivery(Delivery(spark, data_dir, patterns), database, ["urat"])
     return publish_report(composite_report(spark, database.path), output_dir).select(*REPORT_COLUMNS)

@@ -93,7 +93,7 @@ class Delivery:
             lines = read_table(self.spark, self.folder.uri, table)
             return lines if "file_name" in lines.columns else lines.select(F.lit(table).alias("file_name"), "*")
         if self.folder.count(pattern):
-            return read_lines(self.spark, f"{self.folder.uri}/{pattern}", number_through)
+            return read_lines(self.spark, self.folder.uri, pattern, number_through)
         if not self.folder.exists("."):
             raise FileNotFoundError(f"there is no delivery at {self.folder.uri}")
         return self.spark.createDataFrame([], FILE_LINES).limit(0)

@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import parse_object, string_or_null, value_text
 from skyledger.functions.text import utc_time
 from skyledger.operators.projection import on_every_core, with_column_once
 from skyledger.schemas import MAX_LENGTHS, SUBJECT_COLUMNS
+from skyledger.sources.json_lines import string_or_null, value_text, with_document
 
 SUBJECT_SCHEMA = """
     _id: STRUCT<`$oid`: VARIANT>,
@@ -38,7 +38,7 @@ WELL_FORMED = "reason IS NULL OR reason = 'too_long'"
 def parse_subjects(lines: DataFrame) -> DataFrame:
     """Add the five subject columns and ``updated_at`` to the lines of a subject export."""
     line = F.col("line")
-    documents = with_column_once(on_every_core(lines), "doc", parse_object(line, SUBJECT_SCHEMA))
+    documents = with_document(on_every_core(lines), SUBJECT_SCHEMA)
     flat = documents.withColumns({
         "ddid": string_or_null(F.col("doc._id.`$oid`")),
         "wise_id": F.col("doc.metadata.wise_id"),
@@ -64,7 +64,7 @@ def parse_classifications(lines: DataFrame) -> DataFrame:
         text = value_text(value, line, F.format_string("$.annotations[%d].classified_as", index))
         return F.when(value.isNotNull(), F.struct((index + 1).alias("annotation_no"), text.alias("classified_as")))
 
-    documents = with_column_once(on_every_core(lines), "doc", parse_object(line, CLASSIFICATION_SCHEMA))
+    documents = with_document(on_every_core(lines), CLASSIFICATION_SCHEMA)
     flat = documents.withColumns({
         "doc_id": string_or_null(F.col("doc._id.`$oid`")),
         "created_at": utc_time(F.col("doc.created_at")),

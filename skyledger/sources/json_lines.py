@@ -6,33 +6,32 @@ be told from a null value (variant null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.projection import with_column_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def parse_object(line: Column, members: str) -> Column:
-    """A struct of the declared members, or null unless the line is exactly one standard JSON object.
+def with_document(lines: DataFrame, members: str) -> DataFrame:
+    """Add ``doc``, a struct of the declared members, which is null unless ``line`` is exactly one standard JSON object.
 
     Spark's parsers ignore whatever follows the first value, so the line is put in an array before an end
     mark, its own hash, and counts only if the mark is read as the second element. A member of the wrong
     type reads as null. ``from_json`` cannot tell that from a syntax error, so the few lines it complains
     about are parsed again without a schema.
     """
-    mark = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"end mark":'), mark.cast("string"), F.lit("}]"))
+    mark = F.xxhash64("line")
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"end mark":'), mark.cast("string"), F.lit("}]"))
     elements = f"ARRAY<STRUCT<{members}, `end mark`: BIGINT>>"
-    parsed = F.from_json(F.concat(F.lit('{"pair":'), wrapped, F.lit("}")), f"pair {elements}, misfit STRING", _STRICT)
-
-    def reparse_misfit(result: Column) -> Column:
-        return F.when(result["misfit"].isNull(), result["pair"]).otherwise(F.try_parse_json(wrapped).try_cast(elements))
-
-    def document(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["end mark"] == mark, F.get(pair, 0))
-
-    # Mapping over a one-element array names each intermediate value, so that it is computed once.
-    return F.get(F.transform(F.transform(F.array(parsed), reparse_misfit), document), 0)
+    first_try = F.from_json(F.concat(F.lit('{"pair":'), wrapped, F.lit("}")), f"pair {elements}, misfit STRING", _STRICT)
+    second_try = F.try_parse_json(wrapped).try_cast(elements)
+    paired = lines.withColumn("_parsed", first_try).withColumn(
+        "_pair", F.when(F.isnull("_parsed.misfit"), F.col("_parsed.pair")).otherwise(second_try)
+    )
+    document = F.when(F.expr("get(_pair, 1).`end mark`") == mark, F.get("_pair", 0))
+    return with_column_once(paired, "doc", document).drop("_parsed", "_pair")
 
 
 def string_or_null(value: Column) -> Column:

@@ -21,13 +21,18 @@ LOAD_ORDER = ("file_name", "line_no")
 _NAMES = f"array({', '.join(map(repr, SOURCE_COLUMNS))})"
 
 
-def parse_by_header(lines: DataFrame) -> DataFrame:
-    """Parse CSV files, binding each file's cells by the names in its own first line.
+def bind_by_header(lines: DataFrame) -> DataFrame:
+    """Split the data lines of CSV files into ``cells``, each line with the ``places`` that its own file's header gives.
 
     One ``spark.read.csv`` would bind all files by position, whatever their headers say.
     """
     headers = _first_lines(lines).select("file_name", "header_no", csv_cells("header").alias("names"))
-    return _typed(_data_lines(lines, _with_binding(headers)).withColumn("cells", csv_cells("line")))
+    return _data_lines(lines, _with_binding(headers)).withColumn("cells", csv_cells("line"))
+
+
+def parse_by_header(lines: DataFrame) -> DataFrame:
+    """Parse CSV files whose first line names their columns, in any order; absent columns are null."""
+    return _typed(bind_by_header(lines))
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -16,15 +17,18 @@ from skyledger.sources.files import Folder
 from skyledger.workspace import stage
 
 
-def read_lines(spark: SparkSession, pattern: str, number_through: bool = False) -> DataFrame:
-    """The lines of all files that fit a glob, numbered from 1 in each file. A CR before the LF is kept.
+def read_lines(spark: SparkSession, folder: str, pattern: str, number_through: bool = False) -> DataFrame:
+    """The lines of a folder's files that fit a glob, numbered from 1 in each file. A CR before the LF is kept.
 
-    With ``number_through`` the numbers run on from file to file, in name order. A large file is read by many
-    tasks: each counts the lines of its block, and the blocks' sizes give the offsets.
+    File names are relative to the folder. With ``number_through`` the numbers run on from file to file, in name
+    order. A large file is read by many tasks: each counts the lines of its block, and the blocks' sizes give the
+    offsets.
     """
+    root = Folder(spark, folder).uri
+    below_root = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{len(re.split('/+', root))}}}', '')"
     lines = stage(
-        spark.read.text(pattern, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        spark.read.text(f"{root}/{pattern}", lineSep="\n").selectExpr(
+            f"url_decode(replace({below_root}, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",
             "value AS line",

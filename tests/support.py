@@ -98,10 +98,9 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple(
-        (0,) if value is None else (2,) if value != value else (1, round(value, 6) if isinstance(value, float) else value)
-        for value in row
-    )
+    """Nulls first and NaN last; the last digits of a float decide only if nothing else does."""
+    exact = [(0,) if value is None else (2,) if value != value else (1, value) for value in row]
+    return [(1, round(key[1], 6)) if isinstance(key[-1], float) else key for key in exact], exact
 
 
 def _agree(a, b, tolerance: float) -> bool:
@@ -115,3 +114,25 @@ def separations(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     (ra_a, dec_a), (ra_b, dec_b) = np.radians(first).T[:, :, None], np.radians(second).T[:, None, :]
     haversine = np.sin((dec_a - dec_b) / 2) ** 2 + np.cos(dec_a) * np.cos(dec_b) * np.sin((ra_a - ra_b) / 2) ** 2
     return np.degrees(2 * np.arcsin(np.sqrt(haversine.clip(max=1)))) * 3600
+
+
+def awkward_sky(seed: int, per_spot: int, spread_arcsec: float = 2.0) -> np.ndarray:
+    """Positions to seven decimals, shuffled: at the poles, the seam, in a clump, on single spots and all over."""
+    random = np.random.default_rng(seed)
+
+    def scatter(n: int = per_spot) -> np.ndarray:
+        return random.normal(0, spread_arcsec / 3600, n)
+
+    def any_longitude() -> np.ndarray:
+        return random.uniform(0, 360, per_spot)
+
+    spots = [
+        np.c_[any_longitude(), 90 - abs(scatter())],
+        np.c_[any_longitude(), abs(scatter()) - 90],
+        np.c_[scatter() % 360, scatter()],
+        np.c_[120 + scatter(4 * per_spot), 45 + scatter(4 * per_spot)],
+        np.tile([120.0, 45.0], (per_spot, 1)),
+        np.c_[any_longitude(), np.degrees(np.arcsin(random.uniform(-1, 1, per_spot)))],
+        [(0, 90), (123, 90), (0, 0), (360, 0)],
+    ]
+    return random.permutation(np.vstack(spots).round(7))
