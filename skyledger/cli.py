@@ -1,4 +1,4 @@
-"""The command line: ``python -m skyledger list``, ``describe JOB`` and ``run JOB DATA_DIR [OPTION=VALUE ...]``."""
+"""The command line; see ``python -m skyledger --help``."""
 
 from __future__ import annotations
 
@@ -13,27 +13,21 @@ from typing import Any
 
 from skyledger.jobs import all_jobs
 from skyledger.session import build_session
+from skyledger.streaming.inbox import gather_exports
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="skyledger", description="Load, match and analyse infrared sky sources.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    describe = commands.add_parser("describe", help="show what a job does and which options it takes")
-    run = commands.add_parser("run", help="run a job")
-    for command in (describe, run):
-        command.add_argument("job")
-    run.add_argument("data_dir", help="the folder of input tables or delivered files")
-    run.add_argument("options", nargs="*", metavar="OPTION=VALUE", help="such as radius_arcsec=2 or patterns.sources='*.csv'")
-    run.add_argument("--result", metavar="DIR", help="write the result to this new folder as Parquet instead of showing it")
-    run.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser = _parser()
     arguments = parser.parse_args(argv)
 
     if arguments.command == "list":
         print(_listing(jobs))
         return
+    if arguments.command == "gather":
+        gather_exports(build_session(arguments.master), arguments.inbox_dir, arguments.data_dir)
+        return
     if arguments.job not in jobs:
         parser.error(f"there is no job {arguments.job}; see 'skyledger list'")
     job = jobs[arguments.job]
@@ -54,6 +48,31 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="skyledger", description="Load, match and analyse infrared sky sources.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="list the jobs")
+    describe = commands.add_parser("describe", help="show what a job does and which options it takes")
+    run = commands.add_parser("run", help="run a job")
+    for command in (describe, run):
+        command.add_argument("job")
+    run.add_argument("data_dir", help="the folder of input tables or delivered files")
+    run.add_argument(
+        "options", nargs="*", metavar="OPTION=VALUE", help="such as radius_arcsec=2 or patterns.sources='*.csv'"
+    )
+    run.add_argument(
+        "--result", metavar="DIR", help="write the result to this new folder as Parquet instead of showing it"
+    )
+    gather = commands.add_parser(
+        "gather", help="add newly arrived JSON export files to the line tables that streams read"
+    )
+    gather.add_argument("inbox_dir", help="the folder in which export files arrive")
+    gather.add_argument("data_dir", help="the folder of the line tables")
+    for command in (run, gather):
+        command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    return parser
+
+
 def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     """Keyword arguments for a job. A value is a Python literal or bare text; ``a.b`` sets one field of option ``a``."""
     known, parameters, options = _options_of(job), inspect.signature(job).parameters, {}
@@ -63,7 +82,9 @@ def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
             raise ValueError(f"cannot use '{assignment}'; the options are: {', '.join(known) or 'none'}")
         name, _, field = key.partition(".")
         value = text if key.endswith("_dir") else _literal(text)
-        options[name] = dataclasses.replace(options.get(name, parameters[name].default), **{field: value}) if field else value
+        options[name] = dataclasses.replace(
+            options.get(name, parameters[name].default), **{field: value}
+        ) if field else value
     return options
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # Anything outside this range is a placeholder, not a measured magnitude.
 BRIGHTEST, FAINTEST = -30, 50
 
+# SQL for the standard error of the infrared excess, W1-W4, and for whether a source is more than a point.
+EXCESS_ERROR = "sqrt(w1sigmpro * w1sigmpro + w4sigmpro * w4sigmpro)"
+IS_EXTENDED = "ext_flg > 0"
+
 
 class Band(NamedTuple):
     """A filter: the columns that hold its magnitude and error, and the flux of a magnitude-zero star."""
@@ -65,8 +69,3 @@ def usable_or_null(magnitude: str) -> Column:
 def relative_flux(magnitude: Column) -> Column:
     """Flux in units of the band's zero point."""
     return F.pow(10.0, magnitude * -0.4)
-
-
-def combined_error(a: Column, b: Column) -> Column:
-    """The standard error of a difference of two independent measurements."""
-    return F.sqrt(a * a + b * b)

@@ -19,6 +19,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
                 is_own_function = inspect.isfunction(member) and member.__module__ == found.name
-                if is_own_function and not name.startswith("_") and inspect.getfullargspec(member).args == ["spark", "data_dir"]:
+                if is_own_function and not name.startswith("_") and inspect.getfullargspec(member).args == [
+                    "spark", "data_dir"
+                ]:
                     jobs[name] = member
     return jobs

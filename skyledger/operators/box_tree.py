@@ -34,12 +34,18 @@ class BoxTree:
 
     def __init__(self, members: DataFrame, per: Sequence[str], totals: Sequence[str]):
         self._per, self._totals = list(per), list(totals)
-        on_curve = members.selectExpr("*", f"xxhash64({', '.join(['cell', *per])}) AS tree", f"{_place_on_curve()} AS curve")
+        on_curve = members.selectExpr(
+            "*", f"xxhash64({', '.join(['cell', *per])}) AS tree", f"{_place_on_curve()} AS curve"
+        )
         numbered = number_rows(on_curve, ["tree", "curve", "target_at", "target_id"], "place")
         self._targets = Lookup(numbered.selectExpr(*members.columns, "tree", f"place DIV {FAN_OUT} AS parent"))
 
         below = self._targets.rows.selectExpr(
-            "*", "target_at AS low", "target_at AS high", "struct(target_id AS id, target_at AS at) AS example", "1L AS size"
+            "*",
+            "target_at AS low",
+            "target_at AS high",
+            "struct(target_id AS id, target_at AS at) AS example",
+            "1L AS size",
         )
         self._levels: list[Lookup] = []
         # Once no box of a level is full, no tree has more than two, and that level is the top.
@@ -54,7 +60,9 @@ class BoxTree:
         )
         sums = (F.sum(name).alias(name) for name in ["size", *self._totals])
         boxes = below.groupBy("cell", *self._per, "tree", F.expr("parent AS box"))
-        return boxes.agg(*corners, F.min("example").alias("example"), *sums).selectExpr("*", f"box DIV {FAN_OUT} AS parent")
+        return boxes.agg(*corners, F.min("example").alias("example"), *sums).selectExpr(
+            "*", f"box DIV {FAN_OUT} AS parent"
+        )
 
     def _open(self, visits: DataFrame, level: Lookup) -> DataFrame:
         """Pair each visit to a cell with the cell's top boxes, and each visit to a box with what the box holds."""
@@ -86,7 +94,7 @@ class BoxTree:
         return keep_in_reach(pairs).drop("tree", "parent", "bound", *self._totals)
 
     def totals(self, visits: DataFrame, keys: Sequence[str], radii: Sequence[float | str]) -> DataFrame:
-        """The sums over each probe's targets, by ``keys`` and by ``sep_arcsec``, the least of ``radii`` they are within.
+        """The sums over each probe's targets, by ``keys`` and ``sep_arcsec``, the least of ``radii`` that holds them.
 
         A box that no radius cuts through is taken whole, so only the rim of a cone is looked at closely.
         """

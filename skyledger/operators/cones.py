@@ -61,11 +61,15 @@ def _with_sure_radius(probes: DataFrame, targets: DataFrame, k: int) -> DataFram
 
     def in_cubes(rows: DataFrame, at: str) -> DataFrame:
         cube = ", ".join(f"floor(({at}.{axis} + 1) / side)" for axis in "xyz")
-        return rows.selectExpr("*", f"explode(array({sides})) AS side").selectExpr("*", f"xxhash64(side, {cube}) AS cube")
+        return rows.selectExpr("*", f"explode(array({sides})) AS side").selectExpr(
+            "*", f"xxhash64(side, {cube}) AS cube"
+        )
 
     corners = (F.expr(f"{end}(target_at.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz")
     boxes = in_cubes(targets, "target_at").groupBy("cube").agg(F.count("*").alias("n"), *corners).where(f"n >= {k}")
-    farthest = " + ".join(f"pow(greatest(probe_at.{axis} - min_{axis}, max_{axis} - probe_at.{axis}), 2)" for axis in "xyz")
+    farthest = (
+        " + ".join(f"pow(greatest(probe_at.{axis} - min_{axis}, max_{axis} - probe_at.{axis}), 2)" for axis in "xyz")
+    )
     radius = f"asin(least(sqrt(min({farthest})) / 2 * 1.000001, 1)) * {2 * ARCSEC_PER_RADIAN} + 1e-6 AS sure_radius"
     around = lookup_join(in_cubes(on_every_core(probes), "probe_at"), boxes, ["cube"], "left")
     return around.groupBy(*probes.columns).agg(F.expr(radius))
@@ -98,7 +102,9 @@ def search_cones(
     if crowded is None:
         return keep_in_reach(visits.join(members, "cell"))
 
-    found = [keep_in_reach(crowded.join(visits, ["cell"], "anti").join(crowded.join(members, ["cell"], "anti"), "cell"))]
+    found = [
+        keep_in_reach(crowded.join(visits, ["cell"], "anti").join(crowded.join(members, ["cell"], "anti"), "cell"))
+    ]
     tree = BoxTree(crowded.join(members, ["cell"], "semi"), per, totals)
     # With a probe's visits in one task, the levels that are small enough to broadcast need no shuffle at all.
     visits = crowded.join(visits, ["cell"], "semi").repartition(shuffle_partitions(visits), "probe_id")

@@ -33,7 +33,9 @@ def with_linear_score(
         "_fold": F.expr(f"int(pmod(xxhash64({key}), {n_folds}))"),
         "_values": F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"),
     })
-    examples = rows.where("label IS NOT NULL").select("_fold", "label", array_to_vector(F.col("_values")).alias("features"))
+    examples = rows.where("label IS NOT NULL").select(
+        "_fold", "label", array_to_vector(F.col("_values")).alias("features")
+    )
     with cached(examples):
         folds = examples.groupBy("_fold").agg(F.count("*"), F.min("label"), F.max("label")).collect()
 

@@ -34,7 +34,9 @@ def group_medians(
         rows = grouped = rows.withColumn("_group", F.struct(*keys))
         for name, column in medians.items():
             intervals = _median_intervals(grouped.selectExpr("_group", f"double({column}) AS value").dropna())
-            rows = lookup_join(rows, intervals.selectExpr("_group", f"struct(low, high) AS _{name}"), ["_group"], "left")
+            rows = lookup_join(
+                rows, intervals.selectExpr("_group", f"struct(low, high) AS _{name}"), ["_group"], "left"
+            )
             values[name] = F.expr(f"nvl2({column}, least(greatest({column}, _{name}.low), _{name}.high), NULL)")
     return rows.groupBy(*keys).agg(*aggregates, *(F.median(value).alias(name) for name, value in values.items()))
 

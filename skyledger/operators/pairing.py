@@ -134,7 +134,9 @@ def _mutual_pairs(choices: DataFrame, free: DataFrame) -> DataFrame:
     if (measured["most"] or 0) <= 1:
         return single
 
-    ends = mutual.where("n_pairs > 1").selectExpr("class", "inline(ends)", "probe_id AS couple", "n_pairs", "sep_arcsec")
+    ends = mutual.where("n_pairs > 1").selectExpr(
+        "class", "inline(ends)", "probe_id AS couple", "n_pairs", "sep_arcsec"
+    )
     queued = number_within(lookup_join(free, ends, _SITE), ["class", "couple", "is_probe"], ["id"], "place")
     several = queued.where("place <= n_pairs").groupBy("class", "couple", "place", "sep_arcsec").agg(
         F.expr("max(IF(is_probe, id, NULL)) AS probe_id"), F.expr("max(IF(is_probe, NULL, id)) AS target_id")

@@ -15,8 +15,11 @@ from skyledger.workspace import checkpoint_measuring
 
 # The most that is ever broadcast, as measured on the rows themselves.
 BROADCAST_BYTES = 32 << 20
-# A key is salted if it holds this share of the rows; adaptive execution splits the lesser ones.
-HOT_SHARE = 0.01
+# A key is hot if it has more rows than this, and more than this share of an average partition's. Only so many are
+# salted; adaptive execution splits any others, each of which has less than a thousandth of the rows.
+HOT_ROWS = 500
+HOT_SHARE_OF_PARTITION = 0.5
+MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 SALTS_PER_PARTITION = 16
 # A key is crowded if it yields more pairs than so many for each of its left rows and so many for each right one.
@@ -56,20 +59,32 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup).join(rows, on, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Deal the rows of each hot key over many tasks, each with a copy of that key's lookup rows.
 
-    ``how`` is inner or one of the left joins. One pass over ``rows``, in bounded memory, finds the hashes of at
-    most ``1 / HOT_SHARE`` keys, among them every hot one.
+    ``how`` is inner or one of the left joins. Finding the hot keys takes a pass over ``rows``; if those are costly,
+    ``keyed_like`` may name a plain table in which the same keys are hot. Without any, this is an ordinary join.
     """
-    hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot or [0])})"
+    hot = _hot_key_hashes(rows if keyed_like is None else keyed_like, on, count_nulls=how in ("left", "anti"))
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})"
     n_salts = F.expr(f"IF({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(rows)}, 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str], count_nulls: bool) -> list[int]:
+    """The hashes of the hot keys, at most ``MAX_HOT_KEYS``, from a frequent-items sketch: one pass and no shuffle."""
+    share = max(1 / MAX_HOT_KEYS, HOT_SHARE_OF_PARTITION / shuffle_partitions(rows))
+    sketch = f"approx_top_k(xxhash64({', '.join(on)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS}) AS top"
+    counted = (rows if count_nulls else rows.dropna(subset=list(on))).selectExpr(sketch, "count(*) AS n_rows")
+    return counted.selectExpr(f"filter(top, key -> key.count > greatest({share} * n_rows, {HOT_ROWS})).item").first()[0]
+
+
 def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup | None:
     """The keys that would make a join quadratic, with ``n_left`` and ``n_right``; None if a plain join will do.
 

@@ -89,7 +89,9 @@ def place_in_cells(
     cube = ", ".join(f"floor(target_at.{axis} / _side)" for axis in "xyz")
     return (
         visits.selectExpr(*probes.columns, "reach", f"xxhash64({shared}, _x, _y, _z) AS cell"),
-        members.selectExpr(*(name for name in targets.columns if name not in on), f"xxhash64({shared}, {cube}) AS cell"),
+        members.selectExpr(
+            *(name for name in targets.columns if name not in on), f"xxhash64({shared}, {cube}) AS cell"
+        ),
     )
 
 

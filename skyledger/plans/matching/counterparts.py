@@ -37,9 +37,10 @@ def counterparts(
     of_source: Sequence[str] = (),
     of_entry: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Per source and catalogue with a match: ``file_id``, ``cat_name``, ``cat_id``, ``sep_arcsec`` and the columns asked for.
+    """Per source and catalogue with a match: ``file_id``, ``cat_name``, ``cat_id`` and ``sep_arcsec``.
 
-    Ties go to the lowest ``cat_id``, and an entry may serve several sources.
+    ``of_source`` and ``of_entry`` name further columns to bring along. Ties go to the lowest ``cat_id``, and an
+    entry may serve several sources.
     """
     probes, targets = source_probes(sed, *of_source), entry_targets(entries, *of_entry)
     return as_matches(nearest_within(probes, targets, radius_arcsec, per=["cat_name"]))

@@ -33,18 +33,28 @@ def rival_claims(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> Da
         "probe_id AS cat_id", "target_id AS nearest_source", "n_within AS n_sources"
     )
     return lookup_join(chosen, seen_from_entry, ["cat_id"]).selectExpr(
-        "file_id", "cat_name", "cat_id", "sep_arcsec", "n_within AS n_entries", "n_sources", "file_id = nearest_source AS is_mutual"
+        "file_id",
+        "cat_name",
+        "cat_id",
+        "sep_arcsec",
+        "n_within AS n_entries",
+        "n_sources",
+        "file_id = nearest_source AS is_mutual",
     )
 
 
-def matches_by_radius(sed: DataFrame, entries: DataFrame, radii_arcsec: Sequence[int], shift_arcsec: float) -> DataFrame:
+def matches_by_radius(
+    sed: DataFrame, entries: DataFrame, radii_arcsec: Sequence[int], shift_arcsec: float
+) -> DataFrame:
     """Per catalogue and radius, the sources with a match, in place and after a shift towards the equator.
 
     Whatever still matches after the shift does so by chance.
     """
     placed = sed.where(sky.is_valid_position("ra", "dec"))
     both = placed.selectExpr(
-        "id", "ra", f"stack(2, false, double(dec), true, dec + IF(dec >= 0, -1, 1) * {shift_arcsec} / 3600D) AS (shifted, dec)"
+        "id",
+        "ra",
+        f"stack(2, false, double(dec), true, dec + IF(dec >= 0, -1, 1) * {shift_arcsec} / 3600D) AS (shifted, dec)",
     )
     probes = as_probes(both, "struct(id, shifted)", "ra", "dec")
     found = search_cones(probes, entry_targets(entries), max(radii_arcsec), per=["cat_name"])

@@ -33,7 +33,9 @@ def unresolved(sed: DataFrame, matches: DataFrame) -> DataFrame:
     return sed.join(matches.selectExpr("file_id AS id").distinct(), "id", "anti")
 
 
-def catalog_matches(sed: DataFrame, entries: DataFrame, catalog: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
+def catalog_matches(
+    sed: DataFrame, entries: DataFrame, catalog: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """The rows, without ids, that some sources give one catalogue's match table."""
     matches = counterparts(sed, entries.where(F.col("cat_name") == catalog), radius_arcsec, of_entry=CATALOGS[catalog])
     return matches.select("file_id", "cat_id", *stored_measurements(catalog))
@@ -44,13 +46,15 @@ def match_catalog(
 ) -> DataFrame:
     """Append the counterpart of every source that has none yet in one catalogue's table; return the new rows."""
     table = database.table(catalog)
-    return table.append(catalog_matches(unresolved(database.table("sed").read(), table.read()), entries, catalog, radius_arcsec))
+    return table.append(
+        catalog_matches(unresolved(database.table("sed").read(), table.read()), entries, catalog, radius_arcsec)
+    )
 
 
 def find_matches(
     database: Database, entries: DataFrame, catalogs: Sequence[str], radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> tuple[DataFrame, DataFrame]:
-    """The matches that several catalogues' tables lack, from one search; and each source's outcome in each catalogue."""
+    """The matches that several catalogues' tables lack, from one search; and each source's outcome in each."""
     sed = database.table("sed").read()
     resolved = reduce(DataFrame.union, (
         database.table(name).read().select("file_id", F.lit(name).alias("cat_name")) for name in catalogs
@@ -115,7 +119,9 @@ def refresh_matches(
     return actions
 
 
-def _crossmatch(spark: SparkSession, data_dir: str, catalog: str, database_dir: str | None, radius_arcsec: float) -> DataFrame:
+def _crossmatch(
+    spark: SparkSession, data_dir: str, catalog: str, database_dir: str | None, radius_arcsec: float
+) -> DataFrame:
     """Match the stored sources with one catalogue, going on from any matches stored beside them."""
     database = Database.working_copy(spark, data_dir, ["sed"], database_dir, if_present=[catalog])
     return match_catalog(database, Delivery(spark, data_dir).catalog_entries(catalog), catalog, radius_arcsec)
@@ -161,7 +167,9 @@ def crossmatch_all_outcomes(
 ) -> DataFrame:
     """Run all five matches, and log in ``match_outcomes`` what became of each source in each catalogue."""
     database = Database.working_copy(spark, data_dir, ["sed"], database_dir, if_present=CATALOGS)
-    outcomes = match_catalogs(database, Delivery(spark, data_dir).catalog_entries(*CATALOGS), list(CATALOGS), radius_arcsec)
+    outcomes = match_catalogs(
+        database, Delivery(spark, data_dir).catalog_entries(*CATALOGS), list(CATALOGS), radius_arcsec
+    )
     return database.table("match_outcomes", outcomes.schema).replace(outcomes)
 
 

@@ -60,9 +60,13 @@ class MatchModel:
         )
 
 
-def counterpart_probabilities(sed: DataFrame, entries: DataFrame, radius_arcsec: float, max_passes: int = 20) -> DataFrame:
+def counterpart_probabilities(
+    sed: DataFrame, entries: DataFrame, radius_arcsec: float, max_passes: int = 20
+) -> DataFrame:
     """One row per source and entry within the radius, with its ``probability`` and that of no entry being right."""
-    sources = source_probes(sed, usable_or_null("w1mpro").alias("w1")).withColumn("source_bin", F.nvl(_bin("w1"), F.lit(N_BINS - 1)))
+    sources = source_probes(sed, usable_or_null("w1mpro").alias("w1")).withColumn(
+        "source_bin", F.nvl(_bin("w1"), F.lit(N_BINS - 1))
+    )
     catalog_no = F.array_position(F.lit(list(MAIN_MAGNITUDES)), F.col("cat_name")).cast("int") - 1
     magnitude = F.get(F.array(*map(usable_or_null, MAIN_MAGNITUDES.values())), catalog_no)
     stars = entry_targets(entries, catalog_no.alias("catalog"), magnitude.alias("magnitude")).where("catalog >= 0")
@@ -84,12 +88,20 @@ def counterpart_probabilities(sed: DataFrame, entries: DataFrame, radius_arcsec:
 
 
 def _candidates(sources: DataFrame, stars: DataFrame, radius_arcsec: float) -> DataFrame:
-    """All pairs in the radius, with their ``traits``: ring, colour bin, and how many such entries come ``by_chance``."""
+    """All pairs in the radius, with their ``traits``: ring, colour bin, and how many such come ``by_chance``."""
     outer = DENSITY_RADII * radius_arcsec
-    centres, counted = sources.select("probe_id", "probe_at"), stars.selectExpr("target_id", "target_at", "catalog", "1L AS n")
+    centres, counted = (
+        sources.select("probe_id", "probe_at"), stars.selectExpr("target_id", "target_at", "catalog", "1L AS n")
+    )
     around = search_cones(centres, counted, outer, per=["catalog"], nearest=0, totals=["n"], rings=[radius_arcsec])
-    background = around.where(~is_within("sep_arcsec", radius_arcsec)).groupBy("probe_id", "catalog").agg(F.sum("n").alias("n"))
-    pairs = lookup_join(pairs_within(sources, stars, radius_arcsec), background, ["probe_id", "catalog"], "left").withColumns({
+    background = (
+        around.where(~is_within("sep_arcsec", radius_arcsec))
+        .groupBy("probe_id", "catalog")
+        .agg(F.sum("n").alias("n"))
+    )
+    pairs = lookup_join(
+        pairs_within(sources, stars, radius_arcsec), background, ["probe_id", "catalog"], "left"
+    ).withColumns({
         "density": F.expr(f"(nvl(n, 0) + 0.5D) / {math.pi * (outer**2 - radius_arcsec**2)}"),
         "ring": F.expr(f"int(least(sqrt(sep_arcsec / {radius_arcsec}) * {N_RINGS}, {N_RINGS - 1}))"),
         "entry_bin": _bin("magnitude"),
@@ -112,12 +124,17 @@ def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, max_passes: int)
     needs no shuffle of candidates, and brings back only histograms.
     """
     alike = candidates.groupBy("probe_id", "catalog", "source_bin", "traits").count()
-    fields = checkpoint(alike.groupBy("probe_id", "catalog", "source_bin").agg(F.expr("collect_list(struct(traits, count)) AS kinds")))
+    fields = checkpoint(
+        alike.groupBy("probe_id", "catalog", "source_bin").agg(F.expr("collect_list(struct(traits, count)) AS kinds"))
+    )
     model, previous = MatchModel.starting_guess(), 0.0
     for _ in range(max_passes):
         weighed = fields.selectExpr("*", f"transform(kinds, kind -> kind.count * {model.odds('kind.traits')}) AS odds")
         weighed = weighed.selectExpr(
-            "catalog", "source_bin", "aggregate(odds, 1D, (sum, own) -> sum + own) AS total", "inline(arrays_zip(kinds, odds))"
+            "catalog",
+            "source_bin",
+            "aggregate(odds, 1D, (sum, own) -> sum + own) AS total",
+            "inline(arrays_zip(kinds, odds))",
         )
         bins = "posexplode(array(source_bin, kinds.traits.ring, kinds.traits.color_bin)) AS (histogram, bin)"
         expected = np.zeros((3, len(MAIN_MAGNITUDES), N_BINS))

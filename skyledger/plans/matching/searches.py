@@ -27,7 +27,9 @@ def ranked_pairs(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> Da
 def answer_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """For each request: whether it makes sense, how many entries its cone holds, and the nearest of them."""
     makes_sense = (
-        sky.is_valid_position("ra", "dec") & F.expr("cat_name IS NOT NULL AND radius_arcsec >= 0") & is_finite("radius_arcsec")
+        sky.is_valid_position("ra", "dec") & F.expr(
+            "cat_name IS NOT NULL AND radius_arcsec >= 0"
+        ) & is_finite("radius_arcsec")
     )
     requests = requests.withColumn("is_valid", F.coalesce(makes_sense, F.lit(False)))
     cones = as_probes(requests.where("is_valid"), "request_id", "ra", "dec", "cat_name", "radius_arcsec")
@@ -59,7 +61,7 @@ def match_unknown_names(subjects: DataFrame, sed: DataFrame, radius_arcsec: floa
     return names.join(nearest.withColumnRenamed("probe_id", "wise_id"), "wise_id", "left").selectExpr(
         "wise_id",
         "n_rows",
-        "CASE WHEN spelt IS NULL THEN 'unreadable' WHEN target_id IS NULL THEN 'not_found' ELSE 'recovered' END AS outcome",
+        "IF(spelt IS NULL, 'unreadable', IF(target_id IS NULL, 'not_found', 'recovered')) AS outcome",
         "target_id AS source_id",
         "sep_arcsec",
     )

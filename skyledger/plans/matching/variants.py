@@ -30,7 +30,9 @@ def match_after_motion(sed: DataFrame, entries: DataFrame, radius_arcsec: float,
     nearest = nearest_within(source_probes(sed), stars, radius_arcsec, per=["cat_name"])
     matches = as_matches(nearest.withColumn("unmoved_arcsec", sky.separation_arcsec("probe_at", "unmoved_at")))
     is_recovered = ~is_within("unmoved_arcsec", radius_arcsec)
-    return matches.select("file_id", "cat_name", "cat_id", "sep_arcsec", "unmoved_arcsec", is_recovered.alias("is_recovered"))
+    return matches.select(
+        "file_id", "cat_name", "cat_id", "sep_arcsec", "unmoved_arcsec", is_recovered.alias("is_recovered")
+    )
 
 
 def match_one_to_one(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> DataFrame:

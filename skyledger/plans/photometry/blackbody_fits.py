@@ -31,11 +31,12 @@ STELLAR_BANDS = tuple(band for band in INFRARED_BANDS if band.wavelength_um < ST
 ALL_BANDS = (*(band for bands in CATALOG_BANDS.values() for band in bands), *INFRARED_BANDS)
 
 # The joint fit tries these dust temperatures, and these multiples of the temperature of the star alone.
-DUST_KELVIN = np.geomspace(40, 1500, 48)
-STAR_FACTORS = np.geomspace(0.92, 1.2, 21)
+DUST_KELVIN = np.geomspace(40, 1500, 40)
+STAR_FACTORS = np.geomspace(0.92, 1.2, 15)
 # Dust counts as detected if it lowers chi-square by this much: three sigma for two parameters.
 DETECTION_CHI2 = 11.8
-_ROWS_PER_GRID = 256
+# Small enough for the grids to stay in the processor's cache.
+_ROWS_PER_GRID = 128
 
 _DUST_FIT = """
     id BIGINT, n_bands INT, star_kelvin DOUBLE, star_kelvin_error DOUBLE, reduced_chi2 DOUBLE, delta_chi2 DOUBLE,
@@ -54,10 +55,17 @@ def dust_fits(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> DataF
     Values and errors are the mean and spread, in the logarithm, of the likelihood over a grid of models. The dust
     columns are null unless ``has_dust``.
     """
-    columns = {name: [column for band in bands for column in (band.magnitude, band.error)] for name, bands in CATALOG_BANDS.items()}
+    columns = {
+        name: [column for band in bands for column in (band.magnitude, band.error)]
+        for name, bands in CATALOG_BANDS.items()
+    }
     measured = _measurements(with_counterpart_columns(sed, entries, columns, radius_arcsec), ALL_BANDS)
     fittable = checkpoint(measured.where(f"n_stellar >= {MIN_STELLAR_BANDS} AND n_bands > n_stellar"))
-    fits = on_every_core(fittable).mapInArrow(_fit_dust, _DUST_FIT).withColumn("has_dust", F.col("delta_chi2") > DETECTION_CHI2)
+    fits = (
+        on_every_core(fittable)
+        .mapInArrow(_fit_dust, _DUST_FIT)
+        .withColumn("has_dust", F.col("delta_chi2") > DETECTION_CHI2)
+    )
     of_dust = [name for name in fits.columns if name.startswith(("dust_", "fractional_"))]
     return fits.withColumns({name: F.when(F.col("has_dust"), F.col(name)) for name in of_dust})
 
@@ -65,8 +73,11 @@ def dust_fits(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> DataF
 def _measurements(sources: DataFrame, bands: Sequence[Band]) -> DataFrame:
     """``magnitudes`` and ``errors`` as arrays, the error being null for an unusable band. Stellar bands come first."""
     usable = f"magnitude BETWEEN {BRIGHTEST} AND {FAINTEST} AND error BETWEEN {SMALLEST_ERROR} AND {LARGEST_ERROR}"
-    errors = f"zip_with(magnitudes, array({', '.join(band.error for band in bands)}), (magnitude, error) -> IF({usable}, error, NULL))"
-    listed = with_column_once(sources.withColumn("magnitudes", F.array(*(band.magnitude for band in bands))), "errors", F.expr(errors))
+    stated = f"array({', '.join(band.error for band in bands)})"
+    errors = f"zip_with(magnitudes, {stated}, (magnitude, error) -> IF({usable}, error, NULL))"
+    listed = with_column_once(
+        sources.withColumn("magnitudes", F.array(*(band.magnitude for band in bands))), "errors", F.expr(errors)
+    )
     n_stellar = sum(band.wavelength_um < STARLIGHT_LIMIT_UM for band in bands)
     return listed.selectExpr(
         "id",
@@ -87,7 +98,8 @@ def blackbody_flux(kelvin: np.ndarray, bands: Sequence[Band]) -> np.ndarray:
 def _matrices(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Magnitudes and errors by source and band; an unusable band gets an infinite error, and so no weight."""
     magnitudes, errors = (
-        batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for name in ("magnitudes", "errors")
+        batch[name].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        for name in ("magnitudes", "errors")
     )
     return np.where(np.isnan(errors), 0, magnitudes), np.where(np.isnan(errors), np.inf, errors)
 
@@ -162,22 +174,31 @@ def _fit_grid(magnitudes: np.ndarray, errors: np.ndarray, star_kelvin: np.ndarra
     weight = np.exp((best[:, None, None] - chi2) / (2 * inflation[:, None, None]))
     weight /= weight.sum(axis=(1, 2), keepdims=True)
 
-    def estimate(name: str, values: np.ndarray, own_variance: np.ndarray | float) -> dict[str, np.ndarray]:
-        logs = np.log(values)
-        mean = (weight * logs).sum(axis=(1, 2))
-        variance = (weight * ((logs - mean[:, None, None]) ** 2 + own_variance)).sum(axis=(1, 2))
-        return {name: np.exp(mean), f"{name}_error": np.exp(mean) * np.sqrt(variance)}
-
-    luminosity = (dust_size / dust_norm * DUST_KELVIN**4) / (star_size / star_norm * star_kelvin[:, :, None] ** 4)
+    luminosity = dust_size / star_size * (DUST_KELVIN**4 / dust_norm) * (star_norm / star_kelvin[:, :, None] ** 4)
+    amplitude_variance = (weight * (dust_error / dust_size).clip(max=1) ** 2).sum(axis=(1, 2)) * inflation
     return {
-        **estimate("star_kelvin", star_kelvin[:, :, None], np.log(STAR_FACTORS[1] / STAR_FACTORS[0]) ** 2 / 12),
+        **_estimate("star_kelvin", star_kelvin, weight.sum(axis=2), _step_variance(STAR_FACTORS)),
         "reduced_chi2": reduced,
         "delta_chi2": (total - (on_star**2).max(axis=(1, 2)) - best).clip(min=0) / inflation,
-        **estimate("dust_kelvin", DUST_KELVIN, np.log(DUST_KELVIN[1] / DUST_KELVIN[0]) ** 2 / 12),
-        **estimate("fractional_luminosity", luminosity, (inflation[:, None, None] * (dust_error / dust_size) ** 2).clip(max=1)),
+        **_estimate("dust_kelvin", DUST_KELVIN, weight.sum(axis=1), _step_variance(DUST_KELVIN)),
+        **_estimate("fractional_luminosity", luminosity, weight, amplitude_variance),
     }
 
 
+def _estimate(name: str, values: np.ndarray, weight: np.ndarray, extra_variance: np.ndarray) -> dict[str, np.ndarray]:
+    """Each source's weighted mean of some grid values and its error, both taken in the logarithm."""
+    logs, over_grid = np.log(values), tuple(range(1, weight.ndim))
+    weighted = weight * logs
+    mean = weighted.sum(axis=over_grid)
+    variance = ((weighted * logs).sum(axis=over_grid) - mean**2).clip(min=0) + extra_variance
+    return {name: np.exp(mean), f"{name}_error": np.exp(mean) * np.sqrt(variance)}
+
+
+def _step_variance(grid: np.ndarray) -> np.ndarray:
+    """What a geometric grid's spacing leaves unknown."""
+    return np.log(grid[1] / grid[0]) ** 2 / 12
+
+
 def fit_star_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a blackbody to each source's short wavelengths, giving its temperature and its dust-free W4 magnitude."""
     return star_fits(read_table(spark, data_dir, "sed"))

@@ -25,7 +25,11 @@ def with_counterpart_columns(
     matches = counterparts(sed, wanted, radius_arcsec, of_entry=[name for names in columns.values() for name in names])
     side_by_side = matches.groupBy(F.col("file_id").alias("id")).agg(
         F.expr("int(count(*)) AS n_catalogs"),
-        *(F.expr(f"max(IF(cat_name = '{catalog}', {name}, NULL)) AS {name}") for catalog in columns for name in columns[catalog]),
+        *(
+            F.expr(f"max(IF(cat_name = '{catalog}', {name}, NULL)) AS {name}")
+            for catalog in columns
+            for name in columns[catalog]
+        ),
     )
     return sed.join(side_by_side, "id", "left").fillna({"n_catalogs": 0})
 
@@ -44,9 +48,12 @@ def all_magnitudes(sed: DataFrame, entries: DataFrame, radius_arcsec: float) ->
 def fluxes(sed: DataFrame) -> DataFrame:
     """One row per source and measured infrared band, with wavelength, flux and flux error in jansky."""
     bands = ", ".join(
-        f"'{band.name}', {band.wavelength_um}D, {band.zero_point_jy}D, {band.magnitude}, {band.error}" for band in INFRARED_BANDS
+        f"'{band.name}', {band.wavelength_um}D, {band.zero_point_jy}D, {band.magnitude}, {band.error}"
+        for band in INFRARED_BANDS
+    )
+    long = sed.selectExpr(
+        "id", f"stack({len(INFRARED_BANDS)}, {bands}) AS (band, wavelength_um, zero_point, magnitude, error)"
     )
-    long = sed.selectExpr("id", f"stack({len(INFRARED_BANDS)}, {bands}) AS (band, wavelength_um, zero_point, magnitude, error)")
     flux_error = F.when(is_finite("error") & (F.col("error") >= 0), F.expr("0.4 * ln(10) * flux_jy * error"))
     return (
         long.where(are_usable("magnitude"))
@@ -58,8 +65,12 @@ def fluxes(sed: DataFrame) -> DataFrame:
 def physical_properties(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> DataFrame:
     """Distance, absolute K magnitude, colour and speed of each source whose counterpart has a positive parallax."""
     measured = ["plx", "pmra", "pmde", "hpmag"]
-    matches = counterparts(sed, entries.where("cat_name = 'hip'"), radius_arcsec, of_source=["k_m_2mass"], of_entry=measured)
-    return matches.withColumns({name: finite_or_null(name) for name in [*measured, "k_m_2mass"]}).where("plx > 0").selectExpr(
+    matches = counterparts(
+        sed, entries.where("cat_name = 'hip'"), radius_arcsec, of_source=["k_m_2mass"], of_entry=measured
+    )
+    return matches.withColumns(
+        {name: finite_or_null(name) for name in [*measured, "k_m_2mass"]}
+    ).where("plx > 0").selectExpr(
         "file_id AS id",
         "cat_id",
         "1000 / plx AS distance_pc",
@@ -69,7 +80,9 @@ def physical_properties(sed: DataFrame, entries: DataFrame, radius_arcsec: float
     )
 
 
-def assemble_multiband_photometry(spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
+def assemble_multiband_photometry(
+    spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Put each source's magnitudes, from the ultraviolet to the infrared, in one row."""
     return all_magnitudes(*read_tables(spark, data_dir, "sed", "catalog_entries"), radius_arcsec)
 
@@ -79,6 +92,8 @@ def band_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fluxes(read_table(spark, data_dir, "sed"))
 
 
-def distances_and_luminosities(spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
+def distances_and_luminosities(
+    spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
     """Derive distance, absolute magnitude and speed from parallaxes, to tell nearby dwarfs from distant giants."""
     return physical_properties(*read_tables(spark, data_dir, "sed", "catalog_entries"), radius_arcsec)

@@ -12,9 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.photometry import INFRARED_BANDS, are_usable
+from skyledger.functions.photometry import INFRARED_BANDS, IS_EXTENDED, are_usable
 from skyledger.operators.projection import with_column_once
-from skyledger.plans.photometry.selection import IS_EXTENDED
 from skyledger.sources.database import read_table
 from skyledger.workspace import cached
 
@@ -38,7 +37,9 @@ class Moments(NamedTuple):
 def source_colors(survey: DataFrame) -> DataFrame:
     """``designation``, ``is_extended`` and the six colours of the sources that are measured in every band."""
     return survey.where(are_usable(*(band.magnitude for band in INFRARED_BANDS))).selectExpr(
-        "designation", f"({IS_EXTENDED}) IS TRUE AS is_extended", *(f"{color} AS {name}" for name, color in COLORS.items())
+        "designation",
+        f"({IS_EXTENDED}) IS TRUE AS is_extended",
+        *(f"{color} AS {name}" for name, color in COLORS.items()),
     )
 
 
@@ -98,7 +99,9 @@ def color_families(colors: DataFrame, k: int, seed: int) -> DataFrame:
     n_rows = colors.count()
     if not n_rows:
         return colors.selectExpr("designation", "0 AS cluster_no", "0D AS center_distance")
-    sample = colors.sample(min(1.0, SEED_ROWS / n_rows), seed).select(array_to_vector(F.array(*COLORS)).alias("features"))
+    sample = colors.sample(min(1.0, SEED_ROWS / n_rows), seed).select(
+        array_to_vector(F.array(*COLORS)).alias("features")
+    )
     with cached(sample):
         centres = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(sample).clusterCenters()
 
@@ -113,7 +116,9 @@ def color_families(colors: DataFrame, k: int, seed: int) -> DataFrame:
 
     # The centres are the means of the clusters that the previous centres define.
     assigned = colors.withColumn("cluster_no", F.expr(_nearest(previous)))
-    return assigned.selectExpr("designation", "cluster_no", f"sqrt({_squared_distances(centres)}[cluster_no]) AS center_distance")
+    return assigned.selectExpr(
+        "designation", "cluster_no", f"sqrt({_squared_distances(centres)}[cluster_no]) AS center_distance"
+    )
 
 
 def _lloyd_step(colors: DataFrame, centres: list, previous: list | None) -> tuple[list, int]:
@@ -128,7 +133,9 @@ def _lloyd_step(colors: DataFrame, centres: list, previous: list | None) -> tupl
 
 def _farthest_from(colors: DataFrame, centres: list) -> list:
     """The colour vector that is worst served by the centres, to start an empty cluster; none if all sit on one."""
-    apart = colors.select(F.expr(f"array_min({_squared_distances(centres)}) AS squared"), F.array(*COLORS).alias("vector"))
+    apart = colors.select(
+        F.expr(f"array_min({_squared_distances(centres)}) AS squared"), F.array(*COLORS).alias("vector")
+    )
     return [row.vector for row in apart.where("squared > 1e-20").orderBy(F.desc("squared"), "vector").head(1)]
 
 

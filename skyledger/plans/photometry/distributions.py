@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import band_low, is_finite
-from skyledger.functions.photometry import INFRARED_BANDS, are_usable
+from skyledger.functions.photometry import INFRARED_BANDS, IS_EXTENDED, are_usable
 from skyledger.operators.medians import group_medians
-from skyledger.plans.photometry.selection import IS_EXTENDED
 from skyledger.sources.database import read_table
 
 ZONE_DEGREES = 30

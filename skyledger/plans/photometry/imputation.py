@@ -24,7 +24,9 @@ FEATURES = (*_INPUTS, *(f"{a} * {b}" for a, b in combinations_with_replacement(_
 
 def predicted_k(survey: DataFrame, n_folds: int) -> DataFrame:
     """``observed_k`` and ``predicted_k`` per source, from a quadratic model of K-W1 fitted to the other folds."""
-    sources = survey.where(are_usable("w1mpro", "w2mpro", "w3mpro", "w4mpro")).withColumn("observed_k", usable_or_null("k_m_2mass"))
+    sources = survey.where(are_usable("w1mpro", "w2mpro", "w3mpro", "w4mpro")).withColumn(
+        "observed_k", usable_or_null("k_m_2mass")
+    )
     scored = with_linear_score(
         sources.withColumn("label", F.expr("observed_k - w1mpro")),
         "designation",
@@ -35,9 +37,13 @@ def predicted_k(survey: DataFrame, n_folds: int) -> DataFrame:
     return scored.selectExpr("designation", "observed_k", "w1mpro + linear_score AS predicted_k")
 
 
-def impute_k_magnitudes(spark: SparkSession, data_dir: str, *, n_folds: int = 3, output_dir: str | None = None) -> DataFrame:
+def impute_k_magnitudes(
+    spark: SparkSession, data_dir: str, *, n_folds: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Estimate K for every source with four mid-infrared bands, and report the error on held-out sources."""
     predicted = predicted_k(read_table(spark, data_dir, "survey"), n_folds)
-    errors = predicted.selectExpr("count(observed_k) AS n_held_out", "sqrt(avg(pow(predicted_k - observed_k, 2))) AS rms_error")
+    errors = predicted.selectExpr(
+        "count(observed_k) AS n_held_out", "sqrt(avg(pow(predicted_k - observed_k, 2))) AS rms_error"
+    )
     report_quality(spark, errors.first().asDict(), output_dir)
     return predicted

@@ -29,7 +29,9 @@ _PROGRESS = "w1_bin INT, low DOUBLE, high DOUBLE, is_final BOOLEAN, n_kept BIGIN
 
 def clipped_colors(survey: DataFrame, n_deviations: float) -> DataFrame:
     """Per whole W1 magnitude: the statistics of the colours that survive clipping, and the red ones that do not."""
-    colors = survey.where(are_usable("w1mpro", "w4mpro")).selectExpr("int(floor(w1mpro)) AS w1_bin", "w1mpro - w4mpro AS color")
+    colors = survey.where(are_usable("w1mpro", "w4mpro")).selectExpr(
+        "int(floor(w1mpro)) AS w1_bin", "w1mpro - w4mpro AS color"
+    )
     # Usable magnitudes span 81 bins, which bounds everything that is collected or broadcast here.
     unsettled = [{"w1_bin": w1_bin, "low": -math.inf, "high": math.inf} for w1_bin in range(BRIGHTEST, FAINTEST + 1)]
     settled = []

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from skyledger.functions.numbers import band_low
-from skyledger.functions.photometry import combined_error
+from skyledger.functions.photometry import EXCESS_ERROR, IS_EXTENDED
 from skyledger.schemas import SOURCE_COLUMNS, TABLES
 from skyledger.sources.database import read_table
 from skyledger.sources.name_lists import write_name_lists
 from skyledger.workspace import checkpoint, new_folder
 
-IS_EXTENDED = "ext_flg > 0"
 # The galactic latitude bands that have a removal list, open below and closed above.
 REMOVAL_BANDS = ((-60, -50), (-30, -25), (-25, -20), (-20, -15), (15, 20), (20, 25), (25, 30), (50, 60))
 
@@ -50,7 +49,7 @@ class Thresholds:
         return {
             "unsaturated": f"w1mpro > {self.brightest_w1}",
             "red": f"w4mpro < w1mpro - {self.min_excess}",
-            "significant": f"w1mpro > {self.min_significance} * sqrt(w1sigmpro * w1sigmpro + w4sigmpro * w4sigmpro) + w4mpro",
+            "significant": f"w1mpro > {self.min_significance} * {EXCESS_ERROR} + w4mpro",
             "w1_signal": f"w1snr >= {self.min_w1_snr}",
             "w4_signal": f"w4snr >= {self.min_w4_snr}",
             "well_fitted": f"w4rchi2 < {self.max_w4_chi2}",
@@ -70,7 +69,9 @@ def all_of(conditions: Sequence[str]) -> str:
     """
     guarded = []
     for condition in conditions:
-        exposed = [name for name in _DOUBLES if re.search(rf"\b{name}\b", condition) and f"isnan({name})" not in condition]
+        exposed = [
+            name for name in _DOUBLES if re.search(rf"\b{name}\b", condition) and f"isnan({name})" not in condition
+        ]
         guarded += [f"({condition})", *(f"NOT isnan({name})" for name in exposed)]
     return " AND ".join(dict.fromkeys(guarded))
 
@@ -124,8 +125,9 @@ def select_excess_candidates(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    excess_error = combined_error(F.col("w1sigmpro"), F.col("w4sigmpro")).alias("excess_error")
-    return candidates.select("designation", F.expr("w1mpro - w4mpro AS excess"), excess_error, "is_extended", "band_low")
+    return candidates.selectExpr(
+        "designation", "w1mpro - w4mpro AS excess", f"{EXCESS_ERROR} AS excess_error", "is_extended", "band_low"
+    )
 
 
 def build_removal_lists(

@@ -18,7 +18,7 @@ def rejected_documents(subject_lines: DataFrame, classification_lines: DataFrame
     """The lines of both JSON exports that a load would reject, with the reason and the field at fault."""
 
     def rejected(parsed: DataFrame, table_name: str) -> DataFrame:
-        lines = parsed.where(f"NOT {exports.ACCEPTED}")
+        lines = parsed.where(exports.REJECTED)
         return lines.select(F.lit(table_name).alias("table_name"), "line_no", "line", "reason", "field")
 
     return rejected(exports.parse_subjects(subject_lines), "subject_lines").union(
@@ -62,17 +62,23 @@ def look_up_names(watch_lines: DataFrame, removal_lines: DataFrame, sed: DataFra
     return with_flag(found, distinct_names(removal_lines), "is_listed")
 
 
-def validate_source_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()) -> DataFrame:
+def validate_source_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()
+) -> DataFrame:
     """List and write out the source-file lines that a load by header name would reject, with the reasons."""
-    with cached(source_files.parse_by_header(Delivery(spark, data_dir, patterns).source_lines())) as parsed:
-        written = write_and_read(source_files.rejected_lines(parsed), output_dir or new_folder(spark, "rejected-sources"))
+    with cached(source_files.parse_by_header(Delivery(spark, data_dir, patterns).lines("source_lines"))) as parsed:
+        written = write_and_read(
+            source_files.rejected_lines(parsed), output_dir or new_folder(spark, "rejected-sources")
+        )
     return written.selectExpr("file_name", "line_no", "reason", "field AS column_name")
 
 
-def validate_json_exports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()) -> DataFrame:
+def validate_json_exports(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, patterns: FilePatterns = FilePatterns()
+) -> DataFrame:
     """List and write out the export lines that are broken, lack required keys or exceed a column's length."""
     delivery = Delivery(spark, data_dir, patterns)
-    rejected = rejected_documents(delivery.subject_lines(), delivery.classification_lines())
+    rejected = rejected_documents(delivery.lines("subject_lines"), delivery.lines("classification_lines"))
     written = write_and_read(rejected, output_dir or new_folder(spark, "rejected-documents"))
     return written.drop("line")
 

@@ -41,7 +41,8 @@ def paths_in(line: str) -> list[tuple[str, str, int]]:
             waiting.extend((f"{path}.{key}", member) for key, member in value.items())
         elif isinstance(value, list):
             waiting.extend((f"{path}[]", element) for element in value)
-    return [(*key, count) for key, count in seen.items()]
+    # An escape can spell half a surrogate pair, which no UTF-8 string can hold.
+    return [(path.encode(errors="replace").decode(), kind, count) for (path, kind), count in seen.items()]
 
 
 def _refuse(constant: str) -> None:
@@ -64,6 +65,6 @@ def count_paths(lines: DataFrame) -> DataFrame:
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every key path and value type that occurs in the two JSON exports."""
     delivery = Delivery(spark, data_dir)
-    subjects = delivery.subject_lines().selectExpr("'subject_lines' AS table_name", "line_no", "line")
-    classifications = delivery.classification_lines().selectExpr("'classification_lines'", "line_no", "line")
+    subjects = delivery.lines("subject_lines").selectExpr("'subject_lines' AS table_name", "line_no", "line")
+    classifications = delivery.lines("classification_lines").selectExpr("'classification_lines'", "line_no", "line")
     return count_paths(on_every_core(subjects.union(classifications)))

@@ -21,7 +21,10 @@ def coordinate_problems(sed: DataFrame, name_arcsec: float, galactic_arcsec: flo
     equatorial = F.when(sky.is_valid_position("ra", "dec"), sky.direction("ra", "dec"))
     galactic = F.when(sky.is_valid_position("glon", "glat"), sky.direction("glon", "glat"))
     directions = sed.select(
-        "id", equatorial.alias("equatorial"), galactic.alias("galactic"), sky.named_position("designation").alias("spelt")
+        "id",
+        equatorial.alias("equatorial"),
+        galactic.alias("galactic"),
+        sky.named_position("designation").alias("spelt"),
     ).withColumns({"named": sky.direction("spelt.ra", "spelt.dec"), "converted": sky.to_galactic("equatorial")})
     measured = directions.withColumns({
         "name_off": sky.separation_arcsec("equatorial", "named"),
@@ -47,7 +50,9 @@ def coordinate_problems(sed: DataFrame, name_arcsec: float, galactic_arcsec: flo
 def profile_doubles(table: DataFrame) -> DataFrame:
     """For each double column, in one scan: its null, NaN, infinite and finite values, and statistics of the last."""
     values = table.unpivot([], [name for name, kind in table.dtypes if kind == "double"], "column_name", "value")
-    profile = values.selectExpr("*", "IF(abs(value) < double('inf'), value, NULL) AS finite").groupBy("column_name").agg(
+    profile = values.selectExpr(
+        "*", "IF(abs(value) < double('inf'), value, NULL) AS finite"
+    ).groupBy("column_name").agg(
         F.expr("count_if(value IS NULL) AS n_null"),
         F.expr("count_if(isnan(value)) AS n_nan"),
         F.expr("count_if(abs(value) = double('inf')) AS n_infinite"),

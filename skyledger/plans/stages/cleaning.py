@@ -30,7 +30,9 @@ def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The magnitudes and errors of a release with null for NaN; infinities stay."""
-    return read_table(spark, data_dir, "survey").select("designation", *(numbers.nan_to_null(name).alias(name) for name in PHOTOMETRY))
+    return read_table(spark, data_dir, "survey").select(
+        "designation", *(numbers.nan_to_null(name).alias(name) for name in PHOTOMETRY)
+    )
 
 
 def round_floats(spark: SparkSession, data_dir: str, *, catalog: str = "ais") -> DataFrame:
@@ -50,4 +52,6 @@ def filter_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_to_thumbnail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's images as the HTML that a page shows for them."""
-    return read_table(spark, data_dir, "subjects").select("id", *(text_cell(F.col(name)).alias(name) for name in IMAGES))
+    return read_table(spark, data_dir, "subjects").select(
+        "id", *(text_cell(F.col(name)).alias(name) for name in IMAGES)
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import nan_to_null
-from skyledger.functions.photometry import combined_error
-from skyledger.plans.photometry.selection import IS_EXTENDED, REMOVAL_BANDS, Thresholds, all_of, extended_by_band, in_bands
+from skyledger.functions.photometry import EXCESS_ERROR, IS_EXTENDED
+from skyledger.plans.photometry.selection import REMOVAL_BANDS, Thresholds, all_of, extended_by_band, in_bands
 from skyledger.sources.database import read_table
 
 
@@ -18,9 +18,13 @@ def filter_color_excess(spark: SparkSession, data_dir: str, *, thresholds: Thres
     return _passing(spark, data_dir, thresholds, "unsaturated", "red").select("designation", "w1mpro", "w4mpro")
 
 
-def filter_significant_excess(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def filter_significant_excess(
+    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The sources whose excess is several times its error."""
-    return _passing(spark, data_dir, thresholds, "significant").select("designation", "w1mpro", "w1sigmpro", "w4mpro", "w4sigmpro")
+    return _passing(spark, data_dir, thresholds, "significant").select(
+        "designation", "w1mpro", "w1sigmpro", "w4mpro", "w4sigmpro"
+    )
 
 
 def filter_quality(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -36,7 +40,9 @@ def filter_artifact_flags(spark: SparkSession, data_dir: str, *, thresholds: Thr
 
 def filter_isolated(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The sources with no extended source known nearby."""
-    return _passing(spark, data_dir, thresholds, "isolated").select("designation", nan_to_null("xscprox").alias("xscprox"))
+    return _passing(spark, data_dir, thresholds, "isolated").select(
+        "designation", nan_to_null("xscprox").alias("xscprox")
+    )
 
 
 def filter_extended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +50,25 @@ def filter_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey").where(IS_EXTENDED).select("designation", "ext_flg")
 
 
-def filter_latitude_band(spark: SparkSession, data_dir: str, *, bands: Sequence[tuple[int, int]] = REMOVAL_BANDS) -> DataFrame:
+def filter_latitude_band(
+    spark: SparkSession, data_dir: str, *, bands: Sequence[tuple[int, int]] = REMOVAL_BANDS
+) -> DataFrame:
     """The sources that lie in one of some galactic latitude bands, with their band."""
     return in_bands(read_table(spark, data_dir, "survey"), bands)
 
 
 def quadrature_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard error of every source's W1-W4 colour."""
-    error = nan_to_null(combined_error(F.col("w1sigmpro"), F.col("w4sigmpro")))
+    error = nan_to_null(F.expr(EXCESS_ERROR))
     return read_table(spark, data_dir, "survey").select("designation", error.alias("excess_error"))
 
 
 def build_removal_list(
-    spark: SparkSession, data_dir: str, *, bands: Sequence[tuple[int, int]] = REMOVAL_BANDS, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bands: Sequence[tuple[int, int]] = REMOVAL_BANDS,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """The names that the removal lists would hold, as one list and without writing any file."""
     return extended_by_band(read_table(spark, data_dir, "survey"), bands, thresholds).select("designation")

@@ -34,7 +34,9 @@ def skip_resolved(spark: SparkSession, data_dir: str, *, catalog: str = "urat")
 def angular_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored source lies from its position in the archive's current release."""
     sed, survey = read_tables(spark, data_dir, "sed", "survey")
-    both = source_probes(sed, "designation").join(as_targets(survey, "designation", "ra", "dec", "designation"), "designation")
+    both = source_probes(sed, "designation").join(
+        as_targets(survey, "designation", "ra", "dec", "designation"), "designation"
+    )
     return both.select("designation", separation_arcsec("probe_at", "target_at").alias("sep_arcsec"))
 
 
@@ -59,7 +61,9 @@ def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogue, how many sources a run would find already resolved, match, or not find."""
     database = Database.working_copy(spark, data_dir, ["sed"], if_present=CATALOGS)
     _, outcomes = find_matches(database, read_table(spark, data_dir, "catalog_entries"), list(CATALOGS))
-    return outcomes.groupBy("cat_name", "outcome").agg(F.count("*").alias("n_sources"), F.sum("n_matches").alias("n_matches"))
+    return outcomes.groupBy("cat_name", "outcome").agg(
+        F.count("*").alias("n_sources"), F.sum("n_matches").alias("n_matches")
+    )
 
 
 def enrich_hip(spark: SparkSession, data_dir: str) -> DataFrame:

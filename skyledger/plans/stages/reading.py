@@ -14,12 +14,12 @@ from skyledger.sources.source_files import LOAD_ORDER
 def scan_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned text of every source line, cell by cell under the names its header gives."""
     cells = (f"get(cells, places[{index}] - 1) AS {name}" for index, name in enumerate(SOURCE_COLUMNS))
-    return source_files.bind_by_header(Delivery(spark, data_dir).source_lines()).selectExpr(*LOAD_ORDER, *cells)
+    return source_files.bind_by_header(Delivery(spark, data_dir).lines("source_lines")).selectExpr(*LOAD_ORDER, *cells)
 
 
 def project_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound source line, cleaned and typed, with its place in the delivery."""
-    parsed = source_files.parse_by_header(Delivery(spark, data_dir).source_lines())
+    parsed = source_files.parse_by_header(Delivery(spark, data_dir).lines("source_lines"))
     return parsed.where("reason IS NULL").select(*LOAD_ORDER, *SOURCE_COLUMNS)
 
 
@@ -30,13 +30,13 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source line that is sound when its cells are taken by position."""
-    parsed = source_files.parse_by_position(Delivery(spark, data_dir).source_lines())
+    parsed = source_files.parse_by_position(Delivery(spark, data_dir).lines("source_lines"))
     return parsed.where("reason IS NULL").select(*LOAD_ORDER, *SOURCE_COLUMNS)
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each name, the line that a load by position keeps."""
-    parsed = source_files.parse_by_position(Delivery(spark, data_dir).source_lines())
+    parsed = source_files.parse_by_position(Delivery(spark, data_dir).lines("source_lines"))
     return source_files.first_of_each_name(parsed).select("designation", *LOAD_ORDER)
 
 
@@ -78,7 +78,11 @@ def scan_classifications_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who made each well-formed classification, and when."""
-    return _classifications(spark, data_dir).where(exports.WELL_FORMED).select("line_no", "doc_id", "user_name", "created_at")
+    return (
+        _classifications(spark, data_dir)
+        .where(exports.WELL_FORMED)
+        .select("line_no", "doc_id", "user_name", "created_at")
+    )
 
 
 def first_array_element(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +101,8 @@ def explode_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.parse_subjects(Delivery(spark, data_dir).subject_lines())
+    return exports.parse_subjects(Delivery(spark, data_dir).lines("subject_lines"))
 
 
 def _classifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.parse_classifications(Delivery(spark, data_dir).classification_lines())
+    return exports.parse_classifications(Delivery(spark, data_dir).lines("classification_lines"))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import number_rows
 from skyledger.operators.skew import lookup_join
-from skyledger.plans.reporting.report import FROM_MATCH, FROM_SUBJECT, REPORT_COLUMNS, composite_report, earliest_matches, labelled_names
+from skyledger.plans.reporting.report import (
+    FROM_MATCH,
+    FROM_SUBJECT,
+    REPORT_COLUMNS,
+    composite_report,
+    earliest_matches,
+    labelled_names,
+)
 from skyledger.plans.voting.tallies import subject_tallies, votes_only
 from skyledger.sources.database import read_table, read_tables
 from skyledger.sources.html_pages import write_html_pages
@@ -29,7 +36,9 @@ def join_sources_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_subjects_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject row with each label it was given, and how often."""
     subjects, classifications = read_tables(spark, data_dir, "subjects", "classifications")
-    return lookup_join(subjects.selectExpr("ddid", "id AS subject_id", "wise_id"), subject_tallies(classifications), ["ddid"])
+    return lookup_join(
+        subjects.selectExpr("ddid", "id AS subject_id", "wise_id"), subject_tallies(classifications), ["ddid"]
+    )
 
 
 def left_join_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +49,16 @@ def left_join_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label list of every source name that has one, whether or not the source is stored."""
-    return labelled_names(*read_tables(spark, data_dir, "subjects", "classifications")).select("designation", "classification")
+    return labelled_names(
+        *read_tables(spark, data_dir, "subjects", "classifications")
+    ).select("designation", "classification")
 
 
 def group_representative_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject row that stands for each labelled source name in the report."""
-    return labelled_names(*read_tables(spark, data_dir, "subjects", "classifications")).select("designation", *FROM_SUBJECT)
+    return labelled_names(
+        *read_tables(spark, data_dir, "subjects", "classifications")
+    ).select("designation", *FROM_SUBJECT)
 
 
 def project_report(spark: SparkSession, data_dir: str, *, columns: tuple[str, ...] = REPORT_COLUMNS) -> DataFrame:
@@ -58,9 +71,17 @@ def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return composite_report(spark, data_dir).orderBy("designation")
 
 
-def write_html_table(spark: SparkSession, data_dir: str, *, table: str = "subjects", output_dir: str | None = None) -> DataFrame:
+def write_html_table(
+    spark: SparkSession, data_dir: str, *, table: str = "subjects", output_dir: str | None = None
+) -> DataFrame:
     """Publish a stored table as pages in id order, and count the rows on each page that was written."""
     rows = read_table(spark, data_dir, table)
-    pages = write_html_pages(number_rows(rows, ["id"], "row_no"), rows.columns, output_dir or new_folder(spark, table), table)
+    pages = write_html_pages(
+        number_rows(rows, ["id"], "row_no"), rows.columns, output_dir or new_folder(spark, table), table
+    )
     is_row = F.col("value").startswith("<tr><td>")
-    return spark.read.text(pages).groupBy(F.col("_metadata.file_name").alias("page")).agg(F.count_if(is_row).alias("n_rows"))
+    return (
+        spark.read.text(pages)
+        .groupBy(F.col("_metadata.file_name").alias("page"))
+        .agg(F.count_if(is_row).alias("n_rows"))
+    )

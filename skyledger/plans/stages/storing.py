@@ -57,7 +57,12 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that more than one sound line of a delivery has."""
-    return project_sources(spark, data_dir).groupBy("designation").agg(F.count("*").alias("n_lines")).where("n_lines > 1")
+    return (
+        project_sources(spark, data_dir)
+        .groupBy("designation")
+        .agg(F.count("*").alias("n_lines"))
+        .where("n_lines > 1")
+    )
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +75,6 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of the sources that the removal lists name."""
-    return read_table(spark, data_dir, "sed").join(distinct_names(Delivery(spark, data_dir).removal_lines()), "designation", "semi")
+    return read_table(spark, data_dir, "sed").join(
+        distinct_names(Delivery(spark, data_dir).removal_lines()), "designation", "semi"
+    )

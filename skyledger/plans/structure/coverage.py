@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import band_low
+from skyledger.functions.photometry import IS_EXTENDED
 from skyledger.functions.sky import is_valid_position
 from skyledger.operators.ranking import top_per_group
-from skyledger.plans.photometry.selection import IS_EXTENDED
 from skyledger.sources.database import read_table
 
 
@@ -45,6 +45,8 @@ def sky_density_map(spark: SparkSession, data_dir: str, *, cell_degrees: Sequenc
     return density_cells(read_table(spark, data_dir, "survey"), cell_degrees)
 
 
-def stratified_review_sample(spark: SparkSession, data_dir: str, *, per_band: int = 25, band_degrees: int = 10) -> DataFrame:
+def stratified_review_sample(
+    spark: SparkSession, data_dir: str, *, per_band: int = 25, band_degrees: int = 10
+) -> DataFrame:
     """Draw a repeatable sample of sources for experts to inspect, equally large in every latitude band."""
     return sample_by_latitude(read_table(spark, data_dir, "sed"), per_band, band_degrees)

@@ -15,7 +15,9 @@ from skyledger.workspace import checkpoint
 
 def blends(survey: DataFrame, link_arcsec: float) -> DataFrame:
     """Each source with the lowest name and the size of the group it is chained to, which may be itself alone."""
-    members = chained_groups(as_targets(survey, "designation", "ra", "dec"), link_arcsec).selectExpr("target_id AS designation", "group")
+    members = chained_groups(as_targets(survey, "designation", "ra", "dec"), link_arcsec).selectExpr(
+        "target_id AS designation", "group"
+    )
     groups = members.groupBy("group").agg(F.min("designation").alias("group_name"), F.count("*").alias("group_size"))
     return lookup_join(members, groups, ["group"]).drop("group")
 
@@ -35,13 +37,19 @@ def dense_clusters(survey: DataFrame, radius_arcsec: float, min_neighbours: int)
     accompanied = swap_side(points.where(~is_core).where("n_found > 1").drop("n_found"))
     borders = nearest_within(accompanied, cores, radius_arcsec)
     members = checkpoint(
-        cores.selectExpr("target_id AS designation", "'core' AS role", "group").union(borders.selectExpr("probe_id", "'border'", "group"))
+        cores.selectExpr("target_id AS designation", "'core' AS role", "group").union(
+            borders.selectExpr("probe_id", "'border'", "group")
+        )
     )
     clusters = members.groupBy("group").agg(
         F.expr("min(IF(role = 'core', designation, NULL)) AS cluster_name"), F.count("*").alias("cluster_size")
     )
     clustered = lookup_join(members, clusters, ["group"]).drop("group")
-    return points.selectExpr("target_id AS designation").join(clustered, "designation", "left").fillna({"role": "field"})
+    return (
+        points.selectExpr("target_id AS designation")
+        .join(clustered, "designation", "left")
+        .fillna({"role": "field"})
+    )
 
 
 def group_blended_sources(spark: SparkSession, data_dir: str, *, link_arcsec: float = 6.0) -> DataFrame:
@@ -49,6 +57,8 @@ def group_blended_sources(spark: SparkSession, data_dir: str, *, link_arcsec: fl
     return blends(read_table(spark, data_dir, "survey"), link_arcsec)
 
 
-def find_sky_clusters(spark: SparkSession, data_dir: str, *, radius_arcsec: float = 30.0, min_neighbours: int = 5) -> DataFrame:
+def find_sky_clusters(
+    spark: SparkSession, data_dir: str, *, radius_arcsec: float = 30.0, min_neighbours: int = 5
+) -> DataFrame:
     """Find dense groups of sources, such as young star clusters, and tell them from the field."""
     return dense_clusters(read_table(spark, data_dir, "survey"), radius_arcsec, min_neighbours)

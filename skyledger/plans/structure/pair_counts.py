@@ -66,11 +66,17 @@ def _plan_thinning(points: DataFrame, radii: list[int], standard_error: float) -
 
     The others in a source's cube, whose diagonal is the radius, are surely its partners and stand in for all.
     """
-    cube = (F.expr(f"floor(target_at.{axis} * {math.sqrt(3) * ARCSEC_PER_RADIAN} / radius) AS {axis}") for axis in "xyz")
+    cube = (
+        F.expr(f"floor(target_at.{axis} * {math.sqrt(3) * ARCSEC_PER_RADIAN} / radius) AS {axis}") for axis in "xyz"
+    )
     cubes = points.withColumn("radius", F.explode(F.lit(radii))).groupBy("radius", *cube).count()
-    sums = cubes.groupBy("radius").agg(F.sum("count"), F.expr("sum(count * (count - 1D))"), F.expr("sum(count * pow(count - 1, 2))"))
+    sums = cubes.groupBy("radius").agg(
+        F.sum("count"), F.expr("sum(count * (count - 1D))"), F.expr("sum(count * pow(count - 1, 2))")
+    )
     by_radius = sums.collect()
-    thinning = {radius: Thinning.for_partners(total, squares, standard_error) for radius, _, total, squares in by_radius}
+    thinning = {
+        radius: Thinning.for_partners(total, squares, standard_error) for radius, _, total, squares in by_radius
+    }
     return (by_radius[0][1] if by_radius else 0), thinning
 
 
@@ -85,7 +91,11 @@ def _count_pairs(points: DataFrame, radius: int, thinning: Thinning) -> int:
 
 
 def approx_pair_counts(
-    spark: SparkSession, data_dir: str, *, radii_arcsec: Sequence[int] = (36, 360, 3600, 36000), standard_error: float = 0.015
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    radii_arcsec: Sequence[int] = (36, 360, 3600, 36000),
+    standard_error: float = 0.015,
 ) -> DataFrame:
     """Estimate the pairs of sources within radii from arcseconds to degrees, to measure their clustering."""
     return estimate_pairs(read_table(spark, data_dir, "survey"), radii_arcsec, standard_error)

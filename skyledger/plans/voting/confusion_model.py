@@ -48,7 +48,9 @@ def fit_confusion_model(votes: DataFrame, max_passes: int = 20, tolerance: float
     labels = [label for label, n_votes in leaders if n_votes >= MIN_SHARE_OF_LEADER * leaders[0][1]] or [""]
     classes = range(len(labels))
     # Labels are numbered from 1, which leaves 0 for the rare ones.
-    votes = votes.select("ddid", "user_name", F.array_position(F.lit(labels), F.col("classified_as")).cast("int").alias("given"))
+    votes = votes.select(
+        "ddid", "user_name", F.array_position(F.lit(labels), F.col("classified_as")).cast("int").alias("given")
+    )
 
     beliefs = votes.groupBy("ddid").agg(*(F.expr(f"avg(int(given = {k + 1})) AS p{k}") for k in classes))
     crowd = np.zeros((len(labels) + 1, len(labels)))
@@ -61,8 +63,13 @@ def fit_confusion_model(votes: DataFrame, max_passes: int = 20, tolerance: float
             break
 
     names, by_class = F.lit(labels), F.array(*(f"p{k}" for k in classes))
-    subjects = beliefs.select("ddid", F.array_max(by_class).alias("confidence"), "n_votes", by_class.alias("all")).select(
-        "ddid", F.get(names, F.expr("int(array_position(all, confidence)) - 1")).alias("true_label"), "confidence", "n_votes"
+    subjects = beliefs.select(
+        "ddid", F.array_max(by_class).alias("confidence"), "n_votes", by_class.alias("all")
+    ).select(
+        "ddid",
+        F.get(names, F.expr("int(array_position(all, confidence)) - 1")).alias("true_label"),
+        "confidence",
+        "n_votes",
     )
     volunteers = _chances(_with_unused_labels(counts, classes), crowd).select("*", F.posexplode(by_class)).select(
         "user_name",
@@ -87,7 +94,11 @@ def _expected_counts(votes: DataFrame, beliefs: DataFrame, classes: Sequence[int
 
 def _with_unused_labels(counts: DataFrame, classes: Sequence[int]) -> DataFrame:
     """Counts with a row of zeros for every label that a volunteer never gave."""
-    every = counts.select("user_name").distinct().selectExpr("user_name", f"explode(sequence(0, {len(classes)})) AS given")
+    every = (
+        counts.select("user_name")
+        .distinct()
+        .selectExpr("user_name", f"explode(sequence(0, {len(classes)})) AS given")
+    )
     return every.join(counts, ["user_name", "given"], "left").fillna(0)
 
 
@@ -105,7 +116,8 @@ def _beliefs(votes: DataFrame, chances: DataFrame, prior: np.ndarray) -> DataFra
     """Per subject, the probability of each true label given its votes."""
     scores = [f"score{k}" for k in range(len(prior))]
     evidence = lookup_join(votes, chances.drop("n_votes"), ["user_name", "given"]).groupBy("ddid").agg(
-        F.count("*").alias("n_votes"), *(F.expr(f"sum(ln(p{k})) + ln({share:e}) AS score{k}") for k, share in enumerate(prior))
+        F.count("*").alias("n_votes"),
+        *(F.expr(f"sum(ln(p{k})) + ln({share:e}) AS score{k}") for k, share in enumerate(prior)),
     )
     odds = [f"exp({score} - best)" for score in scores]
     return (
@@ -121,7 +133,9 @@ def volunteer_confusion_model(spark: SparkSession, data_dir: str, *, max_passes:
     Rows of ``kind`` subject give a ``ddid``'s ``true_label`` and its ``probability``. Rows of ``kind`` volunteer give
     the ``probability`` that ``user_name`` answers ``given_label`` when ``true_label`` is right.
     """
-    model = fit_confusion_model(latest_votes(Delivery(spark, data_dir).classification_lines()), max_passes)
-    subjects = model.subjects.selectExpr("'subject' AS kind", "ddid", "true_label", "confidence AS probability", "n_votes")
+    model = fit_confusion_model(latest_votes(Delivery(spark, data_dir).lines("classification_lines")), max_passes)
+    subjects = model.subjects.selectExpr(
+        "'subject' AS kind", "ddid", "true_label", "confidence AS probability", "n_votes"
+    )
     both = subjects.unionByName(model.volunteers.selectExpr("'volunteer' AS kind", "*"), allowMissingColumns=True)
     return both.select("kind", "ddid", "user_name", "true_label", "given_label", "probability", "n_votes")

@@ -49,7 +49,12 @@ def good_scores(sed: DataFrame, judged: DataFrame, n_folds: int) -> tuple[DataFr
 
 
 def predict_good_sources(
-    spark: SparkSession, data_dir: str, *, min_votes: int = VOTES_TO_JUDGE, n_folds: int = 4, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_votes: int = VOTES_TO_JUDGE,
+    n_folds: int = 4,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn from the votes which sources look good, score all of them, and report the held-out quality."""
     sed, subjects, classifications = read_tables(spark, data_dir, "sed", "subjects", "classifications")

@@ -1,3 +1,3 @@
-SELECT designation, classified_as, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY designation) AS share
+SELECT id, designation, classified_as, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY id) AS share
 FROM {{votes_on_sources}}
-GROUP BY designation, classified_as
+GROUP BY id, designation, classified_as

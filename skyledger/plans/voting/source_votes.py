@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import band_low, is_finite, nan_to_null
-from skyledger.functions.photometry import combined_error
+from skyledger.functions.photometry import EXCESS_ERROR
 from skyledger.operators.ranking import top_per_group
 from skyledger.plans.reporting.report import earliest_matches
 from skyledger.plans.voting.tallies import VOTES_TO_JUDGE, good_votes, judged_sources, source_tallies, top_label
@@ -17,9 +17,8 @@ from skyledger.sources.name_lists import without_listed
 
 def vote_consensus(sed: DataFrame, subjects: DataFrame, classifications: DataFrame) -> DataFrame:
     """Per stored source with votes: the leading label, the share of good votes, and the entropy of the labels."""
-    tallies = source_tallies(subjects, classifications).join(sed, "designation", "semi")
     entropy = "log2(sum(n_votes)) - sum(n_votes * log2(n_votes)) / sum(n_votes)"
-    return tallies.groupBy("designation").agg(
+    consensus = source_tallies(subjects, classifications).groupBy("designation").agg(
         F.sum("n_votes").alias("n_votes"),
         F.count("*").alias("n_labels"),
         top_label().alias("top_label"),
@@ -27,6 +26,7 @@ def vote_consensus(sed: DataFrame, subjects: DataFrame, classifications: DataFra
         (good_votes() / F.sum("n_votes")).alias("good_share"),
         F.expr(f"IF(count(*) = 1, 0, {entropy}) AS entropy_bits"),
     )
+    return sed.select("designation").join(consensus, "designation")
 
 
 def label_rates(sed: DataFrame, subjects: DataFrame, classifications: DataFrame, band_degrees: int) -> DataFrame:
@@ -35,8 +35,8 @@ def label_rates(sed: DataFrame, subjects: DataFrame, classifications: DataFrame,
     share = F.col("n_votes") / F.sum("n_votes").over(Window.partitionBy("designation"))
     by_label = (
         source_tallies(subjects, classifications)
-        .join(bands, "designation")
         .withColumn("share", share)
+        .join(bands, "designation")
         .groupBy("band_low", "classified_as")
         .agg(F.sum("n_votes").alias("n_votes"), F.count("*").alias("n_sources"), F.sum("share").alias("shares"))
     )
@@ -52,11 +52,16 @@ def shortlist(
 ) -> DataFrame:
     """Per latitude band, the sources judged good that have the most significant excess, with their V magnitude."""
     inputs = ("w1mpro", "w4mpro", "w1sigmpro", "w4sigmpro")
-    significance = F.try_divide(F.expr("w1mpro - w4mpro"), combined_error(F.col("w1sigmpro"), F.col("w4sigmpro")))
+    significance = F.try_divide(F.expr("w1mpro - w4mpro"), F.expr(EXCESS_ERROR))
     candidates = (
         sed.where("glat BETWEEN -90 AND 90")
         .where(F.forall(F.array(*inputs), is_finite))
-        .select("id", "designation", band_low("glat", band_degrees).alias("band_low"), nan_to_null(significance).alias("significance"))
+        .select(
+            "id",
+            "designation",
+            band_low("glat", band_degrees).alias("band_low"),
+            nan_to_null(significance).alias("significance"),
+        )
         .where(f"significance > {min_significance}")
         .join(judged.where("is_good"), "designation")
     )
@@ -77,7 +82,12 @@ def label_rates_by_latitude(spark: SparkSession, data_dir: str, *, band_degrees:
 
 
 def vetted_candidate_shortlist(
-    spark: SparkSession, data_dir: str, *, per_band: int = 20, min_votes: int = VOTES_TO_JUDGE, min_significance: float = 5.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    per_band: int = 20,
+    min_votes: int = VOTES_TO_JUDGE,
+    min_significance: float = 5.0,
 ) -> DataFrame:
     """Shortlist for follow-up the strongest excesses that volunteers call good and no removal list names."""
     sed, subjects, classifications, urat = read_tables(spark, data_dir, "sed", "subjects", "classifications", "urat")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import last_per_group
 from skyledger.operators.skew import block_join, lookup_join
-from skyledger.plans.voting.tallies import VOTES_TO_RETIRE, subject_links, subject_tallies, top_label, votes_only
+from skyledger.plans.voting.tallies import VOTES_TO_RETIRE, subject_tallies, top_label, votes_only, with_source_names
 from skyledger.sources.database import read_table, read_tables
 from skyledger.workspace import checkpoint
 
@@ -19,8 +19,12 @@ def label_pairs(classifications: DataFrame) -> DataFrame:
     """
     tallies = checkpoint(subject_tallies(classifications))
     reach = tallies.groupBy("classified_as").agg(F.count("*").alias("n_subjects"))
-    labels = lookup_join(tallies, reach, ["classified_as"]).select("ddid", F.struct("classified_as", "n_votes", "n_subjects"))
-    pairs = block_join(labels.toDF("ddid", "a"), labels.toDF("ddid", "b"), "ddid").where("a.classified_as < b.classified_as")
+    labels = lookup_join(tallies, reach, ["classified_as"]).select(
+        "ddid", F.struct("classified_as", "n_votes", "n_subjects")
+    )
+    pairs = block_join(labels.toDF("ddid", "a"), labels.toDF("ddid", "b"), "ddid").where(
+        "a.classified_as < b.classified_as"
+    )
     return pairs.groupBy(F.col("a.classified_as").alias("label_a"), F.col("b.classified_as").alias("label_b")).agg(
         F.count("*").alias("n_both"),
         F.expr("count(*) / (max(a.n_subjects + b.n_subjects) - count(*)) AS jaccard"),
@@ -35,7 +39,7 @@ def twin_agreement(subjects: DataFrame, classifications: DataFrame) -> DataFrame
         top_label().alias("top"),
         F.expr("map_from_entries(collect_list(struct(classified_as, n_votes))) AS votes"),
     )
-    voted = lookup_join(subject_links(subjects).where("designation != ''"), profiles, ["ddid"])
+    voted = with_source_names(profiles, subjects.where("wise_id != ''"))
     voted = checkpoint(voted.select("designation", F.struct("ddid", "total", "top", "votes")))
     pairs = block_join(voted.toDF("wise_id", "a"), voted.toDF("wise_id", "b"), "wise_id").where("a.ddid < b.ddid")
     smaller_shares = "map_zip_with(a.votes, b.votes, (label, x, y) -> least(nvl(x, 0) / a.total, nvl(y, 0) / b.total))"
@@ -74,11 +78,13 @@ def label_reach(classifications: DataFrame, log2_buckets: int = 14) -> DataFrame
         F.count("*").alias("n_votes"), F.hll_sketch_agg(F.xxhash64("ddid"), log2_buckets).alias("sketch")
     )
     together = sketches.selectExpr("string(NULL)", "coalesce(sum(n_votes), 0)", "hll_union_agg(sketch)")
-    return sketches.union(together).select("classified_as", "n_votes", F.hll_sketch_estimate("sketch").alias("approx_subjects"))
+    return sketches.union(together).select(
+        "classified_as", "n_votes", F.hll_sketch_estimate("sketch").alias("approx_subjects")
+    )
 
 
 def busiest_subjects(classifications: DataFrame, min_share: float) -> DataFrame:
-    """Every subject with ``min_share`` of the rows and none with under 0.8 of that, from one pass and no shuffle by key.
+    """Every subject with ``min_share`` of the rows and none with under 0.8 of that, from a single scan.
 
     A frequent-items sketch that tracks m items is off by at most 3.5 / m of the rows, here 7% of ``min_share``.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import last_per_group
+from skyledger.operators.skew import salted_join
 from skyledger.sources import exports
 
 GOOD = "good"
@@ -28,21 +29,26 @@ def subject_tallies(classifications: DataFrame) -> DataFrame:
     return votes_only(classifications).groupBy("ddid", "classified_as").agg(F.count("*").alias("n_votes"))
 
 
-def subject_links(subjects: DataFrame) -> DataFrame:
-    """Each ``designation`` and ``ddid`` that a subject row links, once, however often the subject was loaded."""
-    return subjects.where("wise_id IS NOT NULL AND ddid IS NOT NULL").selectExpr("wise_id AS designation", "ddid").distinct()
+def with_source_names(per_subject: DataFrame, subjects: DataFrame) -> DataFrame:
+    """A few rows per ``ddid``, once for each ``designation`` that the subject shows, however often it was loaded."""
+    links = subjects.where("wise_id IS NOT NULL").selectExpr("wise_id AS designation", "ddid")
+    return salted_join(links.distinct(), per_subject, ["ddid"], keyed_like=links)
 
 
 def source_tallies(subjects: DataFrame, classifications: DataFrame) -> DataFrame:
     """``n_votes`` per ``designation`` and ``classified_as``, over all subjects that show the source."""
-    linked = subject_links(subjects).join(subject_tallies(classifications), "ddid")
+    linked = with_source_names(subject_tallies(classifications), subjects)
     return linked.groupBy("designation", "classified_as").agg(F.sum("n_votes").alias("n_votes"))
 
 
 def judged_sources(subjects: DataFrame, classifications: DataFrame, min_votes: int) -> DataFrame:
     """Per ``designation`` with enough votes: ``n_votes``, ``n_good``, and whether a majority says it ``is_good``."""
-    linked = subject_links(subjects).join(subject_tallies(classifications), "ddid")
-    totals = linked.groupBy("designation").agg(F.sum("n_votes").alias("n_votes"), good_votes().alias("n_good"))
+    per_subject = votes_only(classifications).groupBy("ddid").agg(
+        F.count("*").alias("n_votes"), F.count_if(F.col("classified_as") == GOOD).alias("n_good")
+    )
+    totals = with_source_names(per_subject, subjects).groupBy("designation").agg(
+        F.sum("n_votes").alias("n_votes"), F.sum("n_good").alias("n_good")
+    )
     return totals.where(f"n_votes >= {min_votes}").withColumn("is_good", F.expr("2 * n_good > n_votes"))
 
 

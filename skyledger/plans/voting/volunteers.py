@@ -18,7 +18,9 @@ def agreement_scores(votes: DataFrame) -> DataFrame:
     """Per volunteer, the mean fraction of the other voters on a subject who gave the same label."""
     votes = checkpoint(votes)
     n_others = F.sum("n_votes").over(Window.partitionBy("ddid")) - 1
-    support = subject_tallies(votes).select("ddid", "classified_as", F.try_divide(F.col("n_votes") - 1, n_others).alias("support"))
+    support = subject_tallies(votes).select(
+        "ddid", "classified_as", F.try_divide(F.col("n_votes") - 1, n_others).alias("support")
+    )
     return lookup_join(votes, support, ["ddid", "classified_as"]).groupBy("user_name").agg(
         F.count("*").alias("n_votes"), F.count("support").alias("n_compared"), F.avg("support").alias("agreement")
     )
@@ -29,8 +31,12 @@ def weighted_shares(votes: DataFrame, n_passes: int) -> DataFrame:
     votes = stage(votes)
 
     def shares(weighted_votes: DataFrame) -> DataFrame:
-        tallies = weighted_votes.groupBy("ddid", "classified_as").agg(F.count("*").alias("n_votes"), F.sum("weight").alias("weight"))
-        return tallies.selectExpr("ddid", "classified_as", "n_votes", "weight / sum(weight) OVER (PARTITION BY ddid) AS weighted_share")
+        tallies = weighted_votes.groupBy("ddid", "classified_as").agg(
+            F.count("*").alias("n_votes"), F.sum("weight").alias("weight")
+        )
+        return tallies.selectExpr(
+            "ddid", "classified_as", "n_votes", "weight / sum(weight) OVER (PARTITION BY ddid) AS weighted_share"
+        )
 
     current = shares(votes.withColumn("weight", F.lit(1.0)))
     for _ in range(n_passes):
@@ -42,9 +48,9 @@ def weighted_shares(votes: DataFrame, n_passes: int) -> DataFrame:
 
 def volunteer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each volunteer by how often the others who saw the same subjects gave the same label."""
-    return agreement_scores(latest_votes(Delivery(spark, data_dir).classification_lines()))
+    return agreement_scores(latest_votes(Delivery(spark, data_dir).lines("classification_lines")))
 
 
 def weighted_consensus(spark: SparkSession, data_dir: str, *, n_passes: int = 10) -> DataFrame:
     """Weigh volunteers, again and again, by their agreement with the crowd, and give each subject's label shares."""
-    return weighted_shares(latest_votes(Delivery(spark, data_dir).classification_lines()), n_passes)
+    return weighted_shares(latest_votes(Delivery(spark, data_dir).lines("classification_lines")), n_passes)

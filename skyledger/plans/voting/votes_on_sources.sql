@@ -1,5 +1,5 @@
 -- Every vote, once for each stored source that its subject shows.
-SELECT designation, classifications.id AS label_id, classified_as
+SELECT sed.id, designation, classifications.id AS label_id, classified_as
 FROM sed
 JOIN (SELECT DISTINCT wise_id, ddid FROM subjects) ON wise_id = designation
 JOIN classifications USING (ddid)

@@ -174,7 +174,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table from a folder, where it may be a stored table or plain ``NAME.parquet``."""
     if name in STORED_TABLES and (table := Database(spark, data_dir).table(name)).version.number:
         return table.read()
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    # The folders of a partitioned table add columns, or move them to the end.
+    return rows if rows.columns == TABLES[name].names else rows.select(TABLES[name].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

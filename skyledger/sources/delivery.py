@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import parse_number
 from skyledger.functions.text import matches_glob, strip
-from skyledger.schemas import CATALOGS, FILE_LINES, measurements_of
+from skyledger.schemas import CATALOGS, FILE_LINES, TABLES, measurements_of
 from skyledger.sources.database import Load, read_table
 from skyledger.sources.files import Folder
 from skyledger.sources.text_files import read_lines
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FilePatterns:
@@ -40,22 +42,27 @@ class Delivery:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.patterns = patterns
+        if not self.folder.exists("."):
+            raise FileNotFoundError(f"there is no delivery at {self.folder.uri}")
 
-    def source_lines(self) -> DataFrame:
-        """The lines of the source files."""
-        return self._lines("source_lines", self.patterns.sources)
-
-    def subject_lines(self) -> DataFrame:
-        """The lines of the subject export, in arrival order."""
-        return self._lines("subject_lines", self.patterns.subjects, number_through=True)
+    def lines(self, table: str, pattern: str | None = None) -> DataFrame:
+        """``file_name``, ``line_no`` and ``line`` of a line table, or else of the files that it would gather.
 
-    def classification_lines(self) -> DataFrame:
-        """The lines of the classification export, in arrival order."""
-        return self._lines("classification_lines", self.patterns.classifications, number_through=True)
+        The lines of a JSON export are numbered through all its files, which gives their arrival order.
+        """
+        is_export = "file_name" not in TABLES[table].names
+        if self.folder.exists(f"{table}.parquet"):
+            lines = read_table(self.spark, self.folder.uri, table)
+            return lines.select(F.lit(table).alias("file_name"), "*") if is_export else lines
+        pattern = pattern or self._pattern_of(table)
+        if self.folder.count(pattern):
+            return read_lines(self.spark, self.folder.uri, pattern, number_through=is_export)
+        log.warning("%s has no files named %s", self.folder.uri, pattern)
+        return self.spark.createDataFrame([], FILE_LINES).limit(0)
 
     def list_lines(self, pattern: str = "*") -> DataFrame:
         """The lines of the lists and fixed-width tables whose names fit a glob."""
-        return self._lines("list_lines", pattern).where(matches_glob(F.col("file_name"), pattern))
+        return self.lines("list_lines", pattern).where(matches_glob(F.col("file_name"), pattern))
 
     def removal_lines(self) -> DataFrame:
         """The lines of the lists of names to delete."""
@@ -76,27 +83,19 @@ class Delivery:
 
     def load_of(self, table: str) -> Load:
         """Names the load of one line table by its files' names, sizes and times, so that it happens once."""
-        patterns = {
-            "source_lines": self.patterns.sources,
-            "subject_lines": self.patterns.subjects,
-            "classification_lines": self.patterns.classifications,
-        }
-        pattern = f"{table}.parquet" if self.folder.exists(f"{table}.parquet") else patterns[table]
+        pattern = f"{table}.parquet" if self.folder.exists(f"{table}.parquet") else self._pattern_of(table)
         digest = None
         if self.folder.count(pattern):
             listing = self.spark.read.format("binaryFile").load(f"{self.folder.uri}/{pattern}")
             digest = listing.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0]
-        return Load(hashlib.sha256(f"{table} {digest}".encode()).hexdigest()[:24])
+        return Load(f"{table} {digest}")
 
-    def _lines(self, table: str, pattern: str, number_through: bool = False) -> DataFrame:
-        if self.folder.exists(f"{table}.parquet"):
-            lines = read_table(self.spark, self.folder.uri, table)
-            return lines if "file_name" in lines.columns else lines.select(F.lit(table).alias("file_name"), "*")
-        if self.folder.count(pattern):
-            return read_lines(self.spark, self.folder.uri, pattern, number_through)
-        if not self.folder.exists("."):
-            raise FileNotFoundError(f"there is no delivery at {self.folder.uri}")
-        return self.spark.createDataFrame([], FILE_LINES).limit(0)
+    def _pattern_of(self, table: str) -> str:
+        return {
+            "source_lines": self.patterns.sources,
+            "subject_lines": self.patterns.subjects,
+            "classification_lines": self.patterns.classifications,
+        }[table]
 
     def _catalog_extract(self, name: str) -> DataFrame:
         """A CSV extract with a header, in any letter case; archives write ``_RAJ2000`` for ``raj2000``."""

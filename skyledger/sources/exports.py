@@ -31,6 +31,7 @@ CLASSIFICATION_SCHEMA = """
     annotations: ARRAY<STRUCT<classified_as: VARIANT>>"""
 
 ACCEPTED = "reason IS NULL"
+REJECTED = "reason IS NOT NULL"
 # Jobs that do not fill the length-limited tables also take the lines that are merely too long for them.
 WELL_FORMED = "reason IS NULL OR reason = 'too_long'"
 
@@ -94,7 +95,7 @@ def label_rows(parsed: DataFrame) -> DataFrame:
 
 
 def signed_votes(parsed: DataFrame) -> DataFrame:
-    """``line_no``, ``ddid``, ``user_name`` and first label of every well-formed line that has a volunteer and a label."""
+    """``line_no``, ``ddid``, ``user_name`` and first label of the well-formed lines that have all four."""
     first_label = "get(filter(labels.classified_as, label -> label IS NOT NULL), 0) AS classified_as"
     return parsed.where(WELL_FORMED).selectExpr("line_no", "ddid", "user_name", first_label).dropna()
 
@@ -106,6 +107,8 @@ def _with_verdict(flat: DataFrame, missing: Mapping[str, str], too_long: Mapping
         *((condition, "'bad_shape'", repr(field)) for field, condition in missing.items()),
         *((condition, "'too_long'", repr(field)) for field, condition in too_long.items()),
     ]
-    cases = (f"WHEN {condition} THEN struct({reason} AS reason, {field} AS field)" for condition, reason, field in faults)
+    cases = (
+        f"WHEN {condition} THEN struct({reason} AS reason, {field} AS field)" for condition, reason, field in faults
+    )
     judged = with_column_once(flat, "fault", F.expr(f"CASE {' '.join(cases)} END"))
     return judged.select("*", "fault.*").drop("doc", "fault")

@@ -49,6 +49,10 @@ class Folder:
         """Create a small file that appears whole or not at all; raise if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_text(draft, text)
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name; raise if the name is taken."""
         if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 

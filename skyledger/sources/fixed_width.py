@@ -37,7 +37,9 @@ def fixed_width_rows(lines: DataFrame) -> DataFrame:
 
 def fixed_width_cells(lines: DataFrame) -> DataFrame:
     """One row per data line and column, so that tables with different columns fit in one frame."""
-    cells = fixed_width_rows(lines).selectExpr("file_name", "line_no", "posexplode(arrays_zip(columns, cells)) AS (at, it)")
+    cells = fixed_width_rows(lines).selectExpr(
+        "file_name", "line_no", "posexplode(arrays_zip(columns, cells)) AS (at, it)"
+    )
     is_numeric = F.col("it.columns.type").isin(*NUMERIC_TYPES)
     return cells.withColumn("cell_number", F.when(is_numeric, parse_number(F.col("it.cells")))).selectExpr(
         "file_name",
@@ -59,7 +61,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
         *(F.expr(f"max(IF(rank = {rank}, line, NULL)) AS {name}") for rank, name in enumerate(HEADER_LINES, 1)),
     )
     bars = F.expr("filter(sequence(1, length(name)), at -> substr(name, at, 1) = '|')")
-    spans = F.expr("transform(slice(bars, 2, size(bars)), (bar, i) -> struct(bars[i] + 1 AS start, bar - bars[i] - 1 AS width))")
+    spans = F.expr(
+        "transform(slice(bars, 2, size(bars)), (bar, i) -> struct(bars[i] + 1 AS start, bar - bars[i] - 1 AS width))"
+    )
 
     def described(span: Column) -> Column:
         cells = (_cut(F.col(name), span).alias(name) for name in HEADER_LINES)

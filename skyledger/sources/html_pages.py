@@ -32,7 +32,9 @@ def write_html_pages(
         f"<body>\n<h1>{html.escape(title)}</h1>\n<table>\n"
         f"<thead><tr>{''.join(f'<th>{html.escape(name)}</th>' for name in columns)}</tr></thead>\n<tbody>"
     )
-    cells = F.array_join(F.transform(F.array(*(_as_text(rows.schema[name]) for name in columns)), text_cell), "</td><td>")
+    cells = F.array_join(
+        F.transform(F.array(*(_as_text(rows.schema[name]) for name in columns)), text_cell), "</td><td>"
+    )
     pages = (
         rows.select("row_no", F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>")).alias("markup"))
         .groupBy(F.expr(f"(row_no - 1) DIV {rows_per_page} + 1 AS page"))

@@ -25,7 +25,9 @@ def with_document(lines: DataFrame, members: str) -> DataFrame:
     mark = F.xxhash64("line")
     wrapped = F.concat(F.lit("["), "line", F.lit(',{"end mark":'), mark.cast("string"), F.lit("}]"))
     elements = f"ARRAY<STRUCT<{members}, `end mark`: BIGINT>>"
-    first_try = F.from_json(F.concat(F.lit('{"pair":'), wrapped, F.lit("}")), f"pair {elements}, misfit STRING", _STRICT)
+    first_try = F.from_json(
+        F.concat(F.lit('{"pair":'), wrapped, F.lit("}")), f"pair {elements}, misfit STRING", _STRICT
+    )
     second_try = F.try_parse_json(wrapped).try_cast(elements)
     paired = lines.withColumn("_parsed", first_try).withColumn(
         "_pair", F.when(F.isnull("_parsed.misfit"), F.col("_parsed.pair")).otherwise(second_try)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import strip
+from skyledger.sources.files import Folder
 from skyledger.sources.text_files import write_files
 
 NAMES_PER_FILE = 100_000
@@ -38,7 +39,10 @@ def write_name_lists(names: DataFrame, folder: str, names_per_file: int = NAMES_
 
     A list goes to ``LIST_NAME_00000.txt``. A long one is dealt over further numbers, about ``names_per_file``
     to a file, so that no task holds all of it. Each file's header declares its own row count and the conditions.
+    The folder must be new or empty, or lists left from an earlier run would be applied along with these.
     """
+    if Folder(names.sparkSession, folder).count("*"):
+        raise FileExistsError(f"{folder} is not empty")
     part = F.expr(f"pmod(xxhash64(designation), ceil(rows_in_list / {names_per_file})) AS part")
     files = names.groupBy("list_name", "conditions", part).agg(
         F.expr("sort_array(collect_list(designation)) AS names"),

@@ -65,17 +65,25 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The faulty lines, and as ``repeated_name`` the sound ones that are not the first of their name."""
-    firsts = first_per_group(parsed.where("reason IS NULL").select("designation", *LOAD_ORDER), ["designation"], LOAD_ORDER)
+    firsts = first_per_group(
+        parsed.where("reason IS NULL").select("designation", *LOAD_ORDER), ["designation"], LOAD_ORDER
+    )
     others = parsed.select(REJECTED_LINES.names).join(firsts, list(LOAD_ORDER), "anti")
     return others.fillna({"reason": "repeated_name"})
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    return first_per_group(lines.select(*LOAD_ORDER, "line"), ["file_name"], ["line_no"]).toDF("file_name", "header_no", "header")
+    return first_per_group(
+        lines.select(*LOAD_ORDER, "line"), ["file_name"], ["line_no"]
+    ).toDF("file_name", "header_no", "header")
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return lookup_join(on_every_core(lines), headers, ["file_name"]).where("line_no > header_no").where(~is_blank("line"))
+    return (
+        lookup_join(on_every_core(lines), headers, ["file_name"])
+        .where("line_no > header_no")
+        .where(~is_blank("line"))
+    )
 
 
 def _with_binding(headers: DataFrame) -> DataFrame:
@@ -95,9 +103,8 @@ def _typed(lines: DataFrame) -> DataFrame:
         "coordinates": F.transform(F.slice("texts", 2, len(COORDINATES)), parse_coordinate),
         "photometry": F.transform(F.slice("texts", first_measurement + 1, len(PHOTOMETRY)), parse_measurement),
     })
-    unreadable = (
-        f"i > 0 AND text IS NOT NULL AND get(coordinates, i - 1) IS NULL AND get(photometry, i - {first_measurement}) IS NULL"
-    )
+    no_value = f"get(coordinates, i - 1) IS NULL AND get(photometry, i - {first_measurement}) IS NULL"
+    unreadable = f"i > 0 AND text IS NOT NULL AND {no_value}"
     checked = converted.selectExpr(
         "*", f"array_min(transform(texts, (text, i) -> IF({unreadable}, struct(places[i], i), NULL))).i AS leftmost_bad"
     )

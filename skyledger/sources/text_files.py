@@ -17,8 +17,8 @@ from skyledger.sources.files import Folder
 from skyledger.workspace import stage
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str, number_through: bool = False) -> DataFrame:
-    """The lines of a folder's files that fit a glob, numbered from 1 in each file. A CR before the LF is kept.
+def read_lines(spark: SparkSession, folder: str, *patterns: str, number_through: bool = False) -> DataFrame:
+    """The lines of a folder's files that fit some globs, numbered from 1 in each file. A CR before the LF is kept.
 
     File names are relative to the folder. With ``number_through`` the numbers run on from file to file, in name
     order. A large file is read by many tasks: each counts the lines of its block, and the blocks' sizes give the
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str, number_through: b
     root = Folder(spark, folder).uri
     below_root = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{len(re.split('/+', root))}}}', '')"
     lines = stage(
-        spark.read.text(f"{root}/{pattern}", lineSep="\n").selectExpr(
+        spark.read.text([f"{root}/{pattern}" for pattern in patterns], lineSep="\n").selectExpr(
             f"url_decode(replace({below_root}, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",
@@ -37,7 +37,9 @@ def read_lines(spark: SparkSession, folder: str, pattern: str, number_through: b
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
     so_far = Window.partitionBy(*([] if number_through else ["file_name"])).orderBy("file_name", "block")
     offsets = blocks.select("file_name", "block", (F.sum("n_lines").over(so_far) - F.col("last_place")).alias("offset"))
-    return lookup_join(lines, offsets, ["file_name", "block"]).selectExpr("file_name", "place + offset AS line_no", "line")
+    return lookup_join(lines, offsets, ["file_name", "block"]).selectExpr(
+        "file_name", "place + offset AS line_no", "line"
+    )
 
 
 def write_files(files: DataFrame, folder: str) -> None:

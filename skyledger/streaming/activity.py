@@ -14,13 +14,15 @@ from skyledger.sources import exports
 from skyledger.sources.database import Database, Load
 from skyledger.streaming.runner import Pace, first_arrivals, open_stream, run_updates
 from skyledger.streaming.upserts import UpsertTable
-from skyledger.workspace import cached
+from skyledger.workspace import checkpoint
 
 SESSION_GAP_SECONDS = 1800
 
 HOURLY_COUNTS = ("n_documents", "n_anonymous", "n_volunteers", "n_subjects", "n_labels")
 HOURLY_ACTIVITY = "hour_start TIMESTAMP_LTZ, " + ", ".join(f"{name} BIGINT" for name in HOURLY_COUNTS)
-SESSIONS = "user_name STRING, session_start TIMESTAMP_LTZ, session_end TIMESTAMP_LTZ, n_documents BIGINT, n_subjects BIGINT"
+SESSIONS = (
+    "user_name STRING, session_start TIMESTAMP_LTZ, session_end TIMESTAMP_LTZ, n_documents BIGINT, n_subjects BIGINT"
+)
 _HOURLY_MEMBERS = "hour_start TIMESTAMP_LTZ, is_volunteer BOOLEAN, name STRING"
 _LOOKS = "user_name STRING, second BIGINT, ddid STRING"
 
@@ -42,20 +44,24 @@ def track_hours(lines: DataFrame, database: Database, pace: Pace = Pace()) -> Da
     members = database.table("hourly_members", _HOURLY_MEMBERS)
 
     def store(documents: DataFrame, load: Load) -> None:
-        documents = documents.withColumn("hour_start", F.expr("timestamp_seconds(floor(unix_seconds(created_at) / 3600) * 3600)"))
+        documents = documents.withColumn(
+            "hour_start", F.expr("timestamp_seconds(floor(unix_seconds(created_at) / 3600) * 3600)")
+        )
         arrivals = documents.selectExpr("hour_start", "stack(2, true, user_name, false, ddid) AS (is_volunteer, name)")
         arrivals = arrivals.dropna().distinct()
         if members.paths():
-            arrivals = arrivals.join(lookup_join(members.read(), arrivals, arrivals.columns, "semi"), arrivals.columns, "anti")
-        with cached(arrivals):
-            increments = (
-                hours.read(among=documents.select("hour_start"))
-                .union(documents.selectExpr("hour_start", "1", "int(user_name IS NULL)", "0", "0", "n_labels"))
-                .union(arrivals.selectExpr("hour_start", "0", "0", "int(is_volunteer)", "int(NOT is_volunteer)", "0"))
+            arrivals = arrivals.join(
+                lookup_join(members.read(), arrivals, arrivals.columns, "semi"), arrivals.columns, "anti"
             )
-            # The counts go first: as long as they are missing, the members still end before this batch.
-            hours.upsert(increments.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS)), load)
-            members.append(arrivals, load)
+        arrivals = checkpoint(arrivals)
+        increments = (
+            hours.read(among=documents.select("hour_start"))
+            .union(documents.selectExpr("hour_start", "1", "int(user_name IS NULL)", "0", "0", "n_labels"))
+            .union(arrivals.selectExpr("hour_start", "0", "0", "int(is_volunteer)", "int(NOT is_volunteer)", "0"))
+        )
+        # The counts go first: as long as they are missing, the members still end before this batch.
+        hours.upsert(increments.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS)), load)
+        members.append(arrivals, load)
 
     run_updates(new_documents(lines), database, "hourly_activity", store, pace)
     return hours.read()
@@ -71,7 +77,9 @@ def sessions_of(looks: DataFrame, gap_seconds: int) -> DataFrame:
     slots = looks.groupBy("user_name", "slot").agg(F.min("second").alias("first"), F.max("second").alias("last"))
     in_order = Window.partitionBy("user_name").orderBy("slot")
     after_gap = (F.col("first") - F.lag("last").over(in_order) > gap_seconds).alias("after_gap")
-    numbered = slots.select("*", after_gap).select("user_name", "slot", F.count_if("after_gap").over(in_order).alias("session_no"))
+    numbered = slots.select("*", after_gap).select(
+        "user_name", "slot", F.count_if("after_gap").over(in_order).alias("session_no")
+    )
     return lookup_join(looks, numbered, ["user_name", "slot"]).groupBy("user_name", "session_no").agg(
         F.timestamp_seconds(F.min("second")).alias("session_start"),
         F.timestamp_seconds(F.max("second")).alias("session_end"),
@@ -89,7 +97,9 @@ def track_sessions(lines: DataFrame, database: Database, gap_seconds: int, pace:
         return spans.groupBy("user_name").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
     def store(documents: DataFrame, load: Load) -> None:
-        new = documents.where("user_name IS NOT NULL").selectExpr("user_name", "unix_seconds(created_at) AS second", "ddid")
+        new = documents.where("user_name IS NOT NULL").selectExpr(
+            "user_name", "unix_seconds(created_at) AS second", "ddid"
+        )
         looks.append(new, load)
         if load.sequence == 0:
             sessions.upsert(sessions_of(new, gap_seconds), load)
@@ -99,11 +109,13 @@ def track_sessions(lines: DataFrame, database: Database, gap_seconds: int, pace:
         reopened = lookup_join(sessions.read(among=new.select("user_name")), arrived, ["user_name"]).where(
             f"unix_seconds(session_end) >= start - {gap_seconds} AND unix_seconds(session_start) <= end + {gap_seconds}"
         )
-        with cached(reopened):
-            stretch = extent(arrived.union(reopened.selectExpr("user_name", "unix_seconds(session_start)", "unix_seconds(session_end)")))
-            affected = lookup_join(looks.read(), stretch, ["user_name"]).where("second BETWEEN start AND end")
-            current = sessions_of(affected.select(looks.schema.names), gap_seconds)
-            sessions.upsert(current, load, deleted_keys=reopened.join(current, sessions.keys, "anti"))
+        reopened = checkpoint(reopened)
+        stretch = extent(
+            arrived.union(reopened.selectExpr("user_name", "unix_seconds(session_start)", "unix_seconds(session_end)"))
+        )
+        affected = lookup_join(looks.read(), stretch, ["user_name"]).where("second BETWEEN start AND end")
+        current = sessions_of(affected.select(looks.schema.names), gap_seconds)
+        sessions.upsert(current, load, deleted_keys=reopened.join(current, sessions.keys, "anti"))
 
     run_updates(new_documents(lines), database, "volunteer_sessions", store, pace)
     return sessions.read()

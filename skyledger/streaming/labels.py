@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import lookup_join
-from skyledger.plans.voting.tallies import subject_links, votes_only
+from skyledger.plans.voting.tallies import votes_only, with_source_names
 from skyledger.sources import exports
 from skyledger.sources.database import Database, Load, read_tables
 from skyledger.streaming.runner import Pace, first_arrivals, open_stream, run_batches, run_updates
 from skyledger.streaming.upserts import UpsertTable
-from skyledger.workspace import cached
+from skyledger.workspace import cached, checkpoint
 
 DOCUMENT_LABELS = "doc_id STRING, annotation_no INT, line_no BIGINT, ddid STRING, classified_as STRING"
 LINKED_LABELS = "line_no BIGINT, annotation_no INT, wise_id STRING, ddid STRING, classified_as STRING"
-SOURCE_LABELS = "designation STRING, labels ARRAY<STRING>, n_votes BIGINT, last_label_id BIGINT"
+SOURCE_LABELS = "source_id BIGINT, designation STRING, labels ARRAY<STRING>, n_votes BIGINT, last_label_id BIGINT"
 _SEEN_LABELS = "line_no BIGINT, annotation_no INT, ddid STRING, classified_as STRING"
 _SEEN_LINKS = "ddid STRING, wise_id STRING"
 
@@ -46,7 +46,9 @@ def store_documents_once(lines: DataFrame, database: Database, pace: Pace = Pace
     return labels.read()
 
 
-def link_labels(classification_lines: DataFrame, subject_lines: DataFrame, database: Database, pace: Pace = Pace()) -> DataFrame:
+def link_labels(
+    classification_lines: DataFrame, subject_lines: DataFrame, database: Database, pace: Pace = Pace()
+) -> DataFrame:
     """Join every label with every source name that its subject ever has, whichever of the two arrives first.
 
     Either side may be late by any margin, so both are remembered for good. They are kept as tables rather than
@@ -63,7 +65,12 @@ def link_labels(classification_lines: DataFrame, subject_lines: DataFrame, datab
     def store(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             new_labels = batch.where("wise_id IS NULL").select(seen_labels.schema.names)
-            new_links = batch.select("ddid", "wise_id").dropna().distinct().join(seen_links.read(), ["ddid", "wise_id"], "anti")
+            new_links = (
+                batch.select("ddid", "wise_id")
+                .dropna()
+                .distinct()
+                .join(seen_links.read(), ["ddid", "wise_id"], "anti")
+            )
             # The result goes first: as long as it is missing, the two memories still end before this batch.
             if not linked.has(load):
                 pairs = lookup_join(new_labels, seen_links.read().unionByName(new_links), ["ddid"])
@@ -81,32 +88,42 @@ def track_source_labels(
     classifications: DataFrame, sed: DataFrame, subjects: DataFrame, database: Database, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each stored source's distinct labels, vote count and last vote; a batch rewrites only those it touches."""
-    table = UpsertTable(database, "source_labels", SOURCE_LABELS, ["designation"])
-    links = subject_links(subjects).join(sed, "designation", "semi")
+    table = UpsertTable(database, "source_labels", SOURCE_LABELS, ["source_id", "designation"])
+    sources = sed.selectExpr("id AS source_id", "designation")
 
     def store(batch: DataFrame, load: Load) -> None:
-        tallies = votes_only(batch).groupBy("ddid", "classified_as").agg(F.count("*").alias("n_votes"), F.max("id").alias("last_id"))
-        added = links.join(tallies, "ddid").groupBy("designation").agg(
-            F.expr("struct(collect_set(classified_as) AS labels, sum(n_votes) AS n_votes, max(last_id) AS last_id) AS added")
+        tallies = (
+            votes_only(batch)
+            .groupBy("ddid", "classified_as")
+            .agg(F.count("*").alias("n_votes"), F.max("id").alias("last_id"))
         )
-        with cached(added):
-            changed = added.join(table.read(among=added.select("designation")), "designation", "left").selectExpr(
-                "designation",
-                "sort_array(array_union(nvl(labels, array()), added.labels)) AS labels",
-                "nvl(n_votes, 0) + added.n_votes AS n_votes",
-                "greatest(last_label_id, added.last_id) AS last_label_id",
-            )
-            table.upsert(changed, load)
+        added = with_source_names(tallies, subjects).join(sources, "designation").groupBy(table.keys).agg(
+            F.collect_set("classified_as").alias("new_labels"),
+            F.sum("n_votes").alias("new_votes"),
+            F.max("last_id").alias("last_new_id"),
+        )
+        added = checkpoint(added)
+        changed = added.join(table.read(among=added.select(table.keys)), table.keys, "left").selectExpr(
+            *table.keys,
+            "sort_array(array_union(nvl(labels, array()), new_labels)) AS labels",
+            "nvl(n_votes, 0) + new_votes AS n_votes",
+            "greatest(last_label_id, last_new_id) AS last_label_id",
+        )
+        table.upsert(changed, load)
 
     run_batches(classifications, database, "source_labels", store, pace)
-    return table.read().selectExpr("designation", "array_join(labels, ';') AS classification", "n_votes", "last_label_id")
+    return table.read().selectExpr(
+        "designation", "array_join(labels, ';') AS classification", "n_votes", "last_label_id"
+    )
 
 
 def stream_ingest_classifications(
     spark: SparkSession, data_dir: str, *, database_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Load classifications as they arrive, storing each document once however often it is delivered."""
-    return store_documents_once(open_stream(spark, data_dir, "classification_lines", pace), Database(spark, database_dir), pace)
+    return store_documents_once(
+        open_stream(spark, data_dir, "classification_lines", pace), Database(spark, database_dir), pace
+    )
 
 
 def stream_link_labels_to_subjects(
@@ -122,4 +139,6 @@ def stream_report_labels(
 ) -> DataFrame:
     """Keep the report's label lists current as labels arrive, without rebuilding the report."""
     labels = open_stream(spark, data_dir, "classifications", pace)
-    return track_source_labels(labels, *read_tables(spark, data_dir, "sed", "subjects"), Database(spark, database_dir), pace)
+    return track_source_labels(
+        labels, *read_tables(spark, data_dir, "sed", "subjects"), Database(spark, database_dir), pace
+    )

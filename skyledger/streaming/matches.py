@@ -13,14 +13,18 @@ from skyledger.streaming.runner import Pace, open_stream, run_batches
 ARRIVAL_MATCHES = "designation STRING, cat_name STRING, cat_id BIGINT, sep_arcsec DOUBLE"
 
 
-def match_arrivals(sources: DataFrame, entries: DataFrame, database: Database, radius_arcsec: float, pace: Pace = Pace()) -> DataFrame:
-    """Append each arriving source's nearest entry per catalogue. It depends on that source alone, so no state is kept."""
+def match_arrivals(
+    sources: DataFrame, entries: DataFrame, database: Database, radius_arcsec: float, pace: Pace = Pace()
+) -> DataFrame:
+    """Append each arriving source's nearest entry per catalogue, which needs no state."""
     table = database.table("arrival_matches", ARRIVAL_MATCHES)
     targets = entry_targets(entries)
 
     def store(probes: DataFrame, load: Load) -> None:
         nearest = nearest_within(probes, targets, radius_arcsec, per=["cat_name"])
-        table.append(nearest.selectExpr("probe_id AS designation", "cat_name", "target_id AS cat_id", "sep_arcsec"), load)
+        table.append(
+            nearest.selectExpr("probe_id AS designation", "cat_name", "target_id AS cat_id", "sep_arcsec"), load
+        )
 
     run_batches(as_probes(sources, "designation", "ra", "dec"), database, "arrival_matches", store, pace)
     return table.read()

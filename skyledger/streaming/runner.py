@@ -13,6 +13,8 @@ from skyledger.schemas import TABLES
 from skyledger.sources.database import Database, Load
 from skyledger.workspace import temporary_table
 
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,7 +32,9 @@ class Pace:
 
 def open_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """A standard table as a stream, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that is a week older than the newest, as a late copy may well be.
+    reader = reader.option("maxFileAge", ANY_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a glob, the path may be a single file as well as a folder.

@@ -12,7 +12,7 @@ from skyledger.sources import exports
 from skyledger.sources.database import Database, Load
 from skyledger.streaming.runner import Pace, open_stream, run_batches, run_updates
 from skyledger.streaming.upserts import UpsertTable
-from skyledger.workspace import cached
+from skyledger.workspace import checkpoint
 
 SUBJECT_STATES = "ddid STRING, state STRING, wise_id STRING, updated_at TIMESTAMP_LTZ, line_no BIGINT, n_lines BIGINT"
 RETIREMENTS = "ddid STRING, retired_line_no BIGINT, n_good INT, top_label STRING"
@@ -22,7 +22,11 @@ _COUNTED_VOTES = "line_no BIGINT, ddid STRING, user_name STRING, classified_as S
 def track_states(lines: DataFrame, database: Database, pace: Pace = Pace()) -> DataFrame:
     """Keep each subject's version of latest ``updated_at``, then ``line_no``. An unreadable time is the oldest."""
     table = UpsertTable(database, "subject_states", SUBJECT_STATES, ["ddid"])
-    versions = exports.parse_subjects(lines).where(exports.WELL_FORMED).select("ddid", "state", "wise_id", "updated_at", "line_no")
+    versions = (
+        exports.parse_subjects(lines)
+        .where(exports.WELL_FORMED)
+        .select("ddid", "state", "wise_id", "updated_at", "line_no")
+    )
     current = last_per_group(versions, ["ddid"], ["updated_at", "line_no"], F.count("*").alias("n_lines"))
     run_updates(current, database, "subject_states", table.upsert, pace)
     return table.read()
@@ -37,16 +41,17 @@ def announce_retirements(lines: DataFrame, database: Database, votes_wanted: int
     counted = database.table("retirement_votes", _COUNTED_VOTES)
 
     def store(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            votes = batch.withColumn("is_new", F.lit(True))
-            if counted.paths():
-                earlier = lookup_join(counted.read(), batch.select("ddid").distinct(), ["ddid"], "semi")
-                votes = votes.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            first_votes = first_per_group(votes, ["ddid", "user_name"], ["is_new", "line_no"])
-            with cached(top_per_group(first_votes, ["ddid"], ["is_new", "line_no"], votes_wanted)) as leading:
-                # Retirements go first: as long as they are missing, the remembered votes still end before this batch.
-                retirements.append(_newly_complete(leading, votes_wanted), load)
-                counted.append(leading.where("is_new").select(counted.schema.names), load)
+        votes = first_per_group(batch, ["ddid", "user_name"], ["line_no"]).withColumn("is_new", F.lit(True))
+        if counted.paths():
+            votes = checkpoint(votes)
+            earlier = lookup_join(counted.read(), votes.select("ddid").distinct(), ["ddid"], "semi")
+            votes = votes.join(earlier, ["ddid", "user_name"], "anti").unionByName(
+                earlier.withColumn("is_new", F.lit(False))
+            )
+        leading = checkpoint(top_per_group(votes, ["ddid"], ["is_new", "line_no"], votes_wanted))
+        # Retirements go first: as long as they are missing, the remembered votes still end before this batch.
+        retirements.append(_newly_complete(leading, votes_wanted), load)
+        counted.append(leading.where("is_new").select(counted.schema.names), load)
 
     run_batches(exports.signed_votes(exports.parse_classifications(lines)), database, "retirements", store, pace)
     return retirements.read()
@@ -54,10 +59,13 @@ def announce_retirements(lines: DataFrame, database: Database, votes_wanted: int
 
 def _newly_complete(leading: DataFrame, votes_wanted: int) -> DataFrame:
     tallies = leading.groupBy("ddid", "classified_as").agg(
-        F.count("*").alias("n_votes"), F.expr(f"max(IF(is_new AND rank = {votes_wanted}, line_no, NULL)) AS deciding_line")
+        F.count("*").alias("n_votes"),
+        F.expr(f"max(IF(is_new AND rank = {votes_wanted}, line_no, NULL)) AS deciding_line"),
     )
     return tallies.groupBy("ddid").agg(
-        F.max("deciding_line").alias("retired_line_no"), good_votes().cast("int").alias("n_good"), top_label().alias("top_label")
+        F.max("deciding_line").alias("retired_line_no"),
+        good_votes().cast("int").alias("n_good"),
+        top_label().alias("top_label"),
     ).where("retired_line_no IS NOT NULL")
 
 

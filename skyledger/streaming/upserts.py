@@ -41,8 +41,12 @@ class UpsertTable:
         if self.has(load):
             return
         if len(self._changes.paths()) >= MAX_PARTS:
-            self._changes.replace(self.read().selectExpr("*", f"{load.sequence - 1}L AS batch_no", "false AS is_deleted"))
+            self._changes.replace(
+                self.read().selectExpr("*", f"{load.sequence - 1}L AS batch_no", "false AS is_deleted")
+            )
         changes = rows.select(*self.columns, F.lit(False).alias("is_deleted"))
         if deleted_keys is not None:
-            changes = changes.unionByName(deleted_keys.selectExpr(*self.keys, "true AS is_deleted"), allowMissingColumns=True)
+            changes = changes.unionByName(
+                deleted_keys.selectExpr(*self.keys, "true AS is_deleted"), allowMissingColumns=True
+            )
         self._changes.append(changes.selectExpr("*", f"{load.sequence}L AS batch_no"), load)

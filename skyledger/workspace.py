@@ -11,7 +11,6 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.sources.files import ScratchFolder
 
@@ -101,8 +100,12 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block uses them several times; lost parts are recomputed."""
+    """Keep ``rows`` on the executors while a block uses them several times; lost parts are recomputed.
+
+    The cache is filled first, or stages that start together would each compute the same partitions.
+    """
     try:
-        yield rows.persist()
+        rows.persist().select().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()

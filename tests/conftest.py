@@ -53,8 +53,12 @@ def settings(spark):
 def either_scale(request, settings, monkeypatch):
     """Run a test twice, the second time with every size limit so low that a few rows take the paths of large data."""
     if request.param == "large":
-        settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-        for name, value in {"PAIR_BUDGET": 0, "SAMPLE_SHARE": 1.0, "PAIRS_PER_LEFT_ROW": 3, "PAIRS_PER_RIGHT_ROW": 1, "BLOCK_ROWS": 20}.items():
+        settings(
+            {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        )
+        for name, value in {
+            "PAIR_BUDGET": 0, "SAMPLE_SHARE": 1.0, "PAIRS_PER_LEFT_ROW": 3, "PAIRS_PER_RIGHT_ROW": 1, "BLOCK_ROWS": 20
+        }.items():
             monkeypatch.setattr(skew, name, value)
         monkeypatch.setattr(ranking, "WINDOW_ROWS", 3)
     return request.param

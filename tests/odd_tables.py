@@ -1,4 +1,4 @@
-"""Small tables in which nearly every row is an edge case. All content, the broken lines too, is made up for the tests."""
+"""Small tables in which nearly every row is an edge case. All of it, broken lines too, is made up for the tests."""
 
 import json
 from math import inf, nan
@@ -20,7 +20,9 @@ CLEAN = {
 
 
 def subject_line(ddid, state="active", wise_id=None, **members):
-    return json.dumps({"_id": {"$oid": ddid}, "state": state, "metadata": {"wise_id": wise_id}, "location": {}, **members})
+    return json.dumps(
+        {"_id": {"$oid": ddid}, "state": state, "metadata": {"wise_id": wise_id}, "location": {}, **members}
+    )
 
 
 def classification_line(doc_id, ddid, *labels, user="ann", at="2021-03-01T10:00:00Z", **members):
@@ -73,7 +75,11 @@ SOURCE_FILES = {
 
 LIST_FILES = {
     "remove_a.txt": [
-        " \\RowsRetrieved =  3 \r", "\\RowsRetrieved = 9", "\\ J2000", "|         designation|", "|                char|",
+        " \\RowsRetrieved =  3 \r",
+        "\\RowsRetrieved = 9",
+        "\\ J2000",
+        "|         designation|",
+        "|                char|",
         "|                    |", "|                null|", f"  {NAMES[1]} ", f"\t{NAMES[2]}\r", f"  {NAMES[2]} ",
         NAMES[3].lower(), "",
     ],
@@ -89,7 +95,9 @@ LIST_FILES = {
 }
 
 SUBJECT_LINES = [
-    subject_line("s1", wise_id=NAMES[0], updated_at="2021-03-02T00:00:00Z", location={"2massj": " http://x/j?a=1&b=<\"> "}),
+    subject_line(
+        "s1", wise_id=NAMES[0], updated_at="2021-03-02T00:00:00Z", location={"2massj": " http://x/j?a=1&b=<\"> "}
+    ),
     subject_line("s1", "paused", "Jshort", updated_at="2021-03-01T00:00:00Z"),
     subject_line("s1", "complete", NAMES[0], updated_at="2021-02-30T00:00:00Z"),
     subject_line("s2", None, updated_at="2021-03-02T00:00:00Z"),
@@ -138,7 +146,9 @@ CLASSIFICATION_LINES = [
     "export paused",
 ]
 
-_POSITIONS = [(10, 10), (359.9999, 0), (0, 89.9999), (360, -90), (20, 20), (20, 20), (400, 10), (None, 10), (10.0002, 10)]
+_POSITIONS = [
+    (10, 10), (359.9999, 0), (0, 89.9999), (360, -90), (20, 20), (20, 20), (400, 10), (None, 10), (10.0002, 10)
+]
 
 TABLES = {
     "source_lines": file_lines(SOURCE_FILES),
@@ -150,11 +160,35 @@ TABLES = {
             {"id": 10 * (n + 1), "designation": NAMES[n], "ra": ra, "dec": dec, "glon": 119, "glat": glat, **STAR}
             for n, ((ra, dec), glat) in enumerate(zip(_POSITIONS, [-52, 90, -90, 20, 20.0000001, 0, 91, None, -5]))
         ),
-        {"id": 5, "designation": "J000000.00-003000.0", "ra": 0, "dec": -0.5, "w1mpro": nan, "w4mpro": inf, "k_m_2mass": 50.0},
-        {"id": 6, "designation": "J240000.00+000000.0 ", "ra": 30, "dec": 30, **STAR, "w1sigmpro": 0.0, "w4sigmpro": 0.0},
+        {"id": 4, "designation": NAMES[1], "glat": 44},
+        {
+            "id": 5,
+            "designation": "J000000.00-003000.0",
+            "ra": 0,
+            "dec": -0.5,
+            "w1mpro": nan,
+            "w4mpro": inf,
+            "k_m_2mass": 50.0,
+        },
+        {
+            "id": 6,
+            "designation": "J240000.00+000000.0 ",
+            "ra": 30,
+            "dec": 30,
+            **STAR,
+            "w1sigmpro": 0.0,
+            "w4sigmpro": 0.0,
+        },
     ],
     "subjects": [
-        {"id": 1, "ddid": "s1", "wise_id": NAMES[0], "state": "active", "im_2massj": " http://x/?a=1&b=\"<\" \t", "im_2massk": "HTTP://x"},
+        {
+            "id": 1,
+            "ddid": "s1",
+            "wise_id": NAMES[0],
+            "state": "active",
+            "im_2massj": " http://x/?a=1&b=\"<\" \t",
+            "im_2massk": "HTTP://x",
+        },
         {"id": 2, "ddid": "s1", "wise_id": NAMES[0], "state": "complete", "im_2massj": "u" * 101},
         {"id": 3, "ddid": "s0", "wise_id": NAMES[0], "state": "paused"},
         {"id": 4, "ddid": "s2", "wise_id": NAMES[0]},
@@ -174,7 +208,13 @@ TABLES = {
     "classifications": [
         {"id": n + 1, "ddid": ddid, "classified_as": label}
         for n, (ddid, label) in enumerate([
-            *[("s1", "good")] * 7, ("s1", ""), ("s1", None), ("s2", "Good "), ("s2", "a;b"), ("s2", "é"), ("s2", "good"),
+            *[("s1", "good")] * 7,
+            ("s1", ""),
+            ("s1", None),
+            ("s2", "Good "),
+            ("s2", "a;b"),
+            ("s2", "é"),
+            ("s2", "good"),
             ("s0", None), (None, "good"), ("unknown", "http://label"), ("", "good"),
         ])
     ],
@@ -188,7 +228,16 @@ TABLES = {
         {"id": 8},
     ],
     "catalog_entries": [
-        {"cat_id": 1, "cat_name": "hip", "raj2000": 0.0001, "dej2000": 0.0, "plx": 10.0, "pmra": 3.0, "pmde": 4.0, "hpmag": 9.00000005},
+        {
+            "cat_id": 1,
+            "cat_name": "hip",
+            "raj2000": 0.0001,
+            "dej2000": 0.0,
+            "plx": 10.0,
+            "pmra": 3.0,
+            "pmde": 4.0,
+            "hpmag": 9.00000005,
+        },
         {"cat_id": 2, "cat_name": "hip", "raj2000": 180.0, "dej2000": 89.9999, "plx": -1.0},
         {"cat_id": 4, "cat_name": "ais", "raj2000": 7.0, "dej2000": -90.0, "fuv": 1.0},
         {"cat_id": 3, "cat_name": "ais", "raj2000": 77.0, "dej2000": -90.0, "fuv": inf, "nuv": nan},
@@ -205,7 +254,11 @@ TABLES = {
     "cone_requests": [
         {"request_id": n, "cat_name": catalog, "ra": ra, "dec": 20.0, "radius_arcsec": radius}
         for n, (catalog, ra, radius) in enumerate([
-            ("urat", 20.0, 0.0), ("urat", 20.0, 40.0), ("urat", 200.0, 1e9), ("hip", 20.0, 300000.0), ("URAT", 20.0, 5.0),
+            ("urat", 20.0, 0.0),
+            ("urat", 20.0, 40.0),
+            ("urat", 200.0, 1e9),
+            ("hip", 20.0, 300000.0),
+            ("URAT", 20.0, 5.0),
             (None, 20.0, 5.0), ("urat", nan, 5.0), ("urat", 20.0, -1.0), ("urat", 20.0, inf), ("urat", 20.0, None),
         ])
     ],
@@ -215,7 +268,16 @@ TABLES = {
         {"designation": "Jacross", "ra": 359.9995, "dec": 0, "glon": 0, "glat": -90, "w4mpro": 51.0},
         {"designation": "Jnowhere", "dec": 0, **STAR, **CLEAN},
         *(
-            {"designation": f"Jcut{n:02}", "ra": 10, "dec": 10 + (n + 1) ** 1.1 / 1000, "glon": 5, "glat": 20, **STAR, **CLEAN, **change}
+            {
+                "designation": f"Jcut{n:02}",
+                "ra": 10,
+                "dec": 10 + (n + 1) ** 1.1 / 1000,
+                "glon": 5,
+                "glat": 20,
+                **STAR,
+                **CLEAN,
+                **change,
+            }
             for n, change in enumerate([
                 {}, {"glat": 15}, {"w1mpro": 3.5, "w4mpro": 1.0}, {"w1mpro": nan}, {"w1mpro": inf}, {"w4mpro": 7.75},
                 {"w4sigmpro": None}, {"w4sigmpro": 0.5}, {"w1snr": 9.99}, {"w4snr": nan}, {"w4rchi2": 1.3}, {"w4nm": 5},

@@ -25,7 +25,10 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
     def converted(row: Mapping) -> dict:
         assert set(row) <= set(schema.names), set(row) - set(schema.names)
-        return {key: Decimal(f"{value:.7f}") if key in fixed_point and value is not None else value for key, value in row.items()}
+        return {
+            key: Decimal(f"{value:.7f}") if key in fixed_point and value is not None else value
+            for key, value in row.items()
+        }
 
     return pa.Table.from_pylist([converted(row) for row in rows], schema)
 

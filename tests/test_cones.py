@@ -23,7 +23,9 @@ def probes(spark):
 @pytest.fixture(scope="module")
 def targets(spark):
     rows = [(n, *map(float, position), int(KINDS[n])) for n, position in enumerate(TARGETS)]
-    return as_targets(spark.createDataFrame(rows, "id long, ra double, dec double, kind int").cache(), "id", "ra", "dec", "kind")
+    return as_targets(
+        spark.createDataFrame(rows, "id long, ra double, dec double, kind int").cache(), "id", "ra", "dec", "kind"
+    )
 
 
 def nearest_first(probe, allowed):
@@ -59,13 +61,17 @@ def test_each_probe_may_have_its_own_radius_and_kind(probes, targets, either_sca
         for probe in range(len(PROBES))
         if (inside := nearest_first(probe, (APART[probe] <= radii[probe % 7] + 1e-9) & (KINDS == probe % 2)))
     ]
-    assert tuples_of(cones.count_within(cones_asked, targets, "radius", on=["kind"]), "probe_id", "target_id", "n_within") == expected
+    assert tuples_of(
+        cones.count_within(cones_asked, targets, "radius", on=["kind"]), "probe_id", "target_id", "n_within"
+    ) == expected
 
 
 def test_totals_are_right_within_each_ring(probes, targets, either_scale):
     weighted = targets.selectExpr("*", "target_id + 1 AS weight")
     found = cones.search_cones(probes, weighted, 3.0, nearest=0, totals=["weight"], rings=[1.0])
-    sums = found.groupBy("probe_id").agg(F.sum(F.when(is_within("sep_arcsec", 1.0), F.col("weight")).otherwise(0)), F.sum("weight"))
+    sums = found.groupBy("probe_id").agg(
+        F.sum(F.when(is_within("sep_arcsec", 1.0), F.col("weight")).otherwise(0)), F.sum("weight")
+    )
     inner, outer = ((APART <= radius) @ np.arange(1, len(TARGETS) + 1) for radius in (1, 3))
     assert tuples_of(sums) == [(probe, inner[probe], outer[probe]) for probe in np.flatnonzero(outer)]
 
@@ -84,8 +90,12 @@ def test_k_nearest_gives_what_there_is(probes, targets):
 
 
 def test_a_pair_exactly_at_the_limit_is_within_it(spark):
-    points = spark.createDataFrame([(n, 37.0 * n, 7.0 * n, 7.0 * n + 0.01) for n in range(9)], "id long, ra double, low double, high double")
-    assert cones.pairs_within(as_probes(points, "id", "ra", "low"), as_targets(points, "id", "ra", "high"), 36).count() == 9
+    points = spark.createDataFrame(
+        [(n, 37.0 * n, 7.0 * n, 7.0 * n + 0.01) for n in range(9)], "id long, ra double, low double, high double"
+    )
+    assert cones.pairs_within(
+        as_probes(points, "id", "ra", "low"), as_targets(points, "id", "ra", "high"), 36
+    ).count() == 9
 
 
 def test_a_crowd_on_one_spot_is_not_compared_pair_by_pair(spark):

@@ -40,7 +40,14 @@ def test_measurements_lose_nan_but_keep_infinity(spark):
 
 
 def test_only_decimal_notation_is_a_number(spark):
-    accepted = {"1.": 1.0, "+.5": 0.5, "-1E+2": -100.0, "1e300": 1e300, "1e-999999999": 0.0, "0.000000049999999999999999999": 0.0}
+    accepted = {
+        "1.": 1.0,
+        "+.5": 0.5,
+        "-1E+2": -100.0,
+        "1e300": 1e300,
+        "1e-999999999": 0.0,
+        "0.000000049999999999999999999": 0.0,
+    }
     refused = dict.fromkeys(["1d", "0x1p3", "inf", "1e999", "1,5", "١", ".", "1\n", "e5"])
     check(spark, numbers.parse_measurement, accepted | refused)
 
@@ -50,7 +57,9 @@ def test_only_decimal_notation_is_a_number(spark):
 def test_digits_are_rounded_half_away_from_zero(spark, values):
     rounded = [value.quantize(Decimal("1e-7"), ROUND_HALF_UP) for value in values]
     assert applied(spark, numbers.parse_measurement, map(str, values)) == list(map(float, rounded))
-    assert applied(spark, numbers.parse_coordinate, map(str, values)) == [value if abs(value) < 10000 else None for value in rounded]
+    assert applied(spark, numbers.parse_coordinate, map(str, values)) == [
+        value if abs(value) < 10000 else None for value in rounded
+    ]
 
 
 @few_examples
@@ -65,7 +74,10 @@ def test_bands_are_open_below_and_closed_above(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.text('ab ,"\\\té'), min_size=2, max_size=5), min_size=20), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(
+    st.lists(st.lists(st.text('ab ,"\\\té'), min_size=2, max_size=5), min_size=20),
+    st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+)
 def test_csv_cells_come_back_stripped(spark, rows, quoting):
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(rows)
@@ -74,17 +86,33 @@ def test_csv_cells_come_back_stripped(spark, rows, quoting):
 
 
 def test_broken_quoting_gives_no_cells_and_long_lines_do(spark):
-    check(spark, text.csv_cells, dict.fromkeys(['"open,1', 'a"b,1', '"a"b,1']) | {'"' + 'a""' * 50_000 + '"': ['a"' * 50_000]})
+    check(
+        spark,
+        text.csv_cells,
+        dict.fromkeys(['"open,1', 'a"b,1', '"a"b,1']) | {'"' + 'a""' * 50_000 + '"': ['a"' * 50_000]},
+    )
 
 
 def test_times_must_be_real_and_are_utc_in_any_session_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    refused = ["2021-02-29T00:00:00Z", "2021-03-01T24:00:00Z", "2021-03-01T00:00:60Z", "2021-03-01T00:00:00", "2021-3-1T00:00:00Z"]
-    check(spark, text.utc_time, {"2020-02-29T23:59:59Z": datetime(2020, 2, 29, 23, 59, 59, tzinfo=UTC)} | dict.fromkeys(refused))
+    refused = [
+        "2021-02-29T00:00:00Z",
+        "2021-03-01T24:00:00Z",
+        "2021-03-01T00:00:60Z",
+        "2021-03-01T00:00:00",
+        "2021-3-1T00:00:00Z",
+    ]
+    check(
+        spark,
+        text.utc_time,
+        {"2020-02-29T23:59:59Z": datetime(2020, 2, 29, 23, 59, 59, tzinfo=UTC)} | dict.fromkeys(refused),
+    )
 
 
 def test_globs_treat_only_star_and_question_mark_as_special(spark):
-    check(spark, lambda name: text.matches_glob(name, "a_+?.*"), {"a_+1.txt": True, "ab+1.txt": False, "a_+12.txt": False})
+    check(
+        spark, lambda name: text.matches_glob(name, "a_+?.*"), {"a_+1.txt": True, "ab+1.txt": False, "a_+12.txt": False}
+    )
 
 
 def test_urls_become_thumbnails_and_everything_is_escaped_once(spark):
@@ -100,7 +128,9 @@ def test_urls_become_thumbnails_and_everything_is_escaped_once(spark):
 
 
 def test_names_spell_positions(spark):
-    unreadable = dict.fromkeys(["J240000.00+000000.0", "J000000.00+900000.0", "J006000.00+000000.0", "J060000.00-003000.0\n"])
+    unreadable = dict.fromkeys(
+        ["J240000.00+000000.0", "J000000.00+900000.0", "J006000.00+000000.0", "J060000.00-003000.0\n"]
+    )
     check(spark, lambda _: sky.named_position("value"), {"J060000.00-003000.0": {"ra": 90.0, "dec": -0.5}} | unreadable)
 
 
@@ -128,7 +158,9 @@ def damaged_documents(draw):
 @given(st.lists(damaged_documents(), min_size=40, max_size=60))
 def test_json_is_judged_as_the_standard_parser_judges_it(spark, lines):
     parsed = with_document(spark.createDataFrame(pa.table({"line": lines})), "a: ARRAY<STRUCT<b: VARIANT>>")
-    assert [row[0] for row in parsed.selectExpr("doc IS NOT NULL").collect()] == [bool(paths_in(line)) for line in lines]
+    assert [row[0] for row in parsed.selectExpr("doc IS NOT NULL").collect()] == [
+        bool(paths_in(line)) for line in lines
+    ]
     assert list(map(paths_in, applied(spark, document_shape, lines))) == list(map(paths_in, lines))
 
 

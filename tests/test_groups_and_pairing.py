@@ -45,7 +45,9 @@ def test_blends_follow_chains_of_any_length(spark, either_scale):
     positions = np.vstack([awkward_sky(3, 30, spread_arcsec=15), chain])
     labels = lowest_reachable(separations(positions, positions) <= 6)
     sizes = Counter(labels)
-    assert tuples_of(blends(release(spark, positions), 6.0)) == [(name(n), name(label), sizes[label]) for n, label in enumerate(labels)]
+    assert tuples_of(blends(release(spark, positions), 6.0)) == [
+        (name(n), name(label), sizes[label]) for n, label in enumerate(labels)
+    ]
 
 
 def test_clusters_have_cores_borders_and_a_field(spark, either_scale):
@@ -57,7 +59,9 @@ def test_clusters_have_cores_borders_and_a_field(spark, either_scale):
     labels = [core_labels[row.round(7).argmin()] if row.min() <= 30 else None for row in apart[:, cores]]
     sizes = Counter(labels)
     expected = [
-        (name(n), "field", None, None) if label is None else (name(n), "core" if is_core[n] else "border", name(label), sizes[label])
+        (name(n), "field", None, None) if label is None else (
+            name(n), "core" if is_core[n] else "border", name(label), sizes[label]
+        )
         for n, label in enumerate(labels)
     ]
     assert {row[1] for row in expected} == {"core", "border", "field"}
@@ -85,7 +89,9 @@ def greedy_pairs(sources, entries, catalogs):
 def test_one_to_one_is_the_greedy_pairing(spark, sources, entries):
     catalogs = ["hip", "urat"] * len(entries)
     sed = frame(spark, "sed", ({"id": n, "ra": ra, "dec": dec} for n, (ra, dec) in enumerate(sources)))
-    rows = ({"cat_id": n, "cat_name": catalogs[n], "raj2000": ra, "dej2000": dec} for n, (ra, dec) in enumerate(entries))
+    rows = (
+        {"cat_id": n, "cat_name": catalogs[n], "raj2000": ra, "dej2000": dec} for n, (ra, dec) in enumerate(entries)
+    )
     matches = match_one_to_one(sed, frame(spark, "catalog_entries", rows), 5.0)
     assert tuples_of(matches, "cat_name", "file_id", "cat_id") == greedy_pairs(sources, entries, catalogs)
 
@@ -93,7 +99,9 @@ def test_one_to_one_is_the_greedy_pairing(spark, sources, entries):
 def test_a_source_is_never_its_own_neighbour(spark, either_scale):
     others = awkward_sky(7, 40, spread_arcsec=12)
     sources = np.vstack([others[:60], awkward_sky(8, 8, spread_arcsec=12)])
-    rows = ({"id": n, "designation": name(n), "ra": ra, "dec": dec, "w4mpro": 5.0} for n, (ra, dec) in enumerate(sources))
+    rows = (
+        {"id": n, "designation": name(n), "ra": ra, "dec": dec, "w4mpro": 5.0} for n, (ra, dec) in enumerate(sources)
+    )
     apart = separations(sources, others)
     np.fill_diagonal(apart, np.inf)
     expected = [
@@ -120,7 +128,9 @@ def test_comoving_pairs_are_those_of_brute_force(spark, either_scale):
     apart = separations(positions, positions)
     agree = (np.subtract.outer(motion, motion) ** 2 <= 18) & (np.minimum.outer(motion, motion) >= 30)
     expected = np.argwhere(np.triu((apart > 2) & (apart <= 60) & agree))
-    assert tuples_of(moving_together(frame(spark, "catalog_entries", rows)), "cat_id_a", "cat_id_b") == list(map(tuple, expected))
+    assert tuples_of(
+        moving_together(frame(spark, "catalog_entries", rows)), "cat_id_a", "cat_id_b"
+    ) == list(map(tuple, expected))
 
 
 @pytest.mark.parametrize("spread_arcsec", [30, 3000])
@@ -130,9 +140,13 @@ def test_pair_counts_are_close_however_the_sources_cluster(spark, spread_arcsec)
     for row in rows_of(estimate_pairs(release(spark, positions), [36, 360, 3600, 36000], 0.015)):
         assert row["n_sources"] == n
         assert row["approx_pairs"] == pytest.approx(((apart <= row["radius_arcsec"]).sum() - n) / 2, rel=0.06)
-        assert row["uniform_pairs"] == pytest.approx(n * (n - 1) / 4 * (1 - np.cos(np.radians(row["radius_arcsec"] / 3600))))
+        assert row["uniform_pairs"] == pytest.approx(
+            n * (n - 1) / 4 * (1 - np.cos(np.radians(row["radius_arcsec"] / 3600)))
+        )
 
 
 def test_rare_pairs_are_counted_exactly(spark):
-    counts = estimate_pairs(release(spark, [(0, 0), (360, 0), (0.05, 0), (5, 0), (180, 0), (None, 0)]), [36, 360, 36000], 0.015)
+    counts = estimate_pairs(
+        release(spark, [(0, 0), (360, 0), (0.05, 0), (5, 0), (180, 0), (None, 0)]), [36, 360, 36000], 0.015
+    )
     assert tuples_of(counts, "radius_arcsec", "n_sources", "approx_pairs") == [(36, 5, 1), (360, 5, 3), (36000, 5, 6)]

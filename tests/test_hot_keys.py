@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import medians, skew
 from skyledger.operators.ranking import first_per_group, last_per_group, number_rows, number_within, top_per_group
+from skyledger.plans.reporting.report import labelled_names
 from tests.support import tuples_of
 
 
@@ -51,10 +52,22 @@ def test_block_join_spreads_the_pairs_of_one_key(spark, settings):
     assert largest_partition(pairs) < 4000**2 / 2
 
 
+@pytest.mark.parametrize(("subject", "is_salted"), [("id", False), ("IF(id % 3 = 0, 0, id)", True)])
+def test_the_report_salts_a_subject_that_shows_a_third_of_the_sources(spark, subject, is_salted):
+    texts = (f"md5(string(id)) AS {name}" for name in ("wise_id", "state", "im_2massj", "im_2massk"))
+    subjects = spark.range(30_000).selectExpr(f"string({subject}) AS ddid", *texts)
+    names = labelled_names(subjects, subjects.selectExpr("ddid", "'good' AS classified_as"))
+    assert names.count() == 30_000 and ("_salt" in plan_of(names)) == is_salted
+
+
 def test_first_and_last_rows_come_whole_with_nulls_first(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (1, 2, None), (1, 1, "c"), (None, 5, "d")], "key int, place int, text string")
+    rows = spark.createDataFrame(
+        [(1, None, "a"), (1, 2, None), (1, 1, "c"), (None, 5, "d")], "key int, place int, text string"
+    )
     assert tuples_of(first_per_group(rows, ["key"], ["place"])) == [(None, 5, "d"), (1, None, "a")]
-    assert tuples_of(last_per_group(rows, ["key"], ["place"], F.count("*").alias("n"))) == [(None, 5, "d", 1), (1, 2, None, 3)]
+    assert tuples_of(
+        last_per_group(rows, ["key"], ["place"], F.count("*").alias("n"))
+    ) == [(None, 5, "d", 1), (1, 2, None, 3)]
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):

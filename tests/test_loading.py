@@ -80,9 +80,13 @@ def test_a_stopped_load_is_finished_by_the_next_run(spark, small_data_dir, loade
         assert tuples_of(load_database(spark, small_data_dir, database_dir=database.path)) == loaded[1]
     assert committed == {name: tuples_of(database.table(name).read()) for name in committed}
     for name in ("sed", "subjects", "classifications"):
-        assert tuples_of(database.quarantine(name).read()) == tuples_of(Database(spark, loaded[0]).quarantine(name).read())
+        assert tuples_of(database.quarantine(name).read()) == tuples_of(
+            Database(spark, loaded[0]).quarantine(name).read()
+        )
     for name in CATALOGS:
-        assert set(tuples_of(database.table(name).read(), "file_id")) <= set(tuples_of(database.table("sed").read(), "id"))
+        assert set(tuples_of(database.table(name).read(), "file_id")) <= set(
+            tuples_of(database.table("sed").read(), "id")
+        )
 
 
 def test_rejected_source_lines_are_kept_unchanged_with_their_first_fault(spark, odd_dir, tmp_path):
@@ -98,7 +102,9 @@ def test_rejected_source_lines_are_kept_unchanged_with_their_first_fault(spark,
     ]
 
 
-@pytest.mark.parametrize("job", [source_table.ingest_sources, annotation_tables.ingest_subjects, annotation_tables.ingest_classifications])
+@pytest.mark.parametrize(
+    "job", [source_table.ingest_sources, annotation_tables.ingest_subjects, annotation_tables.ingest_classifications]
+)
 def test_a_strict_load_stores_all_or_nothing(spark, odd_dir, tmp_path, job):
     with pytest.raises(RejectedLineError, match=r"line \d+"):
         job(spark, odd_dir, database_dir=str(tmp_path), strict=True)
@@ -114,8 +120,16 @@ def test_a_strict_load_stores_all_or_nothing(spark, odd_dir, tmp_path, job):
 
 
 def test_sources_may_come_fixed_width_and_under_other_names(spark, tmp_path):
-    (tmp_path / "band.tbl").write_text("\\x\n| w4mpro|designation|\n| double|       char|\n|    mag|           |\n"
-                                       "|   null|       null|\n    7.25        Jone\n    null        Jtwo\n     1.0       Jgone\n")
+    table = [
+        "| w4mpro|designation|",
+        "| double|       char|",
+        "|    mag|           |",
+        "|   null|       null|",
+        "    7.25        Jone",
+        "    null        Jtwo",
+        "     1.0       Jgone",
+    ]
+    (tmp_path / "band.tbl").write_text("\n".join(table))
     (tmp_path / "unwanted.lst").write_text("Jgone\n")
     delivery = Delivery(spark, str(tmp_path), FilePatterns(sources="*.tbl", removal_lists="*.lst"))
     added = source_table.load_sources(delivery, Database(spark), layout="fixed_width")
@@ -126,11 +140,16 @@ def test_the_id_of_a_deleted_source_is_never_issued_again(spark, tmp_path):
     database = str(tmp_path / "database")
 
     def delivery(name, sources=(), removals=()):
-        lines = {"source_lines": file_lines({"sources_a": ["designation", *sources]}), "list_lines": file_lines({"remove_a": removals})}
+        lines = {
+            "source_lines": file_lines({"sources_a": ["designation", *sources]}),
+            "list_lines": file_lines({"remove_a": removals}),
+        }
         return write_tables(tmp_path / name, sed=[{"id": 7, "designation": "Jold"}], **lines)
 
     first = delivery("first", sources=["Jz", "Jold", "Ja"])
-    assert tuples_of(source_table.append_new_sources(spark, first, database_dir=database), "id", "designation") == [(8, "Jz"), (9, "Ja")]
+    assert tuples_of(
+        source_table.append_new_sources(spark, first, database_dir=database), "id", "designation"
+    ) == [(8, "Jz"), (9, "Ja")]
     assert source_table.append_new_sources(spark, first, database_dir=database).isEmpty()
     source_table.remove_listed_sources(spark, delivery("second", removals=["Ja"]), database_dir=database)
     source_table.append_new_sources(spark, delivery("third", sources=["Jb", "Jz"]), database_dir=database)
@@ -146,12 +165,19 @@ def test_a_match_in_any_catalogue_blocks_a_deletion(spark, tmp_path):
     )
     database = Database(spark, tmp_path / "database")
     for expected in ([(1, "removed"), (2, "blocked"), (3, "kept")], [(2, "blocked"), (3, "kept")]):
-        assert tuples_of(source_table.remove_listed_sources(spark, data, database_dir=database.path), "id", "outcome") == expected
+        assert tuples_of(
+            source_table.remove_listed_sources(spark, data, database_dir=database.path), "id", "outcome"
+        ) == expected
     assert tuples_of(database.table("blocked_deletions", source_table.BLOCKED_DELETIONS).read()) == [(2, "J2")]
 
 
-@pytest.mark.parametrize(("job", "table"), [(source_table.upsert_sources_from_survey, "sed"), (annotation_tables.upsert_subjects, "subjects")])
-def test_a_merge_is_atomic_keeps_ids_and_can_be_repeated(spark, small_data_dir, tmp_path, stop_before_commit, job, table):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(source_table.upsert_sources_from_survey, "sed"), (annotation_tables.upsert_subjects, "subjects")],
+)
+def test_a_merge_is_atomic_keeps_ids_and_can_be_repeated(
+    spark, small_data_dir, tmp_path, stop_before_commit, job, table
+):
     before = Path(f"{small_data_dir}/{table}.parquet").read_bytes()
     old_ids = tuples_of(read_table(spark, small_data_dir, table), "id")
     stop_before_commit(table)
@@ -172,7 +198,9 @@ def test_a_merge_is_atomic_keeps_ids_and_can_be_repeated(spark, small_data_dir,
 
 def test_another_export_is_appended_but_the_same_one_is_not(spark, tmp_path):
     line = odd_tables.classification_line("c", "s", "good")
-    exports = [write_tables(tmp_path / name, classification_lines=export_lines([line])) for name in ("monday", "tuesday")]
+    exports = [
+        write_tables(tmp_path / name, classification_lines=export_lines([line])) for name in ("monday", "tuesday")
+    ]
     for export, n_rows in zip([exports[0], *exports, exports[0]], [1, 1, 2, 2]):
         stored = annotation_tables.ingest_classifications(spark, export, database_dir=str(tmp_path / "database"))
         assert len(set(tuples_of(stored, "id"))) == stored.count() == n_rows

@@ -30,7 +30,9 @@ def test_a_match_is_kept_and_a_miss_is_tried_again_until_a_refresh(spark, tmp_pa
     ids = stored("id", "file_id")
     match_tables.refresh_matches(database, newer, "ais")
     assert stored("file_id", "fuv") == [(1, 3.0), (2, None)] and stored("id", "file_id") == ids
-    assert tuples_of(match_tables.refresh_matches(database, older, "ais"), "file_id", "action") == [(1, "refreshed"), (2, "lost")]
+    assert tuples_of(
+        match_tables.refresh_matches(database, older, "ais"), "file_id", "action"
+    ) == [(1, "refreshed"), (2, "lost")]
     assert stored("id", "file_id") == ids[:1]
 
 
@@ -52,5 +54,7 @@ def test_a_stopped_run_doubles_no_match(spark, small_data_dir, tmp_path, stop_be
     outcomes = match_tables.crossmatch_all_outcomes(spark, small_data_dir, database_dir=stopped)
     assert set(tuples_of(outcomes.where("outcome = 'matched'"), "cat_name")) == {("iphas",)}
     for name in CATALOGS:
-        first, second = (tuples_of(read_table(spark, folder, name), "file_id", "cat_id") for folder in (smooth, stopped))
+        first, second = (
+            tuples_of(read_table(spark, folder, name), "file_id", "cat_id") for folder in (smooth, stopped)
+        )
         assert first == second

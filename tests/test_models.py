@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.functions.photometry import INFRARED_BANDS
+from skyledger.plain_sql import plain_sql
 from skyledger.plans.matching.probabilities import counterpart_probabilities
 from skyledger.plans.photometry import blackbody_fits, color_space, distributions, imputation, locus
 from skyledger.plans.voting import prediction, subject_votes
 from skyledger.plans.voting.confusion_model import fit_confusion_model
-from skyledger.plain_sql import plain_sql
 from skyledger.sources.database import read_table
 from tests.support import duck_over, frame, rows_of, sql_rows, tuples_of
 
@@ -43,7 +43,9 @@ def source_row(source_id, fluxes, error=0.02):
 def test_clipping_equals_the_step_by_step_loop(spark, decimals):
     random = np.random.default_rng(0)
     w1 = random.uniform(7, 9, 6000).round(decimals)
-    w4 = (w1 - np.where(random.uniform(size=6000) < 0.7, random.normal(0, 0.02, 6000), random.exponential(1, 6000))).round(decimals)
+    w4 = (
+        w1 - np.where(random.uniform(size=6000) < 0.7, random.normal(0, 0.02, 6000), random.exponential(1, 6000))
+    ).round(decimals)
     odd = [{"w1mpro": -0.5, "w4mpro": 1.0}, {"w1mpro": 7.5, "w4mpro": float("nan")}, {"w1mpro": 51.0, "w4mpro": 1.0}]
     rows = [{"w1mpro": a, "w4mpro": b} for a, b in zip(w1, w4)]
 
@@ -53,7 +55,9 @@ def test_clipping_equals_the_step_by_step_loop(spark, decimals):
         while (far := abs(kept - kept.mean()) > 2.5 * kept.std() + 1e-9).any():
             kept = kept[~far]
         expected.append((w1_bin, len(every), len(kept), kept.mean(), kept.std(), (every > kept.max()).sum()))
-    assert tuples_of(locus.clipped_colors(frame(spark, "survey", rows + odd), 2.5)) == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert tuples_of(locus.clipped_colors(frame(spark, "survey", rows + odd), 2.5)) == [
+        pytest.approx(row, rel=1e-9) for row in expected
+    ]
 
 
 def test_principal_components_diagonalise_the_covariance(spark, data_dir, colors):
@@ -70,7 +74,9 @@ def test_outliers_are_far_from_their_own_kind(spark, data_dir, release, colors):
         centred = kind - kind.mean()
         distances = np.sqrt((centred.to_numpy() @ np.linalg.inv(np.cov(kind.T)) * centred).sum(axis=1))
         expected |= {(name, is_extended): value for name, value in distances[distances > 5].items()}
-    assert {row[:2]: row[2] for row in tuples_of(color_space.color_outliers(spark, data_dir))} == pytest.approx(expected)
+    assert {
+        row[:2]: row[2] for row in tuples_of(color_space.color_outliers(spark, data_dir))
+    } == pytest.approx(expected)
 
 
 def test_a_singular_covariance_gives_no_outliers(spark):
@@ -91,7 +97,10 @@ def test_families_are_tight_and_settled(spark, data_dir, colors):
 @pytest.mark.parametrize("n_vectors", [1, 4, 6])
 def test_every_different_colour_gets_a_family_while_there_are_any(spark, monkeypatch, n_vectors):
     monkeypatch.setattr(color_space, "SEED_ROWS", 50)
-    rows = [{"designation": str(n), **dict.fromkeys(MAGNITUDES, 8.0), "w4mpro": 0.1 * min(n, n_vectors - 1)} for n in range(1000)]
+    rows = [
+        {"designation": str(n), **dict.fromkeys(MAGNITUDES, 8.0), "w4mpro": 0.1 * min(n, n_vectors - 1)}
+        for n in range(1000)
+    ]
     families = color_space.color_families(color_space.source_colors(frame(spark, "survey", rows)), 6, 0).toPandas()
     assert set(families.cluster_no) == set(range(n_vectors)) and families.center_distance.max() < 1e-9
 
@@ -109,21 +118,33 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir, release):
 
 
 def test_label_reach_ignores_repeated_votes(spark):
-    votes = spark.range(300_000).selectExpr("string(id % 100000) AS ddid", "CASE WHEN id < 3 THEN '' WHEN id % 2 = 0 THEN 'good' END AS classified_as")
+    votes = spark.range(300_000).selectExpr(
+        "string(id % 100000) AS ddid", "CASE WHEN id < 3 THEN '' WHEN id % 2 = 0 THEN 'good' END AS classified_as"
+    )
     assert tuples_of(subject_votes.label_reach(votes)) == [
-        (None, 150_001, pytest.approx(50_001, rel=0.03)), ("", 3, 3), ("good", 149_998, pytest.approx(50_000, rel=0.03)),
+        (None, 150_001, pytest.approx(50_001, rel=0.03)),
+        ("", 3, 3),
+        ("good", 149_998, pytest.approx(50_000, rel=0.03)),
     ]
 
 
 def test_busy_subjects_stand_out_from_more_subjects_than_the_sketch_holds(spark):
-    subject = "CASE WHEN id % 3 = 0 THEN 'practice' WHEN id % 600 IN (1, 2, 4) THEN 'just in' WHEN id % 255 = 5 THEN 'just out' ELSE string(id) END"
+    subject = """CASE
+        WHEN id % 3 = 0 THEN 'practice' WHEN id % 600 IN (1, 2, 4) THEN 'just in' WHEN id % 255 = 5 THEN 'just out'
+        ELSE string(id)
+    END"""
     found = tuples_of(subject_votes.busiest_subjects(spark.range(600_000).selectExpr(f"{subject} AS ddid"), 0.005))
-    assert found == [("just in", pytest.approx(3000, abs=600), 600_000), ("practice", pytest.approx(200_000, abs=600), 600_000)]
+    assert found == [
+        ("just in", pytest.approx(3000, abs=600), 600_000), ("practice", pytest.approx(200_000, abs=600), 600_000)
+    ]
 
 
 def test_star_temperatures_minimise_chi_square(spark):
     random = np.random.default_rng(0)
-    rows = [source_row(n, planck(kelvin) * random.lognormal(0, 0.02, 7)) for n, kelvin in enumerate([600, 1500, 3000, 5800, 12000, 1e7])]
+    rows = [
+        source_row(n, planck(kelvin) * random.lognormal(0, 0.02, 7))
+        for n, kelvin in enumerate([600, 1500, 3000, 5800, 12000, 1e7])
+    ]
     rows[2] |= {"h_m_2mass": float("nan"), "k_msig_2mass": 0.0}
     rows[5]["j_m_2mass"] -= 1
     too_few = source_row(9, planck(5000)) | {"j_m_2mass": None, "h_m_2mass": 51.0, "w1sigmpro": 11.0}
@@ -135,7 +156,9 @@ def test_star_temperatures_minimise_chi_square(spark):
         used = [0, 3, 4] if row["id"] == 2 else [0, 1, 2, 3, 4]
         residuals = (np.array([row[name] for name in MAGNITUDES]) - models)[:, used]
         best = residuals.var(axis=1).argmin()
-        assert fit == pytest.approx((row["id"], len(used), grid[best], models[best, -1] + residuals[best].mean()), rel=2e-5)
+        assert fit == pytest.approx(
+            (row["id"], len(used), grid[best], models[best, -1] + residuals[best].mean()), rel=2e-5
+        )
 
 
 def test_planted_dust_is_recovered_within_the_stated_errors(spark):
@@ -155,7 +178,11 @@ def test_planted_dust_is_recovered_within_the_stated_errors(spark):
 
 
 def test_imputed_k_beats_a_constant_colour_and_never_sees_its_own_row(spark, data_dir, release, tmp_path):
-    result = imputation.impute_k_magnitudes(spark, data_dir, output_dir=str(tmp_path)).toPandas().set_index("designation")
+    result = (
+        imputation.impute_k_magnitudes(spark, data_dir, output_dir=str(tmp_path))
+        .toPandas()
+        .set_index("designation")
+    )
     error = np.sqrt(((result.predicted_k - result.observed_k) ** 2).mean())
     assert np.isfinite(result.predicted_k).all() and error < 0.8 * (result.observed_k - release.w1mpro).std()
     assert json.loads((tmp_path / "quality.json").read_text())["rms_error"] == pytest.approx(error)
@@ -171,11 +198,15 @@ def test_good_sources_score_higher_on_held_out_folds(spark, data_dir, tmp_path):
     scored = rows_of(prediction.predict_good_sources(spark, data_dir, output_dir=str(tmp_path)))
     verdicts = f"""
         SELECT id, IF(count(classified_as) >= 5, avg((classified_as = 'good')::INT) > 0.5, NULL) AS is_good
-        FROM sed LEFT JOIN ({plain_sql("votes_on_sources")}) USING (designation) GROUP BY id"""
-    assert {row["id"]: row["is_good"] for row in scored} == {row["id"]: row["is_good"] for row in sql_rows(duck_over(data_dir), verdicts)}
+        FROM sed LEFT JOIN ({plain_sql("votes_on_sources")}) USING (id) GROUP BY id"""
+    assert {row["id"]: row["is_good"] for row in scored} == {
+        row["id"]: row["is_good"] for row in sql_rows(duck_over(data_dir), verdicts)
+    }
     assert all(0 <= row["score"] <= 1 for row in scored)
 
-    area = np.greater.outer(*([row["score"] for row in scored if row["is_good"] is kind] for kind in (True, False))).mean()
+    area = np.greater.outer(
+        *([row["score"] for row in scored if row["is_good"] is kind] for kind in (True, False))
+    ).mean()
     assert area > 0.72
     assert json.loads((tmp_path / "quality.json").read_text())["area_under_roc"] == pytest.approx(area, abs=0.005)
 
@@ -191,9 +222,19 @@ def test_match_probabilities_are_calibrated_and_beat_the_nearest_entry(spark):
             true_ids.add(len(entries) + len(near))
             near.append((*random.normal(0, 1.2, 2), w1 + 2 + random.normal(0, 0.4)))
         for east, north, magnitude in near:
-            entries.append({"cat_id": len(entries), "cat_name": "urat", "raj2000": ra + east / 3600, "dej2000": north / 3600, "vmag": magnitude})
-
-    found = counterpart_probabilities(frame(spark, "sed", sources), frame(spark, "catalog_entries", entries).cache(), 5.0).toPandas()
+            entries.append(
+                {
+                    "cat_id": len(entries),
+                    "cat_name": "urat",
+                    "raj2000": ra + east / 3600,
+                    "dej2000": north / 3600,
+                    "vmag": magnitude,
+                }
+            )
+
+    found = counterpart_probabilities(
+        frame(spark, "sed", sources), frame(spark, "catalog_entries", entries).cache(), 5.0
+    ).toPandas()
     is_true = found.cat_id.isin(true_ids)
     is_nearest = found.sep_arcsec == found.groupby("file_id").sep_arcsec.transform("min")
     assert found.probability.sum() == pytest.approx(is_true.sum(), rel=0.03)
@@ -211,13 +252,21 @@ def test_the_confusion_model_finds_planted_habits_and_beats_the_majority(spark):
         "lenient": np.eye(3)[[0, 1, 1]],
     }
     truth = random.integers(0, 3, 400)
-    votes = [(str(n), user, labels[random.choice(3, p=habit[true])]) for n, true in enumerate(truth) for user, habit in habits.items()]
-    table = spark.createDataFrame([*votes, ("lone", "newcomer", "typo")], "ddid string, user_name string, classified_as string")
+    votes = [
+        (str(n), user, labels[random.choice(3, p=habit[true])])
+        for n, true in enumerate(truth)
+        for user, habit in habits.items()
+    ]
+    table = spark.createDataFrame(
+        [*votes, ("lone", "newcomer", "typo")], "ddid string, user_name string, classified_as string"
+    )
     model = fit_confusion_model(table)
 
     learned = dict(tuples_of(model.subjects, "ddid", "true_label"))
     majority = table.toPandas().groupby("ddid").classified_as.agg(lambda given: given.mode()[0])
-    n_wrong = [sum(verdicts[str(n)] != labels[true] for n, true in enumerate(truth)) for verdicts in (learned, majority)]
+    n_wrong = [
+        sum(verdicts[str(n)] != labels[true] for n, true in enumerate(truth)) for verdicts in (learned, majority)
+    ]
     assert len(learned) == 401 and n_wrong[0] < min(20, n_wrong[1] / 2)
 
     chances = model.volunteers.toPandas().set_index(["user_name", "true_label", "given_label"]).probability

@@ -14,6 +14,7 @@ from skyledger.plain_sql import plain_sql
 from skyledger.sources.database import Database, Load
 from skyledger.streaming import upserts
 from skyledger.streaming.activity import stream_volunteer_sessions
+from skyledger.streaming.inbox import gather_exports
 from skyledger.streaming.labels import stream_ingest_classifications
 from skyledger.streaming.runner import Pace
 from tests.odd_tables import classification_line
@@ -28,7 +29,9 @@ STREAMS = {
     "stream_hourly_activity": (["classification_lines"], ["hourly_activity", "hourly_members"]),
     "stream_volunteer_sessions": (["classification_lines"], ["volunteer_looks", "volunteer_sessions"]),
     "stream_subject_retirement": (["classification_lines"], ["retirements", "retirement_votes"]),
-    "stream_link_labels_to_subjects": (["classification_lines", "subject_lines"], ["linked_labels_seen", "linked_subjects_seen"]),
+    "stream_link_labels_to_subjects": (
+        ["classification_lines", "subject_lines"], ["linked_labels_seen", "linked_subjects_seen"]
+    ),
 }
 
 
@@ -57,7 +60,9 @@ def test_batches_stops_and_restarts_change_nothing(spark, small_data_dir, tmp_pa
                 land(pieces[table][number], tmp_path, table, number)
 
     def run():
-        return all_jobs()[name](spark, str(tmp_path), database_dir=str(tmp_path / "database"), pace=Pace(files_per_batch=1))
+        return all_jobs()[name](
+            spark, str(tmp_path), database_dir=str(tmp_path / "database"), pace=Pace(files_per_batch=1)
+        )
 
     arrive(0)
     run()
@@ -72,7 +77,12 @@ def test_batches_stops_and_restarts_change_nothing(spark, small_data_dir, tmp_pa
 def test_a_late_document_joins_two_sessions(spark, tmp_path):
     def after(number, *times):
         lines = [classification_line(time, f"s{number}", at=f"2021-03-01T{time}:00Z") for time in times]
-        land(arrow_table("classification_lines", export_lines(lines, 10 * number)), tmp_path, "classification_lines", number)
+        land(
+            arrow_table("classification_lines", export_lines(lines, 10 * number)),
+            tmp_path,
+            "classification_lines",
+            number,
+        )
         sessions = stream_volunteer_sessions(spark, str(tmp_path), database_dir=str(tmp_path / "database"))
         return tuples_of(sessions.selectExpr("date_format(session_start, 'HH:mm')", "n_documents", "n_subjects"))
 
@@ -81,17 +91,44 @@ def test_a_late_document_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_rejected_line_is_quarantined_and_does_not_use_up_its_id(spark, tmp_path):
-    batches = [classification_line("a", "s", "x" * 21), "cut {", classification_line(None, "s")], [classification_line("a", "s", "good")]
+    batches = (
+        [classification_line("a", "s", "x" * 21), "cut {", classification_line(None, "s")],
+        [classification_line("a", "s", "good")],
+    )
     for number, lines in enumerate(batches):
-        land(arrow_table("classification_lines", export_lines(lines, 10 * number)), tmp_path, "classification_lines", number)
+        land(
+            arrow_table("classification_lines", export_lines(lines, 10 * number)),
+            tmp_path,
+            "classification_lines",
+            number,
+        )
     database = Database(spark, tmp_path / "database")
-    stored = stream_ingest_classifications(spark, str(tmp_path), database_dir=database.path, pace=Pace(files_per_batch=1))
+    stored = stream_ingest_classifications(
+        spark, str(tmp_path), database_dir=database.path, pace=Pace(files_per_batch=1)
+    )
     assert tuples_of(stored) == [("a", 1, 10, "s", "good")]
     assert tuples_of(database.quarantine("document_labels").read(), "line_no", "reason", "field") == [
         (0, "too_long", "classified_as"), (1, "not_json", None), (2, "bad_shape", "_id"),
     ]
 
 
+def test_export_files_are_gathered_once_and_in_arrival_order(spark, tmp_path):
+    inbox, data = tmp_path / "in box", str(tmp_path / "data")
+    inbox.mkdir()
+
+    def after(file_name, *documents):
+        (inbox / file_name).write_text(
+            "".join(classification_line(doc_id, "s", label) + "\n" for doc_id, label in documents)
+        )
+        gather_exports(spark, str(inbox), data)
+        stored = stream_ingest_classifications(spark, data, database_dir=str(tmp_path / "database"))
+        return tuples_of(stored, "line_no", "doc_id", "classified_as")
+
+    first = [(1, "a", "good"), (2, "b", "good")]
+    assert after("classifications [z].json", ("a", "good"), ("b", "good"), ("a", "empty")) == first
+    assert after("classifications_a.json", ("b", "empty"), ("c", "empty")) == [*first, (5, "c", "empty")]
+
+
 def test_upserts_survive_replays_and_merging(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_PARTS", 3)
     table = upserts.UpsertTable(Database(spark, tmp_path), "numbers", "key BIGINT, value BIGINT", ["key"])

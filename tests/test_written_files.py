@@ -3,6 +3,8 @@
 import re
 from html.parser import HTMLParser
 
+import pytest
+
 from skyledger.plans.loading.source_table import ingest_sources, read_fixed_width_tables
 from skyledger.plans.photometry.selection import Thresholds, build_removal_lists, select_excess_candidates
 from skyledger.plans.quality.deliveries import audit_lists, validate_json_exports, validate_source_files
@@ -67,7 +69,9 @@ def test_pages_show_every_report_row_once_and_in_order(spark, small_data_dir, tm
 def test_a_new_export_replaces_the_old_one(spark, small_data_dir, tmp_path):
     site = tmp_path / "site"
     export_report_html(spark, small_data_dir, output_dir=str(site), rows_per_page=10)
-    second = export_report_html(spark, write_tables(tmp_path / "odd", **odd_tables.TABLES), output_dir=str(site), title="<odd>")
+    second = export_report_html(
+        spark, write_tables(tmp_path / "odd", **odd_tables.TABLES), output_dir=str(site), title="<odd>"
+    )
     assert [(row[0],) for page in published_pages(site) for row in page.rows[1:]] == tuples_of(second, "designation")
     assert "<odd>" not in (site / "index.html").read_text()
 
@@ -79,10 +83,14 @@ def test_removal_lists_can_be_read_by_the_loads(spark, data_dir, tmp_path):
     assert tuples_of(listed_names(delivery.removal_lines())) == tuples_of(expected)
     assert tuples_of(read_fixed_width_tables(spark, str(tmp_path)), "file_name", "cell") == tuples_of(expected)
     assert re.search("w4rchi2 < 1.3.*glat > 15 AND glat <= 20", (tmp_path / "remove_+15to+20_00000.txt").read_text())
+    with pytest.raises(FileExistsError):
+        build_removal_lists(spark, data_dir, output_dir=str(tmp_path))
 
 
 def test_a_long_list_is_dealt_over_files_that_each_declare_their_rows(spark, tmp_path):
-    names = spark.range(500).selectExpr("'remove_all' AS list_name", "'true' AS conditions", "500 AS rows_in_list", "'J' || id AS designation")
+    names = spark.range(500).selectExpr(
+        "'remove_all' AS list_name", "'true' AS conditions", "500 AS rows_in_list", "'J' || id AS designation"
+    )
     write_name_lists(names, str(tmp_path), names_per_file=100)
     delivery = Delivery(spark, str(tmp_path))
     audit = rows_of(audit_lists(delivery.removal_lines(), delivery.watch_lines(), frame(spark, "sed", [])))
@@ -92,7 +100,9 @@ def test_a_long_list_is_dealt_over_files_that_each_declare_their_rows(spark, tmp
 
 def test_selected_candidates_can_be_loaded_as_sources(spark, small_data_dir, tmp_path):
     folder = tmp_path / "candidates"
-    selected = select_excess_candidates(spark, small_data_dir, output_dir=str(folder), thresholds=Thresholds(min_excess=2))
+    selected = select_excess_candidates(
+        spark, small_data_dir, output_dir=str(folder), thresholds=Thresholds(min_excess=2)
+    )
     assert tuples_of(selected, "excess")[0][0] > 2
     written = spark.read.csv(str(folder), header=True)
     assert tuples_of(written, "band_low", "designation") == tuples_of(selected, "band_low", "designation")
