@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.sky import squared_chord
 from skyledger.operators.projection import compiled_apart, with_column_once
 from skyledger.operators.ranking import number_rows
-from skyledger.operators.skew import Lookup
+from skyledger.operators.skew import Lookup, shuffle_partitions
 from skyledger.operators.sky_grid import keep_in_reach, squared_chord_of
 
 # How many targets, or boxes of the level below, make a box.
@@ -67,7 +67,8 @@ class BoxTree:
     def _open(self, visits: DataFrame, level: Lookup) -> DataFrame:
         """Pair each visit to a cell with the cell's top boxes, and each visit to a box with what the box holds."""
         if level is self._levels[0]:
-            return visits.join(level.side, "cell")
+            # With a probe's visits in one task, the levels that are small enough to broadcast need no shuffle.
+            return visits.repartition(shuffle_partitions(visits), "probe_id").join(level.side, "cell")
         return visits.join(level.side.drop("cell", *self._per), ["tree", "parent"])
 
     def nearest(self, visits: DataFrame, k: int) -> DataFrame:

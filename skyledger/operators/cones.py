@@ -13,20 +13,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sky import ARCSEC_PER_RADIAN
 from skyledger.operators.box_tree import BoxTree
+from skyledger.operators.many_to_many import ManyToMany
 from skyledger.operators.projection import on_every_core
 from skyledger.operators.ranking import first_per_group, top_per_group
-from skyledger.operators.skew import block_join, crowded_keys, lookup_join, shuffle_partitions
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
-from skyledger.workspace import checkpoint
+from skyledger.workspace import checkpoint, run_together
 
 NEAREST_FIRST = ("sep_arcsec", "target_id")
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()) -> DataFrame:
     """Every pair of a probe and a target within ``radius`` arcseconds, once, with its ``sep_arcsec``."""
-    return keep_in_reach(block_join(*place_in_cells(probes, targets, radius, on), "cell"))
+    return keep_in_reach(ManyToMany(*place_in_cells(probes, targets, radius, on), "cell").all_pairs())
 
 
 def nearest_within(
@@ -46,15 +46,21 @@ def count_within(
 
 
 def k_nearest(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Each probe's ``k`` nearest targets, however far away, with their ``rank``."""
-    found = search_cones(checkpoint(_with_sure_radius(probes, targets, k)), targets, "sure_radius", nearest=k)
-    return top_per_group(found.drop("sure_radius"), ["probe_id"], NEAREST_FIRST, k)
+    """Each probe's ``k`` nearest targets, however far away, with their ``rank``.
+
+    No grid suits an unlimited radius, so the whole sky is searched as one crowded cell.
+    """
+    visits, tree = run_together(probes.sparkSession, [
+        lambda: checkpoint(_with_sure_reach(probes, targets, k).selectExpr("*", "0L AS cell")),
+        lambda: BoxTree(targets.selectExpr("*", "0L AS cell"), per=[], totals=[]),
+    ])
+    return top_per_group(tree.nearest(visits, k), ["probe_id"], NEAREST_FIRST, k)
 
 
-def _with_sure_radius(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Add ``sure_radius``, within which a probe is sure to have ``k`` targets, and which shrinks where they are dense.
+def _with_sure_reach(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Add a ``reach`` within which a probe is sure to have ``k`` targets, which spares the search most boxes.
 
-    Of the nested cubes around a probe, each that holds ``k`` targets gives such a radius: the distance to the far
+    Of the nested cubes around a probe, each that holds ``k`` targets gives one: the squared chord to the far
     corner of their bounding box.
     """
     sides = ", ".join(f"{2.01 / 2**step:e}" for step in (0, 2, 4, 5, 6, 7, 8, 9, 10, 12, 14))
@@ -70,9 +76,8 @@ def _with_sure_radius(probes: DataFrame, targets: DataFrame, k: int) -> DataFram
     farthest = (
         " + ".join(f"pow(greatest(probe_at.{axis} - min_{axis}, max_{axis} - probe_at.{axis}), 2)" for axis in "xyz")
     )
-    radius = f"asin(least(sqrt(min({farthest})) / 2 * 1.000001, 1)) * {2 * ARCSEC_PER_RADIAN} + 1e-6 AS sure_radius"
     around = lookup_join(in_cubes(on_every_core(probes), "probe_at"), boxes, ["cube"], "left")
-    return around.groupBy(*probes.columns).agg(F.expr(radius))
+    return around.groupBy(*probes.columns).agg(F.expr(f"nvl(min({farthest}), double('inf')) AS reach"))
 
 
 def search_cones(
@@ -97,17 +102,13 @@ def search_cones(
             summed up in rows that have nothing else but ``probe_id``, ``on``, ``per`` and ``sep_arcsec``.
         rings: Smaller radii, ascending, within which such sums must be right too.
     """
-    visits, members = place_in_cells(probes, targets, radius, on)
-    crowded = crowded_keys(visits, members, "cell")
-    if crowded is None:
-        return keep_in_reach(visits.join(members, "cell"))
-
-    found = [
-        keep_in_reach(crowded.join(visits, ["cell"], "anti").join(crowded.join(members, ["cell"], "anti"), "cell"))
-    ]
-    tree = BoxTree(crowded.join(members, ["cell"], "semi"), per, totals)
-    # With a probe's visits in one task, the levels that are small enough to broadcast need no shuffle at all.
-    visits = crowded.join(visits, ["cell"], "semi").repartition(shuffle_partitions(visits), "probe_id")
+    join = ManyToMany(*place_in_cells(probes, targets, radius, on), "cell")
+    found = [keep_in_reach(join.calm_pairs())]
+    if not join.crowded:
+        return found[0]
+
+    visits, members = join.crowded_sides()
+    tree = BoxTree(members, per, totals)
     if nearest:
         found.append(tree.nearest(visits, nearest))
     if totals:

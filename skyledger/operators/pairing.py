@@ -3,8 +3,9 @@
 Going through all candidate pairs in order is sequential. But two points that are each other's first choice are
 paired whatever else happens, so every pass takes all such pairs at once and goes on among the rest.
 
-Where each point has few candidates, they are listed once and the passes work on that list. Crowds are thinned out
-first by passes that ask only for each point's nearest partner and treat all points on one position together.
+Normally the candidates are listed once and the passes work on that list. A crowd would make the list too long, and
+many points on one position would yield one pair per pass. Both are thinned out by passes of another kind, which
+ask only for the nearest partner of each *site*, all free points of one side on one position.
 """
 
 from __future__ import annotations
@@ -12,17 +13,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.cones import NEAREST_FIRST, search_cones
-from skyledger.operators.ranking import number_within, top_per_group
-from skyledger.operators.skew import crowded_keys, largest_group, lookup_join
+from skyledger.operators.many_to_many import ManyToMany
+from skyledger.operators.ranking import WINDOW_ROWS, number_within, top_per_group
+from skyledger.operators.skew import largest_group, lookup_join
 from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
 from skyledger.workspace import checkpoint, checkpoint_measuring, stage, stage_measuring
 
-# Candidates are worked off as a list once no point has more than this many.
-FEW_CANDIDATES = 32
+# The last contested pairs would take many passes. Once no more than this are left, one task goes through them.
+LAST_PAIRS = 100_000
+# A pass over the list has stalled if it leaves more than this share of it.
+STALLED_SHARE = 0.8
 
 _PAIR = ["class", "probe_id", "target_id", "sep_arcsec"]
 _ENDS = ["class", "stack(2, true, probe_id, false, target_id) AS (is_probe, id)"]
@@ -36,35 +41,48 @@ def closest_first_pairs(probes: DataFrame, targets: DataFrame, radius: float, pe
     column ``per`` is paired on its own. Both ids have the same type.
     """
     targets = targets.selectExpr(f"{per} AS class", "target_at", "target_id")
-    accepted = []
-    candidates = _list_if_few(probes, targets, radius, on=[])
-    if candidates is None:
-        in_reach = search_cones(probes, targets, radius, per=["class"])
-        free = in_reach.selectExpr("class", "true AS is_probe", "probe_at AS at", "probe_id AS id").distinct()
+    passes = _passes(probes.select("probe_id", "probe_at"), targets, radius)
+    return reduce(DataFrame.unionByName, passes).withColumnRenamed("class", per)
+
+
+def _passes(probes: DataFrame, targets: DataFrame, radius: float) -> Iterator[DataFrame]:
+    """The pairs that each pass accepts. At first a probe is free in every class; later it has a row for each."""
+    on = []
+    while True:
+        candidates = _list_candidates(probes, targets, radius, on)
+        if candidates is not None:
+            accepted, candidates = _work_off(candidates)
+            yield from accepted
+            if candidates is None:
+                return
+            probes = candidates.select("class", "probe_id").distinct().join(probes, ["probe_id", *on])
+            targets = targets.join(candidates.select("target_id").distinct(), "target_id")
+        elif not on:
+            probes = search_cones(probes, targets, radius, per=["class"]).select("class", *probes.columns).distinct()
+
+        free = probes.selectExpr("class", "true AS is_probe", "probe_at AS at", "probe_id AS id")
         free = stage(free.union(targets.selectExpr("class", "false", "target_at", "target_id")))
-    while candidates is None:
         pairs, free = _pair_sites(free, radius)
-        accepted.append(pairs)
+        yield pairs
         probes = free.where("is_probe").selectExpr("class", "at AS probe_at", "id AS probe_id")
         targets = free.where("NOT is_probe").selectExpr("class", "at AS target_at", "id AS target_id")
-        candidates = _list_if_few(probes, targets, radius, on=["class"])
-    accepted.extend(_work_off(candidates))
-    return reduce(DataFrame.unionByName, accepted).withColumnRenamed("class", per)
+        on = ["class"]
 
 
-def _list_if_few(probes: DataFrame, targets: DataFrame, radius: float, on: list[str]) -> DataFrame | None:
-    """All candidate pairs, or None if some point has many."""
-    visits, members = place_in_cells(probes, targets, radius, on)
-    if crowded_keys(visits, members, "cell"):
+def _list_candidates(probes: DataFrame, targets: DataFrame, radius: float, on: list[str]) -> DataFrame | None:
+    """All pairs in reach; None if there is a crowd, or a point with too many of them for one task."""
+    join = ManyToMany(*place_in_cells(probes, targets, radius, on), "cell")
+    if join.crowded:
         return None
-    candidates = checkpoint(keep_in_reach(visits.join(members, "cell")).select(_PAIR))
+    candidates = checkpoint(keep_in_reach(join.calm_pairs()).select(_PAIR))
     ends = candidates.selectExpr(*_ENDS)
-    return candidates if largest_group(ends, ends.columns) <= FEW_CANDIDATES else None
+    return candidates if largest_group(ends, ends.columns) <= WINDOW_ROWS else None
 
 
-def _work_off(candidates: DataFrame) -> Iterator[DataFrame]:
-    """The pairs accepted in each pass over a complete list of candidates, until none has both ends free."""
+def _work_off(candidates: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """The pairs accepted in passes over a complete list; and, if those stall, the pairs whose ends are still free."""
     of_probe, of_target = Window.partitionBy("class", "probe_id"), Window.partitionBy("class", "target_id")
+    accepted, n_before = [], float("inf")
     while True:
         judged, counts = stage_measuring(
             candidates.withColumn("probe_rank", F.row_number().over(of_probe.orderBy("sep_arcsec", "target_id")))
@@ -76,10 +94,26 @@ def _work_off(candidates: DataFrame) -> Iterator[DataFrame]:
             .where("is_accepted OR NOT probe_taken"),
             n_open=F.expr("count_if(NOT is_accepted)"),
         )
-        yield judged.where("is_accepted").select(_PAIR)
-        if not counts["n_open"]:
-            return
+        accepted.append(judged.where("is_accepted").select(_PAIR))
         candidates = judged.where("NOT is_accepted").select(_PAIR)
+        if counts["n_open"] <= LAST_PAIRS:
+            in_order = candidates.repartition(1).sortWithinPartitions("sep_arcsec", "probe_id", "target_id")
+            return [*accepted, in_order.mapInArrow(_accept_in_order, candidates.schema)], None
+        if counts["n_open"] > STALLED_SHARE * n_before:
+            return accepted, candidates
+        n_before = counts["n_open"]
+
+
+def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    taken = set()
+    for batch in batches:
+        is_accepted = []
+        for kind, probe, target in zip(*(batch[name].to_pylist() for name in ("class", "probe_id", "target_id"))):
+            ends = {(kind, "probe", probe), (kind, "target", target)}
+            is_accepted.append(taken.isdisjoint(ends))
+            if is_accepted[-1]:
+                taken |= ends
+        yield batch.filter(pa.array(is_accepted, pa.bool_()))
 
 
 def _pair_sites(free: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
@@ -87,13 +121,13 @@ def _pair_sites(free: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
     choices = checkpoint(_first_choices(free, radius))
     pairs = _mutual_pairs(choices, free)
     hopeful, taken = lookup_join(free, choices.select(_SITE), _SITE, "semi"), pairs.selectExpr(*_ENDS)
-    return pairs, stage(hopeful.join(taken, taken.columns, "anti"))
+    return pairs, checkpoint(hopeful.join(taken, taken.columns, "anti"))
 
 
 def _first_choices(free: DataFrame, radius: float) -> DataFrame:
     """For each site with a partner in reach: the nearest site of the other side, and whether that is a tie.
 
-    A site is all free points of one side and class on one position, and goes by the lowest of their ids.
+    A site goes by the lowest id of its points.
     """
     sites = checkpoint(free.groupBy(_SITE).agg(F.min("id").alias("id"), F.count("*").alias("n_points")))
     seekers = sites.selectExpr(

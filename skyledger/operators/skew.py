@@ -22,27 +22,17 @@ HOT_SHARE_OF_PARTITION = 0.5
 MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 SALTS_PER_PARTITION = 16
-# A key is crowded if it yields more pairs than so many for each of its left rows and so many for each right one.
-PAIRS_PER_LEFT_ROW, PAIRS_PER_RIGHT_ROW = 64, 4
-# Crowded keys are worth special treatment if they yield more pairs than this between them.
-PAIR_BUDGET = 4_000_000
-# The share of the rows on which that is first estimated.
-SAMPLE_SHARE = 0.05
-BLOCK_ROWS = 1000
 
 
 class Lookup:
     """A table that is computed once and measured, so that joins know whether they may broadcast it.
 
-    ``measures`` are further aggregates to evaluate on the way; their values are in ``measured``. Nothing is
-    broadcast in a session that has turned automatic broadcasts off.
+    ``measures`` are further aggregates to evaluate on the way; their values are in ``measured``.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column):
-        size = " + ".join(["16L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
-        self.rows, self.measured = checkpoint_measuring(rows, n_bytes=F.expr(f"sum({size})"), **measures)
-        is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.is_small = is_allowed and (self.measured["n_bytes"] or 0) <= BROADCAST_BYTES
+        self.rows, self.measured = checkpoint_measuring(rows, n_bytes=F.expr(f"sum({row_bytes(rows)})"), **measures)
+        self.is_small = may_broadcast(rows, self.measured["n_bytes"] or 0)
 
     @property
     def side(self) -> DataFrame:
@@ -85,49 +75,10 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str], count_nulls: bool) -> li
     return counted.selectExpr(f"filter(top, key -> key.count > greatest({share} * n_rows, {HOT_ROWS})).item").first()[0]
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup | None:
-    """The keys that would make a join quadratic, with ``n_left`` and ``n_right``; None if a plain join will do.
-
-    That is the usual case, and a sample of the keys shows it without counting them all.
-    """
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
-
-    # A key's few left rows may all have been missed, so each is taken to have one more.
-    sampled = sides.sample(SAMPLE_SHARE, 0).groupBy(key).agg(*counts)
-    suspect = sampled.where(f"n_right >= {int(PAIRS_PER_LEFT_ROW * SAMPLE_SHARE)}")
-    if (suspect.selectExpr("sum((n_left + 1D) * n_right)").first()[0] or 0) / SAMPLE_SHARE**2 <= PAIR_BUDGET:
-        return None
-
-    pairs, allowance = "double(n_left) * n_right", f"{PAIRS_PER_LEFT_ROW} * n_left + {PAIRS_PER_RIGHT_ROW} * n_right"
-    crowded = Lookup(sides.groupBy(key).agg(*counts).where(f"{pairs} > {allowance}"), n_pairs=F.expr(f"sum({pairs})"))
-    return crowded if (crowded.measured["n_pairs"] or 0) > PAIR_BUDGET else None
-
-
-def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many inner join, for results that are themselves pairs.
-
-    Both sides of a crowded key are cut into blocks, and each pair of blocks is joined on its own. Adaptive
-    execution would not do this: it goes by input bytes, and a few megabytes can yield billions of pairs.
-    """
-    crowded = crowded_keys(left, right, key)
-    if crowded is None:
-        return left.join(right, key)
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_blocks = {side: F.ceil(F.col(f"n_{side}") / BLOCK_ROWS) for side in (own, other)}
-        return (
-            crowded.join(rows, [key])
-            .withColumn(f"_{own}", F.pmod(F.xxhash64(F.struct(*rows.columns).cast("string")), n_blocks[own]) + 1)
-            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(1), n_blocks[other])))
-            .drop("n_left", "n_right")
-            .repartition(shuffle_partitions(rows), key, "_left", "_right")
-            .hint("merge")
-        )
-
-    blocks = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left"), [key, "_left", "_right"])
-    rest = crowded.join(left, [key], "anti").join(crowded.join(right, [key], "anti"), key)
-    return rest.unionByName(blocks.drop("_left", "_right"))
+def may_broadcast(rows: DataFrame, n_bytes: float) -> bool:
+    """Whether rows of this size may be broadcast; none may in a session that has turned automatic broadcasts off."""
+    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return n_bytes <= BROADCAST_BYTES and not is_off
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -140,8 +91,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for about what a row takes in memory."""
+    return " + ".join(["16L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
-    """SQL for about what a value takes in memory."""
     if isinstance(kind, StructType):
         return " + ".join(["16", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
     if isinstance(kind, NumericType):

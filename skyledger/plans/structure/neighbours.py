@@ -9,7 +9,8 @@ from skyledger.functions import sky
 from skyledger.functions.numbers import is_finite
 from skyledger.functions.photometry import relative_flux, usable_or_null
 from skyledger.operators.cones import pairs_within, search_cones
-from skyledger.operators.skew import block_join, lookup_join
+from skyledger.operators.many_to_many import ManyToMany
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.sky_grid import as_probes, as_targets, is_within, swap_side
 from skyledger.sources.database import read_table, read_tables
 from skyledger.workspace import checkpoint
@@ -80,7 +81,7 @@ def moving_together(entries: DataFrame) -> DataFrame:
     )
 
     with_first = lookup_join(stars.selectExpr("target_id AS probe_id", "star AS a"), site_pairs, ["probe_id"])
-    pairs = block_join(with_first, stars.selectExpr("target_id", "star AS b"), "target_id")
+    pairs = ManyToMany(with_first, stars.selectExpr("target_id", "star AS b"), "target_id").all_pairs()
     difference = "(a.pmra - b.pmra) * (a.pmra - b.pmra) + (a.pmde - b.pmde) * (a.pmde - b.pmde)"
     return pairs.where(
         f"{difference} <= {MAX_MOTION_DIFFERENCE_SIGMAS**2} * (a.e_pm * a.e_pm + b.e_pm * b.e_pm)"

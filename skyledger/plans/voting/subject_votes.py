@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.many_to_many import ManyToMany
 from skyledger.operators.ranking import last_per_group
-from skyledger.operators.skew import block_join, lookup_join
+from skyledger.operators.skew import lookup_join
 from skyledger.plans.voting.tallies import VOTES_TO_RETIRE, subject_tallies, top_label, votes_only, with_source_names
 from skyledger.sources.database import read_table, read_tables
 from skyledger.workspace import checkpoint
@@ -19,13 +20,11 @@ def label_pairs(classifications: DataFrame) -> DataFrame:
     """
     tallies = checkpoint(subject_tallies(classifications))
     reach = tallies.groupBy("classified_as").agg(F.count("*").alias("n_subjects"))
-    labels = lookup_join(tallies, reach, ["classified_as"]).select(
-        "ddid", F.struct("classified_as", "n_votes", "n_subjects")
-    )
-    pairs = block_join(labels.toDF("ddid", "a"), labels.toDF("ddid", "b"), "ddid").where(
-        "a.classified_as < b.classified_as"
-    )
-    return pairs.groupBy(F.col("a.classified_as").alias("label_a"), F.col("b.classified_as").alias("label_b")).agg(
+    label = F.struct("classified_as", "n_votes", "n_subjects")
+    labels = lookup_join(tallies, reach, ["classified_as"]).select("ddid", label)
+    pairs = ManyToMany(labels.toDF("ddid", "a"), labels.toDF("ddid", "b"), "ddid").all_pairs()
+    pairs = pairs.selectExpr("*", "a.classified_as AS label_a", "b.classified_as AS label_b").where("label_a < label_b")
+    return pairs.groupBy("label_a", "label_b").agg(
         F.count("*").alias("n_both"),
         F.expr("count(*) / (max(a.n_subjects + b.n_subjects) - count(*)) AS jaccard"),
         F.expr("sum(a.n_votes * b.n_votes) AS n_vote_pairs"),
@@ -37,13 +36,14 @@ def twin_agreement(subjects: DataFrame, classifications: DataFrame) -> DataFrame
     profiles = subject_tallies(classifications).groupBy("ddid").agg(
         F.sum("n_votes").alias("total"),
         top_label().alias("top"),
-        F.expr("map_from_entries(collect_list(struct(classified_as, n_votes))) AS votes"),
+        F.expr("sort_array(collect_list(struct(classified_as, n_votes))) AS votes"),
     )
     voted = with_source_names(profiles, subjects.where("wise_id != ''"))
     voted = checkpoint(voted.select("designation", F.struct("ddid", "total", "top", "votes")))
-    pairs = block_join(voted.toDF("wise_id", "a"), voted.toDF("wise_id", "b"), "wise_id").where("a.ddid < b.ddid")
-    smaller_shares = "map_zip_with(a.votes, b.votes, (label, x, y) -> least(nvl(x, 0) / a.total, nvl(y, 0) / b.total))"
-    return pairs.selectExpr(
+    pairs = ManyToMany(voted.toDF("wise_id", "a"), voted.toDF("wise_id", "b"), "wise_id").all_pairs()
+    smaller = "(label, x, y) -> least(nvl(x, 0) / a.total, nvl(y, 0) / b.total)"
+    smaller_shares = f"map_zip_with(map_from_entries(a.votes), map_from_entries(b.votes), {smaller})"
+    return pairs.where("a.ddid < b.ddid").selectExpr(
         "wise_id",
         "a.ddid AS ddid_a",
         "b.ddid AS ddid_b",

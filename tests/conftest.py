@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators import ranking, skew
+from skyledger.operators import many_to_many, ranking
 from skyledger.session import build_session
 from skyledger.sources.database import Table
 
@@ -59,7 +59,7 @@ def either_scale(request, settings, monkeypatch):
         for name, value in {
             "PAIR_BUDGET": 0, "SAMPLE_SHARE": 1.0, "PAIRS_PER_LEFT_ROW": 3, "PAIRS_PER_RIGHT_ROW": 1, "BLOCK_ROWS": 20
         }.items():
-            monkeypatch.setattr(skew, name, value)
+            monkeypatch.setattr(many_to_many, name, value)
         monkeypatch.setattr(ranking, "WINDOW_ROWS", 3)
     return request.param
 

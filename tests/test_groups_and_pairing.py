@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from skyledger.operators import many_to_many, pairing
 from skyledger.operators.components import connected_components
 from skyledger.plans.matching.variants import match_one_to_one
 from skyledger.plans.structure.groups import blends, dense_clusters
@@ -86,7 +87,13 @@ def greedy_pairs(sources, entries, catalogs):
         pytest.param(np.zeros((34, 2)), np.array([(0, 0.0001), (0, 0.0001), (0, -0.0001)] * 8), id="ties"),
     ],
 )
-def test_one_to_one_is_the_greedy_pairing(spark, sources, entries):
+@pytest.mark.parametrize("way", ["listed", "stalling", "crowded"])
+def test_one_to_one_is_the_greedy_pairing(spark, monkeypatch, sources, entries, way):
+    if way == "stalling":
+        monkeypatch.setattr(pairing, "LAST_PAIRS", 500)
+    if way == "crowded":
+        for limit, value in {"PAIR_BUDGET": 700, "PAIRS_PER_LEFT_ROW": 8, "SAMPLE_SHARE": 1.0}.items():
+            monkeypatch.setattr(many_to_many, limit, value)
     catalogs = ["hip", "urat"] * len(entries)
     sed = frame(spark, "sed", ({"id": n, "ra": ra, "dec": dec} for n, (ra, dec) in enumerate(sources)))
     rows = (

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import medians, skew
+from skyledger.operators.many_to_many import ManyToMany
 from skyledger.operators.ranking import first_per_group, last_per_group, number_rows, number_within, top_per_group
 from skyledger.plans.reporting.report import labelled_names
 from tests.support import tuples_of
@@ -44,10 +45,10 @@ def test_salting_spreads_the_hot_key(spark, skewed, settings):
     assert largest_partition(skew.lookup_join(skewed, lookup, ["key"])) < 500
 
 
-def test_block_join_spreads_the_pairs_of_one_key(spark, settings):
+def test_blocks_spread_the_pairs_of_one_key(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     side = spark.range(4000).selectExpr("id", "0 AS key")
-    pairs = skew.block_join(side, side.toDF("other", "key"), "key")
+    pairs = ManyToMany(side, side.toDF("other", "key"), "key").all_pairs()
     assert pairs.count() == 4000**2
     assert largest_partition(pairs) < 4000**2 / 2
 
