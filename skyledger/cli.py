@@ -11,68 +11,100 @@ from collections.abc import Callable, Sequence
 from itertools import groupby
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from skyledger.jobs import all_jobs
 from skyledger.session import build_session
+from skyledger.sources.database import register_views
 from skyledger.streaming.inbox import gather_exports
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    jobs = all_jobs()
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-
-    if arguments.command == "list":
-        print(_listing(jobs))
-        return
-    if arguments.command == "gather":
-        gather_exports(build_session(arguments.master), arguments.inbox_dir, arguments.data_dir)
-        return
-    if arguments.job not in jobs:
-        parser.error(f"there is no job {arguments.job}; see 'skyledger list'")
-    job = jobs[arguments.job]
-    if arguments.command == "describe":
-        print(inspect.getdoc(job), "", *(f"  {name}={value}" for name, value in _options_of(job).items()), sep="\n")
-        return
-
-    try:
-        options = parse_options(job, arguments.options)
-    except ValueError as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show(truncate=40)
+    arguments = _parser().parse_args(argv)
+    arguments.action(arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Load, match and analyse infrared sky sources.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    describe = commands.add_parser("describe", help="show what a job does and which options it takes")
-    run = commands.add_parser("run", help="run a job")
-    for command in (describe, run):
-        command.add_argument("job")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    command("list", _list)
+    command("describe", _describe).add_argument("job", type=_job)
+
+    run = command("run", _run)
+    run.add_argument("job", type=_job)
     run.add_argument("data_dir", help="the folder of input tables or delivered files")
-    run.add_argument(
-        "options", nargs="*", metavar="OPTION=VALUE", help="such as radius_arcsec=2 or patterns.sources='*.csv'"
-    )
-    run.add_argument(
-        "--result", metavar="DIR", help="write the result to this new folder as Parquet instead of showing it"
-    )
-    gather = commands.add_parser(
-        "gather", help="add newly arrived JSON export files to the line tables that streams read"
-    )
+    run.add_argument("options", nargs="*", metavar="OPTION=VALUE", help="such as radius_arcsec=2")
+
+    sql = command("sql", _sql)
+    sql.add_argument("data_dir", help="the folder of the tables")
+    sql.add_argument("statement")
+
+    gather = command("gather", _gather)
     gather.add_argument("inbox_dir", help="the folder in which export files arrive")
     gather.add_argument("data_dir", help="the folder of the line tables")
-    for command in (run, gather):
-        command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+
+    for subparser in (run, sql):
+        subparser.add_argument("--result", metavar="DIR", help="write the result to this new folder as Parquet")
+    for subparser in (run, sql, gather):
+        subparser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     return parser
 
 
+def _list(_: argparse.Namespace) -> None:
+    """List the jobs."""
+    for topic, jobs in groupby(all_jobs().values(), key=lambda job: job.__module__.split(".")[-2]):
+        print(topic, *(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs), sep="\n")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    """Show what a job does and which options it takes."""
+    options = (f"  {name}={default}" for name, default in _options_of(arguments.job).items())
+    print(inspect.getdoc(arguments.job), "", *options, sep="\n")
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run a job."""
+    try:
+        options = parse_options(arguments.job, arguments.options)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    _deliver(arguments.job(build_session(arguments.master), arguments.data_dir, **options), arguments.result)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the tables of a folder."""
+    spark = build_session(arguments.master)
+    register_views(spark, arguments.data_dir)
+    _deliver(spark.sql(arguments.statement), arguments.result)
+
+
+def _gather(arguments: argparse.Namespace) -> None:
+    """Add newly arrived JSON export files to the line tables that the streams read."""
+    gather_exports(build_session(arguments.master), arguments.inbox_dir, arguments.data_dir)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=40)
+
+
+def _job(name: str) -> Callable[..., DataFrame]:
+    if job := all_jobs().get(name):
+        return job
+    raise argparse.ArgumentTypeError(f"there is no job {name}; see 'skyledger list'")
+
+
 def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     """Keyword arguments for a job. A value is a Python literal or bare text; ``a.b`` sets one field of option ``a``."""
     known, parameters, options = _options_of(job), inspect.signature(job).parameters, {}
@@ -104,10 +136,3 @@ def _literal(text: str) -> Any:
         return ast.literal_eval(text)
     except (ValueError, SyntaxError):
         return text
-
-
-def _listing(jobs: dict[str, Callable]) -> str:
-    lines = []
-    for topic, names in groupby(jobs, key=lambda name: jobs[name].__module__.split(".")[-2]):
-        lines += [topic, *(f"  {name:32}{inspect.getdoc(jobs[name]).splitlines()[0]}" for name in names)]
-    return "\n".join(lines)

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import weighted_sum
+
 ARCSEC_PER_RADIAN = 180 * 3600 / math.pi
 HALF_TURN_ARCSEC = 180 * 3600.0
 
@@ -64,10 +66,8 @@ def to_galactic(equatorial: str) -> Column:
     northward = (np.array([0, 0, 1]) - pole[2] * pole) / np.cos(dec)
     centre = np.cos(glon) * northward - np.sin(glon) * np.cross(pole, northward)
     axes = {"x": centre, "y": np.cross(pole, centre), "z": pole}
-    return F.struct(*(
-        F.expr(" + ".join(f"{weight:.17e} * {equatorial}.{old}" for weight, old in zip(axis, "xyz"))).alias(new)
-        for new, axis in axes.items()
-    ))
+    components = [f"{equatorial}.{name}" for name in axes]
+    return F.struct(*(F.expr(weighted_sum(axis, components)).alias(name) for name, axis in axes.items()))
 
 
 def named_position(name: str) -> Column:

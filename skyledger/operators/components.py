@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import number
 from skyledger.functions.sky import ARCSEC_PER_RADIAN
 from skyledger.operators.cones import search_cones
 from skyledger.operators.skew import lookup_join
@@ -87,7 +88,7 @@ def chained_groups(points: DataFrame, radius: float) -> DataFrame:
     if side * (2 ** (_BITS_PER_AXIS - 1) - 1) < 1:
         raise ValueError(f"a link of {radius} arcseconds is too short for the grid of patches")
     patch = " + ".join(
-        f"shiftleft(floor((target_at.{axis} + 1) / {side:.17e}), {_BITS_PER_AXIS * index})"
+        f"shiftleft(floor((target_at.{axis} + 1) / {number(side)}), {_BITS_PER_AXIS * index})"
         for index, axis in enumerate("xyz")
     )
     points = points.withColumn("patch", F.expr(patch))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import number
 from skyledger.operators.box_tree import BoxTree
 from skyledger.operators.many_to_many import ManyToMany
 from skyledger.operators.projection import on_every_core
@@ -22,6 +23,8 @@ from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
 from skyledger.workspace import checkpoint, run_together
 
 NEAREST_FIRST = ("sep_arcsec", "target_id")
+# From a cube that holds the whole sphere down to half an arcminute, most finely around a degree.
+_NESTED_CUBE_SIDES = [2.01 / 2**halvings for halvings in (0, 2, 4, 5, 6, 7, 8, 9, 10, 12, 14)]
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +66,7 @@ def _with_sure_reach(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame
     Of the nested cubes around a probe, each that holds ``k`` targets gives one: the squared chord to the far
     corner of their bounding box.
     """
-    sides = ", ".join(f"{2.01 / 2**step:e}" for step in (0, 2, 4, 5, 6, 7, 8, 9, 10, 12, 14))
+    sides = ", ".join(map(number, _NESTED_CUBE_SIDES))
 
     def in_cubes(rows: DataFrame, at: str) -> DataFrame:
         cube = ", ".join(f"floor(({at}.{axis} + 1) / side)" for axis in "xyz")

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import pick
 from skyledger.sources.files import Folder
 from skyledger.workspace import cached, new_folder, run_together
 
@@ -50,10 +51,7 @@ def with_linear_score(
         weights = run_together(rows.sparkSession, [partial(fit_without, fold) for fold in range(n_folds)])
 
     factors = [*(f"_values[{index}]" for index in range(len(features))), "1"]
-    terms = (
-        f"array({', '.join(f'{weight:.17e}' for weight in by_fold)})[_fold] * {factor}"
-        for factor, by_fold in zip(factors, zip(*weights))
-    )
+    terms = (f"{pick(by_fold, '_fold')} * {factor}" for factor, by_fold in zip(factors, zip(*weights)))
     return rows.withColumn("linear_score", F.expr(" + ".join(terms))).drop("_fold", "_values")
 
 

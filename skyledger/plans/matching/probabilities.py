@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import clamped, pick
 from skyledger.functions.photometry import usable_or_null
 from skyledger.operators.cones import pairs_within, search_cones
 from skyledger.operators.skew import lookup_join
@@ -64,9 +65,8 @@ def counterpart_probabilities(
     sed: DataFrame, entries: DataFrame, radius_arcsec: float, max_passes: int = 20
 ) -> DataFrame:
     """One row per source and entry within the radius, with its ``probability`` and that of no entry being right."""
-    sources = source_probes(sed, usable_or_null("w1mpro").alias("w1")).withColumn(
-        "source_bin", F.nvl(_bin("w1"), F.lit(N_BINS - 1))
-    )
+    sources = source_probes(sed, usable_or_null("w1mpro").alias("w1"))
+    sources = sources.withColumn("source_bin", F.nvl(_bin("w1"), F.lit(N_BINS - 1)))
     catalog_no = F.array_position(F.lit(list(MAIN_MAGNITUDES)), F.col("cat_name")).cast("int") - 1
     magnitude = F.get(F.array(*map(usable_or_null, MAIN_MAGNITUDES.values())), catalog_no)
     stars = entry_targets(entries, catalog_no.alias("catalog"), magnitude.alias("magnitude")).where("catalog >= 0")
@@ -87,21 +87,19 @@ def counterpart_probabilities(
     )
 
 
+def _background(sources: DataFrame, stars: DataFrame, inner: float, outer: float) -> DataFrame:
+    """Per source and catalogue, the number ``n`` of entries between two radii."""
+    centres = sources.select("probe_id", "probe_at")
+    counted = stars.selectExpr("target_id", "target_at", "catalog", "1L AS n")
+    around = search_cones(centres, counted, outer, per=["catalog"], nearest=0, totals=["n"], rings=[inner])
+    return around.where(~is_within("sep_arcsec", inner)).groupBy("probe_id", "catalog").agg(F.sum("n").alias("n"))
+
+
 def _candidates(sources: DataFrame, stars: DataFrame, radius_arcsec: float) -> DataFrame:
     """All pairs in the radius, with their ``traits``: ring, colour bin, and how many such come ``by_chance``."""
     outer = DENSITY_RADII * radius_arcsec
-    centres, counted = (
-        sources.select("probe_id", "probe_at"), stars.selectExpr("target_id", "target_at", "catalog", "1L AS n")
-    )
-    around = search_cones(centres, counted, outer, per=["catalog"], nearest=0, totals=["n"], rings=[radius_arcsec])
-    background = (
-        around.where(~is_within("sep_arcsec", radius_arcsec))
-        .groupBy("probe_id", "catalog")
-        .agg(F.sum("n").alias("n"))
-    )
-    pairs = lookup_join(
-        pairs_within(sources, stars, radius_arcsec), background, ["probe_id", "catalog"], "left"
-    ).withColumns({
+    pairs, background = pairs_within(sources, stars, radius_arcsec), _background(sources, stars, radius_arcsec, outer)
+    pairs = lookup_join(pairs, background, ["probe_id", "catalog"], "left").withColumns({
         "density": F.expr(f"(nvl(n, 0) + 0.5D) / {math.pi * (outer**2 - radius_arcsec**2)}"),
         "ring": F.expr(f"int(least(sqrt(sep_arcsec / {radius_arcsec}) * {N_RINGS}, {N_RINGS - 1}))"),
         "entry_bin": _bin("magnitude"),
@@ -151,7 +149,7 @@ def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, max_passes: int)
 
 
 def _bin(magnitude: str) -> Column:
-    return F.expr(f"nvl2({magnitude}, int(least(greatest({magnitude}, 0), {N_BINS - 1})), NULL)")
+    return F.expr(f"int({clamped(magnitude, 0, N_BINS - 1)})")
 
 
 def _histogram(rows: DataFrame) -> np.ndarray:
@@ -170,7 +168,7 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 def _cell_of(table: np.ndarray, index: str) -> str:
     """SQL for a table's value in the row of the current ``catalog``."""
-    return f"get(array({', '.join(f'{value:e}' for value in table.flat)}), catalog * {table.shape[1]} + {index})"
+    return pick(table.flat, f"catalog * {table.shape[1]} + {index}")
 
 
 def match_probabilities(spark: SparkSession, data_dir: str, *, radius_arcsec: float = 5.0) -> DataFrame:

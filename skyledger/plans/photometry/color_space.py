@@ -1,4 +1,4 @@
-"""Sources as points in the space of their six colours: its main directions, its outliers and its families."""
+"""Sources as points in the space of their six colours: its main directions and its outliers."""
 
 from __future__ import annotations
 
@@ -7,24 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import offsets, sum_of_squares, weighted_sum
 from skyledger.functions.photometry import INFRARED_BANDS, IS_EXTENDED, are_usable
 from skyledger.operators.projection import with_column_once
 from skyledger.sources.database import read_table
-from skyledger.workspace import cached
 
 # The differences of neighbouring bands: j_h, h_k, k_w1, w1_w2, w2_w3 and w3_w4.
 COLORS = {f"{blue.name}_{red.name}": f"{blue.magnitude} - {red.magnitude}" for blue, red in pairwise(INFRARED_BANDS)}
 
-# K-means takes its first, many steps on about this many rows, and then its last ones on all.
-SEED_ROWS = 200_000
-# It has converged when a step would move at most this share of the rows to another cluster.
-SETTLED_SHARE = 0.01
-
 
 class Moments(NamedTuple):
     """The row count, mean and sample covariance of a set of colour vectors."""
@@ -33,6 +26,17 @@ class Moments(NamedTuple):
     mean: np.ndarray
     covariance: np.ndarray
 
+    def mahalanobis(self) -> str:
+        """SQL for a row's distance from the mean in units of the covariance; null if that is singular."""
+        if self.n <= len(COLORS):
+            return "NULL"
+        variances, axes = np.linalg.eigh(self.covariance)
+        # A variance this small, beside the largest or in itself, is rounding noise.
+        if variances[0] <= max(1e-12 * variances[-1], 1e-24):
+            return "NULL"
+        scores = (weighted_sum(axis, offsets(COLORS, self.mean)) for axis in (axes / np.sqrt(variances)).T)
+        return f"sqrt({sum_of_squares(scores)})"
+
 
 def source_colors(survey: DataFrame) -> DataFrame:
     """``designation``, ``is_extended`` and the six colours of the sources that are measured in every band."""
@@ -77,78 +81,12 @@ def principal_components(colors: DataFrame) -> DataFrame:
 
 def distant_colors(colors: DataFrame, min_distance: float) -> DataFrame:
     """The sources whose Mahalanobis distance from their own kind, point-like or extended, exceeds a limit."""
-    distance = F.lit(None).cast("double")
-    for is_extended, (n, mean, covariance) in moments_by_flag(colors, "is_extended").items():
-        if n <= len(COLORS):
-            continue
-        variances, axes = np.linalg.eigh(covariance)
-        if variances[0] <= max(1e-12 * variances[-1], 1e-24):
-            continue
-        scores = (
-            " + ".join(f"{weight:.17e} * ({name} - {centre:.17e})" for weight, name, centre in zip(axis, COLORS, mean))
-            for axis in (axes / np.sqrt(variances)).T
-        )
-        length = F.expr(f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)})")
-        distance = F.when(F.col("is_extended") == is_extended, length).otherwise(distance)
+    by_kind = {kind: moments.mahalanobis() for kind, moments in moments_by_flag(colors, "is_extended").items()}
+    distance = F.expr(f"double(IF(is_extended, {by_kind.get(True, 'NULL')}, {by_kind.get(False, 'NULL')}))")
     measured = with_column_once(colors, "mahalanobis", distance)
     return measured.where(f"mahalanobis > {min_distance}").select("designation", "is_extended", "mahalanobis")
 
 
-def color_families(colors: DataFrame, k: int, seed: int) -> DataFrame:
-    """Each source's k-means cluster, and its distance from the mean of that cluster's members."""
-    n_rows = colors.count()
-    if not n_rows:
-        return colors.selectExpr("designation", "0 AS cluster_no", "0D AS center_distance")
-    sample = colors.sample(min(1.0, SEED_ROWS / n_rows), seed).select(
-        array_to_vector(F.array(*COLORS)).alias("features")
-    )
-    with cached(sample):
-        centres = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(sample).clusterCenters()
-
-    previous = None
-    while True:
-        means, n_moved = _lloyd_step(colors, centres, previous)
-        if previous is not None and n_moved <= SETTLED_SHARE * n_rows:
-            break
-        unclaimed = _farthest_from(colors, means) if len(means) < k else []
-        previous = centres if len(means) == len(centres) and not unclaimed else None
-        centres = means + unclaimed
-
-    # The centres are the means of the clusters that the previous centres define.
-    assigned = colors.withColumn("cluster_no", F.expr(_nearest(previous)))
-    return assigned.selectExpr(
-        "designation", "cluster_no", f"sqrt({_squared_distances(centres)}[cluster_no]) AS center_distance"
-    )
-
-
-def _lloyd_step(colors: DataFrame, centres: list, previous: list | None) -> tuple[list, int]:
-    """The means of the occupied clusters around ``centres``, and how many rows ``previous`` placed otherwise."""
-    moved = "false" if previous is None else f"cluster_no != {_nearest(previous)}"
-    clusters = colors.withColumn("cluster_no", F.expr(_nearest(centres))).groupBy("cluster_no").agg(
-        F.array(*map(F.avg, COLORS)).alias("mean"), F.expr(f"count_if({moved}) AS n_moved")
-    )
-    rows = sorted(clusters.collect())
-    return [row.mean for row in rows], sum(row.n_moved for row in rows)
-
-
-def _farthest_from(colors: DataFrame, centres: list) -> list:
-    """The colour vector that is worst served by the centres, to start an empty cluster; none if all sit on one."""
-    apart = colors.select(
-        F.expr(f"array_min({_squared_distances(centres)}) AS squared"), F.array(*COLORS).alias("vector")
-    )
-    return [row.vector for row in apart.where("squared > 1e-20").orderBy(F.desc("squared"), "vector").head(1)]
-
-
-def _squared_distances(centres: list) -> str:
-    sums = (" + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(COLORS, centre)) for centre in centres)
-    return f"array({', '.join(sums)})"
-
-
-def _nearest(centres: list) -> str:
-    distances = _squared_distances(centres)
-    return f"int(array_position({distances}, array_min({distances}))) - 1"
-
-
 def color_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the main directions in which source colours vary, for compact plots and model inputs."""
     return principal_components(source_colors(read_table(spark, data_dir, "survey")))
@@ -157,8 +95,3 @@ def color_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def color_outliers(spark: SparkSession, data_dir: str, *, min_distance: float = 5.0) -> DataFrame:
     """Flag sources whose colours lie far outside those of their kind: rare objects or bad measurements."""
     return distant_colors(source_colors(read_table(spark, data_dir, "survey")), min_distance)
-
-
-def cluster_source_colors(spark: SparkSession, data_dir: str, *, k: int = 6, seed: int = 0) -> DataFrame:
-    """Sort sources into colour families without labels, to separate bare stars, dusty stars and galaxies."""
-    return color_families(source_colors(read_table(spark, data_dir, "survey")), k, seed)

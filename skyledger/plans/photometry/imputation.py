@@ -8,16 +8,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import clamped
 from skyledger.functions.photometry import are_usable, usable_or_null
 from skyledger.operators.cross_fitting import report_quality, with_linear_score
 from skyledger.sources.database import read_table
 
 # Inputs are clamped to the range of real stars, so that a wild magnitude cannot bend the quadratic.
 _INPUTS = (
-    "least(greatest(w1mpro - 10, -12), 10)",
-    "least(greatest(w1mpro - w2mpro, -1), 3)",
-    "least(greatest(w2mpro - w3mpro, -2), 6)",
-    "least(greatest(w3mpro - w4mpro, -4), 6)",
+    clamped("w1mpro - 10", -12, 10),
+    clamped("w1mpro - w2mpro", -1, 3),
+    clamped("w2mpro - w3mpro", -2, 6),
+    clamped("w3mpro - w4mpro", -4, 6),
 )
 FEATURES = (*_INPUTS, *(f"{a} * {b}" for a, b in combinations_with_replacement(_INPUTS, 2)))
 

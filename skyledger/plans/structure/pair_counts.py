@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import number
 from skyledger.functions.sky import ARCSEC_PER_RADIAN
 from skyledger.operators.sky_grid import as_targets, keep_in_reach, place_in_cells, swap_side
 from skyledger.sources.database import read_table
@@ -50,7 +52,7 @@ def estimate_pairs(survey: DataFrame, radii_arcsec: Sequence[int], standard_erro
     radii = sorted(set(radii_arcsec))
     points = as_targets(survey, "designation", "ra", "dec")
     n_sources, thinning = _plan_thinning(points, radii, standard_error)
-    counts = [lambda radius=radius: _count_pairs(points, radius, thinning.get(radius, Thinning())) for radius in radii]
+    counts = [partial(_count_pairs, points, radius, thinning.get(radius, Thinning())) for radius in radii]
     all_pairs = n_sources * (n_sources - 1) / 2
     columns = {
         "radius_arcsec": radii,
@@ -84,7 +86,7 @@ def _count_pairs(points: DataFrame, radius: int, thinning: Thinning) -> int:
     """Thinning leaves a bounded number of close pairs, however dense the sky is, so a plain join finds them."""
     draw = f"shiftrightunsigned(xxhash64(target_id, {radius}), 11) / {2**53}"
     team = f"pmod(xxhash64({radius}, target_id), {thinning.n_teams}) AS team"
-    sample = points.where(f"{draw} <= {thinning.rate:e}").selectExpr("*", team)
+    sample = points.where(f"{draw} <= {number(thinning.rate)}").selectExpr("*", team)
     visits, members = place_in_cells(swap_side(sample), sample, radius, on=["team"])
     counted = keep_in_reach(visits.join(members, "cell")).where("probe_id < target_id").count()
     return round(counted * thinning.n_teams / thinning.rate**2)

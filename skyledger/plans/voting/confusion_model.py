@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import number, pick
 from skyledger.operators.skew import lookup_join
 from skyledger.plans.voting.tallies import latest_votes
 from skyledger.sources.delivery import Delivery
@@ -105,7 +106,7 @@ def _with_unused_labels(counts: DataFrame, classes: Sequence[int]) -> DataFrame:
 def _chances(counts: DataFrame, crowd: np.ndarray) -> DataFrame:
     """Per volunteer and given label, the chance of giving it under each true label."""
     chances = (
-        f"(n{k} + array({', '.join(f'{PRIOR_VOTES * chance:e}' for chance in habits)})[given])"
+        f"(n{k} + {pick(PRIOR_VOTES * habits, 'given')})"
         f" / (sum(n{k}) OVER (PARTITION BY user_name) + {PRIOR_VOTES}) AS p{k}"
         for k, habits in enumerate(crowd.T)
     )
@@ -117,7 +118,7 @@ def _beliefs(votes: DataFrame, chances: DataFrame, prior: np.ndarray) -> DataFra
     scores = [f"score{k}" for k in range(len(prior))]
     evidence = lookup_join(votes, chances.drop("n_votes"), ["user_name", "given"]).groupBy("ddid").agg(
         F.count("*").alias("n_votes"),
-        *(F.expr(f"sum(ln(p{k})) + ln({share:e}) AS score{k}") for k, share in enumerate(prior)),
+        *(F.expr(f"sum(ln(p{k})) + ln({number(share)}) AS score{k}") for k, share in enumerate(prior)),
     )
     odds = [f"exp({score} - best)" for score in scores]
     return (

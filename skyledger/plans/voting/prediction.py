@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import clamped, number
 from skyledger.functions.photometry import INFRARED_BANDS, usable_or_null
 from skyledger.operators.cross_fitting import report_quality, with_linear_score
 from skyledger.plans.voting.tallies import VOTES_TO_JUDGE, judged_sources
 from skyledger.sources.database import read_tables
 from skyledger.workspace import checkpoint_measuring
 
-
-def _bounded(value: str, low: float, high: float, typical: float) -> str:
-    """A value clamped to its plausible range, or a typical one where it is missing."""
-    return f"IF(({value}) IS NULL OR isnan({value}), {typical}, least(greatest({value}, {low}), {high}))"
+# Each input with its value for a typical source, and how far from that it is allowed to lie.
+INPUTS = {
+    "j_m_2mass - h_m_2mass": (0.3, 1.5),
+    "h_m_2mass - k_m_2mass": (0.2, 1.5),
+    "k_m_2mass - w1mpro": (0.2, 1.5),
+    "w1mpro - w2mpro": (0.1, 1.5),
+    "w2mpro - w3mpro": (0.3, 5),
+    "w3mpro - w4mpro": (1.0, 4),
+    "w1mpro": (9.5, 8),
+    "ln(1 + abs(glat))": (2.7, 3),
+    "ln(w4sigmpro)": (-3.5, 3),
+}
 
 
-FEATURES = (
-    f"ln(1 + {_bounded('abs(double(glat))', 0, 90, 15)})",
-    _bounded("cos(radians(glon))", -1, 1, 0),
-    _bounded("w1mpro", 0, 18, 10),
-    *(_bounded(f"{blue.magnitude} - {red.magnitude}", -1, 5, 0.2) for blue, red in pairwise(INFRARED_BANDS)),
-    *(f"ln({_bounded(error, 0.005, 1, 0.03)})" for error in ("w1sigmpro", "w4sigmpro")),
-    "int(j_m_2mass + h_m_2mass + k_m_2mass IS NULL)",
-)
+def _departure(name: str, typical: float, limit: float) -> str:
+    """How far an input is from typical; 0 where it is missing."""
+    return f"nvl({clamped(f'nanvl({name}, NULL) - {number(typical)}', -limit, limit)}, 0)"
 
 
 def good_scores(sed: DataFrame, judged: DataFrame, n_folds: int) -> tuple[DataFrame, dict[str, float | None]]:
     """``id``, ``is_good`` and ``score`` of every source, by logistic regression on the other folds; and its quality."""
     measured = sed.withColumns({band.magnitude: usable_or_null(band.magnitude) for band in INFRARED_BANDS})
+    inputs = {f"x{index}": _departure(name, *INPUTS[name]) for index, name in enumerate(INPUTS)}
+    measured = measured.selectExpr("id", "designation", *(f"{value} AS {name}" for name, value in inputs.items()))
+    # With the squares, a colour can count against a source by being odd in either direction.
+    features = [*inputs, *(f"{name} * {name}" for name in inputs)]
     sources, quality = checkpoint_measuring(
         measured.join(judged.selectExpr("designation", "is_good", "double(is_good) AS label"), "designation", "left"),
         n_held_out=F.count("is_good"),
         n_good=F.count_if("is_good"),
     )
-    scored = with_linear_score(sources, "id", FEATURES, lambda: LogisticRegression(regParam=0.01, tol=1e-4), n_folds)
+    scored = with_linear_score(sources, "id", features, lambda: LogisticRegression(regParam=0.01, tol=1e-4), n_folds)
     scored = scored.withColumn("score", F.expr("1 / (1 + exp(-linear_score))"))
 
     has_both_kinds = 0 < quality["n_good"] < quality["n_held_out"]

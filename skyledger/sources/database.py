@@ -4,7 +4,7 @@ Spark writes each batch of rows to a new folder. A small version file then lists
 table, and only that makes the rows visible::
 
     sed/rows-3f2a.../part-*.parquet
-    sed/_versions/2.json      {"parts": ["rows-3f2a..."], "last_id": 9449, "loads": {...}}
+    sed/_versions/2.json      {"parts": ["rows-3f2a..."], "last_id": 9449, "loads": {...}, "schema": {...}}
 
 Nothing is overwritten or deleted, so readers of an old version are never disturbed. A table has one writer
 at a time.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import REJECTED_LINES, STORED_TABLES, TABLES
+from skyledger.schemas import INPUT_TABLES, REJECTED_LINES, STORED_TABLES, TABLES
 from skyledger.sources.files import Folder
 from skyledger.workspace import new_folder
 
@@ -36,21 +36,24 @@ class Load(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """A state of a table: its folders, the highest id ever issued, and each origin's latest load."""
+    """A state of a table: its folders, the highest id ever issued, each origin's latest load, and its columns."""
 
     number: int = 0
     parts: list[str] = dataclasses.field(default_factory=list)
     last_id: int | None = None
     loads: dict[str, int] = dataclasses.field(default_factory=dict)
+    schema: dict | None = None
 
 
 class Table:
-    """One stored table."""
+    """One stored table. Without a ``schema`` it must exist, and has the one that it was stored with."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
-        self.schema = schema
         self.folder = Folder(spark, path)
+        if schema is None and not self.version.number:
+            raise FileNotFoundError(f"there is no table at {self.folder.uri}")
+        self.schema = schema or StructType.fromJson(self.version.schema)
 
     @property
     def version(self) -> Version:
@@ -119,6 +122,7 @@ class Table:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _commit(self, version: Version) -> None:
+        version = dataclasses.replace(version, schema=self.schema.jsonValue())
         self.folder.publish_text(f"_versions/{version.number}.json", json.dumps(dataclasses.asdict(version)))
 
 
@@ -156,9 +160,9 @@ class Database:
         return copy
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        """One of the standard tables, or any other if its schema is given."""
+        """A table by name; a new one that is not among the standard tables needs its schema."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return Table(self.spark, f"{self.path}/{name}", schema or TABLES[name])
+        return Table(self.spark, f"{self.path}/{name}", schema or TABLES.get(name))
 
     def quarantine(self, name: str) -> Table:
         """The table of lines that were rejected on their way into table ``name``."""
@@ -171,8 +175,8 @@ class Database:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table from a folder, where it may be a stored table or plain ``NAME.parquet``."""
-    if name in STORED_TABLES and (table := Database(spark, data_dir).table(name)).version.number:
+    """A stored table from a folder; a standard table may be plain ``NAME.parquet`` instead."""
+    if name not in INPUT_TABLES and (table := Database(spark, data_dir).table(name)).version.number:
         return table.read()
     rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     # The folders of a partitioned table add columns, or move them to the end.
@@ -184,6 +188,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make a folder's stored and standard tables available to ``spark.sql``; return their names."""
+    files = Folder(spark, folder)
+    stored = {path.split("/")[0] for path in files.names("*/_versions")}
+    names = sorted(stored | {name for name in TABLES if files.exists(f"{name}.parquet")})
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return names
+
+
 def with_new_ids(rows: DataFrame, above: int) -> DataFrame:
     """Put ``id`` first, giving rows without one a distinct id greater than ``above``.
 

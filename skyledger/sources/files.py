@@ -29,6 +29,11 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern))
         return 0 if matches is None else len(matches)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that fit a glob, of which there must be few."""
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))

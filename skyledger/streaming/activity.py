@@ -44,15 +44,13 @@ def track_hours(lines: DataFrame, database: Database, pace: Pace = Pace()) -> Da
     members = database.table("hourly_members", _HOURLY_MEMBERS)
 
     def store(documents: DataFrame, load: Load) -> None:
-        documents = documents.withColumn(
-            "hour_start", F.expr("timestamp_seconds(floor(unix_seconds(created_at) / 3600) * 3600)")
-        )
+        hour_start = F.expr("timestamp_seconds(floor(unix_seconds(created_at) / 3600) * 3600)")
+        documents = documents.withColumn("hour_start", hour_start)
         arrivals = documents.selectExpr("hour_start", "stack(2, true, user_name, false, ddid) AS (is_volunteer, name)")
         arrivals = arrivals.dropna().distinct()
         if members.paths():
-            arrivals = arrivals.join(
-                lookup_join(members.read(), arrivals, arrivals.columns, "semi"), arrivals.columns, "anti"
-            )
+            known = lookup_join(members.read(), arrivals, arrivals.columns, "semi")
+            arrivals = arrivals.join(known, arrivals.columns, "anti")
         arrivals = checkpoint(arrivals)
         increments = (
             hours.read(among=documents.select("hour_start"))

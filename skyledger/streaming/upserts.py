@@ -16,11 +16,11 @@ MAX_PARTS = 32
 
 
 class UpsertTable:
-    """Each batch appends only the rows it changed, and a reader takes every key's latest."""
+    """Each batch appends only the rows it changed to ``NAME_changes``, and a reader takes every key's latest."""
 
     def __init__(self, database: Database, name: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._changes = database.table(name, f"{schema}, batch_no BIGINT, is_deleted BOOLEAN")
+        self._changes = database.table(f"{name}_changes", f"{schema}, batch_no BIGINT, is_deleted BOOLEAN")
         self.columns = self._changes.schema.names[:-2]
 
     def has(self, load: Load) -> bool:

@@ -35,6 +35,18 @@ def test_a_job_runs_from_the_command_line(spark, small_data_dir, tmp_path):
     assert 1 < spark.read.parquet(str(tmp_path / "pairs")).selectExpr("max(sep_arcsec)").first()[0] <= 3
 
 
+def test_stored_tables_and_their_rejects_can_be_queried(spark, small_data_dir, tmp_path, capsys):
+    cli.main(["run", "ingest_subjects", small_data_dir, f"database_dir={tmp_path}"])
+    cli.main(
+        [
+            "sql",
+            str(tmp_path),
+            "SELECT 'lines: ' || ((SELECT count(*) FROM subjects) + count(*)) FROM rejected_subjects",
+        ]
+    )
+    assert f"lines: {read_table(spark, small_data_dir, 'subject_lines').count()}|" in capsys.readouterr().out
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

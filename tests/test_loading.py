@@ -205,6 +205,12 @@ def test_another_export_is_appended_but_the_same_one_is_not(spark, tmp_path):
         stored = annotation_tables.ingest_classifications(spark, export, database_dir=str(tmp_path / "database"))
         assert len(set(tuples_of(stored, "id"))) == stored.count() == n_rows
 
+    latest = write_tables(tmp_path / "wednesday", classification_lines=export_lines([line]))
+    stored = annotation_tables.ingest_classifications(
+        spark, latest, database_dir=str(tmp_path / "database"), overwrite=True
+    )
+    assert stored.count() == 1
+
 
 def test_tables_are_created_with_their_schemas_and_only_once(spark, tmp_path):
     database = Database(spark, tmp_path)
@@ -219,7 +225,7 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
     table.create_if_absent()
     with pytest.raises(FileExistsError):
         table._commit(Version(number=1, parts=["elsewhere"]))
-    assert table.version == Version(number=1)
+    assert table.version.number == 1 and table.paths() == []
 
 
 def test_a_missing_folder_or_table_is_an_error(spark, tmp_path):

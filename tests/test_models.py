@@ -9,7 +9,7 @@ import pytest
 from skyledger.functions.photometry import INFRARED_BANDS
 from skyledger.plain_sql import plain_sql
 from skyledger.plans.matching.probabilities import counterpart_probabilities
-from skyledger.plans.photometry import blackbody_fits, color_space, distributions, imputation, locus
+from skyledger.plans.photometry import blackbody_fits, color_families, color_space, distributions, imputation, locus
 from skyledger.plans.voting import prediction, subject_votes
 from skyledger.plans.voting.confusion_model import fit_confusion_model
 from skyledger.sources.database import read_table
@@ -85,7 +85,7 @@ def test_a_singular_covariance_gives_no_outliers(spark):
 
 
 def test_families_are_tight_and_settled(spark, data_dir, colors):
-    result = color_space.cluster_source_colors(spark, data_dir).toPandas().set_index("designation").loc[colors.index]
+    result = color_families.cluster_source_colors(spark, data_dir).toPandas().set_index("designation").loc[colors.index]
     means = colors.groupby(result.cluster_no).mean()
     distances = np.linalg.norm(colors.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == list(range(6))
@@ -96,12 +96,12 @@ def test_families_are_tight_and_settled(spark, data_dir, colors):
 
 @pytest.mark.parametrize("n_vectors", [1, 4, 6])
 def test_every_different_colour_gets_a_family_while_there_are_any(spark, monkeypatch, n_vectors):
-    monkeypatch.setattr(color_space, "SEED_ROWS", 50)
+    monkeypatch.setattr(color_families, "SEED_ROWS", 50)
     rows = [
         {"designation": str(n), **dict.fromkeys(MAGNITUDES, 8.0), "w4mpro": 0.1 * min(n, n_vectors - 1)}
         for n in range(1000)
     ]
-    families = color_space.color_families(color_space.source_colors(frame(spark, "survey", rows)), 6, 0).toPandas()
+    families = color_families.assign_families(color_space.source_colors(frame(spark, "survey", rows)), 6, 0).toPandas()
     assert set(families.cluster_no) == set(range(n_vectors)) and families.center_distance.max() < 1e-9
 
 

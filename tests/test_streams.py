@@ -23,11 +23,11 @@ from tests.support import arrow_table, assert_same_rows, duck_over, export_lines
 # Each job's streamed inputs, and the tables that it writes in every batch.
 STREAMS = {
     "stream_ingest_classifications": (["classification_lines"], ["document_labels"]),
-    "stream_subject_states": (["subject_lines"], ["subject_states"]),
-    "stream_report_labels": (["classifications"], ["source_labels"]),
+    "stream_subject_states": (["subject_lines"], ["subject_states_changes"]),
+    "stream_report_labels": (["classifications"], ["source_labels_changes"]),
     "stream_crossmatch_sources": (["survey"], ["arrival_matches"]),
-    "stream_hourly_activity": (["classification_lines"], ["hourly_activity", "hourly_members"]),
-    "stream_volunteer_sessions": (["classification_lines"], ["volunteer_looks", "volunteer_sessions"]),
+    "stream_hourly_activity": (["classification_lines"], ["hourly_activity_changes", "hourly_members"]),
+    "stream_volunteer_sessions": (["classification_lines"], ["volunteer_looks", "volunteer_sessions_changes"]),
     "stream_subject_retirement": (["classification_lines"], ["retirements", "retirement_votes"]),
     "stream_link_labels_to_subjects": (
         ["classification_lines", "subject_lines"], ["linked_labels_seen", "linked_subjects_seen"]
