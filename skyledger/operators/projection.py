@@ -24,7 +24,10 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2**31 - 1)
 
 
-def on_every_core(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores; a large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+def on_every_core(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores; a large one is left alone.
+
+    A stream has no size of its own, and is spread only if it is ``sized_like`` a small table.
+    """
+    scan, cores = rows if sized_like is None else sized_like, rows.sparkSession.sparkContext.defaultParallelism
+    return rows if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -18,7 +18,7 @@ def rejected_documents(subject_lines: DataFrame, classification_lines: DataFrame
     """The lines of both JSON exports that a load would reject, with the reason and the field at fault."""
 
     def rejected(parsed: DataFrame, table_name: str) -> DataFrame:
-        lines = parsed.where(exports.REJECTED)
+        lines = exports.rejected_lines(parsed)
         return lines.select(F.lit(table_name).alias("table_name"), "line_no", "line", "reason", "field")
 
     return rejected(exports.parse_subjects(subject_lines), "subject_lines").union(

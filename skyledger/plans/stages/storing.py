@@ -12,11 +12,11 @@ from skyledger.operators.ranking import number_rows
 from skyledger.plans.loading.annotation_tables import load_classifications, load_subjects
 from skyledger.plans.loading.whole_database import table_counts
 from skyledger.plans.matching.match_tables import match_catalogs
-from skyledger.plans.stages.reading import project_sources
 from skyledger.schemas import CATALOGS, MAX_LENGTHS, STORED_TABLES
 from skyledger.sources.database import Database, read_table, read_tables
 from skyledger.sources.delivery import Delivery
 from skyledger.sources.name_lists import distinct_names
+from skyledger.sources.source_files import parse_by_header, repeated_names
 from skyledger.workspace import run_together
 
 
@@ -57,12 +57,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that more than one sound line of a delivery has."""
-    return (
-        project_sources(spark, data_dir)
-        .groupBy("designation")
-        .agg(F.count("*").alias("n_lines"))
-        .where("n_lines > 1")
-    )
+    return repeated_names(parse_by_header(Delivery(spark, data_dir).lines("source_lines"))).drop("first")
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,6 @@ CLASSIFICATION_SCHEMA = """
     annotations: ARRAY<STRUCT<classified_as: VARIANT>>"""
 
 ACCEPTED = "reason IS NULL"
-REJECTED = "reason IS NOT NULL"
 # Jobs that do not fill the length-limited tables also take the lines that are merely too long for them.
 WELL_FORMED = "reason IS NULL OR reason = 'too_long'"
 
@@ -84,6 +83,11 @@ def parse_classifications(lines: DataFrame) -> DataFrame:
     return _with_verdict(flat, missing, too_long)
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of either export that a load does not accept."""
+    return parsed.where(f"NOT {ACCEPTED}")
+
+
 def subject_rows(parsed: DataFrame) -> DataFrame:
     """One row of the subjects table per accepted line."""
     return parsed.where(ACCEPTED).select(*SUBJECT_COLUMNS)

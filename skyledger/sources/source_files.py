@@ -63,13 +63,20 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(REJECTED_LINES.names)
 
 
+def repeated_names(parsed: DataFrame) -> DataFrame:
+    """The designations that several sound lines have, with ``n_lines`` and the place of the ``first``."""
+    names = parsed.where("reason IS NULL").groupBy("designation")
+    return names.agg(F.count("*").alias("n_lines"), F.min(F.struct(*LOAD_ORDER)).alias("first")).where("n_lines > 1")
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The faulty lines, and as ``repeated_name`` the sound ones that are not the first of their name."""
-    firsts = first_per_group(
-        parsed.where("reason IS NULL").select("designation", *LOAD_ORDER), ["designation"], LOAD_ORDER
-    )
-    others = parsed.select(REJECTED_LINES.names).join(firsts, list(LOAD_ORDER), "anti")
-    return others.fillna({"reason": "repeated_name"})
+    """The faulty lines, and as ``repeated_name`` the sound ones that are not the first of their name.
+
+    Repeated names are usually few, and then the raw lines are never shuffled.
+    """
+    sound = parsed.where("reason IS NULL").select("designation", *REJECTED_LINES.names)
+    repeats = lookup_join(sound, repeated_names(parsed), ["designation"]).where(F.struct(*LOAD_ORDER) > F.col("first"))
+    return faulty_lines(parsed).union(repeats.select(REJECTED_LINES.names).fillna({"reason": "repeated_name"}))
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:

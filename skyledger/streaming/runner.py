@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.projection import on_every_core
 from skyledger.operators.ranking import first_per_group
 from skyledger.schemas import TABLES
-from skyledger.sources.database import Database, Load
+from skyledger.sources.database import Database, Load, read_table
+from skyledger.sources.files import Folder
 from skyledger.workspace import temporary_table
 
 ANY_AGE = "36500d"
@@ -38,7 +40,11 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{name}[.]parquet")
+    stream = reader.parquet(f"{data_dir}/{name}[.]parquet")
+    if "line" in stream.columns and Folder(spark, data_dir).exists(f"{name}.parquet"):
+        # Parsing a line costs far more than moving it.
+        return on_every_core(stream, sized_like=read_table(spark, data_dir, name))
+    return stream
 
 
 def run_batches(
