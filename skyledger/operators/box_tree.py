@@ -2,7 +2,7 @@
 
 The members of such cells are sorted along a space-filling curve, and runs of them are summed up as bounding
 boxes, runs of those as larger boxes, and so on. Each level is a DataFrame. Probes go down the levels by joins,
-leaving behind the boxes that cannot change their answer, so a third of the sky on one spot costs a few more joins.
+leaving behind the boxes that cannot change their answer, so even a third of all rows in one clump stays tractable.
 
 Distances here are squared chords. A box's bounds use the same arithmetic as a pair's distance, so they hold exactly.
 """
@@ -94,8 +94,8 @@ class BoxTree:
         pairs = self._open(visits, self._targets).where(_not_beyond_bound(_APART, "target_id"))
         return keep_in_reach(pairs).drop("tree", "parent", "bound", *self._totals)
 
-    def totals(self, visits: DataFrame, keys: Sequence[str], radii: Sequence[float | str]) -> DataFrame:
-        """The sums over each probe's targets, by ``keys`` and ``sep_arcsec``, the least of ``radii`` that holds them.
+    def totals(self, visits: DataFrame, radii: Sequence[float | str]) -> DataFrame:
+        """The sums over each probe's targets by ``sep_arcsec``, here the least of ``radii`` that holds them.
 
         A box that no radius cuts through is taken whole, so only the rim of a cone is looked at closely.
         """
@@ -117,8 +117,8 @@ class BoxTree:
         pairs = self._open(compiled_apart(visits), self._targets).selectExpr("*", f"{_APART} AS apart")
         taken.append(with_column_once(pairs, "ring", F.expr(ring("apart"))))
 
-        radius_columns = [radius for radius in radii if isinstance(radius, str) and radius not in keys]
-        groups = [*keys, *self._per, *radius_columns, "ring"]
+        radius_columns = [radius for radius in radii if isinstance(radius, str)]
+        groups = ["probe_id", *self._per, *radius_columns, "ring"]
         sums = (
             reduce(DataFrame.union, (rows.select(*groups, *self._totals) for rows in taken))
             .where(f"ring BETWEEN 0 AND {len(limits) - 1}")
@@ -126,7 +126,7 @@ class BoxTree:
             .agg(*(F.sum(name).alias(name) for name in self._totals))
         )
         radius = f"array({', '.join(f'double({radius})' for radius in radii)})[ring]"
-        return sums.selectExpr(*keys, *self._per, *self._totals, f"{radius} AS sep_arcsec")
+        return sums.selectExpr("probe_id", *self._per, *self._totals, f"{radius} AS sep_arcsec")
 
 
 def _not_beyond_bound(distance: str, lowest_id: str) -> str:

@@ -102,18 +102,37 @@ def search_cones(
         per: Non-null target columns; each of their values is searched as if it were alone.
         nearest: So many nearest targets within the radius are always listed, and others may be.
         totals: Additive target columns, whose sum over a probe's rows is their sum over its cone. Targets may be
-            summed up in rows that have nothing else but ``probe_id``, ``on``, ``per`` and ``sep_arcsec``.
+            summed up in rows with a null ``target_id``; one that is listed as well then has null totals.
         rings: Smaller radii, ascending, within which such sums must be right too.
     """
     join = ManyToMany(*place_in_cells(probes, targets, radius, on), "cell")
-    found = [keep_in_reach(join.calm_pairs())]
+    calm = keep_in_reach(join.calm_pairs())
     if not join.crowded:
-        return found[0]
+        return calm
 
+    # Probes that ask for the very same cone are answered once, under the lowest of their ids.
     visits, members = join.crowded_sides()
-    tree = BoxTree(members, per, totals)
-    if nearest:
-        found.append(tree.nearest(visits, nearest))
+    cone = list(dict.fromkeys(["probe_at", *on, *([radius] if isinstance(radius, str) else [])]))
+    asked, tree = run_together(probes.sparkSession, [
+        lambda: checkpoint(visits.groupBy("cell", "reach", *cone).agg(F.min("probe_id").alias("probe_id"))),
+        lambda: BoxTree(checkpoint(_merge_copies(members, per, max(nearest, 1), totals)), per, totals),
+    ])
+    answers = [tree.nearest(asked, nearest)] if nearest else []
     if totals:
-        found.append(tree.totals(visits, ["probe_id", *on], [*rings, radius]))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+        sums = tree.totals(asked, [*rings, radius])
+        answers.append(sums.join(asked.select("probe_id", *cone).distinct(), "probe_id"))
+    answers = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers).drop("probe_id")
+    answered = lookup_join(visits.select(probes.columns).distinct(), answers, cone)
+    return calm.unionByName(answered, allowMissingColumns=True)
+
+
+def _merge_copies(members: DataFrame, per: Sequence[str], n_listed: int, totals: Sequence[str]) -> DataFrame:
+    """Of the targets on one position, only those that can win a tie; the first carries the totals of all."""
+    position = ["cell", *per, "target_at"]
+    listed = top_per_group(members.drop(*totals), position, ["target_id"], n_listed, "_copy").drop("_copy")
+    if not totals:
+        return listed
+    sums = members.groupBy(position).agg(
+        F.min("target_id").alias("target_id"), *(F.sum(name).alias(name) for name in totals)
+    )
+    return listed.join(sums, [*position, "target_id"], "left")
