@@ -54,12 +54,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract_locally(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and ``piece``: the components of each chunk of edges, taken alone."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
             yield _pieces(pa.Table.from_batches(chunk))
 
     ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-    return ranked.mapInArrow(contract, "node long, piece long")
+    return ranked.mapInArrow(by_chunk, "node long, piece long")
 
 
 def _pieces(edges: pa.Table) -> pa.RecordBatch:

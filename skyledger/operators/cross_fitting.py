@@ -38,6 +38,7 @@ def with_linear_score(
         "_fold", "label", array_to_vector(F.col("_values")).alias("features")
     )
     with cached(examples):
+        # One row per fold.
         folds = examples.groupBy("_fold").agg(F.count("*"), F.min("label"), F.max("label")).collect()
 
         def fit_without(fold: int) -> list[float]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +34,13 @@ def last_per_group(
     return _pick_row(F.max_by, rows, keys, order_by, aggregates)
 
 
-def _pick_row(pick, rows, keys, order_by, aggregates) -> DataFrame:
+def _pick_row(
+    pick: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
     row = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(row, F.struct(*order_by)).alias("_row"), *aggregates)
     return picked.select(*("_row.*" if name == "_row" else name for name in picked.columns))

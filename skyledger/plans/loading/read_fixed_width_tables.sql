@@ -16,5 +16,6 @@ WITH headers AS (
 SELECT file_name, line_no, column_no::INT AS column_no,
     cells[1] AS column_name, cells[2] AS column_type, cells[3] AS unit, nullif(cells[5], cells[4]) AS cell,
     CASE WHEN column_type IN ('int', 'double') AND isfinite(TRY_CAST(cell AS DOUBLE))
-        AND regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN cell::DOUBLE END AS cell_number
+        AND regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN cell::DOUBLE END
+            AS cell_number
 FROM cut

@@ -1,7 +1,8 @@
 WITH found AS (
     SELECT file_id, cat_name, count(*) AS n, arg_min(cat_id, match_rank) AS nearest FROM {{cone_pairs}} GROUP BY ALL
 ), asked AS (
-    SELECT id AS file_id, cat_name, cat_name = 'urat' AND EXISTS (SELECT 1 FROM urat WHERE urat.file_id = sed.id) AS done
+    SELECT id AS file_id, cat_name, cat_name = 'urat' AND EXISTS (SELECT 1 FROM urat WHERE urat.file_id = sed.id)
+        AS done
     FROM sed, {{catalog_names}}
 )
 SELECT file_id, cat_name,

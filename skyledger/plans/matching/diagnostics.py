@@ -27,12 +27,13 @@ ZONE_DEGREES = 30
 
 def rival_claims(sed: DataFrame, entries: DataFrame, radius_arcsec: float) -> DataFrame:
     """Each source's nearest entry per catalogue, the candidates on both sides, and whether the entry agrees."""
-    sources, stars = source_probes(sed), entry_targets(entries)
-    chosen = as_matches(count_within(sources, stars, radius_arcsec, per=["cat_name"]))
-    seen_from_entry = count_within(swap_side(stars.drop("cat_name")), swap_side(sources), radius_arcsec).selectExpr(
+    sources = source_probes(sed)
+    chosen = checkpoint(count_within(sources, entry_targets(entries), radius_arcsec, per=["cat_name"]))
+    claimed = swap_side(chosen.select("target_id", "target_at").distinct())
+    seen_from_entry = count_within(claimed, swap_side(sources), radius_arcsec).selectExpr(
         "probe_id AS cat_id", "target_id AS nearest_source", "n_within AS n_sources"
     )
-    return lookup_join(chosen, seen_from_entry, ["cat_id"]).selectExpr(
+    return lookup_join(as_matches(chosen), seen_from_entry, ["cat_id"]).selectExpr(
         "file_id",
         "cat_name",
         "cat_id",

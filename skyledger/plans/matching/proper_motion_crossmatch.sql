@@ -7,7 +7,8 @@ WITH steps AS (
 ), moved AS (
     SELECT cat_id,
         IF(moves, degrees(a + atan2(east, cos(d) - north * sin(d))), lon) AS lon,
-        IF(moves, degrees(atan2(sin(d) + north * cos(d), sqrt(pow(east, 2) + pow(cos(d) - north * sin(d), 2)))), lat) AS lat
+        IF(moves, degrees(atan2(sin(d) + north * cos(d), sqrt(pow(east, 2) + pow(cos(d) - north * sin(d), 2)))), lat)
+            AS lat
     FROM steps
 )
 SELECT source.id AS file_id, cat_name, cat_id,

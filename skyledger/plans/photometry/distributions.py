@@ -46,5 +46,5 @@ def color_color_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_magnitude_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 2000
 ) -> DataFrame:
-    """Estimate the brightness distribution in every band and latitude zone, to judge how deep a release goes."""
+    """Estimate the brightness distribution in every band and latitude zone, to see how deep a release goes."""
     return magnitude_quantiles(read_table(spark, data_dir, "survey"), percents, accuracy)

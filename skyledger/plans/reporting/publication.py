@@ -23,9 +23,8 @@ def publish_report(
     """Write the report as pages in name order; return its rows with their ``row_no``."""
     # Sorting samples its input first, which would otherwise run the report's joins twice.
     numbered = number_rows(checkpoint(report), ["designation"], "row_no")
-    write_html_pages(
-        numbered, REPORT_COLUMNS, folder or new_folder(report.sparkSession, "report"), title, rows_per_page
-    )
+    folder = folder or new_folder(report.sparkSession, "report")
+    write_html_pages(numbered, REPORT_COLUMNS, folder, title, rows_per_page)
     return numbered
 
 
@@ -39,11 +38,9 @@ def export_report_html(
 ) -> DataFrame:
     """Publish the report as pages with linked thumbnails, and return each row's place and text cells."""
     published = publish_report(composite_report(spark, data_dir), output_dir, title, rows_per_page)
-    shown = {"classification": "classification"} | {
-        heading: name for heading, name in FROM_SUBJECT.items() if name != "ddid"
-    }
+    shown = {"classification": "classification", **FROM_SUBJECT}
     cells = (text_cell(F.col(heading)).alias(f"{name}_cell") for heading, name in shown.items())
-    return published.select("designation", "row_no", *cells)
+    return published.select("designation", "row_no", *cells).drop("ddid_cell")
 
 
 def report_from_raw_files(

@@ -15,9 +15,8 @@ from skyledger.workspace import checkpoint
 
 def blends(survey: DataFrame, link_arcsec: float) -> DataFrame:
     """Each source with the lowest name and the size of the group it is chained to, which may be itself alone."""
-    members = chained_groups(as_targets(survey, "designation", "ra", "dec"), link_arcsec).selectExpr(
-        "target_id AS designation", "group"
-    )
+    points = as_targets(survey, "designation", "ra", "dec")
+    members = chained_groups(points, link_arcsec).selectExpr("target_id AS designation", "group")
     groups = members.groupBy("group").agg(F.min("designation").alias("group_name"), F.count("*").alias("group_size"))
     return lookup_join(members, groups, ["group"]).drop("group")
 
@@ -35,12 +34,8 @@ def dense_clusters(survey: DataFrame, radius_arcsec: float, min_neighbours: int)
 
     cores = chained_groups(points.where(is_core).drop("n_found"), radius_arcsec)
     accompanied = swap_side(points.where(~is_core).where("n_found > 1").drop("n_found"))
-    borders = nearest_within(accompanied, cores, radius_arcsec)
-    members = checkpoint(
-        cores.selectExpr("target_id AS designation", "'core' AS role", "group").union(
-            borders.selectExpr("probe_id", "'border'", "group")
-        )
-    )
+    borders = nearest_within(accompanied, cores, radius_arcsec).selectExpr("probe_id", "'border'", "group")
+    members = checkpoint(cores.selectExpr("target_id AS designation", "'core' AS role", "group").union(borders))
     clusters = members.groupBy("group").agg(
         F.expr("min(IF(role = 'core', designation, NULL)) AS cluster_name"), F.count("*").alias("cluster_size")
     )

@@ -75,17 +75,17 @@ def moving_together(entries: DataFrame) -> DataFrame:
     star = F.struct("cat_id", "pmra", "pmde", "e_pm").alias("star")
     stars = checkpoint(as_targets(fast, "struct(raj2000, dej2000)", "raj2000", "dej2000", star))
     sites = stars.drop("star").distinct()
-    site_pairs = pairs_within(swap_side(sites), sites, WIDEST_PAIR_ARCSEC).where("probe_id < target_id")
-    site_pairs = site_pairs.where(~is_within("sep_arcsec", CLOSEST_PAIR_ARCSEC)).select(
-        "probe_id", "target_id", "sep_arcsec"
+    site_pairs = (
+        pairs_within(swap_side(sites), sites, WIDEST_PAIR_ARCSEC)
+        .where(F.expr("probe_id < target_id") & ~is_within("sep_arcsec", CLOSEST_PAIR_ARCSEC))
+        .select("probe_id", "target_id", "sep_arcsec")
     )
 
     with_first = lookup_join(stars.selectExpr("target_id AS probe_id", "star AS a"), site_pairs, ["probe_id"])
     pairs = ManyToMany(with_first, stars.selectExpr("target_id", "star AS b"), "target_id").all_pairs()
     difference = "(a.pmra - b.pmra) * (a.pmra - b.pmra) + (a.pmde - b.pmde) * (a.pmde - b.pmde)"
-    return pairs.where(
-        f"{difference} <= {MAX_MOTION_DIFFERENCE_SIGMAS**2} * (a.e_pm * a.e_pm + b.e_pm * b.e_pm)"
-    ).selectExpr(
+    allowed = f"{MAX_MOTION_DIFFERENCE_SIGMAS**2} * (a.e_pm * a.e_pm + b.e_pm * b.e_pm)"
+    return pairs.where(f"{difference} <= {allowed}").selectExpr(
         "least(a.cat_id, b.cat_id) AS cat_id_a",
         "greatest(a.cat_id, b.cat_id) AS cat_id_b",
         "sep_arcsec",

@@ -10,7 +10,8 @@ WITH RECURSIVE votes AS (
         WHERE pass < 10
     )
 )
-SELECT ddid, classified_as, count(*) AS n_votes, sum(weight) / sum(sum(weight)) OVER (PARTITION BY ddid) AS weighted_share
+SELECT ddid, classified_as, count(*) AS n_votes, sum(weight) / sum(sum(weight)) OVER (PARTITION BY ddid)
+    AS weighted_share
 FROM weighted
 WHERE pass = 10
 GROUP BY ddid, classified_as

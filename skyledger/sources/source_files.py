@@ -103,7 +103,7 @@ def _with_binding(headers: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    """Convert and judge lines that have ``cells`` and a binding."""
+    """Convert and check lines that have ``cells`` and a binding."""
     first_measurement = len(COORDINATES) + 1
     texts = F.transform(F.expr("transform(places, place -> get(cells, place - 1))"), missing_to_null)
     converted = lines.withColumn("texts", texts).withColumns({

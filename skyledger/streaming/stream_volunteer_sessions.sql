@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM {{timed_documents}}
     WHERE user_name IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 1800 SECOND) OVER (PARTITION BY user_name ORDER BY created_at) AS session_no
+    SELECT *, count(*) FILTER (gap > INTERVAL 1800 SECOND) OVER (PARTITION BY user_name ORDER BY created_at)
+        AS session_no
     FROM gaps
 )
 SELECT user_name, min(created_at) AS session_start, max(created_at) AS session_end,
