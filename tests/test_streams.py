@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +19,8 @@ from skyledger.streaming.activity import stream_volunteer_sessions
 from skyledger.streaming.inbox import gather_exports
 from skyledger.streaming.labels import stream_ingest_classifications
 from skyledger.streaming.runner import Pace
-from tests.odd_tables import classification_line
+from skyledger.streaming.subjects import stream_subject_states
+from tests.odd_tables import classification_line, subject_line
 from tests.support import arrow_table, assert_same_rows, duck_over, export_lines, rows_of, sql_rows, tuples_of
 
 # Each job's streamed inputs, and the tables that it writes in every batch.
@@ -39,8 +42,10 @@ def land(rows, folder, name, number):
     """Put a file in a streamed table's folder; files are taken up in the order of their times."""
     path = folder / f"{name}.parquet" / f"{number}.parquet"
     path.parent.mkdir(exist_ok=True)
-    pq.write_table(rows, path)
-    os.utime(path, (10**9 + number, 10**9 + number))
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(rows, draft)
+    os.utime(draft, (10**9 + number, 10**9 + number))
+    draft.rename(path)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -129,6 +134,32 @@ def test_export_files_are_gathered_once_and_in_arrival_order(spark, tmp_path):
     assert after("classifications_a.json", ("b", "empty"), ("c", "empty")) == [*first, (5, "c", "empty")]
 
 
+def test_with_an_interval_a_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
+    def arrive(number, state):
+        land(
+            arrow_table("subject_lines", export_lines([subject_line("s", state)], number)),
+            tmp_path,
+            "subject_lines",
+            number,
+        )
+
+    arrive(0, "active")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_subject_states, spark, str(tmp_path), pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                arrive(1, "complete")
+                # The first wait may end on a look at the folder that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        assert tuples_of(running.result(), "state", "n_lines") == [("complete", 2)]
+
+
 def test_upserts_survive_replays_and_merging(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_PARTS", 3)
     table = upserts.UpsertTable(Database(spark, tmp_path), "numbers", "key BIGINT, value BIGINT", ["key"])
