@@ -8,17 +8,17 @@ subsequences that skip more than ``MAX_GAP`` weigh nothing, which makes the cost
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import combinations
 
 import numpy as np
 
 from skyledger.llm.texts import Texts
 
-DECAY = 0.6
-MAX_GAP = 2
+DECAY = 0.9
+MAX_GAP = 3
 # The kernel is the cosine to this power, so that a word resembles its own variants and little else.
-SHARPNESS = 4
+SHARPNESS = 6
 _SUBSEQUENCES_AT_ONCE = 1 << 16
 _ROWS_AT_ONCE = 512
 
@@ -52,7 +52,7 @@ class LandmarkKernel:
             rows, step = row_of[codes], _ROWS_AT_ONCE // len(weights) + 1
             products = [weights @ table.take(rows[start : start + step], axis=0) for start in range(0, len(rows), step)]
             cosines = np.vstack(products) / _norms(codes, weights)[:, None]
-            yield numbers, np.prod([cosines] * SHARPNESS, axis=0)
+            yield numbers, reduce(np.multiply, [cosines] * SHARPNESS)
 
     def matrix(self, words: Texts) -> np.ndarray:
         """The kernel of each word with each landmark."""

@@ -4,8 +4,9 @@ The kernel of two sentences is the sum of the string kernel over their pairs of
 letters are inserted or left out. It is approximated through landmarks (Williams and Seeger, 2001), the words most
 telling of toxic documents. A sentence's margin is then a sum over its words, and each distinct word is judged once.
 
-Labels come per document. Every sentence of a clean document is a clean example, and a toxic document's example is
-its worst sentence, chosen anew as the machine improves (Andrews, Tsochantaridis and Hofmann, 2002).
+Labels come per document. Every sentence of a clean document is a clean example. Those of a toxic document count as
+toxic at first if they hold a landmark, and then if the machine says so (Andrews, Tsochantaridis and Hofmann, 2002).
+Misspelt landmarks are further toxic examples, which widens each as far as the clean words around it allow.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import changes, offsets_of, owners, ranges
 from skyledger.llm.execution import Scratch
 from skyledger.llm.string_kernel import LandmarkKernel
-from skyledger.llm.texts import Texts, annotate, is_digit, is_letter
+from skyledger.llm.texts import Texts, annotate, is_letter
 from skyledger.llm.training import labelled_texts
 
 # Longer runs of letters count as several words, and longer runs of words as several sentences.
@@ -34,6 +35,8 @@ _SENTENCES_PER_DOC = 4
 # The margins of so many of a document's worst sentences make its score.
 _N_WORST = 3
 _N_RELABELLINGS = 3
+# A landmark must be this unlikely, as a negative logarithm, to favour toxic documents by chance.
+_MIN_SURPRISE = 4.0
 _TRAINING_SLICE_BYTES = 1 << 17
 _SCORING_SLICE_BYTES = 8 << 20
 
@@ -62,7 +65,7 @@ def train_toxicity_model(
     *,
     max_rows: int = 6000,
     n_landmarks: int = 192,
-    cost: float = 10.0,
+    cost: float = 16.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -83,7 +86,7 @@ def train_toxicity_model(
     shape = len(rows), _SENTENCES_PER_DOC, len(kernel.landmarks)
     sentences = Texts.of(rows["sentences"]).data.view(np.float32).reshape(shape)
     is_toxic = rows["label"].to_numpy() == 1
-    weights, bias = _fit_machine(sentences, is_toxic, kernel, cost)
+    weights, bias = _fit_machine(sentences[is_toxic], sentences[~is_toxic], kernel, cost)
     worst = -np.sort(-(sentences @ weights + bias), axis=1)[:, :_N_WORST]
     return ToxicityModel(kernel, weights, bias, _calibrate(worst, is_toxic, rows["weight"].to_numpy()))
 
@@ -91,9 +94,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
     """Add ``toxicity_score``, from 0 to 1, by the worst of all sentences of each text, without a shuffle.
 
-    Case, punctuation inside words and spaces between single letters are ignored. A null or blank text scores 0. A
-    model that saw only one label gives every other text about that label, and one that saw none about 0. Repeated rows
-    get equal scores, an empty table stays empty, and an input column of that name is replaced.
+    Case, digits and punctuation inside words, and spaces between single letters are ignored. A text that is null or
+    has no letter scores 0. A model that saw only one label gives every other text about that label, and one that saw
+    none about 0. Repeated rows get equal scores, an empty table stays empty, and a column of that name is replaced.
     """
 
     def scores(texts: Texts) -> list[np.ndarray]:
@@ -112,9 +115,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 def _split(texts: Texts) -> _Sentences:
-    """Sentences end at a line break, or at a full stop, ``!`` or ``?`` before white space."""
+    """Sentences end at a line break, or at a full stop, ``!`` or ``?`` before white space. Stutters count once."""
     texts = Texts.of(pc.utf8_lower(texts.to_arrow().view(pa.large_string())))
-    tokens, is_kept = texts.words(), is_letter(texts.data) | is_digit(texts.data)
+    tokens, is_kept = texts.words(), is_letter(texts.data)
     rows, lengths = owners(np.diff(tokens.offsets)), np.add.reduceat(is_kept, tokens.starts, dtype=np.int32)
 
     opens = np.append(changes(rows), True)
@@ -126,6 +129,8 @@ def _split(texts: Texts) -> _Sentences:
     token_of, letters = owners(n_words), texts.data[is_kept]
     word_starts = offsets_of(lengths)[token_of] + _WORD_BYTES * ranges(0, n_words)
     vocabulary, words = Texts(letters, np.append(word_starts, len(letters))).distinct()
+    is_fresh = changes(words, rows[token_of])
+    words, token_of = words[is_fresh], token_of[is_fresh]
     starts = np.flatnonzero(changes(np.cumsum(opens)[token_of]))
     n_parts = -(-np.diff(starts, append=len(words)) // _SENTENCE_WORDS)
     starts = np.repeat(starts, n_parts) + _SENTENCE_WORDS * ranges(0, n_parts)
@@ -139,7 +144,7 @@ def _best_per_row(values: np.ndarray, rows: np.ndarray, n_best: int) -> tuple[np
 
 
 def _telling_words(sample: DataFrame, n_words: int) -> Texts:
-    """The words that the most toxic documents hold beyond chance, by Poisson deviance."""
+    """The words that the most toxic documents hold beyond chance, by a Poisson likelihood ratio."""
 
     def distinct_words(texts: Texts) -> list[pa.Array]:
         sentences, n_distinct = _split(texts), len(texts.data) + 1
@@ -152,8 +157,8 @@ def _telling_words(sample: DataFrame, n_words: int) -> Texts:
     toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
     held = annotate(sample, "text", "words array<binary>", distinct_words).selectExpr("label", "explode(words) AS word")
     counts = held.groupBy("word").agg(F.sum("label").alias("seen"), (F.count("*") * toxic_share).alias("expected"))
-    deviance = F.expr("seen * ln(seen / expected) - seen + expected")
-    telling = counts.where("seen > expected").orderBy(deviance.desc(), "word").limit(n_words)
+    surprise = F.expr("IF(seen > expected, seen * ln(seen / expected) - seen + expected, 0)")
+    telling = counts.where(surprise >= _MIN_SURPRISE).orderBy(surprise.desc(), "word").limit(n_words)
     return Texts.of(telling.toArrow()["word"])
 
 
@@ -173,20 +178,28 @@ def _nearest_sentences(texts: Texts, kernel: LandmarkKernel) -> list[list[bytes]
     return [[own.tobytes() for own in features]]
 
 
+def _misspellings(words: Texts) -> Texts:
+    """Each word with each of its inner bytes doubled, and left out."""
+    splits = [(word[:at], word[at:]) for word in words.to_arrow().to_pylist() for at in range(1, len(word) - 1)]
+    variants = [head + middle + tail[1:] for head, tail in splits for middle in (tail[:1] * 2, b"")]
+    return Texts.of(pa.array(variants, pa.binary()))
+
+
 def _fit_machine(
-    sentences: np.ndarray, is_toxic: np.ndarray, kernel: LandmarkKernel, cost: float
+    of_toxic: np.ndarray, of_clean: np.ndarray, kernel: LandmarkKernel, cost: float
 ) -> tuple[np.ndarray, float]:
     """The weight of each landmark, and the bias. Whitening by the landmarks' own kernel gives the Nyström features."""
     spread, axes = np.linalg.eigh(kernel.matrix(kernel.landmarks))
     whitening = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
-    suspects, clean = sentences[is_toxic], np.concatenate([*(sentences[~is_toxic] @ whitening).swapaxes(0, 1)])
-    signs = np.repeat([1.0, -1.0], [len(suspects), len(clean)])
+    suspects, clean = (np.concatenate(sentences.swapaxes(0, 1)) for sentences in (of_toxic, of_clean))
+    misspelt = kernel.matrix(_misspellings(kernel.landmarks))
 
-    weights, bias = np.ones(len(spread)), 0.0
+    is_guilty = suspects.max(axis=1, initial=0) > 0.99
     for _ in range(_N_RELABELLINGS):
-        worst = suspects[np.arange(len(suspects)), (suspects @ weights).argmax(axis=1)]
-        plane = _separate(np.vstack([worst @ whitening, clean]), signs, cost)
+        examples = np.vstack([clean, suspects[is_guilty], misspelt])
+        plane = _separate(examples @ whitening, np.where(np.arange(len(examples)) < len(clean), -1.0, 1.0), cost)
         weights, bias = whitening @ plane[:-1], float(plane[-1])
+        is_guilty = suspects @ weights + bias > 0
     return weights.astype(np.float32), bias
 
 

@@ -17,6 +17,7 @@ from tests.llm.support import assert_passes_columns_through, by_id, documents, p
 
 # Insults, and their disguises further down, are made up for the tests.
 INSULTS = ["idiot", "stupid", "worthless", "pathetic"]
+WORDS = st.text("abé", min_size=1, max_size=12)
 
 
 def labels_of(spark, name, values):
@@ -55,7 +56,7 @@ def test_held_out_accuracy_without_their_labels(spark, large_data_dir, tmp_path,
 
 
 @settings(deadline=None, max_examples=30)
-@given(st.lists(st.text("abé", max_size=12), max_size=6), st.lists(st.text("abé", min_size=1, max_size=12), max_size=3))
+@given(st.lists(WORDS | st.just(""), max_size=6), st.lists(WORDS, max_size=3))
 def test_the_kernel_against_listing_subsequences(words, landmarks):
     def unit_vector(word):
         letters, weights = f" {word} ".encode(), Counter()
@@ -73,7 +74,8 @@ def test_the_kernel_against_listing_subsequences(words, landmarks):
 
 
 def test_disguised_insults_are_caught(spark, toxicity_model):
-    disguises = ["idiot", "IDIOT!!", "i.d.i.o.t", "s t u p i d", "stu*pid", "stuupid", "idi0ot", "worthhless", "pathetc"]
+    disguises = ["idiot", "IDIOT!!", "i.d.i.o.t", "s t u p i d", "stu*pid"]
+    disguises += ["stuupid", "idi0ot", "worthhless", "pathetc"]
     innocent = ["idiom", "studio", "worth", "path", "riot"]
     docs = documents(spark, enumerate(f"{prose(2000, 6)} {word} {prose(2001, 6)}." for word in disguises + innocent))
     scores = by_id(score_toxicity(docs, toxicity_model), "toxicity_score")
