@@ -76,9 +76,9 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str], count_nulls: bool) -> li
 
 
 def may_broadcast(rows: DataFrame, n_bytes: float) -> bool:
-    """Whether rows of this size may be broadcast; none may in a session that has turned automatic broadcasts off."""
-    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return n_bytes <= BROADCAST_BYTES and not is_off
+    """Whether rows of this size may be broadcast; the session's own threshold counts where it is the lower one."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return n_bytes <= min(BROADCAST_BYTES, threshold)
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
