@@ -1,61 +1,93 @@
 """Which keys and value types the JSON exports really hold, to notice drift and fields that no load reads.
 
 Documents come in few shapes. So values are blanked out first and equal shapes are counted together, and only
-the distinct shapes are walked, to any depth, in Python.
+the distinct shapes are walked, a batch at a time and to any depth, in Python.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.projection import on_every_core
 from skyledger.sources.delivery import Delivery
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-# In turn: a key, which is kept; a string, whose quotes are kept; an integer, whose first digit is kept.
-_VALUES = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")|(?<=[\s:,\[])(-?[1-9])\d++'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_TOKENS = re.compile(
+    rf'(?P<key>"{_CHARACTERS}")[ \t\n\r]*+:|(?P<string>"{_CHARACTERS}")|(?P<number>{_NUMBER})|(?P<boolean>true|false)'
+    r"|(?P<null>null)|(?P<object>\{)|(?P<array>\[)|(?P<close>[]}])|(?P<comma>,)|(?P<error>[^ \t\n\r])"
+)
+_VALUES = {"string", "number", "boolean", "null", "object", "array"}
+_PATHS = pa.schema({"row": pa.int64(), "path": pa.string(), "json_type": pa.string(), "n_in_line": pa.int64()})
 
 
 def document_shape(line: Column | str) -> Column:
-    """A line with its string values emptied and its integers shortened. Invalid JSON stays invalid."""
-    return F.regexp_replace(line, _VALUES, "$1$2$3$4")
+    """A line with its string values emptied and every number zero. Invalid JSON stays invalid."""
+    emptied = F.regexp_replace(line, rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")', "$1$2$3")
+    return F.regexp_replace(emptied, rf'\G((?:[^"0-9-]++|"{_CHARACTERS}")*+){_NUMBER}', "$1 0 ")
 
 
 def paths_in(line: str) -> list[tuple[str, str, int]]:
     """The path, JSON type and count of the values in a line; none unless it is one standard JSON object."""
-    try:
-        document = json.loads(line, parse_constant=_refuse, parse_int=float)
-    except ValueError:
-        return []
-    seen = Counter()
-    waiting = list(document.items()) if isinstance(document, dict) else []
+    seen, waiting = Counter(), list(_skeleton(line).items())
     while waiting:
-        path, value = waiting.pop()
-        seen[path, _JSON_TYPES[type(value)]] += 1
-        if isinstance(value, dict):
-            waiting.extend((f"{path}.{key}", member) for key, member in value.items())
-        elif isinstance(value, list):
-            waiting.extend((f"{path}[]", element) for element in value)
+        path, (kind, inside) = waiting.pop()
+        seen[path, kind] += 1
+        if kind == "object":
+            waiting.extend((f"{path}.{key}", member) for key, member in inside.items())
+        else:
+            waiting.extend((f"{path}[]", element) for element in inside.values())
     # An escape can spell half a surrogate pair, which no UTF-8 string can hold.
     return [(path.encode(errors="replace").decode(), kind, count) for (path, kind), count in seen.items()]
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
+def _skeleton(line: str) -> dict:
+    """The members of an object, each as its type and its own members or elements. Nothing here recurses."""
+    root = {}
+    open_values, key, allowed = [("root", root)], "root", {"object"}
+    for token in _TOKENS.finditer(line):
+        kind, (outer, members) = token.lastgroup, open_values[-1]
+        if kind not in allowed or kind == "close" and (token[0] == "}") != (outer == "object"):
+            return {}
+        if kind in _VALUES:
+            members[len(members) if outer == "array" else key] = value = (kind, {})
+        if kind == "key":
+            key, allowed = json.loads(token["key"]), _VALUES
+        elif kind == "comma":
+            allowed = {"key"} if outer == "object" else _VALUES
+        elif kind in ("object", "array"):
+            open_values.append(value)
+            allowed = {"close"} | ({"key"} if kind == "object" else _VALUES)
+        else:
+            if kind == "close":
+                open_values.pop()
+            allowed = {"comma", "close"} if len(open_values) > 1 else set()
+    return {} if allowed else root["root"][1]
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shapes in batches:
+        found = [(row, *path) for row, shape in enumerate(shapes["shape"].to_pylist()) for path in paths_in(shape)]
+        if found:
+            paths = pa.record_batch(list(zip(*found)), _PATHS)
+            totals, paths = shapes.drop_columns("shape").take(paths["row"]), paths.drop_columns("row")
+            yield pa.record_batch([*totals.columns, *paths.columns], [*totals.schema.names, *paths.schema.names])
 
 
 def count_paths(lines: DataFrame) -> DataFrame:
     """Per ``table_name``, path and JSON type: the values, the lines that have one, and the first such line."""
-    paths_of = F.udf(paths_in, "ARRAY<STRUCT<path: STRING, json_type: STRING, n_in_line: BIGINT>>", useArrow=True)
     shapes = lines.groupBy("table_name", document_shape("line").alias("shape")).agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
-    return shapes.select("*", F.inline(paths_of("shape"))).groupBy("table_name", "path", "json_type").agg(
+    schema = "table_name string, n_lines long, first_line_no long, path string, json_type string, n_in_line long"
+    return shapes.mapInArrow(_walk, schema).groupBy("table_name", "path", "json_type").agg(
         F.expr("sum(n_in_line * n_lines) AS n_values"),
         F.sum("n_lines").alias("n_lines"),
         F.min("first_line_no").alias("first_line_no"),

@@ -42,7 +42,7 @@ def parse_subjects(lines: DataFrame) -> DataFrame:
     flat = documents.withColumns({
         "ddid": string_or_null(F.col("doc._id.`$oid`")),
         "wise_id": F.col("doc.metadata.wise_id"),
-        "state": value_text(F.col("doc.state"), line, F.lit("$.state")),
+        "state": value_text(F.col("doc.state"), line, "state"),
         "im_2massj": F.col("doc.location.2massj"),
         "im_2massk": F.col("doc.location.2massk"),
         "updated_at": utc_time(F.col("doc.updated_at")),
@@ -61,7 +61,7 @@ def parse_classifications(lines: DataFrame) -> DataFrame:
 
     def label(annotation: Column, index: Column) -> Column:
         value = annotation["classified_as"]
-        text = value_text(value, line, F.format_string("$.annotations[%d].classified_as", index))
+        text = value_text(value, line, "annotations", index, "classified_as")
         return F.when(value.isNotNull(), F.struct((index + 1).alias("annotation_no"), text.alias("classified_as")))
 
     documents = with_document(on_every_core(lines), CLASSIFICATION_SCHEMA)

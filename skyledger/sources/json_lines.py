@@ -1,6 +1,6 @@
-"""Strict parsing of one JSON document per line.
+"""Strict parsing of one JSON document per line. Of a key that an object repeats, the last value counts.
 
-A schema declares a member as VARIANT where its JSON type matters, or where an absent key (SQL null) must
+A schema declares a member as VARIANT where it matters whether it is a string, or where an absent key (SQL null) must
 be told from a null value (variant null).
 """
 
@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from skyledger.operators.projection import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 
 
 def with_document(lines: DataFrame, members: str) -> DataFrame:
@@ -20,20 +22,53 @@ def with_document(lines: DataFrame, members: str) -> DataFrame:
     Spark's parsers ignore whatever follows the first value, so the line is put in an array before an end
     mark, its own hash, and counts only if the mark is read as the second element. A member of the wrong
     type reads as null. ``from_json`` cannot tell that from a syntax error, so the few lines it complains
-    about are parsed again without a schema.
+    about are checked again without any member, and then taken apart one level at a time.
     """
     mark = F.xxhash64("line")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"end mark":'), mark.cast("string"), F.lit("}]"))
-    elements = f"ARRAY<STRUCT<{members}, `end mark`: BIGINT>>"
-    first_try = F.from_json(
-        F.concat(F.lit('{"pair":'), wrapped, F.lit("}")), f"pair {elements}, misfit STRING", _STRICT
-    )
-    second_try = F.try_parse_json(wrapped).try_cast(elements)
-    paired = lines.withColumn("_parsed", first_try).withColumn(
-        "_pair", F.when(F.isnull("_parsed.misfit"), F.col("_parsed.pair")).otherwise(second_try)
+
+    def parsed(*declared: str) -> Column:
+        wrapped = F.concat(F.lit('{"pair":['), "line", F.lit(',{"end mark":'), mark.cast("string"), F.lit("}]}"))
+        return F.from_json(wrapped, f"pair ARRAY<STRUCT<{', '.join(declared)}>>, misfit STRING", _STRICT)
+
+    def is_whole(attempt: Column) -> Column:
+        is_object, ends = F.get(attempt["pair"], 0).isNotNull(), F.get(attempt["pair"], 1)["end mark"]
+        return attempt["misfit"].isNull() & is_object & (ends == mark.cast("string"))
+
+    end_mark = "`end mark`: STRING"
+    tagged = rf"""regexp_replace(substr(line, instr(line, '{{')), r'"{_REST_OF_STRING}', '"=$1')"""
+    by_level = F.expr(_from_tagged(tagged, StructType.fromDDL(f"{members}, {end_mark}")))
+    document = F.when(is_whole(F.col("_parsed")), F.get("_parsed.pair", 0)).when(
+        F.exists(F.array(parsed(end_mark)), is_whole), by_level
     )
-    document = F.when(F.expr("get(_pair, 1).`end mark`") == mark, F.get("_pair", 0))
-    return with_column_once(paired, "doc", document).drop("_parsed", "_pair")
+    return with_column_once(lines.withColumn("_parsed", parsed(members, end_mark)), "doc", document).drop("_parsed")
+
+
+def _from_tagged(text: str, kind: DataType) -> str:
+    """SQL that reads a value of valid JSON in which ``=`` was put before every string and key.
+
+    Read as STRING, a member never misfits: a string comes decoded and anything else as JSON. The tag tells which.
+    """
+    if isinstance(kind, StructType):
+        declared = ", ".join(f"`={name}` STRING" for name in kind.names)
+        read = ", ".join(
+            f"'{field.name}', IF(array_contains(json_object_keys(raw), '={field.name}'),"
+            f" {_from_tagged(f'member.`={field.name}`', field.dataType)}, NULL)"
+            for field in kind
+        )
+        members = _let("member", f"from_json(raw, '{declared}')", f"named_struct({read})")
+        value = f"IF(startswith(raw, '{{'), {members}, NULL)"
+    elif isinstance(kind, ArrayType):
+        elements = f"transform(from_json(raw, 'ARRAY<STRING>'), element -> {_from_tagged('element', kind.elementType)})"
+        value = f"IF(startswith(raw, '['), {elements}, NULL)"
+    elif isinstance(kind, VariantType):
+        value = "IF(startswith(raw, '='), CAST(substr(raw, 2) AS VARIANT), parse_json(nvl2(raw, '0', 'null')))"
+    else:
+        value = rf"""IF(startswith(raw, '='), substr(raw, 2), regexp_replace(raw, r'"={_REST_OF_STRING}', '"$1'))"""
+    return _let("raw", text, value)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def string_or_null(value: Column) -> Column:
@@ -41,10 +76,15 @@ def string_or_null(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def value_text(value: Column, line: Column, path: Column) -> Column:
+def value_text(value: Column, line: Column, *path: str | Column) -> Column:
     """A variant as text: strings decoded, null for null, and compact JSON for the rest.
 
-    The rest is cut from ``path`` of the line, because a variant sorts keys and drops trailing zeros.
+    The rest is cut from the line along a ``path`` of keys and array indices, because a variant sorts keys.
     """
-    as_written = F.coalesce(F.call_function("get_json_object", line, path), F.to_json(value))
-    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.coalesce(string_or_null(value), as_written))
+    written = line
+    for step in path:
+        if isinstance(step, str):
+            written = F.from_json(written, f"`{step}` STRING")[step]
+        else:
+            written = F.get(F.from_json(written, "ARRAY<STRING>"), step)
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.coalesce(string_or_null(value), written))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import html, numbers, sky, text
 from skyledger.plans.quality.json_census import document_shape, paths_in
+from skyledger.sources import exports
 from skyledger.sources.json_lines import with_document
 
 few_examples = hypothesis.settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -140,7 +141,7 @@ def test_the_galactic_centre_is_where_it_should_be(spark):
 
 
 _VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.text('a1 :,"\\é'),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text('a1 :,"\\é'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('ab 12"', max_size=3), inner, max_size=3),
     max_leaves=6,
 )
@@ -148,22 +149,56 @@ _VALUES = st.recursive(
 
 @st.composite
 def damaged_documents(draw):
-    """Made-up JSON lines, most of them with one character dropped, changed or added."""
-    line = json.dumps({"a": draw(_VALUES), "other": draw(_VALUES)})
+    """Made-up JSON lines, many with a repeated key, and most with one character dropped, changed or added."""
+    members = draw(st.lists(st.tuples(st.sampled_from(["a", "other"]), _VALUES), min_size=2, max_size=3))
+    line = f"{{{', '.join(f'{json.dumps(key)}: {json.dumps(value)}' for key, value in members)}}}"
     place = draw(st.integers(0, len(line)))
-    return line[:place] + draw(st.sampled_from(["", *'"\\{}[],:0 \t'])) + line[place + draw(st.integers(0, 1)) :]
+    return line[:place] + draw(st.sampled_from(["", *'"\\{}[],:0.e- \t'])) + line[place + draw(st.integers(0, 1)) :]
+
+
+def loaded(line):
+    try:
+        return json.loads(line)
+    except ValueError:
+        return None
 
 
 @few_examples
 @given(st.lists(damaged_documents(), min_size=40, max_size=60))
 def test_json_is_judged_as_the_standard_parser_judges_it(spark, lines):
     parsed = with_document(spark.createDataFrame(pa.table({"line": lines})), "a: ARRAY<STRUCT<b: VARIANT>>")
-    assert [row[0] for row in parsed.selectExpr("doc IS NOT NULL").collect()] == [
-        bool(paths_in(line)) for line in lines
-    ]
+    is_object = [isinstance(loaded(line), dict) for line in lines]
+    assert [row[0] for row in parsed.selectExpr("doc IS NOT NULL").collect()] == is_object
+    assert [bool(paths_in(line)) for line in lines] == is_object
     assert list(map(paths_in, applied(spark, document_shape, lines))) == list(map(paths_in, lines))
 
 
 def test_the_census_takes_a_repeated_key_at_its_last_value():
     assert sorted(paths_in('{"a": 1, "a": [null, null]}')) == [("a", "array", 1), ("a[]", "null", 2)]
     assert paths_in('{"a": NaN}') == []
+
+
+def test_the_census_walks_any_depth_and_gives_all_numbers_one_shape(spark):
+    assert paths_in('{"a":' + "[" * 20_000) == []
+    assert len(paths_in('{"a":' + "[" * 5000 + "]" * 5000 + "}")) == 5000
+    lines = [f'{{"size 1,":{number},"b":[{number}]}}' for number in ("0", "-12", "3.25", "1.5e-7", "2E+30")]
+    assert len(set(applied(spark, document_shape, lines))) == 1
+
+
+def test_a_repeated_key_counts_at_its_last_value_whatever_else_is_odd(spark):
+    # Made-up export lines.
+    start = '{"x":1,"x":2,"subject_ids":[{"$oid":"a"},5],"annotations":'
+    lines = {
+        start + '[{"classified_as":"good"},{"other":1},{"classified_as":null}]}': (["good", None], None),
+        start + '7,"annotations":[{"classified_as":"=\\"","classified_as":["=", {"k":1}]}]}': (['["=",{"k":1}]'], None),
+        '{"subject_ids":[{"$oid":"a"}],"annotations":[{"classified_as":"good","classified_as":7}]}': (["7"], None),
+        start + '"no"}': (None, "bad_shape"),
+        start + '"[]"}': (None, "bad_shape"),
+        start + '[{"classified_as":"good"}]': (None, "not_json"),
+    }
+    parsed = exports.parse_classifications(spark.createDataFrame(pa.table({"line": list(lines)})))
+    assert {row[0]: row[1:] for row in parsed.select("line", "labels.classified_as", "reason").collect()} == lines
+
+    line = ' {"_id":{"$oid":"s"},"state":{"k":1,"k":2},"metadata":{"wise_id":1,"wise_id":"\\u004a"},"location":{}}'
+    subjects = exports.subject_rows(exports.parse_subjects(spark.createDataFrame(pa.table({"line": [line]}))))
+    assert subjects.collect() == [("s", "J", '{"k":1,"k":2}', None, None)]
