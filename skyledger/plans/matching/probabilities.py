@@ -11,6 +11,7 @@ catalogue and without labels, by expectation-maximisation.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -27,7 +28,10 @@ from skyledger.plans.matching.counterparts import entry_targets, source_probes
 from skyledger.sources.database import read_tables
 from skyledger.workspace import checkpoint
 
-# The band by which each catalogue's entries are compared with a source's W1 magnitude.
+log = logging.getLogger(__name__)
+
+# The band by which each catalogue's entries are compared with a source's W1 magnitude. An entry of any other
+# catalogue goes by the first of these that it has.
 MAIN_MAGNITUDES = {"hip": "hpmag", "urat": "vmag", "ais": "nuv", "hip_main": "vtmag", "iphas": "r"}
 # Local density is measured between the search radius and this many times it.
 DENSITY_RADII = 12
@@ -46,10 +50,10 @@ class MatchModel:
     colors: np.ndarray
 
     @classmethod
-    def starting_guess(cls) -> MatchModel:
+    def starting_guess(cls, n_catalogs: int) -> MatchModel:
         """Even odds, any colour, and offsets that favour the inner rings."""
         rings = np.exp(-np.linspace(0, 4, N_RINGS))
-        each = np.ones((len(MAIN_MAGNITUDES), 1))
+        each = np.ones((n_catalogs, 1))
         return cls(each * np.full(N_BINS, 0.5), each * rings / rings.sum(), each * np.full(N_BINS, 1 / N_BINS))
 
     def odds(self, candidate: str) -> str:
@@ -67,12 +71,16 @@ def counterpart_probabilities(
     """One row per source and entry within the radius, with its ``probability`` and that of no entry being right."""
     sources = source_probes(sed, usable_or_null("w1mpro").alias("w1"))
     sources = sources.withColumn("source_bin", F.nvl(_bin("w1"), F.lit(N_BINS - 1)))
-    catalog_no = F.array_position(F.lit(list(MAIN_MAGNITUDES)), F.col("cat_name")).cast("int") - 1
-    magnitude = F.get(F.array(*map(usable_or_null, MAIN_MAGNITUDES.values())), catalog_no)
-    stars = entry_targets(entries, catalog_no.alias("catalog"), magnitude.alias("magnitude")).where("catalog >= 0")
-    candidates = checkpoint(_candidates(sources, stars, radius_arcsec))
-
-    model = _learn(candidates, _histogram(sources.selectExpr("0 AS catalog", "source_bin AS bin"))[0], max_passes)
+    present = {row.cat_name for row in entries.select("cat_name").distinct().collect()}
+    catalogs = [*MAIN_MAGNITUDES, *sorted(present - set(MAIN_MAGNITUDES))]
+    catalog_no = F.array_position(F.lit(catalogs), F.col("cat_name")).cast("int") - 1
+    bands = list(map(usable_or_null, MAIN_MAGNITUDES.values()))
+    magnitude = F.get(F.array(*bands, F.coalesce(*bands)), F.least(catalog_no, F.lit(len(bands))))
+    stars = entry_targets(entries, catalog_no.alias("catalog"), magnitude.alias("magnitude"))
+    candidates = checkpoint(_candidates(sources, stars, len(catalogs), radius_arcsec))
+
+    sources_per_bin = _histogram(sources.selectExpr("0 AS catalog", "source_bin AS bin"), 1)
+    model = _learn(candidates, sources_per_bin, len(catalogs), max_passes)
     weighed = candidates.withColumn("odds", F.expr(model.odds("traits")))
     rivals = weighed.groupBy("probe_id", "catalog").agg((F.sum("odds") + 1).alias("total"))
     return lookup_join(weighed, rivals, ["probe_id", "catalog"]).selectExpr(
@@ -95,7 +103,7 @@ def _background(sources: DataFrame, stars: DataFrame, inner: float, outer: float
     return around.where(~is_within("sep_arcsec", inner)).groupBy("probe_id", "catalog").agg(F.sum("n").alias("n"))
 
 
-def _candidates(sources: DataFrame, stars: DataFrame, radius_arcsec: float) -> DataFrame:
+def _candidates(sources: DataFrame, stars: DataFrame, n_catalogs: int, radius_arcsec: float) -> DataFrame:
     """All pairs in the radius, with their ``traits``: ring, colour bin, and how many such come ``by_chance``."""
     outer = DENSITY_RADII * radius_arcsec
     pairs, background = pairs_within(sources, stars, radius_arcsec), _background(sources, stars, radius_arcsec, outer)
@@ -106,7 +114,7 @@ def _candidates(sources: DataFrame, stars: DataFrame, radius_arcsec: float) -> D
         "color_bin": _bin(f"magnitude - w1 - {BLUEST_COLOR}"),
     })
 
-    magnitudes = _shares(_histogram(stars.select("catalog", _bin("magnitude").alias("bin")).dropna()))
+    magnitudes = _shares(_histogram(stars.select("catalog", _bin("magnitude").alias("bin")).dropna(), n_catalogs))
     ring_area = f"{math.pi * radius_arcsec**2} * (pow((ring + 1) / {N_RINGS}, 4) - pow(ring / {N_RINGS}, 4))"
     by_chance = f"density * {ring_area} * nvl2(color_bin, {_cell_of(magnitudes, 'entry_bin')}, 1)"
     return pairs.selectExpr(
@@ -115,7 +123,7 @@ def _candidates(sources: DataFrame, stars: DataFrame, radius_arcsec: float) -> D
     )
 
 
-def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, max_passes: int) -> MatchModel:
+def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, n_catalogs: int, max_passes: int) -> MatchModel:
     """Refine the model until the expected number of counterparts settles.
 
     A source's candidates are packed into one row, alike ones counted together, which bounds its size. A pass then
@@ -125,7 +133,7 @@ def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, max_passes: int)
     fields = checkpoint(
         alike.groupBy("probe_id", "catalog", "source_bin").agg(F.expr("collect_list(struct(traits, count)) AS kinds"))
     )
-    model, previous = MatchModel.starting_guess(), 0.0
+    model, previous = MatchModel.starting_guess(n_catalogs), 0.0
     for _ in range(max_passes):
         weighed = fields.selectExpr("*", f"transform(kinds, kind -> kind.count * {model.odds('kind.traits')}) AS odds")
         weighed = weighed.selectExpr(
@@ -135,7 +143,7 @@ def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, max_passes: int)
             "inline(arrays_zip(kinds, odds))",
         )
         bins = "posexplode(array(source_bin, kinds.traits.ring, kinds.traits.color_bin)) AS (histogram, bin)"
-        expected = np.zeros((3, len(MAIN_MAGNITUDES), N_BINS))
+        expected = np.zeros((3, n_catalogs, N_BINS))
         binned = weighed.selectExpr("catalog", "odds / total AS probability", bins).dropna()
         for *place, value in binned.groupBy("histogram", "catalog", "bin").sum("probability").collect():
             expected[tuple(place)] = value
@@ -145,6 +153,8 @@ def _learn(candidates: DataFrame, sources_per_bin: np.ndarray, max_passes: int)
         if abs(by_source.sum() - previous) <= 0.002 * previous:
             break
         previous = by_source.sum()
+    else:
+        log.warning("the model of counterparts has not converged in %d passes", max_passes)
     return model
 
 
@@ -152,9 +162,9 @@ def _bin(magnitude: str) -> Column:
     return F.expr(f"int({clamped(magnitude, 0, N_BINS - 1)})")
 
 
-def _histogram(rows: DataFrame) -> np.ndarray:
+def _histogram(rows: DataFrame, n_catalogs: int) -> np.ndarray:
     """Row counts by ``catalog`` and ``bin``."""
-    counts = np.zeros((len(MAIN_MAGNITUDES), N_BINS))
+    counts = np.zeros((n_catalogs, N_BINS))
     for catalog, index, count in rows.groupBy("catalog", "bin").count().collect():
         counts[catalog, index] = count
     return counts

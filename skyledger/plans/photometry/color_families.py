@@ -14,8 +14,6 @@ from skyledger.plans.photometry.color_space import COLORS, source_colors
 from skyledger.sources.database import read_table
 from skyledger.workspace import cached
 
-# The first, many steps are taken on about this many rows, and only the last ones on all.
-SEED_ROWS = 200_000
 # The clusters have settled when a step would move at most this share of the rows.
 SETTLED_SHARE = 0.01
 
@@ -30,15 +28,14 @@ def assign_families(colors: DataFrame, k: int, seed: int) -> DataFrame:
     n_rows = colors.count()
     if not n_rows:
         return colors.selectExpr("designation", "0 AS cluster_no", "0D AS center_distance")
-    centres, means = _settle(colors, _seed_centres(colors, n_rows, k, seed), k, SETTLED_SHARE * n_rows)
+    centres, means = _settle(colors, _fit_centres(colors, k, seed), k, SETTLED_SHARE * n_rows)
     distance = f"sqrt({_squared_distances(means)}[cluster_no]) AS center_distance"
     return colors.withColumn("cluster_no", F.expr(_nearest(centres))).selectExpr("designation", "cluster_no", distance)
 
 
-def _seed_centres(colors: DataFrame, n_rows: int, k: int, seed: int) -> Centres:
-    vectors = colors.select(array_to_vector(F.array(*COLORS)).alias("features"))
-    with cached(vectors.sample(min(1.0, SEED_ROWS / n_rows), seed)) as sample:
-        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(sample).clusterCenters()
+def _fit_centres(colors: DataFrame, k: int, seed: int) -> Centres:
+    with cached(colors.select(array_to_vector(F.array(*COLORS)).alias("features"))) as vectors:
+        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors).clusterCenters()
 
 
 def _settle(colors: DataFrame, centres: Centres, k: int, max_moves: float) -> tuple[Centres, Centres]:

@@ -3,128 +3,105 @@
 Each subject has one true label, and each volunteer a chance of giving any label for each true one. The fit
 alternates between the two: what the votes imply about a subject, and what the subjects imply about a volunteer.
 A volunteer starts from the habits of the whole crowd and departs from them as their own votes add up.
+
+Any label that a subject received may be its true one. Beliefs and counts are sparse rows keyed by label, so there is
+no limit on how many labels there are or how rare they may be.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+import logging
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.formulas import number, pick
 from skyledger.operators.skew import lookup_join
 from skyledger.plans.voting.tallies import latest_votes
 from skyledger.sources.delivery import Delivery
-from skyledger.workspace import checkpoint_measuring, stage
+from skyledger.workspace import checkpoint, stage, stage_measuring
+
+log = logging.getLogger(__name__)
 
-# The possible true labels are the most used ones, as far as they have this share of the leader's votes. All
-# others, such as slips of spelling, are modelled as one further way to be wrong.
-MAX_TRUE_LABELS = 16
-MIN_SHARE_OF_LEADER = 0.02
 # The crowd's habits count as this many votes of each volunteer, for every true label.
 PRIOR_VOTES = 5.0
 
+_HABIT = ["true_label", "given_label"]
+
 
 class ConfusionModel(NamedTuple):
     """A fitted model.
 
     Attributes:
         subjects: ``ddid``, its most probable ``true_label``, the ``confidence`` in that, and ``n_votes``.
-        volunteers: ``user_name``, ``true_label``, ``given_label`` (null for all rare ones), the ``probability`` of
-            giving it, and the volunteer's ``n_votes``.
+        volunteers: ``user_name``, a ``true_label`` that some subject of theirs may have, a ``given_label`` that anyone
+            gave such a subject, the ``probability`` of giving it, and the volunteer's ``n_votes``.
+        has_converged: Whether the fit settled within the passes allowed.
     """
 
     subjects: DataFrame
     volunteers: DataFrame
+    has_converged: bool
 
 
-def fit_confusion_model(votes: DataFrame, max_passes: int = 20, tolerance: float = 0.005) -> ConfusionModel:
-    """Fit until no chance in the crowd's table of mistakes changes by more than ``tolerance``."""
-    votes = stage(votes)
-    leaders = votes.groupBy("classified_as").count().orderBy(F.desc("count"), "classified_as").head(MAX_TRUE_LABELS)
-    labels = [label for label, n_votes in leaders if n_votes >= MIN_SHARE_OF_LEADER * leaders[0][1]] or [""]
-    classes = range(len(labels))
-    # Labels are numbered from 1, which leaves 0 for the rare ones.
-    votes = votes.select(
-        "ddid", "user_name", F.array_position(F.lit(labels), F.col("classified_as")).cast("int").alias("given")
+def fit_confusion_model(votes: DataFrame, max_passes: int = 20, tolerance: float = 0.001) -> ConfusionModel:
+    """Fit until the log-likelihood per vote changes by less than ``tolerance``; warn if ``max_passes`` are too few."""
+    if max_passes < 1:
+        raise ValueError("the fit needs a pass at least")
+    votes = stage(votes.selectExpr("ddid", "user_name", "classified_as AS given_label"))
+    beliefs = votes.groupBy("ddid", F.expr("given_label AS true_label")).count().selectExpr(
+        "ddid", "true_label", "count / sum(count) OVER (PARTITION BY ddid) AS belief"
     )
-
-    beliefs = votes.groupBy("ddid").agg(*(F.expr(f"avg(int(given = {k + 1})) AS p{k}") for k in classes))
-    crowd = np.zeros((len(labels) + 1, len(labels)))
+    fit = float("-inf")
     for _ in range(max_passes):
-        counts, totals = _expected_counts(votes, beliefs, classes)
-        previous, crowd = crowd, totals / totals.sum(axis=0)
-        chances = _chances(counts, crowd)
-        beliefs = _beliefs(votes, chances, totals.sum(axis=0) / totals.sum())
-        if np.abs(crowd - previous).max() < tolerance:
+        cases = lookup_join(votes, beliefs.select("ddid", "true_label", "belief"), ["ddid"])
+        counts = checkpoint(cases.groupBy("user_name", *_HABIT).agg(F.sum("belief").alias("n")))
+        crowd = _crowd_habits(counts)
+        chances = _chances(lookup_join(counts, crowd, _HABIT))
+        beliefs, measured = stage_measuring(
+            _beliefs(cases, chances), fit=F.expr("nvl(sum(belief * log_likelihood) / sum(belief * n_votes), 0)")
+        )
+        has_converged, fit = abs(measured["fit"] - fit) < tolerance, measured["fit"]
+        if has_converged:
             break
+    else:
+        log.warning("the volunteers' model has not converged in %d passes", max_passes)
 
-    names, by_class = F.lit(labels), F.array(*(f"p{k}" for k in classes))
-    subjects = beliefs.select(
-        "ddid", F.array_max(by_class).alias("confidence"), "n_votes", by_class.alias("all")
-    ).select(
-        "ddid",
-        F.get(names, F.expr("int(array_position(all, confidence)) - 1")).alias("true_label"),
-        "confidence",
-        "n_votes",
+    subjects = beliefs.groupBy("ddid").agg(
+        F.expr("min_by(true_label, struct(-belief, true_label)) AS true_label"),
+        F.max("belief").alias("confidence"),
+        F.max("n_votes").alias("n_votes"),
     )
-    volunteers = _chances(_with_unused_labels(counts, classes), crowd).select("*", F.posexplode(by_class)).select(
-        "user_name",
-        F.get(names, "pos").alias("true_label"),
-        F.get(names, F.col("given") - 1).alias("given_label"),
-        F.col("col").alias("probability"),
-        "n_votes",
-    )
-    return ConfusionModel(subjects, volunteers)
+    possible = lookup_join(counts.select("user_name", "true_label").distinct(), crowd, ["true_label"])
+    volunteers = _chances(possible.join(counts, ["user_name", *_HABIT], "left").fillna({"n": 0})).drop("prior")
+    n_votes = votes.groupBy("user_name").agg(F.count("*").alias("n_votes"))
+    return ConfusionModel(subjects, volunteers.join(n_votes, "user_name"), has_converged)
 
 
-def _expected_counts(votes: DataFrame, beliefs: DataFrame, classes: Sequence[int]) -> tuple[DataFrame, np.ndarray]:
-    """How often each volunteer gave each label when each one was true; and the same, smoothed, for the crowd."""
-    counts = lookup_join(votes, beliefs, ["ddid"]).groupBy("user_name", "given").agg(
-        F.count("*").alias("n"), *(F.expr(f"sum(p{k}) AS n{k}") for k in classes)
-    )
-    cells = (f"sum(IF(given = {given}, n{k}, 0))" for given in range(len(classes) + 1) for k in classes)
-    counts, measured = checkpoint_measuring(counts, totals=F.expr(f"to_json(array({', '.join(cells)}))"))
-    totals = np.nan_to_num(np.array(json.loads(measured["totals"]), dtype=float))
-    return counts, totals.reshape(-1, len(classes)) + 0.5
-
-
-def _with_unused_labels(counts: DataFrame, classes: Sequence[int]) -> DataFrame:
-    """Counts with a row of zeros for every label that a volunteer never gave."""
-    every = (
-        counts.select("user_name")
-        .distinct()
-        .selectExpr("user_name", f"explode(sequence(0, {len(classes)})) AS given")
+def _crowd_habits(counts: DataFrame) -> DataFrame:
+    """Per true and given label, the crowd's ``habit`` of giving it; and a ``prior`` in proportion to the true one."""
+    totals = counts.groupBy(_HABIT).agg((F.sum("n") + 0.5).alias("total"))
+    return totals.selectExpr(*_HABIT, "total", "sum(total) OVER (PARTITION BY true_label) AS prior").selectExpr(
+        *_HABIT, "total / prior AS habit", "prior"
     )
-    return every.join(counts, ["user_name", "given"], "left").fillna(0)
 
 
-def _chances(counts: DataFrame, crowd: np.ndarray) -> DataFrame:
-    """Per volunteer and given label, the chance of giving it under each true label."""
-    chances = (
-        f"(n{k} + {pick(PRIOR_VOTES * habits, 'given')})"
-        f" / (sum(n{k}) OVER (PARTITION BY user_name) + {PRIOR_VOTES}) AS p{k}"
-        for k, habits in enumerate(crowd.T)
-    )
-    return counts.selectExpr("user_name", "given", "sum(n) OVER (PARTITION BY user_name) AS n_votes", *chances)
+def _chances(counts: DataFrame) -> DataFrame:
+    """Per volunteer, true and given label, the ``probability`` of giving it."""
+    seen = "sum(n) OVER (PARTITION BY user_name, true_label)"
+    probability = f"(n + {PRIOR_VOTES} * habit) / ({seen} + {PRIOR_VOTES}) AS probability"
+    return counts.selectExpr("user_name", *_HABIT, probability, "prior")
 
 
-def _beliefs(votes: DataFrame, chances: DataFrame, prior: np.ndarray) -> DataFrame:
-    """Per subject, the probability of each true label given its votes."""
-    scores = [f"score{k}" for k in range(len(prior))]
-    evidence = lookup_join(votes, chances.drop("n_votes"), ["user_name", "given"]).groupBy("ddid").agg(
-        F.count("*").alias("n_votes"),
-        *(F.expr(f"sum(ln(p{k})) + ln({number(share)}) AS score{k}") for k, share in enumerate(prior)),
+def _beliefs(cases: DataFrame, chances: DataFrame) -> DataFrame:
+    """Per subject and label it received, the ``belief`` that this is the true one, and the votes' log-likelihood."""
+    scores = lookup_join(cases, chances, ["user_name", *_HABIT]).groupBy("ddid", "true_label").agg(
+        F.count("*").alias("n_votes"), F.expr("sum(ln(probability)) + ln(max(prior)) AS score")
     )
-    odds = [f"exp({score} - best)" for score in scores]
     return (
-        evidence.withColumn("best", F.array_max(F.array(*scores)))
-        .withColumn("total", F.expr(" + ".join(odds)))
-        .selectExpr("ddid", "n_votes", *(f"{own} / total AS p{k}" for k, own in enumerate(odds)))
+        scores.selectExpr("*", "max(score) OVER (PARTITION BY ddid) AS best")
+        .selectExpr("*", "best + ln(sum(exp(score - best)) OVER (PARTITION BY ddid)) AS log_likelihood")
+        .selectExpr("ddid", "true_label", "n_votes", "exp(score - log_likelihood) AS belief", "log_likelihood")
     )
 
 

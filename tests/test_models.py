@@ -95,8 +95,7 @@ def test_families_are_tight_and_settled(spark, data_dir, colors):
 
 
 @pytest.mark.parametrize("n_vectors", [1, 4, 6])
-def test_every_different_colour_gets_a_family_while_there_are_any(spark, monkeypatch, n_vectors):
-    monkeypatch.setattr(color_families, "SEED_ROWS", 50)
+def test_every_different_colour_gets_a_family_while_there_are_any(spark, n_vectors):
     rows = [
         {"designation": str(n), **dict.fromkeys(MAGNITUDES, 8.0), "w4mpro": 0.1 * min(n, n_vectors - 1)}
         for n in range(1000)
@@ -243,6 +242,25 @@ def test_match_probabilities_are_calibrated_and_beat_the_nearest_entry(spark):
     assert totals.to_numpy() == pytest.approx(1)
 
 
+def test_an_unknown_catalogue_gets_match_probabilities_too(spark):
+    entries = [{"cat_id": n, "cat_name": name, "raj2000": 1.0, "dej2000": 0.0} for n, name in enumerate(["hip", "own"])]
+    sed = frame(spark, "sed", [{"id": 1, "ra": 1, "dec": 0}])
+    found = counterpart_probabilities(sed, frame(spark, "catalog_entries", entries), 5.0)
+    assert tuples_of(found.where("probability > 0.9"), "cat_name") == [("hip",), ("own",)]
+
+
+def test_the_confusion_model_keeps_rare_and_many_labels(spark, caplog):
+    # Made-up votes: 700 good subjects, 10 rare ones and 20 further classes, on which one volunteer in ten errs.
+    truth = "CASE WHEN id < 700 THEN 'good' WHEN id < 710 THEN 'rare' ELSE string(id % 20) END AS truth"
+    subjects = spark.range(1010).selectExpr("string(id) AS ddid", truth)
+    votes = subjects.selectExpr("*", "explode(sequence(0, 9)) AS user").selectExpr(
+        "ddid", "string(user) AS user_name", "IF(ddid >= 710 AND ddid % 10 = user, 'good', truth) AS classified_as"
+    )
+    model = fit_confusion_model(votes)
+    assert model.has_converged and tuples_of(model.subjects, "ddid", "true_label") == tuples_of(subjects)
+    assert not fit_confusion_model(votes, max_passes=1).has_converged and "not converged" in caplog.text
+
+
 def test_the_confusion_model_finds_planted_habits_and_beats_the_majority(spark):
     # Made-up volunteers: three careful ones, four who guess, and one who calls every blend good.
     random, labels = np.random.default_rng(3), ["empty", "good", "multiple"]
