@@ -68,7 +68,8 @@ class BoxTree:
         """Pair each visit to a cell with the cell's top boxes, and each visit to a box with what the box holds."""
         if level is self._levels[0]:
             # With a probe's visits in one task, the levels that are small enough to broadcast need no shuffle.
-            return visits.repartition(shuffle_partitions(visits), "probe_id").join(level.side, "cell")
+            spread = visits.repartition(shuffle_partitions(visits), "probe_id") if level.is_small else visits
+            return level.join(spread, ["cell"])
         return visits.join(level.side.drop("cell", *self._per), ["tree", "parent"])
 
     def nearest(self, visits: DataFrame, k: int) -> DataFrame:

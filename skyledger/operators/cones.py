@@ -7,24 +7,24 @@ equi-join on the cell. Cells so crowded that this join would be quadratic go thr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.formulas import number
+from skyledger.functions.sky import ARCSEC_PER_RADIAN
 from skyledger.operators.box_tree import BoxTree
 from skyledger.operators.many_to_many import ManyToMany
-from skyledger.operators.projection import on_every_core
 from skyledger.operators.ranking import first_per_group, top_per_group
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
-from skyledger.workspace import checkpoint, run_together
+from skyledger.workspace import checkpoint, run_together, stage, stage_measuring
 
 NEAREST_FIRST = ("sep_arcsec", "target_id")
-# From a cube that holds the whole sphere down to half an arcminute, most finely around a degree.
-_NESTED_CUBE_SIDES = [2.01 / 2**halvings for halvings in (0, 2, 4, 5, 6, 7, 8, 9, 10, 12, 14)]
+# A search for the nearest targets at any distance widens by this factor for the probes that still lack some.
+_WIDENING = 8
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()) -> DataFrame:
@@ -51,36 +51,20 @@ def count_within(
 def k_nearest(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """Each probe's ``k`` nearest targets, however far away, with their ``rank``.
 
-    No grid suits an unlimited radius, so the whole sky is searched as one crowded cell.
+    The first cones are so small that few would hold ``k`` targets if those were spread evenly.
     """
-    visits, tree = run_together(probes.sparkSession, [
-        lambda: checkpoint(_with_sure_reach(probes, targets, k).selectExpr("*", "0L AS cell")),
-        lambda: BoxTree(targets.selectExpr("*", "0L AS cell"), per=[], totals=[]),
-    ])
-    return top_per_group(tree.nearest(visits, k), ["probe_id"], NEAREST_FIRST, k)
-
-
-def _with_sure_reach(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Add a ``reach`` within which a probe is sure to have ``k`` targets, which spares the search most boxes.
-
-    Of the nested cubes around a probe, each that holds ``k`` targets gives one: the squared chord to the far
-    corner of their bounding box.
-    """
-    sides = ", ".join(map(number, _NESTED_CUBE_SIDES))
-
-    def in_cubes(rows: DataFrame, at: str) -> DataFrame:
-        cube = ", ".join(f"floor(({at}.{axis} + 1) / side)" for axis in "xyz")
-        return rows.selectExpr("*", f"explode(array({sides})) AS side").selectExpr(
-            "*", f"xxhash64(side, {cube}) AS cube"
-        )
-
-    corners = (F.expr(f"{end}(target_at.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz")
-    boxes = in_cubes(targets, "target_at").groupBy("cube").agg(F.count("*").alias("n"), *corners).where(f"n >= {k}")
-    farthest = (
-        " + ".join(f"pow(greatest(probe_at.{axis} - min_{axis}, max_{axis} - probe_at.{axis}), 2)" for axis in "xyz")
-    )
-    around = lookup_join(in_cubes(on_every_core(probes), "probe_at"), boxes, ["cube"], "left")
-    return around.groupBy(*probes.columns).agg(F.expr(f"nvl(min({farthest}), double('inf')) AS reach"))
+    n_targets = targets.count()
+    k, radius = min(k, n_targets), ARCSEC_PER_RADIAN * math.sqrt(k / max(n_targets, 1))
+    answers, n_waiting = [], 1
+    while n_waiting:
+        found = top_per_group(search_cones(probes, targets, radius, nearest=k), ["probe_id"], NEAREST_FIRST, k)
+        found = found.withColumn("_n_found", F.expr("count(*) OVER (PARTITION BY probe_id)"))
+        answers.append(stage(found.where(f"_n_found = {k}").drop("_n_found")))
+        if not k:
+            break
+        probes, measured = stage_measuring(probes.join(answers[-1], "probe_id", "anti"), n_waiting=F.count("*"))
+        n_waiting, radius = measured["n_waiting"], radius * _WIDENING
+    return reduce(DataFrame.unionByName, answers)
 
 
 def search_cones(

@@ -1,35 +1,43 @@
 """Pairing probes with targets one to one, closest pairs first.
 
 Going through all candidate pairs in order is sequential. But two points that are each other's first choice are
-paired whatever else happens, so every pass takes all such pairs at once and goes on among the rest.
+paired whatever else happens, so such pairs can be taken in any order and in many places at once.
 
-Normally the candidates are listed once and the passes work on that list. A crowd would make the list too long, and
-many points on one position would yield one pair per pass. Both are thinned out by passes of another kind, which
-ask only for the nearest partner of each *site*, all free points of one side on one position.
+On an ordinary sky the candidates are listed, and one pass over the list settles nearly all. The points that remain,
+or all in a crowded sky, are dealt into tiles with a margin. A task follows first choices within its tile without
+listing any pairs, and whatever depends on points beyond the margin waits for the next pass, with other tiles.
+
+A tile may hold too many points for a task. Its *sites*, all free points of one side on one position, then first
+pair off with each other across the cluster, and the task gets the points whose nearest partners are closest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.formulas import number
+from skyledger.functions.sky import ARCSEC_PER_RADIAN
 from skyledger.operators.cones import NEAREST_FIRST, search_cones
 from skyledger.operators.many_to_many import ManyToMany
 from skyledger.operators.ranking import WINDOW_ROWS, number_within, top_per_group
 from skyledger.operators.skew import largest_group, lookup_join
-from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
+from skyledger.operators.sky_grid import keep_in_reach, place_in_cells, squared_chord_of
 from skyledger.workspace import checkpoint, checkpoint_measuring, stage, stage_measuring
 
-# The last contested pairs would take many passes. Once no more than this are left, one task goes through them.
-LAST_PAIRS = 100_000
-# A pass over the list has stalled if it leaves more than this share of it.
-STALLED_SHARE = 0.8
+# About the most points that one task pairs at a time.
+TILE_POINTS = 50_000
+# A tile's side, in radii. Its margin is two radii wide.
+TILE_RADII = 32
 
 _PAIR = ["class", "probe_id", "target_id", "sep_arcsec"]
+_POINT = ["class", "is_probe", "id"]
 _ENDS = ["class", "stack(2, true, probe_id, false, target_id) AS (is_probe, id)"]
 _SITE = ["class", "is_probe", "at"]
 
@@ -46,82 +54,139 @@ def closest_first_pairs(probes: DataFrame, targets: DataFrame, radius: float, pe
 
 
 def _passes(probes: DataFrame, targets: DataFrame, radius: float) -> Iterator[DataFrame]:
-    """The pairs that each pass accepts. At first a probe is free in every class; later it has a row for each."""
-    on = []
-    while True:
-        candidates = _list_candidates(probes, targets, radius, on)
-        if candidates is not None:
-            accepted, candidates = _work_off(candidates)
-            yield from accepted
-            if candidates is None:
-                return
-            probes = candidates.select("class", "probe_id").distinct().join(probes, ["probe_id", *on])
-            targets = targets.join(candidates.select("target_id").distinct(), "target_id")
-        elif not on:
-            probes = search_cones(probes, targets, radius, per=["class"]).select("class", *probes.columns).distinct()
-
-        free = probes.selectExpr("class", "true AS is_probe", "probe_at AS at", "probe_id AS id")
-        free = stage(free.union(targets.selectExpr("class", "false", "target_at", "target_id")))
-        pairs, free = _pair_sites(free, radius)
-        yield pairs
-        probes = free.where("is_probe").selectExpr("class", "at AS probe_at", "id AS probe_id")
-        targets = free.where("NOT is_probe").selectExpr("class", "at AS target_at", "id AS target_id")
-        on = ["class"]
-
-
-def _list_candidates(probes: DataFrame, targets: DataFrame, radius: float, on: list[str]) -> DataFrame | None:
+    """The pairs that each pass accepts."""
+    candidates = _list_candidates(probes, targets, radius)
+    if candidates is None:
+        probes = search_cones(probes, targets, radius, per=["class"]).select("class", *probes.columns).distinct()
+    else:
+        accepted, contested = _mutual_first_choices(candidates)
+        yield accepted
+        probes = contested.select("class", "probe_id").distinct().join(probes, "probe_id")
+        targets = targets.join(contested, ["class", "target_id"], "semi")
+
+    free = probes.selectExpr("class", "true AS is_probe", "probe_at AS at", "probe_id AS id")
+    free = free.union(targets.selectExpr("class", "false", "target_at", "target_id"))
+    for pass_no in count():
+        free, measured = stage_measuring(free.select(*_POINT, "at"), n_free=F.count("*"))
+        if not measured["n_free"]:
+            return
+        tiles = _in_tiles(free, radius, pass_no)
+        if largest_group(tiles, ["class", "tile"]) > TILE_POINTS:
+            accepted, free = _pair_sites(free, radius)
+            yield accepted
+            tiles = _closest_of_each(_in_tiles(free, radius, pass_no))
+        schema = free.selectExpr("class", "id AS probe_id", "id AS target_id", "0D AS sep_arcsec").schema.toNullable()
+        settled = stage(tiles.groupBy("class", "tile").applyInArrow(_pair_tile, schema))
+        yield settled.dropna()
+        free = free.join(settled.selectExpr(*_ENDS), _POINT, "anti")
+
+
+def _list_candidates(probes: DataFrame, targets: DataFrame, radius: float) -> DataFrame | None:
     """All pairs in reach; None if there is a crowd, or a point with too many of them for one task."""
-    join = ManyToMany(*place_in_cells(probes, targets, radius, on), "cell")
+    join = ManyToMany(*place_in_cells(probes, targets, radius), "cell")
     if join.crowded:
         return None
     candidates = checkpoint(keep_in_reach(join.calm_pairs()).select(_PAIR))
-    ends = candidates.selectExpr(*_ENDS)
-    return candidates if largest_group(ends, ends.columns) <= WINDOW_ROWS else None
+    return candidates if largest_group(candidates.selectExpr(*_ENDS), _POINT) <= WINDOW_ROWS else None
 
 
-def _work_off(candidates: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
-    """The pairs accepted in passes over a complete list; and, if those stall, the pairs whose ends are still free."""
+def _mutual_first_choices(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of a complete list, the pairs that are the first choice of both ends, and those whose ends both stay free."""
     of_probe, of_target = Window.partitionBy("class", "probe_id"), Window.partitionBy("class", "target_id")
-    accepted, n_before = [], float("inf")
-    while True:
-        judged, counts = stage_measuring(
-            candidates.withColumn("probe_rank", F.row_number().over(of_probe.orderBy("sep_arcsec", "target_id")))
-            .withColumn("target_rank", F.row_number().over(of_target.orderBy("sep_arcsec", "probe_id")))
-            .selectExpr(*_PAIR, "probe_rank = 1 AND target_rank = 1 AS is_accepted")
-            .withColumn("target_taken", F.max("is_accepted").over(of_target))
-            .where("is_accepted OR NOT target_taken")
-            .withColumn("probe_taken", F.max("is_accepted").over(of_probe))
-            .where("is_accepted OR NOT probe_taken"),
-            n_open=F.expr("count_if(NOT is_accepted)"),
-        )
-        accepted.append(judged.where("is_accepted").select(_PAIR))
-        candidates = judged.where("NOT is_accepted").select(_PAIR)
-        if counts["n_open"] <= LAST_PAIRS:
-            in_order = candidates.repartition(1).sortWithinPartitions("sep_arcsec", "probe_id", "target_id")
-            return [*accepted, in_order.mapInArrow(_accept_in_order, candidates.schema)], None
-        if counts["n_open"] > STALLED_SHARE * n_before:
-            return accepted, candidates
-        n_before = counts["n_open"]
-
-
-def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    taken = set()
-    for batch in batches:
-        is_accepted = []
-        for kind, probe, target in zip(*(batch[name].to_pylist() for name in ("class", "probe_id", "target_id"))):
-            ends = {(kind, "probe", probe), (kind, "target", target)}
-            is_accepted.append(taken.isdisjoint(ends))
-            if is_accepted[-1]:
-                taken |= ends
-        yield batch.filter(pa.array(is_accepted, pa.bool_()))
+    judged = stage(
+        candidates.withColumn("probe_rank", F.row_number().over(of_probe.orderBy("sep_arcsec", "target_id")))
+        .withColumn("target_rank", F.row_number().over(of_target.orderBy("sep_arcsec", "probe_id")))
+        .selectExpr(*_PAIR, "probe_rank = 1 AND target_rank = 1 AS is_accepted")
+        .withColumn("target_taken", F.max("is_accepted").over(of_target))
+        .where("is_accepted OR NOT target_taken")
+        .withColumn("probe_taken", F.max("is_accepted").over(of_probe))
+        .where("is_accepted OR NOT probe_taken")
+    )
+    return judged.where("is_accepted").select(_PAIR), judged.where("NOT is_accepted").select(_PAIR)
+
+
+def _in_tiles(free: DataFrame, radius: float, pass_no: int) -> DataFrame:
+    """Each point in every ``tile`` whose margin holds it. It ``is_sure`` there if all its partners are there too."""
+    arc = (radius + 1e-6) / ARCSEC_PER_RADIAN
+    places = {axis: f"(at.{axis} / {number(TILE_RADII * arc)} + {number(0.382 * (pass_no + 1))})" for axis in "xyz"}
+    tiles, margin = free, number(1 / TILE_RADII)
+    for axis, place in places.items():
+        span = f"sequence(floor({place} - 2 * {margin}), floor({place} + 2 * {margin}))"
+        tiles = tiles.selectExpr("*", f"explode({span}) AS {axis}")
+    off_centre = ", ".join(f"abs({place} - {axis} - 0.5)" for axis, place in places.items())
+    return tiles.selectExpr(
+        *free.columns,
+        "struct(x, y, z) AS tile",
+        " AND ".join(f"floor({place}) = {axis}" for axis, place in places.items()) + " AS is_home",
+        f"greatest({off_centre}) <= 0.5 + {margin} AS is_sure",
+        f"{squared_chord_of(radius)} AS reach",
+        "true AS is_complete",
+    )
+
+
+def _closest_of_each(tiles: DataFrame) -> DataFrame:
+    """Narrow the reach in the tiles that are too full, until few enough of their points have a partner within it."""
+    halves = F.percentile_approx("nearest", [2.0**-halvings for halvings in range(40)]).alias("halves")
+    limits = tiles.groupBy("class", "tile").agg(F.count("*").alias("n"), halves).where(f"n > {TILE_POINTS}")
+    limits = limits.selectExpr("class", "tile", f"halves[ceil(log2(n / {TILE_POINTS}))] AS limit")
+    narrowed = f"nvl2(limit, {squared_chord_of('greatest(limit - 1e-6, 0)')}, reach)"
+    return (
+        lookup_join(tiles, limits, ["class", "tile"], "left")
+        .where("limit IS NULL OR nearest < limit")
+        .withColumns({"reach": F.expr(narrowed), "is_complete": F.isnull("limit")})
+    )
+
+
+def _pair_tile(points: pa.Table) -> pa.Table:
+    """The pairs that are certain within a tile, and with one id null, the points that are certain to stay single.
+
+    From any point, first choices lead to a pair that choose each other. If one of them may have a better choice
+    beyond the margin, the fate of every point on the way is left open, as is that of any that later chooses them.
+    """
+    points = points.sort_by([("is_probe", "descending"), ("id", "ascending")])
+    is_probe, is_home, is_sure = (points[name].to_numpy() for name in ("is_probe", "is_home", "is_sure"))
+    at, n_probes = np.array([axis.to_numpy() for axis in points["at"].flatten()]), int(is_probe.sum())
+    reach, is_complete = points["reach"][0].as_py(), points["is_complete"][0].as_py()
+
+    settled = []
+    for start in np.flatnonzero(is_home).tolist():
+        chain = [start] if is_sure[start] else []
+        while chain:
+            point = chain[-1]
+            first, others = (n_probes, at[:, n_probes:]) if is_probe[point] else (0, at[:, :n_probes])
+            apart = sum((axis - own) ** 2 for axis, own in zip(others, at[:, point]))
+            nearest = apart.min(initial=np.inf)
+            if nearest > min(reach, 4):
+                ends = [chain.pop()]
+                if is_complete and is_home[point]:
+                    settled.append((point, None, None) if is_probe[point] else (None, point, None))
+            elif not is_sure[choice := first + int(apart.argmin())]:
+                is_sure[chain] = False
+                break
+            elif choice in chain[-2:]:
+                ends = sorted([chain.pop(), chain.pop()])
+                if is_home[ends[0]]:
+                    settled.append((*ends, np.arcsin(np.sqrt(nearest) / 2) * 2 * ARCSEC_PER_RADIAN))
+            else:
+                chain.append(choice)
+                continue
+            at[:, ends], is_sure[ends] = np.inf, False
+
+    probes, targets, separations = zip(*settled) if settled else ((), (), ())
+    return pa.table({
+        "class": pa.repeat(points["class"][0], len(settled)),
+        "probe_id": points["id"].take(pa.array(probes, pa.int64())),
+        "target_id": points["id"].take(pa.array(targets, pa.int64())),
+        "sep_arcsec": pa.array(separations, pa.float64()),
+    })
 
 
 def _pair_sites(free: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
-    """One pass among the free points: the pairs it accepts, and the points that still have a partner in reach."""
+    """One pass among the free points: the pairs it accepts, and the other points that had a ``nearest`` partner."""
     choices = checkpoint(_first_choices(free, radius))
     pairs = _mutual_pairs(choices, free)
-    hopeful, taken = lookup_join(free, choices.select(_SITE), _SITE, "semi"), pairs.selectExpr(*_ENDS)
-    return pairs, checkpoint(hopeful.join(taken, taken.columns, "anti"))
+    hopeful = lookup_join(free, choices.selectExpr(*_SITE, "sep_arcsec AS nearest"), _SITE)
+    return pairs, checkpoint(hopeful.join(pairs.selectExpr(*_ENDS), _POINT, "anti"))
 
 
 def _first_choices(free: DataFrame, radius: float) -> DataFrame:

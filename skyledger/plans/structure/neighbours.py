@@ -18,6 +18,8 @@ from skyledger.workspace import checkpoint
 # The telescope's beam at 22 micrometres, and the surroundings that a picture of a source shows, in arcseconds.
 BEAM_ARCSEC = 12
 SURROUNDINGS_ARCSEC = 30
+# Within a class of brightness, fluxes differ by a factor of a hundred at most.
+MAGNITUDES_PER_CLASS = 5
 
 # Stars closer than the first separation are one star entered twice; beyond the second, pairs are mostly chance.
 CLOSEST_PAIR_ARCSEC, WIDEST_PAIR_ARCSEC = 2.0, 60.0
@@ -29,37 +31,45 @@ def crowding(sed: DataFrame, survey: DataFrame) -> DataFrame:
     """Per source: its neighbours in the beam and the surroundings, the nearest, and their W4 flux relative to its own.
 
     A source's own row in the release is no neighbour. In a crowded field the search may count that row in a box
-    of many, without naming it; it is then taken off the totals afterwards.
+    of many, without naming it; it is then taken off afterwards. Fluxes are summed apart for each class of
+    brightness, so that row only ever meets its like and cannot drown out fainter ones.
     """
     flux = relative_flux(usable_or_null("w4mpro"))
+    brightness = F.nvl(F.floor(usable_or_null("w4mpro") / MAGNITUDES_PER_CLASS), F.lit(0)).alias("class")
+    others = as_targets(survey, "designation", "ra", "dec", F.expr("1L AS n"), flux.alias("flux"), brightness)
+    own_rows = others.selectExpr("target_id AS designation", "target_at", "flux AS own_flux", "class AS own_class")
     sources = as_probes(sed, "id", "ra", "dec", "designation", flux.alias("source_flux"))
-    others = as_targets(survey, "designation", "ra", "dec", F.expr("1L AS n"), flux.alias("flux"))
-    found = search_cones(sources, others, SURROUNDINGS_ARCSEC, nearest=2, totals=["n", "flux"], rings=[BEAM_ARCSEC])
-    found = found.withColumns({
+    own_arcsec = F.when(F.isnotnull("target_at"), sky.separation_arcsec("probe_at", "target_at"))
+    sources = checkpoint(
+        sources.join(own_rows, "designation", "left").withColumn("own_arcsec", own_arcsec).drop("target_at")
+    )
+
+    centres = sources.select("probe_id", "probe_at", "designation", "own_class")
+    found = search_cones(
+        centres, others, SURROUNDINGS_ARCSEC, per=["class"], nearest=2, totals=["n", "flux"], rings=[BEAM_ARCSEC]
+    ).withColumns({
         "is_own": F.expr("(target_id = designation) IS TRUE"),
         "in_beam": is_within("sep_arcsec", BEAM_ARCSEC),
     })
     totals = found.groupBy("probe_id").agg(
         F.expr("sum(n) FILTER (WHERE NOT is_own) AS n_around"),
         F.expr("sum(n) FILTER (WHERE NOT is_own AND in_beam) AS n_in_beam"),
-        F.expr("sum(flux) FILTER (WHERE NOT is_own AND in_beam) AS flux_in_beam"),
+        F.expr("sum(flux) FILTER (WHERE NOT is_own AND in_beam AND class = own_class) AS like_flux"),
+        F.expr("sum(flux) FILTER (WHERE in_beam AND class IS DISTINCT FROM own_class) AS unlike_flux"),
         F.expr("min(struct(sep_arcsec, target_id)) FILTER (WHERE target_id != designation) AS nearest"),
         F.expr("NOT bool_or(is_own AND n IS NOT NULL) AS own_unseen"),
     )
-
-    with_own = sources.join(others.withColumnRenamed("target_id", "designation"), "designation", "left")
-    with_own = with_own.withColumn("own_arcsec", sky.separation_arcsec("probe_at", "target_at"))
-    unseen = F.expr("own_unseen AND target_at IS NOT NULL")
-    return with_own.join(totals, "probe_id", "left").withColumns({
-        "hidden_around": unseen & is_within("own_arcsec", SURROUNDINGS_ARCSEC),
-        "hidden_in_beam": unseen & is_within("own_arcsec", BEAM_ARCSEC),
+    like_flux = "greatest(nvl(like_flux, 0) - IF(hidden_in_beam, nvl(own_flux, 0), 0), 0)"
+    return sources.join(totals, "probe_id", "left").withColumns({
+        "hidden_around": F.col("own_unseen") & is_within("own_arcsec", SURROUNDINGS_ARCSEC),
+        "hidden_in_beam": F.col("own_unseen") & is_within("own_arcsec", BEAM_ARCSEC),
     }).selectExpr(
         "probe_id AS id",
         f"nvl(n_in_beam, 0) - IF(hidden_in_beam, 1, 0) AS n_within_{BEAM_ARCSEC}",
         f"nvl(n_around, 0) - IF(hidden_around, 1, 0) AS n_within_{SURROUNDINGS_ARCSEC}",
         "nearest.target_id AS nearest_designation",
         "nearest.sep_arcsec AS nearest_arcsec",
-        "greatest(nvl(flux_in_beam, 0) - IF(hidden_in_beam, nvl(flux, 0), 0), 0) / source_flux AS w4_contamination",
+        f"({like_flux} + nvl(unlike_flux, 0)) / source_flux AS w4_contamination",
     )
 
 

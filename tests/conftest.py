@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators import many_to_many, ranking
 from skyledger.session import build_session
 from skyledger.sources.database import Table
+from tests.support import take_large_paths, watch_saved_plans
 
 
 @pytest.fixture(scope="session")
@@ -53,17 +53,18 @@ def settings(spark):
 def either_scale(request, settings, monkeypatch):
     """Run a test twice, the second time with every size limit so low that a few rows take the paths of large data."""
     if request.param == "large":
-        settings(
-            {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-        )
-        for name, value in {
-            "PAIR_BUDGET": 0, "SAMPLE_SHARE": 1.0, "PAIRS_PER_LEFT_ROW": 3, "PAIRS_PER_RIGHT_ROW": 1, "BLOCK_ROWS": 20
-        }.items():
-            monkeypatch.setattr(many_to_many, name, value)
-        monkeypatch.setattr(ranking, "WINDOW_ROWS", 3)
+        settings(take_large_paths(monkeypatch) | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     return request.param
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """The plans of all that the test writes or checkpoints."""
+    plans = []
+    watch_saved_plans(monkeypatch, plans.append)
+    return plans
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """A function that makes the next write to a named table fail after its files are written, as a crash would."""

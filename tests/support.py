@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,9 +12,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from skyledger.operators import many_to_many, ranking
 from skyledger.schemas import TABLES
 
 
@@ -60,6 +63,27 @@ def export_lines(lines: Iterable[str], start: int = 1) -> list[dict]:
     return [{"line_no": line_no, "line": line} for line_no, line in enumerate(lines, start)]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def watch_saved_plans(monkeypatch: pytest.MonkeyPatch, see: Callable[[str], None]) -> None:
+    """Call ``see`` with the plan of every frame that is written or checkpointed, which no result shows any more."""
+    write, checkpoint = ClassicFrame.write.fget, ClassicFrame.checkpoint
+    monkeypatch.setattr(ClassicFrame, "write", property(lambda rows: see(plan_of(rows.alias("seen"))) or write(rows)))
+    monkeypatch.setattr(ClassicFrame, "checkpoint", lambda rows: see(plan_of(rows)) or checkpoint(rows))
+
+
+def take_large_paths(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """Lower every size limit until a few rows take the paths of large data; return the settings that go with that."""
+    for name, value in {
+        "PAIR_BUDGET": 0, "SAMPLE_SHARE": 1.0, "PAIRS_PER_LEFT_ROW": 3, "PAIRS_PER_RIGHT_ROW": 1, "BLOCK_ROWS": 20
+    }.items():
+        monkeypatch.setattr(many_to_many, name, value)
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 3)
+    return {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

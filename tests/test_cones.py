@@ -85,6 +85,12 @@ def test_k_nearest_at_any_distance(probes, targets, either_scale):
     assert tuples_of(cones.k_nearest(probes, targets, 4), "probe_id", "rank", "target_id") == expected
 
 
+def test_k_nearest_does_not_shuffle_on_a_constant(probes, targets, settings, saved_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cones.k_nearest(probes, targets, 3)
+    assert "SortMergeJoin [cell" in "".join(saved_plans) and " 0 AS cell" not in "".join(saved_plans)
+
+
 def test_k_nearest_gives_what_there_is(probes, targets):
     assert cones.k_nearest(probes, targets.where("target_id < 2"), 3).count() == 2 * len(PROBES)
 

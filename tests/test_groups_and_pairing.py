@@ -87,10 +87,10 @@ def greedy_pairs(sources, entries, catalogs):
         pytest.param(np.zeros((34, 2)), np.array([(0, 0.0001), (0, 0.0001), (0, -0.0001)] * 8), id="ties"),
     ],
 )
-@pytest.mark.parametrize("way", ["listed", "stalling", "crowded"])
+@pytest.mark.parametrize("way", ["listed", "full tiles", "crowded"])
 def test_one_to_one_is_the_greedy_pairing(spark, monkeypatch, sources, entries, way):
-    if way == "stalling":
-        monkeypatch.setattr(pairing, "LAST_PAIRS", 500)
+    if way == "full tiles":
+        monkeypatch.setattr(pairing, "TILE_POINTS", 25)
     if way == "crowded":
         for limit, value in {"PAIR_BUDGET": 700, "PAIRS_PER_LEFT_ROW": 8, "SAMPLE_SHARE": 1.0}.items():
             monkeypatch.setattr(many_to_many, limit, value)
@@ -103,6 +103,39 @@ def test_one_to_one_is_the_greedy_pairing(spark, monkeypatch, sources, entries,
     assert tuples_of(matches, "cat_name", "file_id", "cat_id") == greedy_pairs(sources, entries, catalogs)
 
 
+def paired(spark, sources, entries):
+    sed = frame(spark, "sed", ({"id": n, "ra": ra, "dec": dec} for n, (ra, dec) in enumerate(sources)))
+    rows = ({"cat_id": n, "cat_name": "hip", "raj2000": ra, "dej2000": dec} for n, (ra, dec) in enumerate(entries))
+    matches = match_one_to_one(sed, frame(spark, "catalog_entries", rows), 5.0)
+    return np.array(tuples_of(matches, "file_id", "cat_id")).T
+
+
+def test_chains_of_choices_may_cross_tiles(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "TILE_RADII", 4)
+    along = np.cumsum(np.linspace(4.9, 3, 40)) / 3600
+    chain, field = np.c_[10 + along, np.zeros(40)], 20 + np.random.default_rng(0).uniform(0, 100, (1200, 2)) / 3600
+    sources, entries = (np.vstack([chain[side::2], field[side::2]]).round(7) for side in (0, 1))
+    expected = [pair[1:] for pair in greedy_pairs(sources, entries, ["hip"] * len(entries))]
+    assert list(zip(*paired(spark, sources, entries))) == expected
+
+
+def test_two_dense_clumps_in_reach_of_each_other_are_paired(spark):
+    squares = np.random.default_rng(0).uniform(0, 1, (2, 6000, 2)) + [[[0, 0]], [[3, 0]]]
+    sources, entries = (30 + squares / 3600).round(7)
+    source_ids, entry_ids = paired(spark, sources, entries)
+    assert sorted(source_ids) == sorted(entry_ids) == list(range(6000))
+    # The greedy pairing is the only one in which no two points are nearer to each other than to their partners.
+    apart = separations(sources, entries[entry_ids])
+    assert (apart > np.minimum.outer(apart.diagonal(), apart.diagonal()) - 1e-8).all()
+
+
+def test_a_dazzling_own_row_does_not_hide_the_neighbours_in_a_crowd(spark):
+    rows = [{"designation": name(n), "ra": n % 50 * 1e-6, "dec": n // 50 * 1e-6, "w4mpro": 15.0} for n in range(3000)]
+    survey = frame(spark, "survey", [rows[0] | {"w4mpro": -30.0}, *rows[1:]])
+    own = crowding(frame(spark, "sed", (row | {"id": n} for n, row in enumerate(rows))), survey).where("id = 0").first()
+    assert (own.n_within_12, own.w4_contamination) == (2999, pytest.approx(2999))
+
+
 def test_a_source_is_never_its_own_neighbour(spark, either_scale):
     others = awkward_sky(7, 40, spread_arcsec=12)
     sources = np.vstack([others[:60], awkward_sky(8, 8, spread_arcsec=12)])
