@@ -50,6 +50,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
 
 
+def parse_number_or_infinity(text: Column) -> Column:
+    """As :func:`parse_number`, but ``inf`` and ``infinity`` count too, with a sign and in any case."""
+    return F.when(text.rlike(rf"{_NUMBER}|\A[+-]?(?i:inf|infinity)\z"), text.try_cast("double"))
+
+
 def parse_coordinate(text: Column) -> Column:
     """Text as a stored coordinate; null if it is no number or does not fit."""
     return _parse_decimal(text, COORDINATE_TYPE)

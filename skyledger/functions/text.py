@@ -46,6 +46,16 @@ def csv_cells(line: Column | str) -> Column:
     return F.transform(cells, strip)
 
 
+def tab_cells(line: Column | str) -> Column:
+    """The stripped cells between the tabs of a line."""
+    return F.transform(F.split(line, "\t"), strip)
+
+
+def spaced_cells(line: Column | str) -> Column:
+    """The cells between the runs of white space of a line."""
+    return F.split(strip(line), r"\s+")
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

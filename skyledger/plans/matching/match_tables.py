@@ -1,4 +1,4 @@
-"""Filling and refreshing the five tables of matches.
+"""Filling and refreshing the five standard tables of matches, and those for callers' own catalogues.
 
 A match, once stored, is left alone. A miss is not stored, so that a later run with a newer extract tries
 again. That makes every job here safe to stop and to repeat.
@@ -12,8 +12,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.cones import count_within
+from skyledger.operators.cones import count_within, nearest_within
 from skyledger.operators.skew import lookup_join
+from skyledger.operators.sky_grid import as_targets
 from skyledger.plans.matching.counterparts import (
     MATCH_RADIUS_ARCSEC,
     as_matches,
@@ -22,10 +23,11 @@ from skyledger.plans.matching.counterparts import (
     source_probes,
     stored_measurements,
 )
-from skyledger.schemas import CATALOGS, measurements_of
-from skyledger.sources.database import Database
+from skyledger.schemas import CATALOGS, TABLES, measurements_of
+from skyledger.sources.catalog_files import OwnCatalog
+from skyledger.sources.database import Database, has_table
 from skyledger.sources.delivery import Delivery
-from skyledger.workspace import checkpoint, run_together
+from skyledger.workspace import checkpoint, run_together, stage
 
 
 def unresolved(sed: DataFrame, matches: DataFrame) -> DataFrame:
@@ -51,6 +53,22 @@ def match_catalog(
     )
 
 
+def match_own_catalog(
+    database: Database, lines: DataFrame, catalog: OwnCatalog, radius_arcsec: float = MATCH_RADIUS_ARCSEC
+) -> DataFrame:
+    """As :func:`match_catalog`, for the lines of a caller's catalogue; ties go to the first line. Returns the table."""
+    if catalog.table in TABLES:
+        raise ValueError(f"{catalog.table} is a standard table; choose another name for the matches")
+    targets = stage(as_targets(catalog.entries(lines), "place", "ra", "dec", "stored"))
+    stored = "target_id.*", "stored.*"
+    table = database.table(catalog.table, targets.selectExpr("0L AS id", "0L AS file_id", *stored).schema.toNullable())
+    if table.version.number and database.table(catalog.table).schema != table.schema:
+        raise ValueError(f"the table {catalog.table} exists with other columns")
+    probes = source_probes(unresolved(database.table("sed").read(), table.read()))
+    table.append(nearest_within(probes, targets, radius_arcsec).selectExpr("probe_id AS file_id", *stored))
+    return table.read()
+
+
 def find_matches(
     database: Database, entries: DataFrame, catalogs: Sequence[str], radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> tuple[DataFrame, DataFrame]:
@@ -162,6 +180,22 @@ def crossmatch_iphas(
     return _crossmatch(spark, data_dir, "iphas", database_dir, radius_arcsec)
 
 
+def crossmatch_own_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: OwnCatalog = OwnCatalog(),
+    catalog_dir: str | None = None,
+    database_dir: str | None = None,
+    radius_arcsec: float = MATCH_RADIUS_ARCSEC,
+) -> DataFrame:
+    """Match the stored sources with a catalogue of the caller's, from its files in ``catalog_dir``, in a new table."""
+    is_stored = has_table(spark, data_dir, catalog.table)
+    database = Database.working_copy(spark, data_dir, ["sed", catalog.table] if is_stored else ["sed"], database_dir)
+    lines = Delivery(spark, catalog_dir or data_dir).list_lines(catalog.files)
+    return match_own_catalog(database, lines, catalog, radius_arcsec)
+
+
 def crossmatch_all_outcomes(
     spark: SparkSession, data_dir: str, *, database_dir: str | None = None, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:

@@ -84,7 +84,8 @@ def excess_sources(survey: DataFrame, thresholds: Thresholds = Thresholds()) ->
 def in_bands(sources: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
     """``designation``, ``band_low`` and ``band_high`` of the sources that lie in one of some latitude bands."""
     table = ", ".join(f"struct({low} AS band_low, {high} AS band_high)" for low, high in bands)
-    tried = sources.selectExpr("designation", "glat", f"inline(array({table}))")
+    in_any = " OR ".join(f"glat > {low} AND glat <= {high}" for low, high in bands)
+    tried = sources.where(in_any).selectExpr("designation", "glat", f"inline(array({table}))")
     return tried.where("glat > band_low AND glat <= band_high").drop("glat")
 
 

@@ -9,8 +9,8 @@ from skyledger.functions import numbers
 from skyledger.functions.html import is_url, text_cell
 from skyledger.functions.text import strip
 from skyledger.plans.matching.counterparts import stored_measurements
-from skyledger.plans.stages.reading import scan_catalog_files, scan_external_catalog
-from skyledger.schemas import COORDINATES, PHOTOMETRY, SOURCE_COLUMNS
+from skyledger.plans.stages.reading import scan_catalog_files
+from skyledger.schemas import CATALOGS, COORDINATES, PHOTOMETRY, SOURCE_COLUMNS
 from skyledger.sources.database import read_table
 
 IMAGES = ("im_2massj", "im_2massk")
@@ -23,9 +23,10 @@ def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coordinates of every source line as they would be stored; null where a cell is missing or does not fit."""
-    typed = (numbers.parse_coordinate(F.col(name)).alias(name) for name in COORDINATES)
-    return scan_catalog_files(spark, data_dir).select("file_name", "line_no", *typed)
+    """The numbers of every source line as they would be stored; null where a cell is missing or does not fit."""
+    coordinates = (numbers.parse_coordinate(F.col(name)).alias(name) for name in COORDINATES)
+    photometry = (numbers.parse_measurement(F.col(name)).alias(name) for name in PHOTOMETRY)
+    return scan_catalog_files(spark, data_dir).select("file_name", "line_no", *coordinates, *photometry, "reason")
 
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def round_floats(spark: SparkSession, data_dir: str, *, catalog: str = "ais") -> DataFrame:
-    """An outside catalogue's measurements rounded to seven decimals, as a match would store them."""
-    return scan_external_catalog(spark, data_dir, catalog=catalog).select("cat_id", *stored_measurements(catalog))
+def round_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements of every catalogue entry rounded to seven decimals, as a match would store them."""
+    return read_table(spark, data_dir, "catalog_entries").select("cat_id", "cat_name", *stored_measurements(*CATALOGS))
 
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:

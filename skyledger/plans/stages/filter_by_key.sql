@@ -1 +1 @@
-SELECT designation, * EXCLUDE (designation) FROM sed WHERE designation IN {{names_to_remove}}
+SELECT * FROM sed WHERE designation IN {{names_to_remove}}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.schemas import SOURCE_COLUMNS, SUBJECT_COLUMNS
+from skyledger.schemas import CATALOGS, SOURCE_COLUMNS, SUBJECT_COLUMNS
 from skyledger.sources import exports, source_files
 from skyledger.sources.delivery import Delivery
 from skyledger.sources.name_lists import listed_names
@@ -12,9 +15,14 @@ from skyledger.sources.source_files import LOAD_ORDER
 
 
 def scan_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned text of every source line, cell by cell under the names its header gives."""
-    cells = (f"get(cells, places[{index}] - 1) AS {name}" for index, name in enumerate(SOURCE_COLUMNS))
-    return source_files.bind_by_header(Delivery(spark, data_dir).lines("source_lines")).selectExpr(*LOAD_ORDER, *cells)
+    """The uncleaned text of every source line under its header's names, its other cells, and why it does not fit."""
+    cells = (F.expr(f"get(cells, places[{index}] - 1) AS {name}") for index, name in enumerate(SOURCE_COLUMNS))
+    return source_files.bind_by_header(Delivery(spark, data_dir).lines("source_lines")).select(
+        *LOAD_ORDER,
+        *cells,
+        source_files.other_cells().alias("other_cells"),
+        F.expr(f"CASE {source_files.MISFITS} END AS reason"),
+    )
 
 
 def project_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +55,16 @@ def scan_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the fixed-width tables as sources: typed where a table has the column, null where not."""
-    return source_files.parse_fixed_width(Delivery(spark, data_dir).list_lines()).select(*LOAD_ORDER, *SOURCE_COLUMNS)
+    """The rows of the fixed-width tables as typed sources, with their other cells and why a load would reject them."""
+    parsed = source_files.parse_by_header(Delivery(spark, data_dir).list_lines(), "fixed_width", allow_others=True)
+    return parsed.select(*LOAD_ORDER, *SOURCE_COLUMNS, "other_cells", "reason")
 
 
-def scan_external_catalog(spark: SparkSession, data_dir: str, *, catalog: str = "urat") -> DataFrame:
-    """One outside catalogue, with its own columns only."""
-    return Delivery(spark, data_dir).catalog_entries(catalog)
+def scan_external_catalog(
+    spark: SparkSession, data_dir: str, *, catalogs: Sequence[str] = tuple(CATALOGS)
+) -> DataFrame:
+    """Outside catalogues, from their table or their extracts, with their own columns only."""
+    return Delivery(spark, data_dir).catalog_entries(*catalogs)
 
 
 def scan_subjects_json(spark: SparkSession, data_dir: str) -> DataFrame:

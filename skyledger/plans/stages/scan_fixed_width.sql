@@ -17,6 +17,16 @@ SELECT file_name, line_no,
     round(any_value(cell_number) FILTER (column_name = 'h_m_2mass'), 7) AS h_m_2mass,
     round(any_value(cell_number) FILTER (column_name = 'h_msig_2mass'), 7) AS h_msig_2mass,
     round(any_value(cell_number) FILTER (column_name = 'k_m_2mass'), 7) AS k_m_2mass,
-    round(any_value(cell_number) FILTER (column_name = 'k_msig_2mass'), 7) AS k_msig_2mass
-FROM {{read_fixed_width_tables}}
+    round(any_value(cell_number) FILTER (column_name = 'k_msig_2mass'), 7) AS k_msig_2mass,
+    coalesce(list(concat(column_name, '=', cell) ORDER BY column_no) FILTER (NOT is_known), []) AS other_cells,
+    CASE
+        WHEN designation IS NULL THEN 'no_name'
+        WHEN length(designation) > 20 THEN 'long_name'
+        WHEN bool_or(is_known AND column_name != 'designation' AND cell IS NOT NULL AND cell_number IS NULL)
+            THEN 'bad_number'
+    END AS reason
+FROM (
+    SELECT *, list_contains(names, column_name) IS TRUE AS is_known
+    FROM {{read_fixed_width_tables}}, {{source_column_names}}
+)
 GROUP BY file_name, line_no

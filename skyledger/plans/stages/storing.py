@@ -12,6 +12,7 @@ from skyledger.operators.ranking import number_rows
 from skyledger.plans.loading.annotation_tables import load_classifications, load_subjects
 from skyledger.plans.loading.whole_database import table_counts
 from skyledger.plans.matching.match_tables import match_catalogs
+from skyledger.plans.reporting.lookups import Keys, keyed_sources, source_keys
 from skyledger.schemas import CATALOGS, MAX_LENGTHS, STORED_TABLES
 from skyledger.sources.database import Database, read_table, read_tables
 from skyledger.sources.delivery import Delivery
@@ -68,8 +69,11 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
 
 
-def filter_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows of the sources that the removal lists name."""
-    return read_table(spark, data_dir, "sed").join(
-        distinct_names(Delivery(spark, data_dir).removal_lines()), "designation", "semi"
-    )
+def filter_by_key(
+    spark: SparkSession, data_dir: str, *, names: Keys | None = None, ids: Keys | None = None
+) -> DataFrame:
+    """The stored rows of the sources with some ``names`` or ``ids``; without either, those on the removal lists."""
+    if names is None and ids is None:
+        names = distinct_names(Delivery(spark, data_dir).removal_lines())
+    sed = read_table(spark, data_dir, "sed")
+    return sed.join(keyed_sources(sed, source_keys(spark, names, ids)), "id", "semi")

@@ -78,7 +78,7 @@ STORED_TABLES = {
     },
 }
 
-# Tables that come from outside and are only read.
+# Tables that come from outside. Only catalog_entries is ever stored, when it is loaded from extracts.
 INPUT_TABLES = {
     "source_lines": FILE_LINES,
     "list_lines": FILE_LINES,

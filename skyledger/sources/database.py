@@ -15,20 +15,21 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import INPUT_TABLES, REJECTED_LINES, STORED_TABLES, TABLES
-from skyledger.sources.files import Folder
+from skyledger.schemas import CATALOGS, INPUT_TABLES, REJECTED_LINES, STORED_TABLES, TABLES
+from skyledger.sources.files import Folder, escape_glob
 from skyledger.workspace import new_folder
 
 
 class Load(NamedTuple):
-    """Names a write, so that a restarted job does not repeat it: a delivery, or a stream and its batch number."""
+    """Names a write, so that a restarted job does not repeat it: a delivered file, or a stream and a batch number."""
 
     origin: str
     sequence: int = 0
@@ -36,7 +37,10 @@ class Load(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """A state of a table: its folders, the highest id ever issued, each origin's latest load, and its columns."""
+    """A state of a table: its folders, the highest id ever issued, each origin's latest load, and its columns.
+
+    Folders and loads are in the order in which they were stored.
+    """
 
     number: int = 0
     parts: list[str] = dataclasses.field(default_factory=list)
@@ -44,6 +48,10 @@ class Version:
     loads: dict[str, int] = dataclasses.field(default_factory=dict)
     schema: dict | None = None
 
+    def has(self, load: Load) -> bool:
+        """Whether this load is part of it."""
+        return self.loads.get(load.origin, -1) >= load.sequence
+
 
 class Table:
     """One stored table. Without a ``schema`` it must exist, and has the one that it was stored with."""
@@ -61,14 +69,17 @@ class Table:
         number = self.folder.count("_versions/*.json")
         return Version(**json.loads(self.folder.read_text(f"_versions/{number}.json"))) if number else Version()
 
-    def has(self, load: Load) -> bool:
-        """Whether this load was stored already."""
-        return self.version.loads.get(load.origin, -1) >= load.sequence
+    def has(self, *loads: Load) -> bool:
+        """Whether these loads were all stored already."""
+        return all(map(self.version.has, loads))
 
-    def create_if_absent(self, parts: Sequence[str] = (), last_id: int | None = None) -> None:
-        """Create the table, empty or starting from existing Parquet ``parts``, which stay where they are."""
+    def create_if_absent(self, parts: Sequence[str] = (), copied: Version = Version()) -> None:
+        """Create the table, empty or starting from existing Parquet ``parts``, which stay where they are.
+
+        It inherits the ids issued and the loads stored in the version that those parts are ``copied`` from.
+        """
         if not self.version.number:
-            self._commit(Version(1, list(parts), last_id))
+            self._commit(Version(1, list(parts), copied.last_id, copied.loads))
 
     def last_id(self) -> int | None:
         """The highest id ever issued. The record is needed because a deletion can lower ``max(id)``."""
@@ -88,36 +99,48 @@ class Table:
             return self.spark.read.schema(self.schema).parquet(*paths)
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
-        """Add rows, unless ``load`` was stored already; return those added, read back from storage.
+    def append(self, rows: DataFrame, *loads: Load) -> DataFrame:
+        """Add rows, unless their ``loads`` were stored already; return those added, read back from storage.
 
         If the table has an ``id``, rows without one get a new one. Columns that the table lacks are kept in the
         files and in the returned frame, as a record of the write.
         """
-        return self._write(rows, load, keep_old=True)
+        return self._write(rows, loads, n_kept=None)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, *loads: Load) -> DataFrame:
         """As :meth:`append`, but the new version holds these rows alone. Ids are never issued twice."""
-        return self._write(rows, load, keep_old=False)
+        return self._write(rows, loads, n_kept=0)
+
+    def merge_newest(self, arrange: Callable[[DataFrame, bool], DataFrame]) -> None:
+        """Write the newest folders again as one: half of them, and any before that are no larger than those together.
+
+        ``arrange`` gets their rows and whether these are all of the table's.
+        """
+        paths = self.paths()
+        sizes, n_kept = [Folder(self.spark, path).n_bytes(".") for path in paths], (len(paths) - 1) // 2
+        while n_kept and sizes[n_kept - 1] <= sum(sizes[n_kept:]):
+            n_kept -= 1
+        self._write(arrange(self.spark.read.schema(self.schema).parquet(*paths[n_kept:]), not n_kept), (), n_kept)
 
-    def _write(self, rows: DataFrame, load: Load | None, keep_old: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, loads: Sequence[Load], n_kept: int | None) -> DataFrame:
         old = self.version
         observation = Observation() if "id" in self.schema.names else None
         last_id = self.last_id() if observation else None
         if observation:
             rows = with_new_ids(rows, above=last_id or 0)
-        if load and self.has(load):
+        if loads and all(map(old.has, loads)):
             return rows.limit(0)
 
         part = f"rows-{uuid.uuid4().hex}"
         path = f"{self.folder.uri}/{part}"
         (rows.observe(observation, F.max("id").alias("id")) if observation else rows).write.parquet(path)
         ids = [last_id, observation.get["id"] if observation else None]
+        added = dict(loads)
         self._commit(Version(
             number=old.number + 1,
-            parts=[*old.parts, part] if keep_old else [part],
+            parts=[*old.parts[:n_kept], part],
             last_id=max((value for value in ids if value is not None), default=None),
-            loads={**old.loads, load.origin: load.sequence} if load else old.loads,
+            loads={origin: sequence for origin, sequence in old.loads.items() if origin not in added} | added,
         ))
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -144,15 +167,17 @@ class Database:
     ) -> Database:
         """A database whose tables ``names`` and ``if_present`` start as those of ``data_dir``.
 
-        No file is copied or changed. Tables that the database has already are left as they are, so a job can
-        be run on it again.
+        No file is copied or changed. Tables that the database has already, stored or as plain Parquet, go on from
+        where they are, so a job can be run on it again.
         """
         original, copy = cls(spark, data_dir), cls(spark, path)
-        folder = Folder(spark, data_dir)
+        folder, own = Folder(spark, data_dir), Folder(spark, copy.path)
         for name in (*names, *if_present):
             table = original.table(name)
-            if table.version.number:
-                copy.table(name).create_if_absent(table.paths(), table.version.last_id)
+            if own.exists(f"{name}.parquet"):
+                copy.table(name).create_if_absent([f"{own.uri}/{name}.parquet"])
+            elif table.version.number:
+                copy.table(name, table.schema).create_if_absent(table.paths(), table.version)
             elif folder.exists(f"{name}.parquet"):
                 copy.table(name).create_if_absent([f"{folder.uri}/{name}.parquet"])
             elif name in names and not copy.table(name).version.number:
@@ -168,6 +193,12 @@ class Database:
         """The table of lines that were rejected on their way into table ``name``."""
         return self.table(f"rejected_{name}", REJECTED_LINES)
 
+    def match_table_names(self) -> list[str]:
+        """The five standard tables of matches, and any stored ones that likewise begin with ``id`` and ``file_id``."""
+        stored = {path.split("/")[0] for path in Folder(self.spark, self.path).names("*/_versions/1.json")}
+        others = sorted(stored - set(TABLES))
+        return [*CATALOGS, *(name for name in others if self.table(name).schema.names[:2] == ["id", "file_id"])]
+
     def create_tables(self) -> None:
         """Create those of the eight standard tables that are absent."""
         for name in STORED_TABLES:
@@ -176,7 +207,8 @@ class Database:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table from a folder; a standard table may be plain ``NAME.parquet`` instead."""
-    if name not in INPUT_TABLES and (table := Database(spark, data_dir).table(name)).version.number:
+    may_be_stored = name not in INPUT_TABLES or name == "catalog_entries"
+    if may_be_stored and (table := Database(spark, data_dir).table(name)).version.number:
         return table.read()
     rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     # The folders of a partitioned table add columns, or move them to the end.
@@ -188,6 +220,30 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder has a table, stored or as plain Parquet."""
+    folder = Folder(spark, data_dir)
+    return folder.exists(f"{name}.parquet") or folder.exists(f"{name}/_versions/1.json")
+
+
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight tables as they are in a folder now; those that it lacks are empty."""
+    empty = Database(spark, data_dir).table
+    return {
+        name: read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else empty(name).read()
+        for name in STORED_TABLES
+    }
+
+
+def state_of(*tables: DataFrame, options: object = None) -> Load:
+    """Names the files that some tables are read from, as they are now, and the options of what is made of them."""
+    paths, digest = [escape_glob(unquote(path)) for table in tables for path in table.inputFiles()], None
+    if paths:
+        listing = tables[0].sparkSession.read.format("binaryFile").load(paths)
+        digest = listing.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0]
+    return Load(f"{digest} {options}")
+
+
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Make a folder's stored and standard tables available to ``spark.sql``; return their names."""
     files = Folder(spark, folder)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import parse_number
-from skyledger.functions.text import matches_glob, strip
-from skyledger.schemas import CATALOGS, FILE_LINES, TABLES, measurements_of
-from skyledger.sources.database import Load, read_table
-from skyledger.sources.files import Folder
+from skyledger.functions.text import matches_glob
+from skyledger.schemas import FILE_LINES, TABLES, measurements_of
+from skyledger.sources.catalog_files import parse_extracts, sound_entries
+from skyledger.sources.database import Load, Table, has_table, read_table
+from skyledger.sources.files import Folder, escape_glob
 from skyledger.sources.text_files import read_lines
+from skyledger.workspace import stage
 
 log = logging.getLogger(__name__)
 
+CATALOG_LINES = "catalog_lines"
+
 
 @dataclass(frozen=True)
 class FilePatterns:
@@ -50,16 +55,38 @@ class Delivery:
 
         The lines of a JSON export are numbered through all its files, which gives their arrival order.
         """
-        is_export = "file_name" not in TABLES[table].names
-        if self.folder.exists(f"{table}.parquet"):
-            lines = read_table(self.spark, self.folder.uri, table)
-            return lines.select(F.lit(table).alias("file_name"), "*") if is_export else lines
-        pattern = pattern or self._pattern_of(table)
+        pattern = self._pattern_of(table, pattern)
         if self.folder.count(pattern):
-            return read_lines(self.spark, self.folder.uri, pattern, number_through=is_export)
+            return self._read(table, pattern)
         log.warning("%s has no files named %s", self.folder.uri, pattern)
         return self.spark.createDataFrame([], FILE_LINES).limit(0)
 
+    def unloaded(self, table: str, *stores: Table, read_as: str = "") -> Iterator[tuple[DataFrame, list[Load]]]:
+        """The lines of the files that any of some tables has not stored, and a load for each file.
+
+        Files come in groups that every table has either all or none of, those begun before a stop first. A file goes
+        by its path and size, and the way it is ``read_as``; its time does not count, since copying may change it.
+        """
+        loads, versions, groups = self.loads(table, read_as), [store.version for store in stores], defaultdict(list)
+        if not loads:
+            yield self.lines(table), []
+        for name, load in loads.items():
+            groups[tuple(not version.has(load) for version in versions)].append(name)
+        for is_missing, names in sorted(groups.items()):
+            if any(is_missing):
+                lines = self.lines(table) if len(names) == len(loads) else self._read(table, *map(escape_glob, names))
+                yield lines, [loads[name] for name in names]
+
+    def loads(self, table: str, read_as: str = "") -> dict[str, Load]:
+        """For each file behind a line table, the name of its load; see :meth:`unloaded`."""
+        pattern, loads = self._pattern_of(table), {}
+        if self.folder.count(pattern):
+            listing = self.spark.read.format("binaryFile").load(f"{self.folder.uri}/{pattern}")
+            for path, length in listing.select("path", "length").collect():
+                digest = hashlib.sha256(f"{path} {length} {read_as}".encode()).hexdigest()[:24]
+                loads[path.removeprefix(f"{self.folder.uri}/")] = Load(digest)
+        return loads
+
     def list_lines(self, pattern: str = "*") -> DataFrame:
         """The lines of the lists and fixed-width tables whose names fit a glob."""
         return self.lines("list_lines", pattern).where(matches_glob(F.col("file_name"), pattern))
@@ -75,35 +102,26 @@ class Delivery:
     def catalog_entries(self, *catalogs: str) -> DataFrame:
         """The entries of some outside catalogues: ``cat_id``, ``cat_name``, position and own measurements only."""
         columns = ["cat_id", "cat_name", "raj2000", "dej2000", *measurements_of(*catalogs)]
-        if self.folder.exists("catalog_entries.parquet"):
+        if has_table(self.spark, self.folder.uri, "catalog_entries"):
             entries = read_table(self.spark, self.folder.uri, "catalog_entries")
             return entries.where(F.col("cat_name").isin(*catalogs)).select(columns)
-        extracts = map(self._catalog_extract, catalogs)
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), extracts).select(columns)
-
-    def load_of(self, table: str) -> Load:
-        """Names the load of one line table by its files' names, sizes and times, so that it happens once."""
-        pattern = f"{table}.parquet" if self.folder.exists(f"{table}.parquet") else self._pattern_of(table)
-        digest = None
-        if self.folder.count(pattern):
-            listing = self.spark.read.format("binaryFile").load(f"{self.folder.uri}/{pattern}")
-            digest = listing.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0]
-        return Load(f"{table} {digest}")
+        lines = self._read(CATALOG_LINES, *(self.patterns.catalog.format(name=name) for name in catalogs))
+        return stage(sound_entries(parse_extracts(lines, self.patterns.catalog)).select(columns))
 
-    def _pattern_of(self, table: str) -> str:
-        return {
+    def _pattern_of(self, table: str, pattern: str | None = None) -> str:
+        if table in TABLES and self.folder.exists(f"{table}.parquet"):
+            return f"{table}.parquet"
+        return pattern or {
             "source_lines": self.patterns.sources,
             "subject_lines": self.patterns.subjects,
             "classification_lines": self.patterns.classifications,
+            CATALOG_LINES: self.patterns.catalog.format(name="*"),
         }[table]
 
-    def _catalog_extract(self, name: str) -> DataFrame:
-        """A CSV extract with a header, in any letter case; archives write ``_RAJ2000`` for ``raj2000``."""
-        path = f"{self.folder.uri}/{self.patterns.catalog.format(name=name)}"
-        cells = self.spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-        cells = cells.toDF(*(column.strip().lstrip("_").lower() for column in cells.columns))
-        return cells.select(
-            F.col("cat_id").cast("long"),
-            F.lit(name).alias("cat_name"),
-            *(parse_number(strip(column)).alias(column) for column in ("raj2000", "dej2000", *CATALOGS[name])),
-        )
+    def _read(self, table: str, *patterns: str) -> DataFrame:
+        schema = TABLES.get(table, FILE_LINES)
+        is_export = "file_name" not in schema.names
+        if not patterns[0].startswith(f"{table}.parquet"):
+            return read_lines(self.spark, self.folder.uri, *patterns, number_through=is_export)
+        lines = self.spark.read.schema(schema).parquet(*(f"{self.folder.uri}/{pattern}" for pattern in patterns))
+        return lines.select(F.lit(table).alias("file_name") if is_export else "file_name", "line_no", "line")

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(name: str) -> str:
+    """The glob that fits only this name."""
+    return re.sub(r"([*?{}\[\]\\])", r"\\\1", name)
+
+
 class Folder:
     """A folder, reached with the session's own file system settings. Names are relative to it."""
 
@@ -34,6 +40,10 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
 
+    def n_bytes(self, name: str) -> int:
+        """The size of a file, or of all that a folder holds."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))

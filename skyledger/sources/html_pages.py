@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import html
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +22,8 @@ def write_html_pages(
 ) -> str:
     """Write ``columns`` of rows that carry a consecutive ``row_no`` as pages; return the folder of the pages.
 
-    Executors write the pages into a new edition under ``folder``. Its ``index.html`` is pointed at that edition
-    last, so readers see the old export or the new one, never a mixture.
+    Executors write the pages, each of which appears whole in the place of an earlier export's. Earlier pages beyond
+    the last are written anew as well, without rows and leading to the first, so nothing old stays published.
     """
     n_pages = -(-rows.count() // rows_per_page)
     head = (
@@ -52,19 +51,22 @@ def write_html_pages(
         F.lit("</nav>\n</body>\n</html>\n"),
     )
 
-    site, edition = Folder(rows.sparkSession, folder), f"edition-{uuid.uuid4().hex}"
-    first_page = f"{edition}/{PAGE_NAME % 1}"
-    if n_pages:
-        files = pages.select(F.format_string(PAGE_NAME, page).alias("file_name"), content.alias("content"))
-        write_files(files, f"{site.uri}/{edition}")
-    else:
-        site.write_text(first_page, f"{head}\n</tbody>\n</table>\n</body>\n</html>\n")
-    site.write_text(
-        "index.html",
-        f'<!DOCTYPE html>\n<meta charset="utf-8">\n<meta http-equiv="refresh" content="0; url={first_page}">\n'
-        f'<title>{html.escape(title)}</title>\n<a href="{first_page}">{html.escape(title)}</a>\n',
+    site, first_page = Folder(rows.sparkSession, folder), PAGE_NAME % 1
+    files, last_page = pages.select("page", content.alias("content")), max(site.count("pages/page-*.html"), 1)
+    if last_page > n_pages:
+        no_rows = F.when(F.col("id") == 1, f"{head}\n</tbody>\n</table>\n</body>\n</html>\n")
+        surplus = rows.sparkSession.range(n_pages + 1, last_page + 1)
+        files = files.union(surplus.select("id", no_rows.otherwise(_signpost(first_page, title))))
+    write_files(files.withColumn("file_name", F.format_string(PAGE_NAME, page)), f"{site.uri}/pages")
+    site.write_text("index.html", _signpost(f"pages/{first_page}", title))
+    return f"{site.uri}/pages"
+
+
+def _signpost(target: str, title: str) -> str:
+    return (
+        f'<!DOCTYPE html>\n<meta charset="utf-8">\n<meta http-equiv="refresh" content="0; url={target}">\n'
+        f'<title>{html.escape(title)}</title>\n<a href="{target}">{html.escape(title)}</a>\n'
     )
-    return f"{site.uri}/{edition}"
 
 
 def _as_text(field: StructField) -> Column:

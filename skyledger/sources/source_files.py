@@ -6,55 +6,56 @@ The parsers give one row per data line: ``file_name``, ``line_no``, ``line``, th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import missing_to_null, parse_coordinate, parse_measurement
-from skyledger.functions.text import csv_cells, is_blank
-from skyledger.operators.projection import on_every_core, with_column_once
+from skyledger.functions.text import csv_cells
+from skyledger.operators.projection import with_column_once
 from skyledger.operators.ranking import first_per_group
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import COORDINATES, MAX_LENGTHS, PHOTOMETRY, REJECTED_LINES, SOURCE_COLUMNS
-from skyledger.sources.fixed_width import fixed_width_rows
+from skyledger.sources.headed_files import Layouts, data_lines, first_lines, named_cells
 
 LOAD_ORDER = ("file_name", "line_no")
+# The ways in which a bound line can fail before any cell is read, as branches of a CASE.
+MISFITS = "WHEN NOT header_ok THEN 'bad_header' WHEN cells IS NULL OR size(cells) != width THEN 'cell_count'"
 _NAMES = f"array({', '.join(map(repr, SOURCE_COLUMNS))})"
 
 
-def bind_by_header(lines: DataFrame) -> DataFrame:
-    """Split the data lines of CSV files into ``cells``, each line with the ``places`` that its own file's header gives.
+def bind_by_header(lines: DataFrame, layout: Layouts = "csv") -> DataFrame:
+    """Split data lines into ``cells``, each line with the ``places`` that its own file's header gives the columns."""
+    return named_cells(lines, layout, _with_binding)
 
-    One ``spark.read.csv`` would bind all files by position, whatever their headers say.
-    """
-    headers = _first_lines(lines).select("file_name", "header_no", csv_cells("header").alias("names"))
-    return _data_lines(lines, _with_binding(headers)).withColumn("cells", csv_cells("line"))
 
+def parse_by_header(lines: DataFrame, layout: Layouts = "csv", allow_others: bool = False) -> DataFrame:
+    """Parse files whose headers name their columns, in any order; absent columns are null.
 
-def parse_by_header(lines: DataFrame) -> DataFrame:
-    """Parse CSV files whose first line names their columns, in any order; absent columns are null."""
-    return _typed(bind_by_header(lines))
+    Further columns make a header bad, unless they are allowed; each line's ``other_cells`` lists them then.
+    """
+    bound = bind_by_header(lines, layout)
+    if allow_others:
+        return _typed(bound.withColumns({"header_ok": F.lit(True), "other_cells": other_cells()}), "other_cells")
+    return _typed(bound, "layout")
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
     """Parse CSV files in the standard column order, skipping their first lines. Lines may be short or long."""
-    headers = _first_lines(lines).select("file_name", "header_no")
-    cells = _data_lines(lines, headers).withColumn("cells", csv_cells("line"))
+    headers = first_lines(lines).select("file_name", "header_no")
+    cells = data_lines(lines, headers).withColumn("cells", csv_cells("line"))
     places = f"sequence(1, {len(SOURCE_COLUMNS)}) AS places"
     return _typed(cells.selectExpr("*", "true AS header_ok", "int(NULL) AS width", places))
 
 
-def parse_fixed_width(lines: DataFrame) -> DataFrame:
-    """Parse sources that come as the archive's fixed-width tables, binding cells by column name."""
-    rows = fixed_width_rows(lines).selectExpr("file_name", "line_no", "line", "columns.name AS names", "cells")
-    return _typed(_with_binding(rows))
-
+def other_cells() -> Column:
+    """The cells of a bound line that no source column takes, as ``name=text``; surplus ones have no name."""
+    labelled = "concat(nvl(get(names, i), ''), '=', nvl(cell, ''))"
+    return F.expr(f"array_compact(transform(cells, (cell, i) -> IF(array_contains(places, i + 1), NULL, {labelled})))")
 
-PARSERS = {"header": parse_by_header, "position": parse_by_position, "fixed_width": parse_fixed_width}
 
-
-def first_of_each_name(parsed: DataFrame) -> DataFrame:
+def first_of_each_name(parsed: DataFrame, *carried: str) -> DataFrame:
     """For each designation, its first sound line in load order, with ``file_name`` and ``line_no``."""
-    sound = parsed.where("reason IS NULL").select(*SOURCE_COLUMNS, *LOAD_ORDER)
+    sound = parsed.where("reason IS NULL").select(*SOURCE_COLUMNS, *LOAD_ORDER, *carried)
     return first_per_group(sound, ["designation"], LOAD_ORDER)
 
 
@@ -79,30 +80,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return faulty_lines(parsed).union(repeats.select(REJECTED_LINES.names).fillna({"reason": "repeated_name"}))
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return first_per_group(
-        lines.select(*LOAD_ORDER, "line"), ["file_name"], ["line_no"]
-    ).toDF("file_name", "header_no", "header")
-
-
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return (
-        lookup_join(on_every_core(lines), headers, ["file_name"])
-        .where("line_no > header_no")
-        .where(~is_blank("line"))
-    )
-
-
 def _with_binding(headers: DataFrame) -> DataFrame:
-    """Turn a header's ``names`` into its verdict, its width and each source column's place, 0 if absent."""
+    """To a header's ``names``, add its verdict, its width and each source column's place, 0 if absent."""
     return headers.withColumns({
         "header_ok": F.expr(f"names IS NOT NULL AND size(array_intersect(names, {_NAMES})) = size(names)"),
         "width": F.size("names"),
         "places": F.expr(f"transform({_NAMES}, name -> int(array_position(names, name)))"),
-    }).drop("names")
+    })
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame, *carried: str) -> DataFrame:
     """Convert and check lines that have ``cells`` and a binding."""
     first_measurement = len(COORDINATES) + 1
     texts = F.transform(F.expr("transform(places, place -> get(cells, place - 1))"), missing_to_null)
@@ -116,8 +103,7 @@ def _typed(lines: DataFrame) -> DataFrame:
         "*", f"array_min(transform(texts, (text, i) -> IF({unreadable}, struct(places[i], i), NULL))).i AS leftmost_bad"
     )
     reason = F.expr(f"""CASE
-        WHEN NOT header_ok THEN 'bad_header'
-        WHEN cells IS NULL OR size(cells) != width THEN 'cell_count'
+        {MISFITS}
         WHEN texts[0] IS NULL THEN 'no_name'
         WHEN length(texts[0]) > {MAX_LENGTHS["designation"]} THEN 'long_name'
         WHEN leftmost_bad IS NOT NULL THEN 'bad_number'
@@ -131,4 +117,5 @@ def _typed(lines: DataFrame) -> DataFrame:
         *(f"photometry[{index}] AS {name}" for index, name in enumerate(PHOTOMETRY)),
         "reason",
         f"IF(reason = 'bad_number', {_NAMES}[leftmost_bad], NULL) AS field",
+        *carried,
     )

@@ -6,7 +6,6 @@ So this stream takes only the names of new files, and their lines are numbered a
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.database import Database, Load, read_table
 from skyledger.sources.delivery import FilePatterns
-from skyledger.sources.files import Folder
+from skyledger.sources.files import Folder, escape_glob
 from skyledger.sources.text_files import read_lines
 from skyledger.streaming.runner import ANY_AGE, Pace, run_batches
 
@@ -36,7 +35,7 @@ def _gather(spark: SparkSession, inbox_dir: str, pattern: str, data_dir: str, na
         part, draft = f"batch={load.sequence}", f"_draft-{uuid.uuid4().hex}"
         if table.exists(part):
             return
-        names = [re.sub(r"([*?{}\[\]\\])", r"\\\1", row.path.rsplit("/", 1)[1]) for row in files.collect()]
+        names = [escape_glob(row.path.rsplit("/", 1)[1]) for row in files.collect()]
         if not names:
             return
         last_line_no = 0

@@ -10,6 +10,7 @@ from skyledger.plans.loading import annotation_tables, source_table
 from skyledger.plans.loading.rejects import RejectedLineError
 from skyledger.plans.loading.whole_database import load_database
 from skyledger.plans.reporting.report import composite_report
+from skyledger.plans.stages.match_steps import best_match
 from skyledger.schemas import CATALOGS, STORED_TABLES
 from skyledger.sources.database import Database, Load, Version, read_table
 from skyledger.sources.delivery import Delivery, FilePatterns
@@ -65,6 +66,7 @@ def test_files_load_like_their_line_tables(spark, small_data_dir, loaded, tmp_pa
     delivery, database = unpack_delivery(small_data_dir, tmp_path / "new delivery"), str(tmp_path / "data base")
     assert tuples_of(load_database(spark, delivery, database_dir=database)) == loaded[1]
     assert tuples_of(composite_report(spark, database)) == tuples_of(composite_report(spark, loaded[0]))
+    assert best_match(spark, database).count() == sum(n_rows for name, n_rows, *_ in loaded[1] if name in CATALOGS)
 
 
 def test_a_stopped_load_is_finished_by_the_next_run(spark, small_data_dir, loaded, tmp_path, stop_before_commit):
@@ -132,7 +134,9 @@ def test_sources_may_come_fixed_width_and_under_other_names(spark, tmp_path):
     (tmp_path / "band.tbl").write_text("\n".join(table))
     (tmp_path / "unwanted.lst").write_text("Jgone\n")
     delivery = Delivery(spark, str(tmp_path), FilePatterns(sources="*.tbl", removal_lists="*.lst"))
-    added = source_table.load_sources(delivery, Database(spark), layout="fixed_width")
+    added = source_table.load_sources(
+        delivery, Database(spark), layout="fixed_width", removal_lines=delivery.removal_lines()
+    )
     assert tuples_of(added, "designation", "w4mpro") == [("Jone", 7.25), ("Jtwo", None)]
 
 

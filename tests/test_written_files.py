@@ -73,6 +73,7 @@ def test_a_new_export_replaces_the_old_one(spark, small_data_dir, tmp_path):
         spark, write_tables(tmp_path / "odd", **odd_tables.TABLES), output_dir=str(site), title="<odd>"
     )
     assert [(row[0],) for page in published_pages(site) for row in page.rows[1:]] == tuples_of(second, "designation")
+    assert sum(page.read_text().count("<tr><td>") for page in site.rglob("*.html")) == second.count()
     assert "<odd>" not in (site / "index.html").read_text()
 
 
