@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.skew import Lookup, lookup_join
 from skyledger.sources import exports
 from skyledger.sources.database import Database, Load
 from skyledger.streaming.runner import Pace, first_arrivals, open_stream, run_updates
-from skyledger.streaming.upserts import UpsertTable
+from skyledger.streaming.tables import StreamTable, UpsertTable
 from skyledger.workspace import checkpoint
 
 SESSION_GAP_SECONDS = 1800
@@ -41,17 +41,14 @@ def track_hours(lines: DataFrame, database: Database, pace: Pace = Pace()) -> Da
     All counts are added to. A volunteer or subject adds to an hour's only if it is not yet among its members.
     """
     hours = UpsertTable(database, "hourly_activity", HOURLY_ACTIVITY, ["hour_start"])
-    members = database.table("hourly_members", _HOURLY_MEMBERS)
+    members = StreamTable(database, "hourly_members", _HOURLY_MEMBERS, "hour_start")
 
     def store(documents: DataFrame, load: Load) -> None:
         hour_start = F.expr("timestamp_seconds(floor(unix_seconds(created_at) / 3600) * 3600)")
         documents = documents.withColumn("hour_start", hour_start)
         arrivals = documents.selectExpr("hour_start", "stack(2, true, user_name, false, ddid) AS (is_volunteer, name)")
         arrivals = arrivals.dropna().distinct()
-        if members.paths():
-            known = lookup_join(members.read(), arrivals, arrivals.columns, "semi")
-            arrivals = arrivals.join(known, arrivals.columns, "anti")
-        arrivals = checkpoint(arrivals)
+        arrivals = checkpoint(arrivals.join(members.among(arrivals), arrivals.columns, "anti"))
         increments = (
             hours.read(among=documents.select("hour_start"))
             .union(documents.selectExpr("hour_start", "1", "int(user_name IS NULL)", "0", "0", "n_labels"))
@@ -89,7 +86,7 @@ def sessions_of(looks: DataFrame, gap_seconds: int) -> DataFrame:
 def track_sessions(lines: DataFrame, database: Database, gap_seconds: int, pace: Pace = Pace()) -> DataFrame:
     """Keep every volunteer's sessions. A batch recomputes only the stretch of time that it can affect for each."""
     sessions = UpsertTable(database, "volunteer_sessions", SESSIONS, ["user_name", "session_start"])
-    looks = database.table("volunteer_looks", _LOOKS)
+    looks = StreamTable(database, "volunteer_looks", _LOOKS, "user_name")
 
     def extent(spans: DataFrame) -> DataFrame:
         return spans.groupBy("user_name").agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -111,8 +108,10 @@ def track_sessions(lines: DataFrame, database: Database, gap_seconds: int, pace:
         stretch = extent(
             arrived.union(reopened.selectExpr("user_name", "unix_seconds(session_start)", "unix_seconds(session_end)"))
         )
-        affected = lookup_join(looks.read(), stretch, ["user_name"]).where("second BETWEEN start AND end")
-        current = sessions_of(affected.select(looks.schema.names), gap_seconds)
+        stretches = Lookup(stretch, earliest=F.min("start"))
+        recent = looks.read(near=stretches.rows).where(F.col("second") >= stretches.measured["earliest"])
+        affected = stretches.join(recent, ["user_name"]).where("second BETWEEN start AND end")
+        current = sessions_of(affected.select(looks.columns), gap_seconds)
         sessions.upsert(current, load, deleted_keys=reopened.join(current, sessions.keys, "anti"))
 
     run_updates(new_documents(lines), database, "volunteer_sessions", store, pace)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import lookup_join
-from skyledger.plans.voting.tallies import votes_only, with_source_names
+from skyledger.operators.skew import lookup_join, salted_join
+from skyledger.plans.voting.tallies import votes_only
+from skyledger.schemas import REJECTED_LINES
 from skyledger.sources import exports
-from skyledger.sources.database import Database, Load, read_tables
+from skyledger.sources.database import Database, Load, read_tables, state_of
 from skyledger.streaming.runner import Pace, first_arrivals, open_stream, run_batches, run_updates
-from skyledger.streaming.upserts import UpsertTable
+from skyledger.streaming.tables import StreamTable, UpsertTable
 from skyledger.workspace import cached, checkpoint
 
 DOCUMENT_LABELS = "doc_id STRING, annotation_no INT, line_no BIGINT, ddid STRING, classified_as STRING"
@@ -22,8 +23,8 @@ _SEEN_LINKS = "ddid STRING, wise_id STRING"
 
 def store_documents_once(lines: DataFrame, database: Database, pace: Pace = Pace()) -> DataFrame:
     """Append the labels of each document's first accepted line, and quarantine the rejected lines."""
-    labels = database.table("document_labels", DOCUMENT_LABELS)
-    quarantine = database.quarantine("document_labels")
+    labels = StreamTable(database, "document_labels", DOCUMENT_LABELS)
+    quarantine = StreamTable(database, "rejected_document_labels", REJECTED_LINES.toDDL())
 
     parsed = exports.parse_classifications(lines).withColumns({
         "reason": F.expr("coalesce(reason, nvl2(doc_id, NULL, 'bad_shape'))"),
@@ -39,7 +40,8 @@ def store_documents_once(lines: DataFrame, database: Database, pace: Pace = Pace
     )
 
     def store(new: DataFrame, load: Load) -> None:
-        quarantine.append(new.where("rejected_no IS NOT NULL").select("line_no", "rejected.*"), load)
+        rejected = new.where("rejected_no IS NOT NULL")
+        quarantine.append(rejected.selectExpr("'classification_lines' AS file_name", "line_no", "rejected.*"), load)
         labels.append(new.selectExpr("doc_id", "line_no", "document.ddid", "inline(document.labels)"), load)
 
     run_updates(first_arrivals(keyed, ["doc_id", "rejected_no"]), database, "document_labels", store, pace)
@@ -54,9 +56,9 @@ def link_labels(
     Either side may be late by any margin, so both are remembered for good. They are kept as tables rather than
     as the state of a stream-stream join, which would hold all labels of a busy subject in one partition.
     """
-    linked = database.table("linked_labels", LINKED_LABELS)
-    seen_labels = database.table("linked_labels_seen", _SEEN_LABELS)
-    seen_links = database.table("linked_subjects_seen", _SEEN_LINKS)
+    linked = StreamTable(database, "linked_labels", LINKED_LABELS)
+    seen_labels = StreamTable(database, "linked_labels_seen", _SEEN_LABELS, "ddid")
+    seen_links = StreamTable(database, "linked_subjects_seen", _SEEN_LINKS, "ddid")
 
     labels = exports.parse_classifications(classification_lines).where(exports.WELL_FORMED)
     labels = labels.selectExpr("line_no", "ddid", "inline(labels)").where("classified_as IS NOT NULL")
@@ -64,18 +66,14 @@ def link_labels(
 
     def store(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            new_labels = batch.where("wise_id IS NULL").select(seen_labels.schema.names)
-            new_links = (
-                batch.select("ddid", "wise_id")
-                .dropna()
-                .distinct()
-                .join(seen_links.read(), ["ddid", "wise_id"], "anti")
-            )
+            new_labels = batch.where("wise_id IS NULL").select(seen_labels.columns)
+            known_links = seen_links.read(near=batch)
+            new_links = batch.select(seen_links.columns).dropna().subtract(known_links)
             # The result goes first: as long as it is missing, the two memories still end before this batch.
             if not linked.has(load):
-                pairs = lookup_join(new_labels, seen_links.read().unionByName(new_links), ["ddid"])
-                if seen_labels.paths():
-                    pairs = pairs.unionByName(lookup_join(seen_labels.read(), new_links, ["ddid"]))
+                pairs = lookup_join(new_labels, known_links.unionByName(new_links), ["ddid"])
+                if not seen_labels.is_new():
+                    pairs = pairs.unionByName(lookup_join(seen_labels.read(near=new_links), new_links, ["ddid"]))
                 linked.append(pairs, load)
             seen_labels.append(new_labels, load)
             seen_links.append(new_links, load)
@@ -84,20 +82,30 @@ def link_labels(
     return linked.read()
 
 
+def sources_by_subject(sed: DataFrame, subjects: DataFrame, database: Database) -> StreamTable:
+    """The sources that each subject shows, for batches to look up. It is made anew when either table's files change."""
+    table = StreamTable(database, "sources_by_subject", "ddid STRING, source_id BIGINT, designation STRING", "ddid")
+    links = subjects.selectExpr("ddid", "wise_id AS designation").dropna()
+    sources = sed.selectExpr("id AS source_id", "designation")
+    table.mirror(
+        lambda: salted_join(links.distinct(), sources, ["designation"], keyed_like=links), state_of(sed, subjects)
+    )
+    return table
+
+
 def track_source_labels(
-    classifications: DataFrame, sed: DataFrame, subjects: DataFrame, database: Database, pace: Pace = Pace()
+    classifications: DataFrame, sources: StreamTable, database: Database, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each stored source's distinct labels, vote count and last vote; a batch rewrites only those it touches."""
     table = UpsertTable(database, "source_labels", SOURCE_LABELS, ["source_id", "designation"])
-    sources = sed.selectExpr("id AS source_id", "designation")
 
     def store(batch: DataFrame, load: Load) -> None:
-        tallies = (
+        tallies = checkpoint(
             votes_only(batch)
             .groupBy("ddid", "classified_as")
             .agg(F.count("*").alias("n_votes"), F.max("id").alias("last_id"))
         )
-        added = with_source_names(tallies, subjects).join(sources, "designation").groupBy(table.keys).agg(
+        added = lookup_join(sources.read(near=tallies), tallies, ["ddid"]).groupBy(table.keys).agg(
             F.collect_set("classified_as").alias("new_labels"),
             F.sum("n_votes").alias("new_votes"),
             F.max("last_id").alias("last_new_id"),
@@ -138,7 +146,6 @@ def stream_report_labels(
     spark: SparkSession, data_dir: str, *, database_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the report's label lists current as labels arrive, without rebuilding the report."""
-    labels = open_stream(spark, data_dir, "classifications", pace)
-    return track_source_labels(
-        labels, *read_tables(spark, data_dir, "sed", "subjects"), Database(spark, database_dir), pace
-    )
+    database = Database(spark, database_dir)
+    sources = sources_by_subject(*read_tables(spark, data_dir, "sed", "subjects"), database)
+    return track_source_labels(open_stream(spark, data_dir, "classifications", pace), sources, database, pace)

@@ -5,28 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.cones import nearest_within
-from skyledger.operators.sky_grid import as_probes
+from skyledger.operators.sky_grid import as_probes, place_in_cells
 from skyledger.plans.matching.counterparts import MATCH_RADIUS_ARCSEC, entry_targets
-from skyledger.sources.database import Database, Load, read_table
+from skyledger.sources.database import Database, Load, read_table, state_of
 from skyledger.streaming.runner import Pace, open_stream, run_batches
+from skyledger.streaming.tables import StreamTable
 
 ARRIVAL_MATCHES = "designation STRING, cat_name STRING, cat_id BIGINT, sep_arcsec DOUBLE"
+_ENTRIES_BY_REGION = "target_id BIGINT, target_at STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>, cat_name STRING, cell BIGINT"
+# Entries are stored by the cells of a search at least this wide, which are about a degree across.
+_REGION_RADIUS_ARCSEC = 600.0
 
 
 def match_arrivals(
     sources: DataFrame, entries: DataFrame, database: Database, radius_arcsec: float, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each arriving source's nearest entry per catalogue, which needs no state."""
-    table = database.table("arrival_matches", ARRIVAL_MATCHES)
-    targets = entry_targets(entries)
+    """Append each arriving source's nearest entry per catalogue, which needs no state.
+
+    ``entries`` is a whole table. It is copied by region of the sky whenever its files have changed, and a batch reads
+    only the regions around its own sources.
+    """
+    table = StreamTable(database, "arrival_matches", ARRIVAL_MATCHES)
+    regions = StreamTable(database, "entries_by_region", _ENTRIES_BY_REGION, "cell")
+    arriving, targets = as_probes(sources, "designation", "ra", "dec"), entry_targets(entries)
+    region_radius = max(radius_arcsec, _REGION_RADIUS_ARCSEC)
+    state = state_of(entries, options=region_radius)
+    regions.mirror(lambda: place_in_cells(arriving, targets, region_radius)[1], state)
 
     def store(probes: DataFrame, load: Load) -> None:
-        nearest = nearest_within(probes, targets, radius_arcsec, per=["cat_name"])
+        nearby = regions.read(near=place_in_cells(probes, targets, region_radius)[0]).drop("cell")
+        nearest = nearest_within(probes, nearby, radius_arcsec, per=["cat_name"])
         table.append(
             nearest.selectExpr("probe_id AS designation", "cat_name", "target_id AS cat_id", "sep_arcsec"), load
         )
 
-    run_batches(as_probes(sources, "designation", "ra", "dec"), database, "arrival_matches", store, pace)
+    run_batches(arriving, database, "arrival_matches", store, pace)
     return table.read()
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import first_per_group, last_per_group, top_per_group
-from skyledger.operators.skew import lookup_join
 from skyledger.plans.voting.tallies import VOTES_TO_RETIRE, good_votes, top_label
 from skyledger.sources import exports
 from skyledger.sources.database import Database, Load
 from skyledger.streaming.runner import Pace, open_stream, run_batches, run_updates
-from skyledger.streaming.upserts import UpsertTable
+from skyledger.streaming.tables import StreamTable, UpsertTable
 from skyledger.workspace import checkpoint
 
 SUBJECT_STATES = "ddid STRING, state STRING, wise_id STRING, updated_at TIMESTAMP_LTZ, line_no BIGINT, n_lines BIGINT"
@@ -37,21 +36,21 @@ def announce_retirements(lines: DataFrame, database: Database, votes_wanted: int
 
     No more than that many votes of a subject are ever shuffled to one task or remembered.
     """
-    retirements = database.table("retirements", RETIREMENTS)
-    counted = database.table("retirement_votes", _COUNTED_VOTES)
+    retirements = StreamTable(database, "retirements", RETIREMENTS)
+    counted = StreamTable(database, "retirement_votes", _COUNTED_VOTES, "ddid")
 
     def store(batch: DataFrame, load: Load) -> None:
         votes = first_per_group(batch, ["ddid", "user_name"], ["line_no"]).withColumn("is_new", F.lit(True))
-        if counted.paths():
+        if not counted.is_new():
             votes = checkpoint(votes)
-            earlier = lookup_join(counted.read(), votes.select("ddid").distinct(), ["ddid"], "semi")
+            earlier = counted.among(votes.select("ddid"))
             votes = votes.join(earlier, ["ddid", "user_name"], "anti").unionByName(
                 earlier.withColumn("is_new", F.lit(False))
             )
         leading = checkpoint(top_per_group(votes, ["ddid"], ["is_new", "line_no"], votes_wanted))
         # Retirements go first: as long as they are missing, the remembered votes still end before this batch.
         retirements.append(_newly_complete(leading, votes_wanted), load)
-        counted.append(leading.where("is_new").select(counted.schema.names), load)
+        counted.append(leading.where("is_new"), load)
 
     run_batches(exports.signed_votes(exports.parse_classifications(lines)), database, "retirements", store, pace)
     return retirements.read()

@@ -14,14 +14,24 @@ from pyspark.errors import StreamingQueryException
 from skyledger.jobs import all_jobs
 from skyledger.plain_sql import plain_sql
 from skyledger.sources.database import Database, Load
-from skyledger.streaming import upserts
+from skyledger.streaming import tables
 from skyledger.streaming.activity import stream_volunteer_sessions
 from skyledger.streaming.inbox import gather_exports
 from skyledger.streaming.labels import stream_ingest_classifications
+from skyledger.streaming.matches import stream_crossmatch_sources
 from skyledger.streaming.runner import Pace
 from skyledger.streaming.subjects import stream_subject_states
 from tests.odd_tables import classification_line, subject_line
-from tests.support import arrow_table, assert_same_rows, duck_over, export_lines, rows_of, sql_rows, tuples_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    duck_over,
+    export_lines,
+    rows_of,
+    sql_rows,
+    tuples_of,
+    write_tables,
+)
 
 # Each job's streamed inputs, and the tables that it writes in every batch.
 STREAMS = {
@@ -161,9 +171,34 @@ def test_with_an_interval_a_stream_takes_up_files_until_it_is_stopped(spark, tmp
 
 
 def test_upserts_survive_replays_and_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_PARTS", 3)
-    table = upserts.UpsertTable(Database(spark, tmp_path), "numbers", "key BIGINT, value BIGINT", ["key"])
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = tables.UpsertTable(Database(spark, tmp_path), "numbers", "key BIGINT, value BIGINT", ["key"])
     for batch_no in (0, 1, 2, 1, 3, 4):
         rows = spark.range(batch_no, batch_no + 2).selectExpr("id AS key", f"{batch_no}L AS value")
         table.upsert(rows, Load("test", batch_no), deleted_keys=spark.range(1).toDF("key") if batch_no == 2 else None)
     assert tuples_of(table.read()) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+
+
+def test_a_small_batch_reads_little_and_folders_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    table = tables.StreamTable(Database(spark, tmp_path), "numbers", "key BIGINT", "key")
+    table.append(spark.range(2_000_000, numPartitions=1).toDF("key"), Load("test", 0))
+    history = table.stored.paths()[0]
+    for batch_no in range(1, 10):
+        table.append(spark.range(7, 8).toDF("key"), Load("test", batch_no))
+        assert len(table.stored.paths()) <= 4 and table.stored.paths()[0] == history
+
+    near = table.read(near=spark.range(7, 9).toDF("key"))
+    keys = [row.key for row in near.collect()]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert (keys.count(7), keys.count(8)) == (10, 1) and scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_a_stream_notices_that_its_catalogue_has_changed(spark, tmp_path):
+    def after(number):
+        write_tables(tmp_path, catalog_entries=[{"cat_id": number, "cat_name": "hip", "raj2000": 1.0, "dej2000": 1.0}])
+        land(arrow_table("survey", [{"designation": f"J{number}", "ra": 1, "dec": 1}]), tmp_path, "survey", number)
+        matches = stream_crossmatch_sources(spark, str(tmp_path), database_dir=str(tmp_path / "database"))
+        return tuples_of(matches, "designation", "cat_id")
+
+    assert after(0) == [("J0", 0)] and after(1) == [("J0", 0), ("J1", 1)]
