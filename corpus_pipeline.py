@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learnt from those with a ``lang``.
+    """Drop the documents that a model, learnt from those with a ``lang``, cannot assign to any one language.
 
     Null texts and texts without a letter go, and so does everything if no row has a language to learn from. A null
     ``lang`` is otherwise no reason to go, and repeated rows share their fate.

@@ -6,8 +6,6 @@ one more than the count of leading zeros, then the bits after the first one. Zer
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 from skyledger.llm.arrays import mix

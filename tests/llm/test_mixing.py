@@ -64,7 +64,8 @@ def test_a_hot_source_and_odd_rows_are_queued_fairly_whatever_the_partitioning(s
     assert finishes == sorted(finishes)
 
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert plan_mix(docs.repartition(5), repeating_weights([5, 2, 1])).schedule.orderBy("position").collect() == schedule
+    again = plan_mix(docs.repartition(5), repeating_weights([5, 2, 1]))
+    assert again.schedule.orderBy("position").collect() == schedule
 
 
 def test_the_mix_holds_whole_rows_up_to_the_budget(spark):

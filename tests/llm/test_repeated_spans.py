@@ -83,7 +83,7 @@ def test_split_families_and_odd_texts_against_brute_force(spark, settings, monke
 
 def test_removal_keeps_whole_characters_and_odd_rows(spark):
     shared = "0123456789"
-    rows = [(1, f"é{shared}é"), (1, f"é{shared}é"), (2, f"aĩ{shared}èz"), (3, shared), (None, shared), (4, None), (5, "")]
+    rows = [*[(1, f"é{shared}é")] * 2, (2, f"aĩ{shared}èz"), (3, shared), (None, shared), (4, None), (5, "")]
     cut = remove_repeated_spans(documents(spark, rows), min_bytes=10)
     assert tuples_of(cut, "doc_id", "text") == [rows[4], *rows[:2], (2, "aĩèz"), (3, ""), *rows[5:]]
     assert by_id(cut, "repeated_spans")[2] == [{"start": 2, "end": 14}]
