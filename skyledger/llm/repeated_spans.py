@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.llm.arrays import changes, find_sorted, gram_hashes, minimizers, ranges, true_runs
+from skyledger.llm.arrays import changes, find_sorted, gram_hashes, minimizers, owners, ranges, true_runs
 from skyledger.llm.execution import Scratch, map_units
 from skyledger.llm.run_length_index import RunLengthIndex
 from skyledger.llm.texts import Texts, version_of
@@ -238,6 +238,8 @@ class _Sweep:
     def _judge_shard(self, passages: pa.Table) -> pa.Table:
         """Equal windows are of one family, so whatever matches a family's earliest piece comes after it."""
         passages, copies = _without_copies(passages.sort_by(_IN_CORPUS_ORDER))
+        may_match = self._may_match(Texts.of(passages["text"]))
+        passages, unique = passages.filter(may_match), passages.filter(~may_match)
         piece = np.cumsum(changes(*(passages[name].to_numpy() for name in ("id", "version", "piece"))))
         _, first_row, family = np.unique(passages["family"].to_numpy(), return_index=True, return_inverse=True)
         is_earliest = piece == piece[first_row][family]
@@ -248,10 +250,21 @@ class _Sweep:
         copied, novel = self._divide(later, index.matching_statistics(Texts.of(later["text"])) >= self.window)
         recopied, added = self._divide(novel, RunLengthIndex(Texts.of(novel["text"]), self.window).repeats())
 
-        survivors = pa.concat_tables([original, added])
+        survivors = pa.concat_tables([unique, original, added])
         findings = _as_findings(pa.concat_tables([copies, self_copied, copied, recopied]))
         return pa.concat_tables([findings, survivors.filter(survivors["is_split"])]).combine_chunks()
 
+    def _may_match(self, texts: Texts) -> np.ndarray:
+        """Whether the hash of any window of each passage recurs. Many share a short line and need no index."""
+        n_windows, hashes = texts.lengths - self.window + 1, []
+        for _, part in texts.slices(_SEED_SLICE_BYTES):
+            starts = ranges(part.offsets[:-1], part.lengths - self.window + 1)
+            hashes.append(gram_hashes(part.data, self.window)[starts])
+        row_bits = len(texts).bit_length()
+        ordered = np.sort(np.concatenate(hashes).view(np.int64) >> row_bits << row_bits | owners(n_windows))
+        opens = changes(ordered >> row_bits)
+        return np.bincount(ordered[~(opens & np.roll(opens, -1))] & (1 << row_bits) - 1, minlength=len(texts)) > 0
+
     def _divide(self, passages: pa.Table, is_repeat: np.ndarray) -> tuple[pa.Table, pa.Table]:
         """The runs of repeated windows and of the others, given a flag for each byte that starts a repeat."""
         texts = Texts.of(passages["text"])

@@ -19,6 +19,7 @@ _SYMBOL_BITS = 9
 _LANE = 512
 # Most comparisons are settled by so many symbols.
 _GLANCE = 16
+_COMPARISONS_AT_ONCE = 16384
 
 
 class RunLengthIndex:
@@ -55,7 +56,7 @@ class RunLengthIndex:
         if not self.n_rows:
             return np.zeros(len(texts.data), np.int64)
         symbols = _symbols(texts, _STREAMED_END)
-        ahead, keys = _look_ahead(symbols, self.depth, _STREAMED_END), symbols.astype(np.int64) * self.n_rows
+        ahead = _look_ahead(symbols, self.depth, _STREAMED_END)
         ends, n_steps = _lanes(texts, self.depth)
         row, length = np.zeros((2, len(ends)), np.int64)
         lengths = np.zeros(len(symbols), np.int64)
@@ -63,7 +64,7 @@ class RunLengthIndex:
         for step in range(n_steps.max(initial=0)):
             n_lanes = np.count_nonzero(n_steps > step)
             at = ends[:n_lanes] - 1 - step
-            key = keys[at] + row[:n_lanes]
+            key = symbols[at] * np.int64(self.n_rows) + row[:n_lanes]
             run = np.maximum(np.searchsorted(self.keys, key, side="right") - 1, 0)
             into_run = key - self.keys[run]
             row, length = self.lands[run] + into_run, np.minimum(length[:n_lanes] + 1, self.depth)
@@ -84,18 +85,18 @@ class RunLengthIndex:
         A position sampled at the top of a run is preceded, in suffix order, by the one at the bottom of the run
         before. Positions to its left inherit that neighbour and a growing match. Equal strings are thus chained.
         """
-        symbols = _symbols(self.texts, _STREAMED_END)
-        neighbours = np.roll(self.last, 1)
-        shared = self._common_prefix(neighbours, _look_ahead(symbols, self.depth, _STREAMED_END), self.first)
-        run_at = np.full(self.n_rows, -1)
+        run_at = np.full(self.n_rows, -1, np.int32)
         run_at[self.first] = np.arange(len(self.first))
-        sampled = np.flatnonzero(run_at >= 0)
-        run = np.repeat(run_at[sampled], np.diff(sampled, prepend=-1))
-        distance = self.first[run] - np.arange(self.n_rows)
-
-        chained = np.flatnonzero(shared[run] + distance >= self.depth)
+        sampled, symbols = np.flatnonzero(run_at >= 0), _symbols(self.texts, _STREAMED_END)
+        neighbours, ahead = self.last[run_at[sampled] - 1], _look_ahead(symbols, self.depth, _STREAMED_END)
+        parts = (slice(at, at + _COMPARISONS_AT_ONCE) for at in range(0, len(sampled) + 1, _COMPARISONS_AT_ONCE))
+        shared = np.concatenate([self._common_prefix(neighbours[part], ahead, sampled[part]) for part in parts])
+        n_heirs = np.diff(sampled, prepend=-1)
+        n_chained = np.maximum(n_heirs + shared - self.depth, 0)
+
+        chained = ranges(sampled - n_heirs + 1, n_chained)
         head = np.arange(self.n_rows)
-        head[chained] = neighbours[run[chained]] - distance[chained]
+        head[chained] += np.repeat(neighbours - sampled, n_chained)
         moving = chained
         while len(moving := moving[head[head[moving]] != head[moving]]):
             head[moving] = head[head[moving]]
@@ -118,7 +119,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     for shift in range(depth):
         key = key << _SYMBOL_BITS | padded[shift : shift + n]
 
-    suffixes, rows, rank = np.arange(n), np.arange(n), np.zeros(n + 1, np.int64)
+    suffixes, rows, rank = np.arange(n), np.arange(n), np.zeros(n + 1, np.int32)
     while len(rows):
         order = np.argsort(key)
         suffixes[rows] = tied = suffixes[rows][order]
@@ -126,7 +127,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         rank[tied] = np.maximum.accumulate(rows * opens) + 1
         unsettled = ~(opens & np.append(opens[1:], True))
         rows, tied = rows[unsettled], tied[unsettled]
-        key = rank[tied] * (n + 1) + rank[np.minimum(tied + depth, n)]
+        key = rank[tied] * np.int64(n + 1) + rank[np.minimum(tied + depth, n)]
         depth *= 2
     return suffixes
 
