@@ -35,8 +35,8 @@ _SENTENCES_PER_DOC = 4
 # The margins of so many of a document's worst sentences make its score.
 _N_WORST = 3
 _N_RELABELLINGS = 3
-# A landmark must be this unlikely, as a negative logarithm, to favour toxic documents by chance.
-_MIN_SURPRISE = 4.0
+# Beyond the first few, a landmark must be this unlikely, as a negative logarithm, to favour toxic documents by chance.
+_FIRST_LANDMARKS, _MIN_SURPRISE = 16, 4.0
 _TRAINING_SLICE_BYTES = 1 << 17
 _SCORING_SLICE_BYTES = 8 << 20
 
@@ -157,9 +157,10 @@ def _telling_words(sample: DataFrame, n_words: int) -> Texts:
     toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
     held = annotate(sample, "text", "words array<binary>", distinct_words).selectExpr("label", "explode(words) AS word")
     counts = held.groupBy("word").agg(F.sum("label").alias("seen"), (F.count("*") * toxic_share).alias("expected"))
-    surprise = F.expr("IF(seen > expected, seen * ln(seen / expected) - seen + expected, 0)")
-    telling = counts.where(surprise >= _MIN_SURPRISE).orderBy(surprise.desc(), "word").limit(n_words)
-    return Texts.of(telling.toArrow()["word"])
+    surprise = F.expr("seen * ln(seen / expected) - seen + expected AS surprise")
+    ranked = counts.where("seen > expected").select("word", surprise).orderBy(F.desc("surprise"), "word")
+    words, surprises = ranked.limit(n_words).toArrow().columns
+    return Texts.of(words[: max(_FIRST_LANDMARKS, np.count_nonzero(surprises.to_numpy() >= _MIN_SURPRISE))])
 
 
 def _nearest_sentences(texts: Texts, kernel: LandmarkKernel) -> list[list[bytes]]:
