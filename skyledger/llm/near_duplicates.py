@@ -29,7 +29,7 @@ from skyledger.operators.skew import salted_join
 from skyledger.workspace import stage
 
 # A task compares at most about so many documents, or so much text, with as many others at once.
-BLOCK_DOCS = 1024
+BLOCK_DOCS = 256
 BLOCK_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 1024
 
