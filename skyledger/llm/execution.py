@@ -17,6 +17,16 @@ from skyledger.operators.skew import shuffle_partitions
 from skyledger.workspace import temporary_table
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB at a time from now on, unless the session has a limit of its own.
+
+    Batches of texts would fill Spark's default of 64 MB, and each is held several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 class Scratch(ExitStack):
@@ -31,6 +41,7 @@ class Scratch(ExitStack):
         self._spark = spark
 
     def __enter__(self) -> Scratch:
+        limit_batches(self._spark)
         self.callback(self._spark.conf.set, _CLEAN_SHUFFLES, self._spark.conf.get(_CLEAN_SHUFFLES))
         self._spark.conf.set(_CLEAN_SHUFFLES, "true")
         return self

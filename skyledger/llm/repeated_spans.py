@@ -8,7 +8,7 @@ Equal windows must meet in one index, and no index may grow with the corpus:
 2. The other windows join the *family* of the earliest piece of text that holds their seed. A copied stretch thus
    travels whole to its original, and a family is just the repetitive collection that a run-length index suits.
 3. A task indexes the earliest text of some families, streams the rest through that index, and marks long matches.
-4. A family too large for one task is split. The windows that survive in each part go round again, this time as
+4. A family too large for one task is split. The windows that survive in each part start over, this time as
    their own seeds, until no family is split.
 """
 
@@ -33,11 +33,11 @@ from skyledger.operators.skew import lookup_join, shuffle_partitions
 from skyledger.workspace import stage
 
 # Texts are cut into pieces of so many windows, so that a long one is spread over tasks.
-PIECE_WINDOWS = 4096
+PIECE_WINDOWS = 2048
 # About how much text goes through one index.
 SHARD_BYTES = 1 << 20
 # About how many seeds a task holds at once.
-BLOCK_SEEDS = 200_000
+BLOCK_SEEDS = 100_000
 _SEED_SLICE_BYTES = 1 << 16
 # Rows are passages. One without text is a finding: all its bytes are to be removed.
 _PASSAGE = "id long, version int, piece int, start long, end long, text binary"
@@ -191,14 +191,14 @@ class _Sweep:
     def judge(self, suspects: DataFrame) -> DataFrame:
         """The findings among the suspects, and the surviving passages of families that had to be split."""
         # A family has at most a piece's worth of different windows, so parts this large always shrink.
-        shard_bytes = max(SHARD_BYTES, 3 * PIECE_WINDOWS * self.window)
+        part_bytes = 2 * PIECE_WINDOWS * self.window
         weighed = suspects.withColumn("weight", F.expr("end - start"))
-        parts = weighed.groupBy("family").agg(F.ceil(F.sum("weight") / shard_bytes).alias("n_parts"))
+        parts = weighed.groupBy("family").agg(F.ceil(F.sum("weight") / part_bytes).alias("n_parts"))
         part = F.pmod(F.xxhash64("piece", "start", F.lit(self.number)), "n_parts")
         dealt = lookup_join(weighed, parts.where("n_parts > 1"), ["family"], "left").withColumns(
             {"unit": F.xxhash64("family", part), "is_split": F.col("n_parts").isNotNull()}
         )
-        return map_units(dealt.drop("n_parts"), self._judge_shard, StructType.fromDDL(_PASSAGE), shard_bytes)
+        return map_units(dealt.drop("n_parts"), self._judge_shard, StructType.fromDDL(_PASSAGE), SHARD_BYTES)
 
     def _seeds(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and seed of each run of windows that have the same gram as their smallest."""
@@ -274,7 +274,7 @@ class _Sweep:
 
     def _cut(self, passages: pa.Table, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """The passages for some runs of windows, given by their positions in ``texts``."""
-        rows, ends, data = texts.rows_at(starts), ends + self.window - 1, texts.data.data
+        rows, ends, data = texts.rows_at(starts), ends + self.window - 1, texts.data.tobytes()
         shift = passages["start"].to_numpy()[rows] - texts.offsets[rows]
         parts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         cut = {"start": starts + shift, "end": ends + shift, "text": pa.array(parts, passages["text"].type)}

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import mix, offsets_of, portions, ranges
+from skyledger.llm.execution import limit_batches
 
 # How much text is worked on at once, so that arrays with an element per byte stay small.
 SLICE_BYTES = 1 << 19
@@ -37,7 +38,9 @@ class Texts:
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> Texts:
         """The bytes of a string or binary column; null counts as empty."""
-        array = column.cast(pa.large_binary()).fill_null(b"")
+        array = column.cast(pa.large_binary())
+        if array.null_count:
+            array = array.fill_null(b"")
         if isinstance(array, pa.ChunkedArray):
             array = array.combine_chunks()
         if not len(array):
@@ -125,6 +128,7 @@ def annotate(
 
     Only the text goes to Python. Input columns of the same names are replaced and all others pass through.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     kinds = list(to_arrow_type(fields))
 

@@ -65,7 +65,7 @@ def test_the_corpus_against_brute_force(spark, data_dir):
 
 def test_split_families_and_odd_texts_against_brute_force(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for name, value in {"PIECE_WINDOWS": 64, "SHARD_BYTES": 1, "BLOCK_SEEDS": 5000}.items():
+    for name, value in {"PIECE_WINDOWS": 64, "SHARD_BYTES": 3840, "BLOCK_SEEDS": 5000}.items():
         monkeypatch.setattr(repeated_spans, name, value)
     chance = random.Random(0)
     texts = [
