@@ -35,8 +35,9 @@ _SENTENCES_PER_DOC = 4
 # The margins of so many of a document's worst sentences make its score.
 _N_WORST = 3
 _N_RELABELLINGS = 3
-# Beyond the first few, a landmark must be this unlikely, as a negative logarithm, to favour toxic documents by chance.
-_FIRST_LANDMARKS, _MIN_SURPRISE = 16, 4.0
+# A landmark must be this unlikely, as a negative logarithm, to favour toxic documents by chance. Where labels are so
+# few that hardly any word is, half the best word's surprise will do.
+_MIN_SURPRISE = 4.0
 _TRAINING_SLICE_BYTES = 1 << 17
 _SCORING_SLICE_BYTES = 8 << 20
 
@@ -160,7 +161,8 @@ def _telling_words(sample: DataFrame, n_words: int) -> Texts:
     surprise = F.expr("seen * ln(seen / expected) - seen + expected AS surprise")
     ranked = counts.where("seen > expected").select("word", surprise).orderBy(F.desc("surprise"), "word")
     words, surprises = ranked.limit(n_words).toArrow().columns
-    return Texts.of(words[: max(_FIRST_LANDMARKS, np.count_nonzero(surprises.to_numpy() >= _MIN_SURPRISE))])
+    surprises = surprises.to_numpy()
+    return Texts.of(words.filter(surprises >= min(_MIN_SURPRISE, surprises.max(initial=0) / 2)))
 
 
 def _nearest_sentences(texts: Texts, kernel: LandmarkKernel) -> list[list[bytes]]:

@@ -82,6 +82,13 @@ def test_disguised_insults_are_caught(spark, toxicity_model):
     assert [word for n, word in enumerate(disguises + innocent) if scores[n] >= 0.3] == disguises
 
 
+def test_three_toxic_sentences_are_enough_to_learn_an_insult(spark):
+    docs = documents(spark, [(n, f"{prose(n, 8)} {'idiot' * (n % 6 == 0)}") for n in range(24)])
+    model = train_toxicity_model(docs, labels_of(spark, "toxic", [1, 0, 0, 0, 0, 0] * 3))
+    scores = by_id(score_toxicity(docs, model), "toxicity_score")
+    assert [n for n in range(24) if scores[n] >= 0.3] == [0, 6, 12, 18]
+
+
 def test_toxicity_of_odd_texts(spark, toxicity_model):
     long = prose(3000, 100_000)
     rows = [*enumerate([None, "", " .. ", long, "x" * 100_000, f"{long} idiot"]), *[(None, "stupid")] * 2]
