@@ -104,12 +104,10 @@ class _Matcher:
     def __call__(self, originals: Texts) -> list[list[list[tuple]]]:
         texts, is_kept = _normalised(originals)
         best = {}
-        for row, item, place in set(self._candidates(texts)):
-            length, budget = int(self.items.offsets[item + 1] - self.items.offsets[item]), int(self.budgets[item])
-            start, end = max(place - budget, texts.offsets[row]), min(place + length + budget, texts.offsets[row + 1])
+        for row, item, start, end in _joined(self._stretches(texts)).T.tolist():
             distance, n_read = _best_match(self._item(item), texts.data[start:end].tobytes())
-            if distance <= budget:
-                best[row, item] = min((distance, start + n_read), best.get((row, item), (budget + 1, 0)))
+            if distance < best.get((row, item), [self.budgets[item] + 1])[0]:
+                best[row, item] = distance, start + n_read
 
         found, origin = [[] for _ in range(len(texts))], np.flatnonzero(is_kept)
         for (row, item), (distance, end) in best.items():
@@ -122,16 +120,17 @@ class _Matcher:
     def _item(self, item: int) -> bytes:
         return self.items.data[self.items.offsets[item] : self.items.offsets[item + 1]].tobytes()
 
-    def _candidates(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
-        """Row, item and the position where the item would start, for each piece found amid a good enough run."""
+    def _stretches(self, texts: Texts) -> Iterator[np.ndarray]:
+        """Columns of row, item, start and end: where an item may lie, around each piece amid a good enough run."""
         for key_length, numbers, index in self.indexes:
             for places, entries in index.hits(gram_hashes(texts.data, key_length), _HITS_AT_ONCE):
                 pieces = numbers[entries]
                 passed = self._run_distances(texts, places, pieces) <= self.run_budget[pieces]
                 places, pieces = places[passed], pieces[passed]
-                items = self.item_of[pieces]
-                starts = places - self.piece_start[pieces] + self.items.offsets[items]
-                yield from zip(texts.rows_at(places).tolist(), items.tolist(), starts.tolist())
+                rows, items, shifts = texts.rows_at(places), self.item_of[pieces], places - self.piece_start[pieces]
+                starts = np.maximum(self.items.offsets[items] + shifts - self.budgets[items], texts.offsets[rows])
+                ends = np.minimum(self.items.offsets[items + 1] + shifts + self.budgets[items], texts.offsets[rows + 1])
+                yield _joined([np.stack([rows, items, starts, ends])])
 
     def _run_distances(self, texts: Texts, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """For each hit, a lower bound on the edits between its piece's run and the text around it."""
@@ -146,6 +145,16 @@ class _Matcher:
         return reduce(np.minimum, _myers((masks.take(tables + column) for column in columns), lengths, ones=-1))
 
 
+def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Stretches in order, an item's overlapping ones as one, so that no byte is read twice however repetitive it is."""
+    stretches = np.hstack([np.zeros((4, 0), np.int64), *parts])
+    rows, items, starts, ends = stretches[:, np.lexsort(stretches[::-1])]
+    apart = np.cumsum(changes(rows, items)) * (ends.max(initial=0) + 1)
+    reached = np.maximum.accumulate(ends + apart) - apart
+    opens = changes(apart) | (starts > np.roll(reached, 1))
+    return np.stack([rows[opens], items[opens], starts[opens], reached[np.roll(opens, -1)]])
+
+
 def _myers(masks: Iterable[Bits], length: Bits, ones: int) -> Iterator[Bits]:
     """After each byte of a text, the fewest edits that turn a pattern into a string ending there.
 

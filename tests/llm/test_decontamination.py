@@ -76,6 +76,11 @@ def test_odd_texts_and_items_in_several_passes(spark, monkeypatch):
     ]
 
 
+def test_a_text_that_matches_everywhere_is_read_once(spark):
+    found = find_benchmark_items(documents(spark, [(1, "ab" * 50_000)]), benchmark_of(spark, [(7, "ba" * 40)]))
+    assert found.first().benchmark_items == [(7, 0, 1, 81)]
+
+
 def test_the_corpus_against_searching_for_whole_items(spark, data_dir):
     texts = {row.doc_id: plain(row.text.encode()) for row in read_table(spark, data_dir, "documents").collect()}
     items = {item_id: plain(text.encode()) for item_id, text in read_table(spark, data_dir, "benchmark").collect()}
