@@ -9,7 +9,7 @@ from skyledger.plans.loading.catalog_table import load_catalog_extracts
 from skyledger.plans.loading.source_table import ingest_sources, remove_listed_sources
 from skyledger.plans.loading.whole_database import update_database
 from skyledger.plans.matching.match_tables import crossmatch_ais, crossmatch_own_catalog
-from skyledger.plans.reporting.changes import compare_reports
+from skyledger.plans.reporting.changes import compare_reports, report_changes
 from skyledger.plans.reporting.lookups import lookup_source_records
 from skyledger.plans.reporting.report import composite_report
 from skyledger.plans.stages.match_steps import enrich_ais
@@ -142,3 +142,10 @@ def test_sources_are_looked_up_by_name_or_id(spark, tmp_path):
     written = stored_tables(spark, str(tmp_path / "found"))
     assert sorted((name, row.id) for name, rows in written.items() for row in rows.collect()) == records
     assert tuples_of(filter_by_key(spark, database, names="J2", ids=spark.range(3, 9)), "id") == [(2,), (3,)]
+
+
+def test_a_delivery_can_be_tried_on_a_copy_of_the_database(spark, tmp_path):
+    base = write_tables(tmp_path / "base", sed=SOURCES, subjects=[{"id": 1, "ddid": "s", "wise_id": "J1"}])
+    delivery = deliver(tmp_path / "next", {"classifications.json": [classification_line("c", "s", "good")]})
+    assert tuples_of(report_changes(spark, delivery, base_dir=base)) == [("J1", "entered", None, None, "good")]
+    assert sorted(os.listdir(base)) == ["sed.parquet", "subjects.parquet"]
