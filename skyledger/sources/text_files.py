@@ -14,34 +14,43 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.skew import lookup_join
 from skyledger.sources.files import Folder
-from skyledger.workspace import stage
+
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, folder: str, *patterns: str, number_through: bool = False) -> DataFrame:
     """The lines of a folder's files that fit some globs, numbered from 1 in each file. A CR before the LF is kept.
 
     File names are relative to the folder. With ``number_through`` the numbers run on from file to file, in name
-    order. A large file is read by many tasks: each counts the lines of its block, and the blocks' sizes give the
-    offsets.
+    order. A large file is read by many tasks: a first pass counts the lines of each block, which gives the offsets.
+
+    The text is not copied, so the files must stay in place while the result is used. A line that lies outside the
+    blocks as they were counted raises an error.
     """
+    _fix_block_size(spark)
     root = Folder(spark, folder).uri
     below_root = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{len(re.split('/+', root))}}}', '')"
-    lines = stage(
-        spark.read.text([f"{root}/{pattern}" for pattern in patterns], lineSep="\n").selectExpr(
-            f"url_decode(replace({below_root}, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-        )
+    lines = spark.read.text([f"{root}/{pattern}" for pattern in patterns], lineSep="\n").selectExpr(
+        f"url_decode(replace({below_root}, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
     )
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     so_far = Window.partitionBy(*([] if number_through else ["file_name"])).orderBy("file_name", "block")
-    offsets = blocks.select("file_name", "block", (F.sum("n_lines").over(so_far) - F.col("last_place")).alias("offset"))
-    return lookup_join(lines, offsets, ["file_name", "block"]).selectExpr(
-        "file_name", "place + offset AS line_no", "line"
+    offsets = blocks.withColumn("offset", F.sum(F.expr("last - first + 1")).over(so_far) - F.col("last"))
+    uncounted = "raise_error(file_name || ' or its split into blocks has changed since its lines were counted')"
+    return lookup_join(lines, offsets, ["file_name", "block"], "left").selectExpr(
+        "file_name", f"IF(place BETWEEN first AND last, place + offset, {uncounted}) AS line_no", "line"
     )
 
 
+def _fix_block_size(spark: SparkSession) -> None:
+    """Left to itself, Spark sizes file blocks by the cores it has at the time, which change as executors are lost."""
+    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write one file per row of ``file_name`` and ``content``, from the executors.
 
