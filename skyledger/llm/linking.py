@@ -27,23 +27,25 @@ def spanning_links(
 ) -> DataFrame:
     """Edges ``a``-``b`` that connect the nodes just as all linked pairs within the groups would.
 
-    ``members`` has ``key``, ``node`` and ``weight``; ``payloads`` has each ``node`` once, with the ``payload`` that
-    ``comparison`` judges. Groups with the same members are examined once.
+    ``members`` has ``key``, ``node`` and ``weight``; ``payloads`` has each ``node`` once, with its ``weight`` and the
+    ``payload`` that ``comparison`` judges. Groups with the same members are examined once. Most members are alone in
+    their group, so they travel as a 64-bit tag until those are weeded out; equal tags merely add a candidate.
 
     A group is dealt into blocks of about ``block_weight``, and one member drawn at random, the pivot, joins every
     block. Whatever connects to the pivot needs no comparing across blocks, so a group of copies costs linear work
     however large it is. The remaining members, the strays, then meet every block of their group: no link is lost.
     """
+    tag = F.xxhash64("node")
     groups = members.groupBy("key").agg(
-        F.count("*").alias("n_members"),
-        F.bit_xor(F.xxhash64("node")).alias("group"),
-        F.min(F.xxhash64("node")).alias("pivot"),
+        F.bit_xor(tag).alias("group"),
+        F.min(tag).alias("pivot"),
         F.ceil(F.sum("weight") / block_weight).alias("n_blocks"),
     )
-    grouped = lookup_join(members, groups.where("n_members > 1").drop("n_members"), ["key"]).drop("key").distinct()
+    with_several = groups.where("group != pivot")
+    grouped = lookup_join(members.select("key", tag.alias("tag")), with_several, ["key"]).drop("key").distinct()
     blocks = (
-        grouped.withColumn("leads", F.expr("xxhash64(node) = pivot"))
-        .join(payloads, "node")
+        grouped.withColumn("leads", F.expr("tag = pivot"))
+        .join(payloads.withColumn("tag", tag), "tag")
         .selectExpr("*", "explode(IF(leads, sequence(0, n_blocks - 1), array(pmod(hash(node), n_blocks)))) AS block")
         .withColumn("unit", F.xxhash64("group", "block"))
     )
@@ -69,7 +71,7 @@ def _stray_tiles(members: DataFrame, payloads: DataFrame, block_weight: int) ->
     n_first = F.ceil(F.sum("weight") / block_weight).alias("n_first")
     members = lookup_join(members, members.where("strays").groupBy("group").agg(n_first), ["group"])
     n_later = "n_blocks - n_first + 1"
-    paired = members.join(payloads, "node").selectExpr(
+    paired = members.drop("weight").join(payloads, "node").selectExpr(
         "*",
         f"IF(strays, pmod(xxhash64(node), n_first), n_first + pmod(xxhash64(node), {n_later})) AS block",
         "explode(sequence(0, IF(strays, n_blocks, n_first - 1))) AS partner",

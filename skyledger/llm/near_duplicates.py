@@ -116,8 +116,9 @@ def _banded(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _clusters(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The components of the pairs that share a bucket and whose sketches leave room for a link."""
-    members = sets.select(F.explode("bands").alias("key"), "node", F.lit(1).cast("long").alias("weight"))
-    sketches = sets.select("node", F.col("registers").alias("payload"))
+    weight = F.lit(1).cast("long").alias("weight")
+    members = sets.select(F.explode("bands").alias("key"), "node", weight)
+    sketches = sets.select("node", weight, F.col("registers").alias("payload"))
     plausible = partial(_by_estimate, similarity=similarity)
     return smallest_reachable(spanning_links(members, sketches, plausible, BLOCK_DOCS, scratch), scratch)
 
@@ -132,7 +133,7 @@ def _confirm(
     fetched = scratch.table(texts.join(members, "node").dropDuplicates(["node"]))
     links = spanning_links(
         fetched.drop("payload"),
-        fetched.select("node", "payload"),
+        fetched.drop("key"),
         partial(_by_full_sets, similarity=similarity),
         BLOCK_BYTES,
         scratch,
