@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch of documents are inserted into a trie of bytes. Each node gets the score and token
 count of the best segmentation of its prefix, and the forward score of all segmentations, from those of its ancestors.
 A prefix is thus scored once however many pre-tokens share it, and a document adds up the values at its terminals.
+
+Unspaced scripts and encoded data make pre-tokens so long that they share nothing. Those are inserted in parts, cut
+between bytes that no piece holds side by side. Every segmentation has a boundary there, so the sums are the same.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from skyledger.llm.texts import Texts, annotate
 
 # The larger a batch, the more prefixes are shared.
 _SLICE_BYTES = 2 << 20
+# Pre-tokens of up to so many bytes are inserted whole.
+WHOLE_BYTES = 32
 # How much less likely than the rarest piece a byte is that no piece covers, as a logarithm.
 _UNKNOWN_PENALTY = 10.0
 
@@ -41,6 +46,7 @@ class Vocabulary:
     """Pieces with their log-probabilities. Every single byte is a piece, however unlikely, so any text can be split.
 
     They are held in a trie from their last byte to their first, to be matched against a node's ancestors.
+    ``joins[a, b]`` tells whether any piece has the byte ``a`` right before ``b``.
     """
 
     def __init__(self, log_probs: dict[bytes, float]):
@@ -49,6 +55,8 @@ class Vocabulary:
         self.trie = _trie_of(Texts.of(pa.array([piece[::-1] for piece in pieces], pa.binary())))
         self.log_probs = np.full(len(self.trie.keys), -np.inf)
         self.log_probs[self.trie.terminals] = list(pieces.values())
+        self.joins, inner = np.zeros((256, 256), bool), self.trie.keys[self.trie.levels[2] :]
+        self.joins[inner & 255, self.trie.keys[inner >> 8] & 255] = True
 
 
 def read_pieces(model_path: str) -> dict[bytes, float]:
@@ -80,9 +88,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
     def counts(texts: Texts) -> list[np.ndarray]:
         pretokens, n_pretokens = _pretokens(texts)
         distinct, numbers = pretokens.distinct()
-        trie = _trie_of(distinct)
-        rows, terminals = owners(n_pretokens), trie.terminals[numbers]
-        n_tokens, *scores = (np.bincount(rows, values[terminals], len(texts)) for values in _score(trie, vocabulary))
+        rows = owners(n_pretokens)
+        n_tokens, *scores = (np.bincount(rows, values[numbers], len(texts)) for values in _totals(distinct, vocabulary))
         return [n_pretokens, n_tokens.astype(np.int64), *scores]
 
     spaced = F.when(F.col(text_col) != "", F.concat(F.lit(" "), text_col))
@@ -100,6 +107,16 @@ def _pretokens(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(texts.data, offsets), np.diff(offsets.searchsorted(texts.offsets))
 
 
+def _totals(pretokens: Texts, vocabulary: Vocabulary) -> list[np.ndarray]:
+    """Each pre-token's token count, best score and forward score, as sums over its parts."""
+    opens = np.append(np.repeat(pretokens.lengths > WHOLE_BYTES, pretokens.lengths), True)
+    opens[1:-1] &= ~vocabulary.joins[pretokens.data[:-1], pretokens.data[1:]]
+    opens[pretokens.offsets] = True
+    offsets = np.flatnonzero(opens)
+    trie, wholes = _trie_of(Texts(pretokens.data, offsets)), pretokens.rows_at(offsets[:-1])
+    return [np.bincount(wholes, values[trie.terminals], len(pretokens)) for values in _score(trie, vocabulary)]
+
+
 def _trie_of(texts: Texts) -> _Trie:
     """Insert all texts, a level at a time. In sorted order, those that share a prefix are neighbours."""
     lengths, terminals = texts.lengths, np.zeros(len(texts), np.int64)

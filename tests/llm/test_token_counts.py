@@ -1,3 +1,4 @@
+import base64
 import os
 import re
 from pathlib import Path
@@ -40,6 +41,17 @@ def test_real_and_odd_texts_against_brute_force(spark, data_dir, model_path):
     assert np.array(counted.collect()) == pytest.approx(np.array(list(brute_force(texts, pieces))), rel=1e-9)
 
 
+def test_long_texts_without_spaces_against_brute_force(spark, model_path):
+    random, pieces = np.random.default_rng(0), read_pieces(model_path)
+    # Made-up runs of ideographs, encoded bytes and joined words.
+    ideographs = "".join(map(chr, random.integers(0x4E00, 0x5400, 2000)))
+    texts = [ideographs, base64.b64encode(random.bytes(4000)).decode(), prose(1, 800).replace(" ", ""), "7" * 1000]
+    counted = count_tokens(documents(spark, enumerate([*texts, "7" * 1_001_000])), Vocabulary(pieces))
+    *counts, longest = counted.orderBy("doc_id").select(COUNTS).collect()
+    assert np.array(counts) == pytest.approx(np.array(list(brute_force(texts, pieces))), rel=1e-9)
+    assert (longest.n_pretokens, longest.n_tokens) == (1, counts[-1].n_tokens + 1_000_000)
+
+
 def test_the_shortest_of_equally_likely_segmentations_counts(spark):
     vocabulary = Vocabulary({b" ": -1, b"a": -1, b"b": -1, b"ab": -2})
     row = count_tokens(documents(spark, [(1, "ab")]), vocabulary).select(COUNTS).first()
