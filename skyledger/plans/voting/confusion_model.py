@@ -4,8 +4,10 @@ Each subject has one true label, and each volunteer a chance of giving any label
 alternates between the two: what the votes imply about a subject, and what the subjects imply about a volunteer.
 A volunteer starts from the habits of the whole crowd and departs from them as their own votes add up.
 
-Any label that a subject received may be its true one. Beliefs and counts are sparse rows keyed by label, so there is
-no limit on how many labels there are or how rare they may be.
+Any label that a subject received may be its true one. Labels are numbered, commonest first, and put on shelves of a
+few slots. A row of beliefs or counts covers one ``shelf`` of true labels, with a column per slot that is null where
+the label does not apply. So a vote costs a row per shelf that its subject's labels are on, not one per label, and
+there is no limit on how many labels there are or how rare they may be.
 """
 
 from __future__ import annotations
@@ -13,20 +15,24 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.ranking import number_rows
+from skyledger.operators.skew import Lookup, lookup_join, repeated_lookups, shuffle_partitions
 from skyledger.plans.voting.tallies import latest_votes
 from skyledger.sources.delivery import Delivery
-from skyledger.workspace import checkpoint, stage, stage_measuring
+from skyledger.workspace import stage, stage_measuring
 
 log = logging.getLogger(__name__)
 
 # The crowd's habits count as this many votes of each volunteer, for every true label.
 PRIOR_VOTES = 5.0
+# This many true labels share a row. It decides how wide rows are, never what the model says.
+SLOTS = 8
 
-_HABIT = ["true_label", "given_label"]
+_HABIT = ["shelf", "given_no"]
+_OWN_HABIT = ["user_name", *_HABIT]
 
 
 class ConfusionModel(NamedTuple):
@@ -49,59 +55,117 @@ def fit_confusion_model(votes: DataFrame, max_passes: int = 20, tolerance: float
     if max_passes < 1:
         raise ValueError("the fit needs a pass at least")
     votes = stage(votes.selectExpr("ddid", "user_name", "classified_as AS given_label"))
-    beliefs = votes.groupBy("ddid", F.expr("given_label AS true_label")).count().selectExpr(
-        "ddid", "true_label", "count / sum(count) OVER (PARTITION BY ddid) AS belief"
-    )
+    labels = _numbered_labels(votes)
+    numbered = labels.join(votes, ["given_label"]).drop("given_label")
+    beliefs = stage(_vote_shares(numbered))
+    belief = _slot_sum("belief_#")
+    mean_fit = F.expr(f"nvl(sum({belief} * log_likelihood) / sum({belief} * n_votes), 0)")
     fit = float("-inf")
-    for _ in range(max_passes):
-        cases = lookup_join(votes, beliefs.select("ddid", "true_label", "belief"), ["ddid"])
-        counts = checkpoint(cases.groupBy("user_name", *_HABIT).agg(F.sum("belief").alias("n")))
-        crowd = _crowd_habits(counts)
-        chances = _chances(lookup_join(counts, crowd, _HABIT))
-        beliefs, measured = stage_measuring(
-            _beliefs(cases, chances), fit=F.expr("nvl(sum(belief * log_likelihood) / sum(belief * n_votes), 0)")
-        )
-        has_converged, fit = abs(measured["fit"] - fit) < tolerance, measured["fit"]
-        if has_converged:
-            break
-    else:
-        log.warning("the volunteers' model has not converged in %d passes", max_passes)
-
-    subjects = beliefs.groupBy("ddid").agg(
+    with (
+        repeated_lookups(numbered, ["ddid"]) as by_subject,
+        repeated_lookups(by_subject(beliefs.select("ddid", "shelf", "received")), _OWN_HABIT) as by_volunteer,
+    ):
+        for _ in range(max_passes):
+            counts = stage(by_subject(beliefs).groupBy(_OWN_HABIT).agg(*_slots("sum(belief_#) AS n_#")))
+            crowd = Lookup(_crowd_habits(counts))
+            seen = counts.select("*", *_slots("sum(n_#) OVER (PARTITION BY user_name, shelf) AS seen_#"))
+            chances = _chances(crowd.join(seen, _HABIT))
+            cases = by_volunteer(chances.select(*_OWN_HABIT, *_slots("ln(probability_#) AS log_chance_#")))
+            beliefs, measured = stage_measuring(_beliefs(cases, crowd.rows), fit=mean_fit)
+            has_converged, fit = abs(measured["fit"] - fit) < tolerance, measured["fit"]
+            if has_converged:
+                break
+        else:
+            log.warning("the volunteers' model has not converged in %d passes", max_passes)
+
+    true_labels = Lookup(labels.rows.selectExpr("given_no AS true_no", "given_label AS true_label"))
+    subjects = true_labels.join(_per_true_label(beliefs, "belief", "ddid", "n_votes"), ["true_no"]).groupBy("ddid").agg(
         F.expr("min_by(true_label, struct(-belief, true_label)) AS true_label"),
         F.max("belief").alias("confidence"),
         F.max("n_votes").alias("n_votes"),
     )
-    possible = lookup_join(counts.select("user_name", "true_label").distinct(), crowd, ["true_label"])
-    volunteers = _chances(possible.join(counts, ["user_name", *_HABIT], "left").fillna({"n": 0})).drop("prior")
-    n_votes = votes.groupBy("user_name").agg(F.count("*").alias("n_votes"))
-    return ConfusionModel(subjects, volunteers.join(n_votes, "user_name"), has_converged)
+    chances = labels.join(_chances(_possible_answers(votes, counts, crowd)), ["given_no"])
+    habits = _per_true_label(chances, "probability", "user_name", "given_label", "n_votes")
+    volunteers = true_labels.join(habits, ["true_no"])
+    return ConfusionModel(
+        subjects, volunteers.select("user_name", "true_label", "given_label", "probability", "n_votes"), has_converged
+    )
+
+
+def _slots(template: str) -> list[Column]:
+    """An SQL expression once for each slot, whose number takes the place of ``#``."""
+    return [F.expr(template.replace("#", str(slot))) for slot in range(SLOTS)]
+
+
+def _slot_sum(template: str) -> str:
+    """SQL for the sum of such an expression over the slots where it is not null."""
+    return f"({' + '.join(f'nvl({template}, 0)'.replace('#', str(slot)) for slot in range(SLOTS))})"
+
+
+def _per_true_label(shelves: DataFrame, value: str, *kept: str) -> DataFrame:
+    """A row for each slot that has a ``value``, with the number of its label in ``true_no``."""
+    slots = shelves.select(*kept, "shelf", F.posexplode(F.array(*_slots(f"{value}_#"))).alias("slot", value))
+    return slots.where(f"{value} IS NOT NULL").selectExpr(*kept, f"shelf * {SLOTS} + slot AS true_no", value)
+
+
+def _numbered_labels(votes: DataFrame) -> Lookup:
+    """Each ``given_label`` with its ``given_no``, from 0 for the commonest."""
+    tallies = votes.groupBy("given_label").agg(F.expr("-count(*) AS rarity"))
+    ranked = number_rows(tallies, ["rarity", "given_label"], "rank")
+    return Lookup(ranked.selectExpr("given_label", "rank - 1 AS given_no"))
+
+
+def _vote_shares(votes: DataFrame) -> DataFrame:
+    """Per subject and shelf, each label's share of the votes as a first ``belief``, and a bit per slot ``received``."""
+    tallies = votes.groupBy("ddid", F.expr(f"given_no div {SLOTS} AS shelf")).agg(
+        F.count("*").alias("n_votes"),
+        F.expr(f"bit_or(shiftleft(1, int(given_no % {SLOTS}))) AS received"),
+        *_slots(f"sum(IF(given_no % {SLOTS} = #, 1, NULL)) AS n_#"),
+    )
+    return tallies.selectExpr("*", "sum(n_votes) OVER (PARTITION BY ddid) AS total").select(
+        "ddid", "shelf", "received", *_slots("n_# / total AS belief_#")
+    )
 
 
 def _crowd_habits(counts: DataFrame) -> DataFrame:
     """Per true and given label, the crowd's ``habit`` of giving it; and a ``prior`` in proportion to the true one."""
-    totals = counts.groupBy(_HABIT).agg((F.sum("n") + 0.5).alias("total"))
-    return totals.selectExpr(*_HABIT, "total", "sum(total) OVER (PARTITION BY true_label) AS prior").selectExpr(
-        *_HABIT, "total / prior AS habit", "prior"
+    totals = counts.groupBy(_HABIT).agg(*_slots("sum(n_#) + 0.5 AS total_#"))
+    return totals.select("*", *_slots("sum(total_#) OVER (PARTITION BY shelf) AS prior_#")).select(
+        *_HABIT, *_slots("total_# / prior_# AS habit_#"), *_slots("prior_#")
     )
 
 
+def _possible_answers(votes: DataFrame, counts: DataFrame, crowd: Lookup) -> DataFrame:
+    """Each volunteer's counts and ``n_votes`` beside all the crowd's habits, also for answers they never gave."""
+    # A row fans out by given label here and by true label later, so Spark must not merge partitions that look small.
+    n_partitions = shuffle_partitions(counts)
+    spread = counts.repartition(n_partitions, "user_name")
+    seen = spread.groupBy("user_name", "shelf").agg(*_slots("sum(n_#) AS seen_#"))
+    n_votes = votes.groupBy("user_name").agg(F.count("*").alias("n_votes"))
+    possible = crowd.join(seen.join(n_votes, "user_name"), ["shelf"])
+    return possible.repartition(n_partitions, *_OWN_HABIT).join(counts, _OWN_HABIT, "left")
+
+
 def _chances(counts: DataFrame) -> DataFrame:
-    """Per volunteer, true and given label, the ``probability`` of giving it."""
-    seen = "sum(n) OVER (PARTITION BY user_name, true_label)"
-    probability = f"(n + {PRIOR_VOTES} * habit) / ({seen} + {PRIOR_VOTES}) AS probability"
-    return counts.selectExpr("user_name", *_HABIT, probability, "prior")
+    """Add, per volunteer, true and given label, the ``probability`` of giving it."""
+    probability = f"(nvl(n_#, 0) + {PRIOR_VOTES} * habit_#) / (seen_# + {PRIOR_VOTES}) AS probability_#"
+    return counts.select("*", *_slots(probability))
 
 
-def _beliefs(cases: DataFrame, chances: DataFrame) -> DataFrame:
+def _beliefs(cases: DataFrame, crowd: DataFrame) -> DataFrame:
     """Per subject and label it received, the ``belief`` that this is the true one, and the votes' log-likelihood."""
-    scores = lookup_join(cases, chances, ["user_name", *_HABIT]).groupBy("ddid", "true_label").agg(
-        F.count("*").alias("n_votes"), F.expr("sum(ln(probability)) + ln(max(prior)) AS score")
+    evidence = cases.groupBy("ddid", "shelf").agg(
+        F.count("*").alias("n_votes"), *_slots("sum(IF(getbit(received, #) = 1, log_chance_#, NULL)) AS evidence_#")
+    )
+    priors = crowd.groupBy("shelf").agg(*_slots("ln(max(prior_#)) AS log_prior_#"))
+    scores = lookup_join(evidence, priors, ["shelf"]).select(
+        "ddid", "shelf", "n_votes", *_slots("evidence_# + log_prior_# AS score_#")
     )
+    likelihood = f"sum({_slot_sum('exp(score_# - best)')}) OVER (PARTITION BY ddid)"
     return (
-        scores.selectExpr("*", "max(score) OVER (PARTITION BY ddid) AS best")
-        .selectExpr("*", "best + ln(sum(exp(score - best)) OVER (PARTITION BY ddid)) AS log_likelihood")
-        .selectExpr("ddid", "true_label", "n_votes", "exp(score - log_likelihood) AS belief", "log_likelihood")
+        scores.withColumn("best", F.max(F.greatest(*_slots("score_#"))).over(Window.partitionBy("ddid")))
+        .selectExpr("*", f"best + ln({likelihood}) AS log_likelihood")
+        .select("ddid", "shelf", "n_votes", *_slots("exp(score_# - log_likelihood) AS belief_#"), "log_likelihood")
     )
 
 

@@ -74,6 +74,29 @@ def watch_saved_plans(monkeypatch: pytest.MonkeyPatch, see: Callable[[str], None
     monkeypatch.setattr(ClassicFrame, "checkpoint", lambda rows: see(plan_of(rows)) or checkpoint(rows))
 
 
+def watch_shuffles(monkeypatch: pytest.MonkeyPatch, see: Callable[[int], None]) -> None:
+    """Call ``see`` with the row count of every shuffle that it takes to compute a frame that is written."""
+    write = ClassicFrame.write.fget
+
+    def walk(step) -> None:
+        if step.nodeName() == "Exchange":
+            see(step.metrics().apply("shuffleRecordsWritten").value())
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            walk(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            walk(step.plan())
+        for index in range(step.children().size()):
+            walk(step.children().apply(index))
+
+    def watched(rows: DataFrame):
+        trial = rows.alias("seen")
+        trial.collect()
+        walk(trial._jdf.queryExecution().executedPlan())
+        return write(rows)
+
+    monkeypatch.setattr(ClassicFrame, "write", property(watched))
+
+
 def take_large_paths(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
     """Lower every size limit until a few rows take the paths of large data; return the settings that go with that."""
     for name, value in {

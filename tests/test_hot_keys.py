@@ -45,6 +45,16 @@ def test_salting_spreads_the_hot_key(spark, skewed, settings):
     assert largest_partition(skew.lookup_join(skewed, lookup, ["key"])) < 500
 
 
+def test_repeated_lookups_equal_plain_joins_and_spread_the_hot_key(spark, skewed):
+    rows = skewed.withColumn("key", F.expr("nullif(key, 8)"))
+    with skew.repeated_lookups(rows, ["key"]) as join:
+        for n_found in (300, 600):
+            lookup = spark.range(n_found).selectExpr("nullif(id % 300, 7) AS key", "id AS found")
+            expected = tuples_of(rows.join(lookup, "key"))
+            assert tuples_of(join(lookup)) == expected
+            assert largest_partition(join(lookup)) < len(expected) / 4
+
+
 def test_blocks_spread_the_pairs_of_one_key(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     side = spark.range(4000).selectExpr("id", "0 AS key")

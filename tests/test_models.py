@@ -1,6 +1,7 @@
 """Fits, sketches and learned models: against direct computation, planted truth, or held-out rows."""
 
 import json
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from skyledger.plans.photometry import blackbody_fits, color_families, color_spa
 from skyledger.plans.voting import prediction, subject_votes
 from skyledger.plans.voting.confusion_model import fit_confusion_model
 from skyledger.sources.database import read_table
-from tests.support import duck_over, frame, rows_of, sql_rows, tuples_of
+from tests.support import assert_same_rows, duck_over, frame, rows_of, sql_rows, tuples_of, watch_shuffles
 
 MAGNITUDES = [band.magnitude for band in INFRARED_BANDS]
 WAVELENGTHS, ZERO_POINTS = np.array([(band.wavelength_um, band.zero_point_jy) for band in INFRARED_BANDS]).T
@@ -290,3 +291,68 @@ def test_the_confusion_model_finds_planted_habits_and_beats_the_majority(spark):
     chances = model.volunteers.toPandas().set_index(["user_name", "true_label", "given_label"]).probability
     assert chances["lenient", "multiple", "good"] > 0.9 and chances["careful 0", "multiple", "multiple"] > 0.8
     assert chances.groupby(["user_name", "true_label"]).sum().to_numpy() == pytest.approx(1, abs=1e-5)
+
+
+def direct_confusion_model(votes, n_passes):
+    """The rows of the subjects and of the volunteers, by plain loops over (subject, volunteer, label) votes."""
+    looks = defaultdict(list)
+    for ddid, user, given in votes:
+        looks[ddid].append((user, given))
+    weights = {ddid: Counter(given for _, given in own) for ddid, own in looks.items()}
+    for _ in range(n_passes):
+        counts, crowd = defaultdict(Counter), defaultdict(lambda: defaultdict(lambda: 0.5))
+        for ddid, user, given in votes:
+            for true, weight in weights[ddid].items():
+                counts[user, true][given] += weight / weights[ddid].total()
+                crowd[true][given] += weight / weights[ddid].total()
+        priors = {true: sum(totals.values()) for true, totals in crowd.items()}
+        chances = {
+            (user, true, given): (own[given] + 5 * total / priors[true]) / (own.total() + 5)
+            for (user, true), own in counts.items()
+            for given, total in crowd[true].items()
+        }
+        for ddid, own in looks.items():
+            scores = {
+                true: np.log([priors[true], *(chances[user, true, given] for user, given in own)]).sum()
+                for true in sorted(weights[ddid])
+            }
+            weights[ddid] = Counter({true: np.exp(score - max(scores.values())) for true, score in scores.items()})
+
+    n_votes = Counter(user for _, user, _ in votes)
+    subjects = [
+        {"ddid": ddid, "true_label": true, "confidence": float(weight / own.total()), "n_votes": len(looks[ddid])}
+        for ddid, own in weights.items()
+        for true, weight in own.most_common(1)
+    ]
+    volunteers = [
+        {"user_name": user, "true_label": true, "given_label": given, "probability": float(p), "n_votes": n_votes[user]}
+        for (user, true, given), p in chances.items()
+    ]
+    return subjects, volunteers
+
+
+def test_the_confusion_model_equals_a_direct_fit(spark, either_scale):
+    # Made-up votes with 20 labels of falling frequency, one very busy subject and one very busy volunteer.
+    random, shares = np.random.default_rng(5), 0.8 ** np.arange(20)
+    looks = [*random.integers(0, [300, 40], (900, 2)), *((0, n) for n in range(600)), *((n, 0) for n in range(600))]
+    votes = [(str(ddid), str(user), str(random.choice(20, p=shares / shares.sum()))) for ddid, user in looks]
+    table = spark.createDataFrame(votes, "ddid string, user_name string, classified_as string")
+    model = fit_confusion_model(table, max_passes=2)
+    subjects, volunteers = direct_confusion_model(votes, n_passes=2)
+    assert_same_rows(rows_of(model.subjects), subjects)
+    assert_same_rows(rows_of(model.volunteers), volunteers)
+
+
+def test_a_further_pass_of_the_confusion_model_does_not_shuffle_the_votes_again(spark, settings, monkeypatch):
+    # Made-up votes: 100 volunteers each give all 100 subjects one of six labels.
+    votes = spark.range(10_000).selectExpr(
+        "string(id div 100) AS ddid", "string(id % 100) AS user_name", "string(pmod(hash(id), 6)) AS classified_as"
+    )
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled, totals = [], []
+    watch_shuffles(monkeypatch, shuffled.append)
+    for n_passes in (1, 2):
+        fit_confusion_model(votes, max_passes=n_passes)
+        totals.append(sum(shuffled))
+        shuffled.clear()
+    assert 0 < totals[1] - totals[0] < votes.count()
