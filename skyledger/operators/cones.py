Shuffle less in nearest_bright_stars

Symptom: nearest_bright_stars shuffled 273 MB to search 0.03 GB of sources and stars.
Evidence: The first cones were too small for 92,863 of 148,953 sources, and the next were so wide that ordinary sky went through the box tree, whose 2.9 million candidates were then shuffled back to their sources.
Fix: Keep the box tree for true clumps, with first cones that hold about 2k stars, smaller cells and a crowding limit that grows with k; rank without the direction vectors, and join the tree's answers back only where sources share a position.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 407 s, shuffle 2.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 437 -> 271 MB; at 6 GB of input CPU 2661 -> 1247 s, shuffle 22.34 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.44 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 747 -> 541 MB; with hot keys, at 1 GB of input CPU 741 -> 434 s, shuffle 2.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.50 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 437 -> 271 MB.

@@ -19,12 +19,14 @@ from skyledger.operators.box_tree import BoxTree
 from skyledger.operators.many_to_many import ManyToMany
 from skyledger.operators.ranking import first_per_group, top_per_group
 from skyledger.operators.skew import lookup_join
-from skyledger.operators.sky_grid import keep_in_reach, place_in_cells
+from skyledger.operators.sky_grid import RADII_PER_CELL, keep_in_reach, place_in_cells
 from skyledger.workspace import checkpoint, run_together, stage, stage_measuring
 
 NEAREST_FIRST = ("sep_arcsec", "target_id")
-# A search for the nearest targets at any distance widens by this factor for the probes that still lack some.
-_WIDENING = 8
+# A search for the nearest targets at any distance widens by these factors for the probes that still lack some.
+_FIRST_WIDENING, _WIDENING = 3, 8
+# Its cones are sized to hold several targets, so cells of the usual width would be crowded wherever the sky is dense.
+_RADII_PER_FULL_CELL = 3
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()) -> DataFrame:
@@ -49,21 +51,27 @@ def count_within(
 
 
 def k_nearest(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Each probe's ``k`` nearest targets, however far away, with their ``rank``.
+    """Each probe's ``k`` nearest targets, however far away, with their ``rank`` and without the two directions.
 
-    The first cones are so small that few would hold ``k`` targets if those were spread evenly.
+    Of evenly spread targets the first cones hold ``2 * k``, which answers most probes. The second ones answer those
+    that fell short by chance, and only the probes in a void go on to cones so wide that their cells are crowded.
     """
     n_targets = targets.count()
-    k, radius = min(k, n_targets), ARCSEC_PER_RADIAN * math.sqrt(k / max(n_targets, 1))
+    k = min(k, n_targets)
+    share_of_sky = 2 * k / max(n_targets, 1)
+    radius, widening = 2 * math.sqrt(share_of_sky) * ARCSEC_PER_RADIAN, _FIRST_WIDENING
     answers, n_waiting = [], 1
     while n_waiting:
-        found = top_per_group(search_cones(probes, targets, radius, nearest=k), ["probe_id"], NEAREST_FIRST, k)
+        # A box tree opens a few boxes for each of the k targets, so it takes a cell k times as full to pay for one.
+        pairs = search_cones(probes, targets, radius, nearest=k, radii_per_cell=_RADII_PER_FULL_CELL, leeway=max(k, 1))
+        found = top_per_group(pairs.drop("probe_at", "target_at"), ["probe_id"], NEAREST_FIRST, k)
         found = found.withColumn("_n_found", F.expr("count(*) OVER (PARTITION BY probe_id)"))
         answers.append(stage(found.where(f"_n_found = {k}").drop("_n_found")))
         if not k:
             break
-        probes, measured = stage_measuring(probes.join(answers[-1], "probe_id", "anti"), n_waiting=F.count("*"))
-        n_waiting, radius = measured["n_waiting"], radius * _WIDENING
+        waiting = probes.join(answers[-1].where("rank = 1"), "probe_id", "anti")
+        probes, measured = stage_measuring(waiting, n_waiting=F.count("*"))
+        n_waiting, radius, widening = measured["n_waiting"], radius * widening, _WIDENING
     return reduce(DataFrame.unionByName, answers)
 
 
@@ -77,6 +85,8 @@ def search_cones(
     nearest: int = 1,
     totals: Sequence[str] = (),
     rings: Sequence[float] = (),
+    radii_per_cell: float = RADII_PER_CELL,
+    leeway: int = 1,
 ) -> DataFrame:
     """Enough rows to tell each probe's nearest targets and its totals: both sides' columns and ``sep_arcsec``.
 
@@ -88,8 +98,10 @@ def search_cones(
         totals: Additive target columns, whose sum over a probe's rows is their sum over its cone. Targets may be
             summed up in rows with a null ``target_id``; one that is listed as well then has null totals.
         rings: Smaller radii, ascending, within which such sums must be right too.
+        radii_per_cell: The side of a cell. Smaller cells hold fewer targets, but a probe visits more of them.
+        leeway: How many times the usual number of targets a cell may hold before it counts as crowded.
     """
-    join = ManyToMany(*place_in_cells(probes, targets, radius, on), "cell")
+    join = ManyToMany(*place_in_cells(probes, targets, radius, on, radii_per_cell), "cell", leeway)
     calm = keep_in_reach(join.calm_pairs())
     if not join.crowded:
         return calm
@@ -97,19 +109,35 @@ def search_cones(
     # Probes that ask for the very same cone are answered once, under the lowest of their ids.
     visits, members = join.crowded_sides()
     cone = list(dict.fromkeys(["probe_at", *on, *([radius] if isinstance(radius, str) else [])]))
+    askers = F.min("probe_id").alias("probe_id"), F.expr("count(*) > 1 AS _is_shared")
     asked, tree = run_together(probes.sparkSession, [
-        lambda: checkpoint(visits.groupBy("cell", "reach", *cone).agg(F.min("probe_id").alias("probe_id"))),
+        lambda: checkpoint(visits.groupBy("cell", "reach", *cone).agg(*askers)),
         lambda: BoxTree(checkpoint(_merge_copies(members, per, max(nearest, 1), totals)), per, totals),
     ])
     answers = [tree.nearest(asked, nearest)] if nearest else []
     if totals:
         sums = tree.totals(asked, [*rings, radius])
-        answers.append(sums.join(asked.select("probe_id", *cone).distinct(), "probe_id"))
-    answers = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers).drop("probe_id")
-    answered = lookup_join(visits.select(probes.columns).distinct(), answers, cone)
+        answers.append(sums.join(asked.select("probe_id", "_is_shared", *cone).distinct(), "probe_id"))
+    answers = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
+    answered = _hand_out(answers, visits.select(probes.columns).distinct(), cone)
     return calm.unionByName(answered, allowMissingColumns=True)
 
 
+def _hand_out(answers: DataFrame, probes: DataFrame, cone: Sequence[str]) -> DataFrame:
+    """Each cone's answers, once for every probe that asked for it.
+
+    Where a single probe asked and has no further columns, the answers are its rows already, and skip the join.
+    """
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return lookup_join(probes, rows.drop("probe_id", "_is_shared"), cone)
+
+    if set(probes.columns) - {"probe_id", *cone}:
+        return joined(answers)
+    answers = checkpoint(answers)
+    return joined(answers.where("_is_shared")).unionByName(answers.where("NOT _is_shared").drop("_is_shared"))
+
+
 def _merge_copies(members: DataFrame, per: Sequence[str], n_listed: int, totals: Sequence[str]) -> DataFrame:
     """Of the targets on one position, only those that can win a tie; the first carries the totals of all."""
     position = ["cell", *per, "target_at"]

@@ -22,13 +22,16 @@ BLOCK_ROWS = 1000
 class ManyToMany:
     """An inner join on one key, sized up before it is run.
 
+    With a ``leeway``, each left row may meet so many times the usual number of right rows before its key is crowded.
+
     Attributes:
         crowded: The crowded keys with their ``n_left`` and ``n_right``. It is None in the usual case that they do not
             matter, which the sample shows without counting every key.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, key: str):
+    def __init__(self, left: DataFrame, right: DataFrame, key: str, leeway: int = 1):
         self._left, self._right, self._key = left, right, key
+        per_left_row = leeway * PAIRS_PER_LEFT_ROW
         sides = left.selectExpr(key, "true AS is_left", f"{row_bytes(left)} AS size").union(
             right.selectExpr(key, "false", row_bytes(right))
         )
@@ -36,7 +39,7 @@ class ManyToMany:
         sizes = F.expr("sum(IF(is_left, size, 0)) AS left_size"), F.expr("sum(IF(is_left, 0, size)) AS right_size")
 
         # A key's few left rows may all have been missed, so each is taken to have one more.
-        suspect = f"IF(n_right >= {int(PAIRS_PER_LEFT_ROW * SAMPLE_SHARE)}, (n_left + 1D) * n_right, 0)"
+        suspect = f"IF(n_right >= {int(per_left_row * SAMPLE_SHARE)}, (n_left + 1D) * n_right, 0)"
         sampled = sides.sample(SAMPLE_SHARE, 0).groupBy(key).agg(*counts, *sizes)
         totals = sampled.selectExpr("sum(left_size)", "sum(right_size)", f"sum({suspect}) / {SAMPLE_SHARE}").first()
         self._left_bytes, self._right_bytes, n_suspect_pairs = ((total or 0) / SAMPLE_SHARE for total in totals)
@@ -44,7 +47,7 @@ class ManyToMany:
         self.crowded: Lookup | None = None
         if n_suspect_pairs > PAIR_BUDGET:
             pairs = "double(n_left) * n_right"
-            is_crowded = f"{pairs} > {PAIRS_PER_LEFT_ROW} * n_left + {PAIRS_PER_RIGHT_ROW} * n_right"
+            is_crowded = f"{pairs} > {per_left_row} * n_left + {PAIRS_PER_RIGHT_ROW} * n_right"
             crowded = Lookup(sides.groupBy(key).agg(*counts).where(is_crowded), n_pairs=F.expr(f"sum({pairs})"))
             self.crowded = crowded if (crowded.measured["n_pairs"] or 0) > PAIR_BUDGET else None
 

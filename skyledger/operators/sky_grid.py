@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import sky
 
 # A cell's side is about this many radii, which keeps a probe to two or three visits, and no less than the finest.
-_RADII_PER_CELL = 6
+RADII_PER_CELL = 6
 FINEST_CELL_ARCSEC = 16
 # Far below any measurement, but above rounding noise, so that a pair exactly at the limit is within it.
 TOLERANCE_ARCSEC = 1e-9
@@ -57,7 +57,11 @@ def squared_chord_of(radius: float | str) -> str:
 
 
 def place_in_cells(
-    probes: DataFrame, targets: DataFrame, radius: float | str, on: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    radius: float | str,
+    on: Sequence[str] = (),
+    radii_per_cell: float = RADII_PER_CELL,
 ) -> tuple[DataFrame, DataFrame]:
     """Return the probes' visits to cells, with their ``reach`` as a squared chord, and the cells' members.
 
@@ -67,12 +71,12 @@ def place_in_cells(
     """
     angle = f"least(double({radius}), {sky.HALF_TURN_ARCSEC})"
     if isinstance(radius, str):
-        steps = f"ceil(log(4, greatest({_RADII_PER_CELL / 2} * {angle} / {FINEST_CELL_ARCSEC}, 1)))"
+        steps = f"ceil(log(4, greatest({radii_per_cell / 2} * {angle} / {FINEST_CELL_ARCSEC}, 1)))"
         visits = probes.withColumn("_side", F.expr(f"{FINEST_CELL_ARCSEC} * pow(4, {steps}) / {sky.ARCSEC_PER_RADIAN}"))
         sides = [row[0] for row in visits.select("_side").distinct().collect()]
         members = targets.withColumn("_side", F.explode(F.lit(sides or [1.0])))
     elif 0 <= radius < math.inf:
-        side = F.lit(max(FINEST_CELL_ARCSEC, _RADII_PER_CELL * radius) / sky.ARCSEC_PER_RADIAN)
+        side = F.lit(max(FINEST_CELL_ARCSEC, radii_per_cell * radius) / sky.ARCSEC_PER_RADIAN)
         visits, members = probes.withColumn("_side", side), targets.withColumn("_side", side)
     else:
         raise ValueError(f"the radius must be a finite number of arcseconds, not negative: {radius}")

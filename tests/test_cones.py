@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import cones
+from skyledger.operators import cones, many_to_many
 from skyledger.operators.sky_grid import as_probes, as_targets, is_within
-from tests.support import awkward_sky, separations, tuples_of
+from tests.support import awkward_sky, separations, take_large_paths, tuples_of, watch_shuffles
 
 PROBES, TARGETS = awkward_sky(seed=1, per_spot=25), awkward_sky(seed=2, per_spot=70)
 APART = separations(PROBES, TARGETS)
@@ -28,6 +28,16 @@ def targets(spark):
     )
 
 
+def points_at(spark, positions):
+    rows = [(n, *map(float, position)) for n, position in enumerate(positions)]
+    return spark.createDataFrame(rows, "id long, ra double, dec double"), "id", "ra", "dec"
+
+
+def even_sky(seed, n):
+    random = np.random.default_rng(seed)
+    return np.c_[random.uniform(0, 360, n), np.degrees(np.arcsin(random.uniform(-1, 1, n)))]
+
+
 def nearest_first(probe, allowed):
     return sorted(np.flatnonzero(allowed), key=lambda target: (round(APART[probe, target], 7), target))
 
@@ -95,6 +105,37 @@ def test_k_nearest_gives_what_there_is(probes, targets):
     assert cones.k_nearest(probes, targets.where("target_id < 2"), 3).count() == 2 * len(PROBES)
 
 
+def test_k_nearest_needs_no_box_tree_on_an_even_sky(spark, monkeypatch):
+    monkeypatch.setattr(many_to_many, "PAIR_BUDGET", 0)
+    monkeypatch.setattr(cones, "BoxTree", lambda *_: pytest.fail("an even sky was taken for a crowded one"))
+    sources, stars = even_sky(seed=3, n=1000), even_sky(seed=4, n=3000)
+    found = cones.k_nearest(as_probes(*points_at(spark, sources)), as_targets(*points_at(spark, stars)), 3)
+    nearest = separations(sources, stars).argsort()[:, :3]
+    expected = [(probe, place + 1, target) for (probe, place), target in np.ndenumerate(nearest)]
+    assert tuples_of(found, "probe_id", "rank", "target_id") == expected
+
+
+def test_k_nearest_crosses_a_void_and_ranks_repeated_rows_apart(spark):
+    schema = "id long, ra double, dec double"
+    sources = spark.createDataFrame([(1, 10.0, 0.0), (1, 10.0, 0.0), (2, 190.0, 0.0), (3, None, 0.0)], schema)
+    stars = spark.createDataFrame([(n, 10 + n / 100, 0.0) for n in [*range(200), 199]] + [(200, 10.0, None)], schema)
+    centres, points = as_probes(sources, "id", "ra", "dec"), as_targets(stars, "id", "ra", "dec")
+    expected = [(1, 1, 0), (1, 2, 0), (1, 3, 1), (2, 1, 199), (2, 2, 199), (2, 3, 198)]
+    assert tuples_of(cones.k_nearest(centres, points, 3), "probe_id", "rank", "target_id") == expected
+    assert cones.k_nearest(centres, points.where("target_id < 0"), 3).count() == 0
+    assert cones.k_nearest(centres.where("probe_id < 0"), points, 3).count() == 0
+
+
+def test_answers_in_a_clump_are_not_shuffled_back_to_their_only_probe(spark, settings, monkeypatch):
+    settings(take_large_paths(monkeypatch))
+    clump = points_at(spark, np.random.default_rng(5).normal([120, 45], 0.001, (300, 2)))
+    found, shuffled = cones.search_cones(as_probes(*clump), as_targets(*clump), 60.0, nearest=3), []
+    watch_shuffles(monkeypatch, shuffled.append)
+    found.write.format("noop").mode("append").save()
+    most_visits = 8 * 300
+    assert max(shuffled) <= most_visits < found.count()
+
+
 def test_a_pair_exactly_at_the_limit_is_within_it(spark):
     points = spark.createDataFrame(
         [(n, 37.0 * n, 7.0 * n, 7.0 * n + 0.01) for n in range(9)], "id long, ra double, low double, high double"
