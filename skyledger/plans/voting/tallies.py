@@ -29,9 +29,15 @@ def subject_tallies(classifications: DataFrame) -> DataFrame:
     return votes_only(classifications).groupBy("ddid", "classified_as").agg(F.count("*").alias("n_votes"))
 
 
-def with_source_names(per_subject: DataFrame, subjects: DataFrame) -> DataFrame:
-    """A few rows per ``ddid``, once for each ``designation`` that the subject shows, however often it was loaded."""
+def with_source_names(per_subject: DataFrame, subjects: DataFrame, keep_all: bool = False) -> DataFrame:
+    """A few rows per ``ddid``, once for each ``designation`` that the subject shows, however often it was loaded.
+
+    With ``keep_all``, the subjects that have no such rows come too, and ``n_loaded`` tells how often each was loaded.
+    """
     links = subjects.where("wise_id IS NOT NULL").selectExpr("wise_id AS designation", "ddid")
+    if keep_all:
+        counted = links.groupBy(links.columns).agg(F.count("*").alias("n_loaded"))
+        return salted_join(counted, per_subject, ["ddid"], "left", keyed_like=links)
     return salted_join(links.distinct(), per_subject, ["ddid"], keyed_like=links)
 
 

@@ -7,17 +7,17 @@ import pytest
 
 from skyledger.plans.loading.catalog_table import load_catalog_extracts
 from skyledger.plans.loading.source_table import ingest_sources, remove_listed_sources
-from skyledger.plans.loading.whole_database import update_database
-from skyledger.plans.matching.match_tables import crossmatch_ais, crossmatch_own_catalog
+from skyledger.plans.loading.whole_database import source_outcomes, update_database
+from skyledger.plans.matching.match_tables import crossmatch_ais, crossmatch_own_catalog, find_matches
 from skyledger.plans.reporting.changes import compare_reports, report_changes
 from skyledger.plans.reporting.lookups import lookup_source_records
 from skyledger.plans.reporting.report import composite_report
 from skyledger.plans.stages.match_steps import enrich_ais
 from skyledger.plans.stages.storing import filter_by_key
 from skyledger.sources.catalog_files import OwnCatalog
-from skyledger.sources.database import read_table, stored_tables
+from skyledger.sources.database import Database, read_table, stored_tables
 from tests.odd_tables import classification_line, subject_line
-from tests.support import tuples_of, write_tables
+from tests.support import frame, plan_of, tuples_of, write_tables
 
 SOURCES = [{"id": n, "designation": f"J{n}", "ra": n, "dec": 0} for n in (1, 2, 3)]
 
@@ -53,6 +53,33 @@ def test_an_update_survives_a_stop_and_loads_each_file_once(spark, tmp_path, sto
     assert list(map(tuples_of, stored_tables(spark, database).values())) == before
 
 
+def test_outcomes_count_subjects_and_votes_from_one_scan_of_the_subjects(spark, tmp_path, either_scale):
+    shown = [("a", "J1"), ("a", "J1"), ("a", "J2"), ("unseen", "J1"), ("b", None), *[(None, "J2")] * 600]
+    votes = [("a", "good"), ("a", "good"), ("a", None), ("b", "good"), (None, "good"), ("unknown", "good")]
+    folder = write_tables(
+        tmp_path,
+        sed=SOURCES,
+        subjects=[{"id": n, "ddid": ddid, "wise_id": name} for n, (ddid, name) in enumerate(shown)],
+        classifications=[{"id": 1, "ddid": ddid, "classified_as": label} for ddid, label in votes],
+    )
+    database = Database.working_copy(spark, folder, ["sed", "subjects", "classifications"])
+    outcomes = source_outcomes(database.table("sed").read(), database)
+    assert tuples_of(outcomes, "id", "n_subjects", "n_votes") == [(1, 3, 2), (2, 601, 2), (3, 0, 0)]
+    assert sum("FileScan" in step and "wise_id" in step for step in plan_of(outcomes).splitlines()) == 1
+
+
+def test_finished_sources_are_not_sought_while_a_match_table_is_empty(spark, tmp_path, saved_plans):
+    folder = write_tables(tmp_path, sed=SOURCES, urat=[{"id": 1, "file_id": file_id} for file_id in (1, 1, None)])
+    entries = [
+        {"cat_id": n, "cat_name": name, "raj2000": ra, "dej2000": 0}
+        for n, (name, ra) in enumerate([("urat", 1), ("urat", 2), ("hip", 1)])
+    ]
+    database = Database.working_copy(spark, folder, ["sed", "urat"])
+    matches, _ = find_matches(database, frame(spark, "catalog_entries", entries), ["hip", "urat"])
+    assert tuples_of(matches, "file_id", "cat_name") == [(1, "hip"), (2, "urat")]
+    assert saved_plans[-1].count("LeftAnti") == 1
+
+
 def test_a_later_deliverys_lists_remove_stored_sources(spark, tmp_path):
     first = deliver(tmp_path / "first", {"sources_a": ["designation", "J1", "J2"]})
     second = deliver(tmp_path / "second", {"sources_a": ["designation", "J3"], "remove_a": ["J1"]})
